@@ -1,0 +1,4 @@
+SELECT envelope_id, captured.* EXCLUDE (mid, seen_at)
+        REPLACE (m."request.criteria.optionalServiceMatches" AS service_matches),
+    CASE WHEN doc IS NULL THEN payload END AS corrupt_record
+FROM record LEFT JOIN parsed USING (envelope_id) LEFT JOIN captured ON mid = envelope_id

@@ -1,0 +1,3 @@
+-- messages: first_captured
+SELECT * EXCLUDE (mid, pricing_idx)
+FROM offer_row
