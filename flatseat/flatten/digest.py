@@ -5,11 +5,15 @@ first means it happens once per message rather than once per passenger and leg,
 digests are shuffled when deliveries are compared.
 """
 
+from collections.abc import Callable, Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from flatseat.flatten.deliveries import delivery_columns
 from flatseat.flatten.options import DEFAULT_OPTIONS, FlattenOptions
+from flatseat.flatten.request import SALE_COLUMNS
 from flatseat.functions.arrays import bind, or_empty, record
 from flatseat.functions.pricings import (
     annotation_labels,
@@ -20,7 +24,17 @@ from flatseat.functions.pricings import (
 from flatseat.functions.request import attribute_references, header, travellers
 from flatseat.functions.seats import leg_seats, message_seats, seat_tally, seat_type
 from flatseat.operators.columns import compute_once
-from flatseat.schema import ANNOTATIONS, HEADER, SEAT_MARKS, SERVICE_FIELDS, SERVICES, stored_name
+from flatseat.schema import (
+    ANNOTATIONS,
+    HEADER,
+    SEAT_MARKS,
+    SERVICE_FIELDS,
+    SERVICES,
+    stored_name,
+    stored_type,
+    wire_schema,
+)
+from flatseat.sources.payloads import parse_into
 
 # The stored paths that each successively wider table reads.
 REQUEST_PATHS = (*HEADER, "passengers", "segments", "service_matches")
@@ -33,7 +47,10 @@ OFFER_PATHS = (
     *ANNOTATIONS,
 )
 
-_PARTS = ("segments", "travellers", "references", "tally", "offers")
+REQUEST_JSON = wire_schema(*REQUEST_PATHS)
+OFFER_JSON = wire_schema(*OFFER_PATHS)
+
+_PARTS = ("transactionId", *SALE_COLUMNS, "segments", "travellers", "references", "tally", "offers")
 
 
 def digest(messages: DataFrame, options: FlattenOptions = DEFAULT_OPTIONS) -> DataFrame:
@@ -45,27 +62,43 @@ def digest(messages: DataFrame, options: FlattenOptions = DEFAULT_OPTIONS) -> Da
         tally: seat counts by type; under `seat_scope="leg"`, one such list per segment and leg.
         offers: for each pricing its seat type, first service and annotation lists.
     """
-    parts = {"travellers": travellers(), "references": attribute_references()}
-    if "response_segments" in messages.columns:
-        parts["tally"] = _tally(options)
-    if "pricings" in messages.columns:
-        parts["offers"] = F.transform("pricings", lambda p, idx: _offer(p, idx, options))
-    base_row = (column.alias(name) for name, column in header().items())
-    return compute_once(messages, *delivery_columns(messages), *base_row, "segments", **parts)
+    parts = _parts(F.col, messages.columns, options)
+    return compute_once(messages, *delivery_columns(messages), **parts)
+
+
+def digest_envelopes(
+    envelopes: DataFrame, options: FlattenOptions = DEFAULT_OPTIONS, schema: StructType = OFFER_JSON
+) -> DataFrame:
+    """The `digest` of each readable body, made in the same step as the parse."""
+    names = stored_type(schema).names
+    return parse_into(envelopes, schema, lambda message: _parts(message.getField, names, options))
 
 
 def carried_columns(digests: DataFrame) -> list[str]:
     """The columns of a digest that are not part of its message."""
-    own = {*header(), *_PARTS}
-    return [name for name in digests.columns if name not in own]
+    return [name for name in digests.columns if name not in _PARTS]
+
+
+def _parts(
+    field: Callable[[str], Column], present: Collection[str], options: FlattenOptions
+) -> dict[str, Column]:
+    parts = header(field) | {
+        "segments": field("segments"),
+        "travellers": travellers(field("passengers")),
+        "references": attribute_references(field("service_matches")),
+    }
+    if "response_segments" in present:
+        parts["tally"] = _tally(field("response_segments"), options)
+    if "pricings" in present:
+        parts["offers"] = F.transform(field("pricings"), lambda p, idx: _offer(p, idx, options))
+    return parts
 
 
-def _tally(options: FlattenOptions) -> Column:
+def _tally(segments: Column, options: FlattenOptions) -> Column:
     if options.seat_scope == "message":
-        return seat_tally(message_seats())
+        return seat_tally(message_seats(segments))
     return F.transform(
-        "response_segments.seatmaps",
-        lambda legs: F.transform(legs, lambda leg: seat_tally(leg_seats(leg))),
+        segments["seatmaps"], lambda legs: F.transform(legs, lambda leg: seat_tally(leg_seats(leg)))
     )
 
 

@@ -13,7 +13,7 @@ from flatseat.operators.columns import check_names
 ATTRIBUTE_PREFIX = "osm_"
 SEAT_SUFFIXES = ("_count", "_available")
 
-_CHOICES = {"match": ("any", "all"), "seat_scope": ("message", "leg"), "ptcs": ("first", "all")}
+CHOICES = {"match": ("any", "all"), "seat_scope": ("message", "leg"), "ptcs": ("first", "all")}
 
 
 @dataclass(frozen=True)
@@ -42,7 +42,7 @@ class FlattenOptions:
     annotation_names: Sequence[str] = KEPT_ANNOTATIONS
 
     def __post_init__(self) -> None:
-        for name, choices in _CHOICES.items():
+        for name, choices in CHOICES.items():
             if getattr(self, name) not in choices:
                 raise ValueError(f"{name} must be one of {choices}, not {getattr(self, name)!r}")
 

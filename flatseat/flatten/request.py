@@ -12,7 +12,7 @@ from flatseat.functions.request import (
     header,
     passenger_legs,
     transaction_id,
-    values_of,
+    valued,
 )
 from flatseat.functions.scope import Match
 from flatseat.operators.columns import compute_once, promote_fields
@@ -88,10 +88,10 @@ def attribute_rows(messages: DataFrame, match: Match = "any") -> DataFrame:
     """
 
     def by_key(references: Column) -> Column:
-        return F.transform(
-            distinct_present(references["key"]),
-            lambda key: record(attribute_key=key, attribute_values=values_of(references, key)),
-        )
+        def entry(key: Column) -> Column:
+            return record(attribute_key=key, attribute_values=valued(references, key)["value"])
+
+        return F.transform(distinct_present(references["key"]), entry)
 
     carried = delivery_columns(messages)
     digests = compute_once(

@@ -24,15 +24,9 @@ from flatseat.flatten.request import (
     with_segment_fields,
 )
 from flatseat.functions.arrays import ColumnOrName, array_length, or_empty, text_list
-from flatseat.functions.request import applying, values_of
+from flatseat.functions.request import applies, valued
 from flatseat.functions.seats import tally_counts
-from flatseat.operators.columns import (
-    compute_once,
-    pluck_field,
-    promote_fields,
-    select_drop,
-    spread_array,
-)
+from flatseat.operators.columns import pluck_field, promote_fields, select_drop, spread_array
 from flatseat.operators.unnest import unnest, unnest_fields, unnest_indexed
 from flatseat.schema import SERVICE_FIELDS, stored_names
 
@@ -98,7 +92,7 @@ def offer_rows(
 
 def seat_counts(tally: ColumnOrName, layout: Layout) -> Column:
     """A `seat_tally` as one list of numbers, in the order of the layout's seat columns."""
-    return F.flatten(F.transform(text_list(layout.seat_types), lambda name: tally_counts(tally, name)))
+    return tally_counts(tally, text_list(layout.seat_types))
 
 
 def own_tally(tally: str, options: FlattenOptions) -> Column:
@@ -111,16 +105,18 @@ def own_tally(tally: str, options: FlattenOptions) -> Column:
 def _fan_out(
     digests: DataFrame, layout: Layout, options: FlattenOptions, every_code: bool
 ) -> DataFrame:
+    def covers_row(reference: Column) -> Column:
+        return applies(reference, F.col("passengerId"), F.col("seg_idx"), options.match)
+
     outer = options.keep_empty
-    rows = unnest_fields(digests, "travellers", outer)
+    by_key = F.transform(text_list(layout.attribute_keys), lambda key: valued("references", key))
+    rows = unnest_fields(digests.withColumn("by_key", by_key), "travellers", outer)
     rows = unnest_indexed(rows, "segments", "seg_idx", "segment", outer)
 
     # Attributes depend on the passenger and the segment only, so codes and legs come later.
-    own = applying("references", F.col("passengerId"), F.col("seg_idx"), options.match)
-    rows = compute_once(rows, "*", applying=or_empty(own))
     if not outer:
-        rows = rows.where(array_length("applying") > 0)
-    values = F.transform(text_list(layout.attribute_keys), lambda key: values_of("applying", key))
+        rows = rows.where(F.exists("references", covers_row))
+    values = F.transform("by_key", lambda own: or_empty(F.filter(own, covers_row)["value"]))
     rows = spread_array(rows.withColumn("values", values), "values", layout.attribute_columns)
 
     codes = F.array_distinct("codes") if every_code else F.slice("codes", 1, 1)

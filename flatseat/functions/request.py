@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from flatseat.functions.arrays import (
     ColumnOrName,
     array_length,
+    as_column,
     descend,
     distinct_present,
     first_element,
@@ -26,14 +27,14 @@ def transaction_id() -> Column:
     return F.col("transaction_id").alias("transactionId")
 
 
-def header() -> dict[str, Column]:
+def header(field: Callable[[str], Column] = F.col) -> dict[str, Column]:
     """The base row of a message by flat-table name. Only the first account code is kept."""
     return {
-        "transactionId": F.col("transaction_id"),
-        "accountCodes": first_element("account_codes"),
-        "displayCurrency": F.col("display_currency"),
-        "merchandisingPos": F.col("merchandising_pos"),
-        "salesCity": F.col("sales_city"),
+        "transactionId": field("transaction_id"),
+        "accountCodes": first_element(field("account_codes")),
+        "displayCurrency": field("display_currency"),
+        "merchandisingPos": field("merchandising_pos"),
+        "salesCity": field("sales_city"),
     }
 
 
@@ -53,14 +54,14 @@ def passenger_id_per_code() -> Column:
     return flat_map("passengers", lambda p: F.array_repeat(p["id"], array_length(p["ptcs"])))
 
 
-def travellers() -> Column:
+def travellers(passengers: ColumnOrName = "passengers") -> Column:
     """One (passengerId, codes) per distinct id, with the codes of all entries that share it."""
 
     def traveller(passenger_id: Column) -> Column:
-        entries = F.filter("passengers", lambda entry: entry["id"].eqNullSafe(passenger_id))
+        entries = F.filter(passengers, lambda entry: entry["id"].eqNullSafe(passenger_id))
         return record(passengerId=passenger_id, codes=descend(entries, "ptcs"))
 
-    return F.transform(F.array_distinct("passengers.id"), traveller)
+    return F.transform(F.array_distinct(as_column(passengers)["id"]), traveller)
 
 
 def each_leg(
@@ -120,9 +121,9 @@ def attribute_references(attributes: ColumnOrName = "service_matches") -> Column
     )
 
 
-def values_of(references: ColumnOrName, key: Column) -> Column:
-    """The non-null values of one key among some `attribute_references`, in source order."""
-    return F.filter(references, lambda r: (r["key"] == key) & r["value"].isNotNull())["value"]
+def valued(references: ColumnOrName, key: Column) -> Column:
+    """Those of the `attribute_references` that give one key a value, in source order."""
+    return F.filter(references, lambda r: (r["key"] == key) & r["value"].isNotNull())
 
 
 def applying(

@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from flatseat.functions.arrays import (
     ColumnOrName,
+    as_column,
     bind,
     count_of,
     count_where,
     descend,
     distinct_present,
     first_element,
+    flat_map,
     record,
 )
 from flatseat.functions.request import leg_at
@@ -39,9 +41,9 @@ def type_of_seat(seat: Column) -> Column:
     return seat_type(first_element(seat["pricingreferences"])["pricingid"])
 
 
-def message_seats() -> Column:
+def message_seats(segments: ColumnOrName = "response_segments") -> Column:
     """All seats of the response, over all its legs."""
-    return descend("response_segments", "seatmaps", "seatrows", "seats")
+    return descend(segments, "seatmaps", "seatrows", "seats")
 
 
 def leg_seats(response_leg: Column) -> Column:
@@ -105,8 +107,12 @@ def seat_tally(seats: Column) -> Column:
     return bind(bind(seats, by_status), tally)
 
 
-def tally_counts(tally: ColumnOrName, name: Column) -> Column:
-    """[seat_count, seats_available] of one seat type in a `seat_tally`; zeros if it is absent."""
-    entry = F.filter(tally, lambda entry: entry["seat_type"] == name)
-    counts = F.transform(entry, lambda e: F.array(e["seat_count"], e["seats_available"]))
-    return F.coalesce(first_element(counts), F.lit([0, 0]))
+def tally_counts(tally: ColumnOrName, names: Column) -> Column:
+    """The seat count and available count of each named type in turn; zeros for an absent type."""
+    tally = as_column(tally)
+    counts = F.transform(tally, lambda e: F.array(e["seat_count"], e["seats_available"]))
+
+    def look_up(by_type: Column) -> Column:
+        return flat_map(names, lambda name: F.coalesce(by_type[name], F.lit([0, 0])))
+
+    return bind(F.map_from_arrays(tally["seat_type"], counts), look_up)

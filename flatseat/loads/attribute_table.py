@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatseat.flatten.deliveries import first_delivery
-from flatseat.flatten.digest import REQUEST_PATHS, digest
+from flatseat.flatten.digest import REQUEST_JSON, digest_envelopes
 from flatseat.flatten.domains import discover_layout
 from flatseat.flatten.options import ATTRIBUTE_PREFIX
 from flatseat.flatten.wide import request_rows
 from flatseat.functions.arrays import text_list
 from flatseat.operators.columns import quoted
 from flatseat.operators.unnest import unnest_zip
-from flatseat.sources.payloads import readable_messages
 from flatseat.sources.replay import SECOND_LOAD, two_loads
 from flatseat.sources.store import TableStore
 from flatseat.sources.tables import read_envelopes
@@ -42,10 +41,10 @@ def attribute_table_evolution(
     spark: SparkSession, data_dir: str, cutoff: date = SECOND_LOAD
 ) -> DataFrame:
     """Stores each transaction's first request in two loads, and tells how each fills each column."""
-    messages = readable_messages(read_envelopes(spark, data_dir), *REQUEST_PATHS)
+    digests = digest_envelopes(read_envelopes(spark, data_dir), schema=REQUEST_JSON)
     path = work_folder(spark, "request-table")
-    with cached(first_delivery(digest(messages), "envelope_id")) as digests:
-        for load in two_loads(digests, cutoff):
+    with cached(first_delivery(digests, "envelope_id")) as firsts:
+        for load in two_loads(firsts, cutoff):
             append_requests(path, load)
 
     table = read_requests(spark, path)

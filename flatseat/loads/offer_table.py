@@ -13,17 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatseat.flatten.deliveries import first_delivery, last_delivery
-from flatseat.flatten.digest import OFFER_PATHS, digest
+from flatseat.flatten.digest import digest_envelopes
 from flatseat.flatten.options import DEFAULT_OPTIONS, STANDARD_LAYOUT, FlattenOptions, Layout
 from flatseat.flatten.wide import OFFER_OUTLINE, offer_rows
 from flatseat.functions.times import midnight
 from flatseat.loads.merge import commit_newer, compare_versions
 from flatseat.operators.joins import shuffle_join
-from flatseat.sources.payloads import readable_messages
 from flatseat.sources.replay import SECOND_LOAD, Replay, load_number, two_loads
 from flatseat.sources.store import TableStore
 from flatseat.sources.streams import commit_to_store, drain, stream_captures
-from flatseat.sources.tables import read_envelopes
+from flatseat.sources.tables import read_envelopes, scan_envelopes
 from flatseat.sources.workspace import cached, work_folder
 
 OFFERS = "offers"
@@ -50,6 +49,12 @@ class OfferTable:
         """The flat rows as of the latest commit."""
         return self.store.read(OFFERS)
 
+    def declare(self, envelopes: DataFrame) -> None:
+        """Makes a new table readable, as empty, without reading the envelopes."""
+        if not self.store.has_table(OFFERS):
+            tables = self._tables(self._digests(envelopes))
+            self.store.declare({name: rows.schema for name, rows in tables.items()})
+
     def append_new(
         self, envelopes: DataFrame, load_no: int | None = None, batch_id: int | None = None
     ) -> None:
@@ -89,8 +94,7 @@ class OfferTable:
             self.store.commit(self._tables(incoming), replacing=days)
 
     def _digests(self, envelopes: DataFrame) -> DataFrame:
-        digests = digest(readable_messages(envelopes, *OFFER_PATHS), self.options)
-        return digests.withColumn("day", F.to_date("enqueued_at"))
+        return digest_envelopes(envelopes, self.options).withColumn("day", F.to_date("enqueued_at"))
 
     def _tables(self, digests: DataFrame, load_no: int | None = None) -> dict[str, DataFrame]:
         number = self.store.version + 1 if load_no is None else load_no
@@ -119,7 +123,9 @@ def load_new_captures(
     def append(store: TableStore, envelopes: DataFrame, batch_id: int) -> None:
         OfferTable(store, layout, options).append_new(envelopes, load_no, batch_id)
 
-    drain(commit_to_store(stream_captures(spark, landing), table, append))
+    captures = stream_captures(spark, landing)
+    drain(commit_to_store(captures, table, append))
+    OfferTable(TableStore(spark, table), layout, options).declare(captures)
 
 
 def backfill_days(
@@ -138,7 +144,7 @@ def incremental_offer_load(
 
     Each run starts from stored state alone, and the second load is run twice.
     """
-    replay = Replay.of_captures(read_envelopes(spark, data_dir), load_number(cutoff))
+    replay = Replay.of_captures(scan_envelopes(spark, data_dir), load_number(cutoff))
     table = work_folder(spark, "offer-table")
     for load_no in (1, 2, 2):
         replay.land(load_no)

@@ -21,7 +21,8 @@ TERMS = ("buy", "price", "available_share", "middle")
 
 _PRICE_UNIT = 10
 _MAX_PASSES = 200
-_TOLERANCE = 1e-7
+# A last Newton step follows, which roughly squares the remaining error.
+_TOLERANCE = 1e-6
 # Sums over many rows are only good to about this share of their size.
 _SUM_NOISE = 1e-12
 
@@ -35,9 +36,15 @@ class LogitFit(NamedTuple):
 
 class _Evaluation(NamedTuple):
     objective: float
+    gradient: np.ndarray
     newton_step: np.ndarray
     decisions: int
 
+    def is_settled(self) -> bool:
+        # One absurd price makes steps tiny far from the optimum, so the slope must be flat too.
+        slope = np.abs(self.gradient).max() / max(self.decisions, 1)
+        return max(slope, np.abs(self.newton_step).max()) < _TOLERANCE
+
 
 def seat_choice_logit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How price, scarcity and a middle position weigh on the choice of a paid seat.
@@ -78,7 +85,7 @@ def fit_logit(menus: DataFrame, terms: Sequence[str], ridge: float = 1.0) -> Log
         here = evaluate(coefficients)
         step = here.newton_step
         for _ in range(_MAX_PASSES):
-            if np.abs(step).max() < _TOLERANCE:
+            if here.is_settled():
                 return LogitFit(dict(zip(terms, (coefficients + step).tolist())), here.decisions)
             there = evaluate(coefficients + step)
             if there.objective >= here.objective - _SUM_NOISE * abs(here.objective):
@@ -127,7 +134,8 @@ def _evaluator(
         totals = np.array([x or 0.0 for x in unnest_zip(scored, lists).agg(sums).first()[0]])
         (decisions, likelihood), slope, curvature = np.split(totals, [2, 2 + len(terms)])
         curvature = curvature.reshape(len(terms), -1) + ridge * np.eye(len(terms))
-        step = np.linalg.solve(curvature, slope - ridge * beta)
-        return _Evaluation(likelihood - ridge * beta @ beta / 2, step, round(decisions))
+        objective, gradient = likelihood - ridge * beta @ beta / 2, slope - ridge * beta
+        step = np.linalg.solve(curvature, gradient)
+        return _Evaluation(objective, gradient, step, round(decisions))
 
     return evaluate

@@ -113,9 +113,8 @@ def pivot_counts(
     if not domain:
         return distinct_values(df, keys)
     counts = df.groupBy(*keys).pivot(category, domain).agg(F.count(F.lit(1)), F.sum(flag))
-    return counts.toDF(*keys, *names).selectExpr(
-        *keys, *(f"coalesce({quoted(name)}, 0) AS {quoted(name)}" for name in names)
-    )
+    filled = (F.zeroifnull(quoted(name)).alias(name) for name in names)
+    return counts.toDF(*keys, *names).select(*keys, *filled)
 
 
 def _ordered(value: str, order_by: Sequence[ColumnOrName], **extra: str) -> Column:

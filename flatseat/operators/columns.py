@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flatseat.functions.arrays import ColumnOrName, record
+from flatseat.functions.arrays import ColumnOrName, first_element, record
 
 # Field names, or a mapping from the name to give to the field to take.
 Fields = Sequence[str] | Mapping[str, str]
@@ -55,7 +55,7 @@ def select_drop(
 ) -> DataFrame:
     """Keeps the listed columns (all by default) less the dropped ones, which need not exist."""
     names = df.columns if keep is None else keep
-    return df.selectExpr(*(quoted(name) for name in names if name not in drop))
+    return df.select(*(quoted(name) for name in names if name not in drop))
 
 
 def extract_field(df: DataFrame, struct: str, field: str, alias: str | None = None) -> DataFrame:
@@ -65,12 +65,14 @@ def extract_field(df: DataFrame, struct: str, field: str, alias: str | None = No
 
 def promote_fields(df: DataFrame, struct: str, fields: Fields, prefix: str = "") -> DataFrame:
     """Adds fields of a struct column as prefixed columns."""
-    return _extended(df, _field_paths(quoted(struct), fields, prefix))
+    sources = _sources(fields, prefix)
+    return _extended(df, {name: f"{quoted(struct)}.{quoted(f)}" for name, f in sources.items()})
 
 
 def promote_first_element(df: DataFrame, array: str, fields: Fields, prefix: str = "") -> DataFrame:
     """Adds fields of the first struct in a list; they are null if the list has no element."""
-    return _extended(df, _field_paths(f"get({quoted(array)}, 0)", fields, prefix))
+    first = first_element(quoted(array))
+    return _extended(df, {name: first[field] for name, field in _sources(fields, prefix).items()})
 
 
 def pluck_field(df: DataFrame, array: str, field: str) -> DataFrame:
@@ -80,7 +82,7 @@ def pluck_field(df: DataFrame, array: str, field: str) -> DataFrame:
 
 def spread_array(df: DataFrame, array: str, names: Sequence[str]) -> DataFrame:
     """Adds the elements of a list as columns, one for each name, by position."""
-    return _extended(df, {name: f"get({quoted(array)}, {i})" for i, name in enumerate(names)})
+    return _extended(df, {name: F.get(quoted(array), i) for i, name in enumerate(names)})
 
 
 def compute_once(df: DataFrame, /, *keep: ColumnOrName, **costly: Column) -> DataFrame:
@@ -98,11 +100,11 @@ def _renamed(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return df.toDF(*names)
 
 
-def _extended(df: DataFrame, paths: Mapping[str, str]) -> DataFrame:
-    check_names([*df.columns, *paths])
-    return df.selectExpr("*", *(f"{path} AS {quoted(name)}" for name, path in paths.items()))
+def _extended(df: DataFrame, added: Mapping[str, ColumnOrName]) -> DataFrame:
+    # Names come from data, so they stay out of SQL text, where Spark would expand `${...}`.
+    return _renamed(df.select("*", *added.values()), [*df.columns, *added])
 
 
-def _field_paths(parent: str, fields: Fields, prefix: str) -> dict[str, str]:
+def _sources(fields: Fields, prefix: str) -> dict[str, str]:
     sources = fields if isinstance(fields, Mapping) else {field: field for field in fields}
-    return {prefix + name: f"{parent}.{quoted(field)}" for name, field in sources.items()}
+    return {prefix + name: field for name, field in sources.items()}

@@ -1,7 +1,9 @@
 """Operators that depend on row order, without sorting a table or a hot group in one task."""
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from flatseat.functions.arrays import ColumnOrName
 
 # `running_max_before` cuts a table into at most this many ranges, and fetches one value for each.
 MAX_RANGES = 4096
+# Ranges reach tasks by hash, so it takes several per task to load them evenly.
+_RANGES_PER_TASK = 4
 
 
 def preview_rows(
@@ -20,37 +24,28 @@ def preview_rows(
 
 
 def running_max_before(df: DataFrame, order: str, value: str, alias: str) -> DataFrame:
-    """Adds the largest `value` among all rows with a lower `order`; null for the first.
+    """The distinct rows, each with the largest `value` of any row with a lower `order`, or null.
 
-    Both columns are non-null integers. The table is cut into ranges of about equal size. A window
-    looks back within each range, and starts from the maximum of all earlier ranges.
+    Both columns are non-null integers. Two passes without a shuffle of rows cut the table into
+    ranges of about equal size and find each range's maximum. A window then looks back within each
+    range, starting from the maximum of all earlier ones.
     """
-    ranges = min(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_RANGES)
-    shares = [(i + 1) / ranges for i in range(ranges)]
-    quantiles = df.select(F.percentile_approx(order, shares, 10 * ranges)).first()[0]
-    bounds = sorted(set(quantiles or []))[:-1]
-    ranged = df.withColumn("_range", _range_of(F.col(order), bounds))
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = min(_RANGES_PER_TASK * tasks, MAX_RANGES)
+    bounds = df.approxQuantile(order, [i / ranges for i in range(1, ranges)], 0.25 / ranges)
+    splits = sorted({-math.inf, 0.0, *bounds, math.inf})
+    ranged = Bucketizer(splits=splits, inputCol=order, outputCol="_range").transform(df)
 
     maxima = dict(ranged.groupBy("_range").agg(F.max(value)).collect())
     starts, highest = [], None
-    for number in range(len(bounds) + 1):
+    for number in range(len(splits)):
         starts.append(highest)
         highest = max((m for m in (highest, maxima.get(number)) if m is not None), default=None)
 
     in_range = Window.partitionBy("_range").orderBy(order)
-    earlier = in_range.rangeBetween(Window.unboundedPreceding, -1)
-    carried = F.get(F.lit(starts).cast("array<bigint>"), "_range")
-    return ranged.withColumn(alias, F.greatest(F.max(value).over(earlier), carried)).drop("_range")
-
-
-def _range_of(value: Column, bounds: Sequence[int], first: int = 0) -> Column:
-    """The number of sorted bounds below a value, found by bisection."""
-    if not bounds:
-        return F.lit(first)
-    middle = len(bounds) // 2
-    lower = _range_of(value, bounds[:middle], first)
-    upper = _range_of(value, bounds[middle + 1 :], first + middle + 1)
-    return F.when(value <= bounds[middle], lower).otherwise(upper)
+    earlier = F.max(value).over(in_range.rangeBetween(Window.unboundedPreceding, -1))
+    carried = F.get(F.lit(starts).cast("array<bigint>"), F.col("_range").cast("int"))
+    return ranged.distinct().withColumn(alias, F.greatest(earlier, carried)).drop("_range")
 
 
 def count_flips(

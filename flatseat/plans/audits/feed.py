@@ -13,7 +13,7 @@ from flatseat.operators.ordered import running_max_before
 from flatseat.schema import STORED_COLUMNS, wire_schema
 from flatseat.sources.inference import field_profile
 from flatseat.sources.payloads import is_json_object, parse_envelopes, payload_decode
-from flatseat.sources.tables import read_envelopes
+from flatseat.sources.tables import read_envelopes, scan_envelopes
 
 
 def payload_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,10 +84,8 @@ def late_arrival_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     An envelope's delay is how much older it is than the newest one captured before it. The largest
     delay tells how long a day's load must stay open.
     """
-    envelopes = (
-        read_envelopes(spark, data_dir)
-        .select("envelope_id", "publisher", epoch_micros("enqueued_at").alias("enqueued"))
-        .distinct()
+    envelopes = scan_envelopes(spark, data_dir).select(
+        "envelope_id", "publisher", epoch_micros("enqueued_at").alias("enqueued")
     )
     delay = F.greatest(F.col("newest") - F.col("enqueued"), F.lit(0))
     return (

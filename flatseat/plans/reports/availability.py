@@ -59,7 +59,8 @@ def seat_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     A message sights a seat once, as occupied if any of its marks for that seat says so.
     """
     seat_paths = ("response_segments.seatmaps.seatrows.id", f"{SEATS}.seatid", f"{SEATS}.features")
-    legs = departure_legs(read_messages(spark, data_dir, *DEPARTURES, *seat_paths))
+    messages = read_messages(spark, data_dir, *DEPARTURES, *seat_paths)
+    legs = departure_legs(messages.withColumn("hour", hour_start("received_at")))
     features = unnest_path(
         legs, {"seat_row": "response_leg.seatrows", "seat": "seats", "feature": "features"}
     )
@@ -67,7 +68,7 @@ def seat_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         *DEPARTURE,
         F.col("seat_row.id").alias("row_id"),
         F.col("seat.seatid").alias("seat_id"),
-        hour_start("received_at").alias("hour"),
+        "hour",
         "received_at",
         "message_id",
         (F.col("feature.description") == OCCUPIED).alias("occupied"),

@@ -23,7 +23,7 @@ from flatseat.operators.columns import (
 from flatseat.operators.unnest import unnest_indexed_path
 from flatseat.plans.steps.groupings import LEG_ROW_KEY, attribute_lists
 from flatseat.schema import HEADER, SERVICE_FIELDS, SERVICES, stored_names
-from flatseat.sources.tables import read_envelopes, read_messages
+from flatseat.sources.tables import read_messages, scan_envelopes
 
 
 def aliased_headers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,4 +76,4 @@ def prefixed_attribute_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every captured record without its body."""
-    return select_drop(read_envelopes(spark, data_dir), drop=["body"])
+    return select_drop(scan_envelopes(spark, data_dir), drop=["body"])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flatseat.flatten.deliveries import first_delivery
-from flatseat.flatten.digest import OFFER_PATHS, SUMMARY_PATHS, digest
+from flatseat.flatten.digest import OFFER_JSON, OFFER_PATHS, SUMMARY_PATHS, digest, digest_envelopes
 from flatseat.flatten.domains import column_sources, discover_layout
 from flatseat.flatten.options import (
     ATTRIBUTE_PREFIX,
@@ -21,11 +21,10 @@ from flatseat.flatten.options import (
 from flatseat.flatten.request import ROW_KEY
 from flatseat.flatten.wide import SERVICE_COLUMNS, offer_rows, pricing_rows, summary_rows
 from flatseat.operators.aggregates import dedupe_by_key
-from flatseat.schema import wire_schema
 from flatseat.sources.avro import read_captures
 from flatseat.sources.inference import infer_schema
 from flatseat.sources.parquet import WriteMode, parquet_sink
-from flatseat.sources.payloads import parse_readable, payload_decode
+from flatseat.sources.payloads import payload_decode
 from flatseat.sources.replay import capture_tree
 from flatseat.sources.tables import read_envelopes, read_messages
 from flatseat.sources.workspace import stage, work_folder
@@ -35,16 +34,14 @@ def flatten_envelopes(
     envelopes: DataFrame,
     layout: Layout | None = STANDARD_LAYOUT,
     options: FlattenOptions = DEFAULT_OPTIONS,
-    schema: StructType | None = None,
+    schema: StructType = OFFER_JSON,
 ) -> DataFrame:
     """The wide offer table, taking each transaction from its first readable envelope.
 
     Bodies are parsed once, and the only shuffle moves digests. If `layout` is None, the digests are
-    staged and every attribute key and seat type found in them gets columns. `schema` replaces the
-    declared JSON schema.
+    staged and every attribute key and seat type found in them gets columns.
     """
-    messages = parse_readable(envelopes, schema or wire_schema(*OFFER_PATHS))
-    digests = digest(messages.drop("enqueued_at"), options)
+    digests = digest_envelopes(envelopes, options, schema).drop("enqueued_at")
     if options.keep_empty:
         # A message without a transaction id repeats no other, so it stands for itself.
         keyed = digests.withColumn("lone", F.when(F.isnull("transactionId"), F.col("envelope_id")))
@@ -72,9 +69,7 @@ def flatten_capture_files(
     into the table then keep whatever type the sender gave them.
     """
     envelopes = read_captures(spark, captures)
-    schema = wire_schema(*OFFER_PATHS)
-    if infer:
-        schema = infer_schema(payload_decode(envelopes), "payload", wanted=schema)
+    schema = infer_schema(payload_decode(envelopes), "payload", OFFER_JSON) if infer else OFFER_JSON
     return parquet_sink(flatten_envelopes(envelopes, layout, options, schema), output, mode)
 
 

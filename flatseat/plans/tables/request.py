@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flatseat.flatten.deliveries import first_delivery
-from flatseat.flatten.digest import REQUEST_PATHS, digest
+from flatseat.flatten.digest import REQUEST_JSON, digest_envelopes
 from flatseat.flatten.request import (
     attribute_rows,
     header_rows,
@@ -53,6 +53,6 @@ def flatten_request_side(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each transaction is taken from its first readable envelope. The response is never parsed.
     """
-    messages = readable_messages(read_envelopes(spark, data_dir), *REQUEST_PATHS)
-    firsts = first_delivery(digest(messages.drop("enqueued_at")), "envelope_id")
+    digests = digest_envelopes(read_envelopes(spark, data_dir), schema=REQUEST_JSON)
+    firsts = first_delivery(digests.drop("enqueued_at"), "envelope_id")
     return request_rows(firsts.drop("envelope_id"))

@@ -6,13 +6,15 @@ a frame, as the first of two list elements. The second, a marker, is reached onl
 exactly where its object did. That makes the check part of the one parse that is needed anyway.
 """
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from flatseat.functions.arrays import ColumnOrName, array_length, bind, first_element
+from flatseat.functions.arrays import ColumnOrName, array_length, bind, first_element, record
 from flatseat.operators.columns import compute_once, promote_fields
-from flatseat.schema import stored_type, wire_schema
+from flatseat.schema import message_schema, stored_type, wire_schema
 
 _MARKER = "__end_of_frame"
 _STRICT_JSON = {
@@ -68,15 +70,22 @@ def body_bytes() -> Column:
     return F.coalesce(F.length("body"), F.lit(0)).cast("bigint")
 
 
-def parse_readable(envelopes: DataFrame, schema: StructType) -> DataFrame:
-    """`envelope_id`, `enqueued_at` and the stored message of each readable body."""
-    parsed = parse_envelopes(envelopes.select("envelope_id", "enqueued_at", "body"), schema)
-    return parsed.where("readable").drop("readable", "body")
+def parse_into(
+    envelopes: DataFrame, schema: StructType, describe: Callable[[Column], Mapping[str, Column]]
+) -> DataFrame:
+    """`envelope_id`, `enqueued_at` and the columns `describe(message)` of each readable body.
+
+    Parsing and describing are one expression, so the whole message is never built as a row.
+    """
+    readable = F.array_compact(F.array(parse_object(_decoded("body"), schema, stored_type(schema))))
+    described = F.transform(readable, lambda message: record(**describe(message)))
+    return envelopes.select("envelope_id", "enqueued_at", F.inline(described))
 
 
 def readable_messages(envelopes: DataFrame, *paths: str) -> DataFrame:
-    """`parse_readable` with the declared schema; the parser skips all but the given paths."""
-    return parse_readable(envelopes, wire_schema(*paths))
+    """The stored message of each readable body; the parser skips all but the given paths."""
+    names = message_schema(*paths).names
+    return parse_into(envelopes, wire_schema(*paths), lambda m: {name: m[name] for name in names})
 
 
 def _decoded(body: str) -> Column:

@@ -14,7 +14,7 @@ from flatseat.functions.times import midnight
 from flatseat.sources.avro import write_captures
 from flatseat.sources.files import list_names, make_folder, rename
 from flatseat.sources.streams import append_to_parquet, drain, stream_captures, stream_files
-from flatseat.sources.tables import read_envelopes
+from flatseat.sources.tables import scan_envelopes
 from flatseat.sources.workspace import work_folder
 
 WAVES = 3
@@ -92,7 +92,7 @@ def play_to_parquet(rows: DataFrame, *replays: Replay) -> DataFrame:
 def capture_tree(spark: SparkSession, data_dir: str) -> str:
     """Lays the envelope table out as a tree of Avro capture files and returns its root."""
     root = work_folder(spark, "captures")
-    write_captures(read_envelopes(spark, data_dir), root)
+    write_captures(scan_envelopes(spark, data_dir), root)
     return root
 
 

@@ -74,10 +74,15 @@ class TableStore:
             reader = reader.option("basePath", root)
         return select_drop(reader.parquet(*paths), keep=schema.names)
 
-    def declare(self, table: str, schema: StructType) -> None:
-        """Makes a table readable, as empty, before it gets rows. An existing table is left alone."""
-        if not self.has_table(table):
-            self._publish({table: {"schema": schema.toNullable().jsonValue(), "folders": []}})
+    def declare(self, schemas: Mapping[str, StructType]) -> None:
+        """Makes tables readable, as empty, before they get rows. Existing ones are left alone."""
+        entries = {
+            table: {"schema": schema.toNullable().jsonValue(), "folders": []}
+            for table, schema in schemas.items()
+            if not self.has_table(table)
+        }
+        if entries:
+            self._publish(entries)
 
     def commit(
         self, rows: Mapping[str, DataFrame], replacing: Collection = (), batch_id: int | None = None

@@ -32,11 +32,24 @@ def read_messages(spark: SparkSession, data_dir: str, *paths: str) -> DataFrame:
     return _read(spark, data_dir, "offer_messages", archive_schema(*paths))
 
 
-def read_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw capture of the feed. Rows that share an `envelope_id` are copies."""
     return _read(spark, data_dir, "offer_envelopes", ENVELOPE_SCHEMA)
 
 
+def read_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`scan_envelopes` for jobs that parse the bodies.
+
+    Spark splits files by their compressed size, which says little about the work of parsing them. A
+    capture so small that it would leave most cores idle is spread out; a larger one is not shuffled.
+    """
+    envelopes = scan_envelopes(spark, data_dir)
+    cores = spark.sparkContext.defaultParallelism
+    if 2 * envelopes.rdd.getNumPartitions() > cores:
+        return envelopes
+    return envelopes.repartition(cores, "envelope_id")
+
+
 def read_choices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seats that passengers picked. Rows that share a `choice_id` are copies."""
     return _read(spark, data_dir, "seat_choices", CHOICE_SCHEMA)

@@ -11,7 +11,7 @@ from flatseat.operators.filters import filter_null
 from flatseat.schema import wire_schema
 from flatseat.sources.payloads import body_bytes, parse_envelopes
 from flatseat.sources.replay import Replay, play, play_to_parquet, scattered
-from flatseat.sources.tables import read_envelopes
+from flatseat.sources.tables import scan_envelopes
 from flatseat.sources.workspace import work_folder
 from flatseat.streaming.state import drop_repeats, keep_summary, read_summary
 
@@ -53,14 +53,14 @@ def feed_health_writer(envelopes: DataFrame, path: str) -> DataStreamWriter:
 
 def stream_dedupe_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streams the envelopes into a table of distinct messages and lists them."""
-    replay = Replay.of_table(read_envelopes(spark, data_dir), scattered("envelope_id"))
+    replay = Replay.of_table(scan_envelopes(spark, data_dir), scattered("envelope_id"))
     messages = play_to_parquet(distinct_messages(replay.stream), replay)
     return messages.select("body_sha256", "transactionId", "body_bytes", "envelope_id")
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streams the envelopes into the hourly health table; late rows update their own hour."""
-    replay = Replay.of_table(read_envelopes(spark, data_dir), scattered("envelope_id"))
+    replay = Replay.of_table(scan_envelopes(spark, data_dir), scattered("envelope_id"))
     path = work_folder(spark, "feed-health")
     play(feed_health_writer(replay.stream, path), replay)
     return read_summary(spark, path).drop("day")

@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatseat.flatten.digest import OFFER_PATHS, digest
+from flatseat.flatten.digest import digest_envelopes
 from flatseat.flatten.options import DEFAULT_OPTIONS, STANDARD_LAYOUT, FlattenOptions, Layout
 from flatseat.flatten.wide import OFFER_OUTLINE, offer_rows, own_tally
 from flatseat.functions.seats import tally_counts
 from flatseat.operators.columns import spread_array
-from flatseat.sources.payloads import readable_messages
 from flatseat.sources.replay import Replay, play_to_parquet, scattered
-from flatseat.sources.tables import read_envelopes
+from flatseat.sources.tables import scan_envelopes
 from flatseat.streaming.state import drop_repeats
 
 _OWN_SEATS = ("seat_count", "seats_available")
@@ -27,14 +26,14 @@ def offer_stream(
     `seat_count` and `seats_available` give the seats of the row's own type, which covers types
     that the fixed layout has no columns for.
     """
-    digests = digest(readable_messages(envelopes, *OFFER_PATHS), options)
+    digests = digest_envelopes(envelopes, options)
     distinct = drop_repeats(digests, ["envelope_id"], "enqueued_at", lateness)
     rows = offer_rows(distinct.withColumn("seats", F.col("tally")), layout, options)
-    counts = tally_counts(own_tally("seats", options), F.col("resp_pricing_pricingId"))
+    counts = tally_counts(own_tally("seats", options), F.array("resp_pricing_pricingId"))
     return spread_array(rows.withColumn("seats", counts), "seats", _OWN_SEATS).drop("seats")
 
 
 def stream_flatten_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streams the envelopes from Avro files into a wide offer table and lists its rows."""
-    replay = Replay.of_captures(read_envelopes(spark, data_dir), scattered("capture_file"))
+    replay = Replay.of_captures(scan_envelopes(spark, data_dir), scattered("capture_file"))
     return play_to_parquet(offer_stream(replay.stream), replay).select(*OFFER_OUTLINE, *_OWN_SEATS)

@@ -76,7 +76,7 @@ def keep_summary(
             summary = combined(fresh.unionByName(store.read(SUMMARY, touched)))
             store.commit({SUMMARY: summary.hint("rebalance", partition_by)}, touched, batch_id)
 
-    TableStore(facts.sparkSession, path, partition_by).declare(SUMMARY, combined(facts).schema)
+    TableStore(facts.sparkSession, path, partition_by).declare({SUMMARY: combined(facts).schema})
     return commit_to_store(facts, path, merge_batch)
 
 
