@@ -1,17 +1,22 @@
 """Building small tables, and comparing results."""
 
+import io
 import json
 from collections import Counter
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from flatseat.schema import stored_name
+from flatseat.sources import store
 from flatseat.sources.tables import archive_schema
 
 TIME = pa.timestamp("us")
@@ -80,7 +85,8 @@ def as_time(value) -> datetime:
 
 
 def frame(spark, table: str, rows: list[dict]) -> DataFrame:
-    return spark.createDataFrame(pa.Table.from_pylist(rows, SCHEMAS[table]))
+    schema = from_arrow_schema(SCHEMAS[table], prefer_timestamp_ntz=True)
+    return spark.createDataFrame(pa.Table.from_pylist(rows, SCHEMAS[table]), schema)
 
 
 def write_tables(folder: Path, files_per_table: int = 3, **tables: list[dict]) -> str:
@@ -94,6 +100,52 @@ def write_tables(folder: Path, files_per_table: int = 3, **tables: list[dict]) -
     return str(folder)
 
 
+def table_rows(data_dir: str, table: str) -> list[dict]:
+    return pq.read_table(Path(data_dir, f"{table}.parquet")).to_pylist()
+
+
+def elements(parent: dict, name: str) -> list:
+    """A list field for brute-force loops: empty if null, and with {} for each null element."""
+    return [{} if element is None else element for element in parent.get(name) or []]
+
+
+@contextmanager
+def setting(spark, key: str, value):
+    """Changes a session setting for the length of a block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+@contextmanager
+def stopping_at_publish(published: bool):
+    """Expects a block to die just before, or just after, it publishes a store's manifest."""
+    publish = store.publish_text
+
+    def publish_and_stop(*arguments):
+        if published:
+            publish(*arguments)
+        raise OSError("stopped by the test")
+
+    with mock.patch.object(store, "publish_text", publish_and_stop):
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+
+
+def physical_plan(df: DataFrame) -> str:
+    """The text of `explain`, with nothing shortened."""
+    with (
+        setting(df.sparkSession, "spark.sql.debug.maxToStringFields", 10_000),
+        setting(df.sparkSession, "spark.sql.maxMetadataStringLength", 10_000),
+        redirect_stdout(io.StringIO()) as text,
+    ):
+        df.explain()
+    return text.getvalue()
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
