@@ -34,7 +34,7 @@ def departure_legs(messages: DataFrame) -> DataFrame:
 
 
 def typed_marks(messages: DataFrame) -> DataFrame:
-    """One row per mark on a typed seat, adding `seat_type`, `is_available` and the opened levels."""
+    """One row per mark on a typed seat, adding `seat_type`, `is_available` and each level."""
     marks = filter_values(unnest_indexed_path(messages, FEATURE_PATH), "feature.description", MARKS)
     described = marks.withColumns(
         {

@@ -74,7 +74,8 @@ def pricing_rows(
     """Every summary row paired with every pricing of its message, annotated or not."""
     rows = _fan_out_with_seats(digests, layout, options, every_code=options.ptcs == "all")
     rows = unnest_fields(rows, "offers", options.keep_empty)
-    rows = promote_fields(rows, "service", stored_names([*SERVICE_FIELDS, "taxes"]), _SERVICE_PREFIX)
+    terms = stored_names([*SERVICE_FIELDS, "taxes"])
+    rows = promote_fields(rows, "service", terms, _SERVICE_PREFIX)
     rows = pluck_field(rows, f"{_SERVICE_PREFIX}taxes", "displayprice")
     columns = [*_summary_columns(layout, options), *PRICING_COLUMNS, *ANNOTATION_COLUMNS]
     return select_drop(rows, [*carried_columns(digests), *columns])

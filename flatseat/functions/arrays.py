@@ -1,6 +1,7 @@
 """Array expressions. A null list counts as a list without elements and never raises."""
 
 from collections.abc import Callable, Sequence
+from itertools import chain
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,7 +16,8 @@ def as_column(value: ColumnOrName) -> Column:
 
 def record(**fields: ColumnOrName) -> Column:
     """A struct with the given field names."""
-    return F.named_struct(*(part for name, value in fields.items() for part in (F.lit(name), value)))
+    pairs = ((F.lit(name), value) for name, value in fields.items())
+    return F.named_struct(*chain.from_iterable(pairs))
 
 
 def text_list(texts: Sequence[str]) -> Column:

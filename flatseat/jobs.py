@@ -1,9 +1,9 @@
 """Finding the library's jobs, and the SQL that states what each of them returns.
 
-A *job* is a public function whose only required parameters are `(spark, data_dir)` and which returns
-a DataFrame. Where its result can be stated exactly, `sql/NAME.sql` beside its module does so in
-DuckDB's dialect. That SQL is written with plain unnesting, joins and grouping, so it shares no logic
-with the job, and the tests hold the two against each other.
+A *job* is a public function whose only required parameters are `(spark, data_dir)` and which
+returns a DataFrame. Where its result can be stated exactly, `sql/NAME.sql` beside its module does
+so in DuckDB's dialect. That SQL is written with plain unnesting, joins and grouping, so it shares
+no logic with the job, and the tests hold the two against each other.
 """
 
 import importlib

@@ -1,5 +1,5 @@
 """Jobs that write tables and keep them up to date.
 
-Each module has the load itself, which takes paths or DataFrames, and a job of (spark, data_dir) that
-runs it over a data folder and reports on what was written.
+Each module has the load itself, which takes paths or DataFrames, and a job of (spark, data_dir)
+that runs it over a data folder and reports on what was written.
 """

@@ -40,7 +40,7 @@ def read_requests(spark: SparkSession, path: str) -> DataFrame:
 def attribute_table_evolution(
     spark: SparkSession, data_dir: str, cutoff: date = SECOND_LOAD
 ) -> DataFrame:
-    """Stores each transaction's first request in two loads, and tells how each fills each column."""
+    """Stores each transaction's first request in two loads and tells how they fill each column."""
     digests = digest_envelopes(read_envelopes(spark, data_dir), schema=REQUEST_JSON)
     path = work_folder(spark, "request-table")
     with cached(first_delivery(digests, "envelope_id")) as firsts:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatseat.functions.scalars import first_that_holds
-from flatseat.operators.joins import shuffle_join
+from flatseat.operators.joins import join_lookup, shuffle_join
 from flatseat.sources.store import TableStore
 
 
@@ -48,7 +48,6 @@ def commit_newer(
     tables = dict(to_tables(newer))
     if touched:
         for name, rows in tables.items():
-            kept = shuffle_join(store.read(name, touched), replaced.select(key), [key], "left_anti")
-            kept = kept.hint("rebalance", store.partition_by)
+            kept = join_lookup(store.read(name, touched), replaced.select(key), [key], "left_anti")
             tables[name] = rows.unionByName(kept, allowMissingColumns=True)
     store.commit(tables, replacing=touched)

@@ -1,4 +1,4 @@
-"""A stored table with the newest whole message of each transaction, divided by that message's day."""
+"""A stored table with the newest whole message of each transaction, divided by its day."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +31,8 @@ def merge_envelopes(store: TableStore, envelopes: DataFrame) -> DataFrame:
 
     Returns the `action` taken for each incoming transaction id: 'inserted', 'updated' or 'stale'.
     """
-    versions = _versions(readable_messages(envelopes), "enqueued_at", envelope_id=F.col("envelope_id"))
+    messages = readable_messages(envelopes)
+    versions = _versions(messages, "enqueued_at", envelope_id=F.col("envelope_id"))
     incoming = last_delivery(versions, _version(), key=_KEY)
     with cached(compare_versions(store, MESSAGES, incoming, _KEY, _version())) as compared:
         commit_newer(store, compared, _KEY, _by_day)

@@ -76,7 +76,7 @@ def _element_table(messages: DataFrame, levels: Sequence[Level]) -> DataFrame:
     rows = unnest_indexed_path(messages, levels)
     opened = {level.array for level in levels}
     fields = [
-        _flat(field, parent=f"{level.alias}.", prefix="" if level is levels[-1] else f"{level.alias}_")
+        _flat(field, f"{level.alias}.", prefix="" if level is levels[-1] else f"{level.alias}_")
         for level in levels
         for field in rows.schema[level.alias].dataType
         if field.name not in opened

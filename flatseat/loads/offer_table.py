@@ -87,7 +87,8 @@ class OfferTable:
             raise ValueError(f"the last day, {last_day}, is before the first, {first_day}")
         days = [first_day + timedelta(n) for n in range((last_day - first_day).days + 1)]
         enqueued = F.col("enqueued_at")
-        in_range = (enqueued >= midnight(first_day)) & (enqueued < midnight(last_day + timedelta(1)))
+        start, end = midnight(first_day), midnight(last_day + timedelta(1))
+        in_range = (enqueued >= start) & (enqueued < end)
         candidates = first_delivery(self._digests(envelopes.where(in_range)), "envelope_id")
         elsewhere = self.store.read(LEDGER).where(~in_range.eqNullSafe(True))
         with cached(shuffle_join(candidates, elsewhere, [_KEY], "left_anti")) as incoming:
@@ -98,11 +99,13 @@ class OfferTable:
 
     def _tables(self, digests: DataFrame, load_no: int | None = None) -> dict[str, DataFrame]:
         number = self.store.version + 1 if load_no is None else load_no
-        # Gathering days before the fan-out gives well-sized files for the price of a small shuffle.
-        digests = digests.hint("rebalance", "day").withColumn("load_no", F.lit(number))
+        digests = digests.withColumn("load_no", F.lit(number))
+        # Even ranges give each task a day or two to write. Cutting them before the fan-out moves
+        # digests rather than wide rows.
+        by_day = digests.repartitionByRange("day", _KEY)
         return {
-            OFFERS: offer_rows(digests, self.layout, self.options),
-            LEDGER: digests.select(_KEY, *_VERSION, "load_no", "day"),
+            OFFERS: offer_rows(by_day, self.layout, self.options),
+            LEDGER: digests.select(_KEY, *_VERSION, "load_no", "day").hint("rebalance", "day"),
         }
 
 
@@ -129,7 +132,11 @@ def load_new_captures(
 
 
 def backfill_days(
-    envelopes: DataFrame, table: str, first_day: date, last_day: date, annotation_names: Sequence[str]
+    envelopes: DataFrame,
+    table: str,
+    first_day: date,
+    last_day: date,
+    annotation_names: Sequence[str],
 ) -> None:
     """Rebuilds a range of days, keeping row annotations and those with the given names."""
     options = replace(DEFAULT_OPTIONS, annotation_names=annotation_names)

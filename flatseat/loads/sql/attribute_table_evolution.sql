@@ -3,7 +3,9 @@ WITH loaded AS (
     SELECT mid, CASE WHEN seen_at < DATE '2025-03-29' THEN 1 ELSE 2 END AS load_no FROM msg
 ),
 load_size AS (
-    SELECT load_no, sum(len(codes))::BIGINT AS stored FROM covered JOIN loaded USING (mid) GROUP BY ALL
+    SELECT load_no, sum(len(codes))::BIGINT AS stored
+    FROM covered JOIN loaded USING (mid)
+    GROUP BY ALL
 ),
 cell AS (
     SELECT mid, passengerId, seg_idx, seg_seatMaps_idx, 'osm_' || attribute_key AS column_name,

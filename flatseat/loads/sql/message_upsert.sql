@@ -16,4 +16,6 @@ SELECT transaction_id AS transactionId,
     seen_at AS version_at, message_id, envelope_id, sales_city AS salesCity,
     coalesce(pricings, 0)::INT AS pricings
 FROM version
-QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY seen_at DESC, message_id NULLS LAST) = 1
+QUALIFY 1 = row_number() OVER (
+    PARTITION BY transaction_id ORDER BY seen_at DESC, message_id NULLS LAST
+)

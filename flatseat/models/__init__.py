@@ -4,3 +4,6 @@ from datetime import date
 
 # Models learn from messages received before this day and score the rest, unless told otherwise.
 SCORING_START = date(2025, 3, 22)
+
+# Partial sums meet in a different order on every run, so scores keep only their stable digits.
+SCORE_DIGITS = 6

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flatseat.flatten.deliveries import first_delivery
@@ -18,7 +18,7 @@ from flatseat.functions.pricings import catalog_hits, hit_labels, price_of
 from flatseat.functions.request import transaction_id
 from flatseat.functions.seats import seat_type
 from flatseat.functions.times import midnight
-from flatseat.models import SCORING_START
+from flatseat.models import SCORE_DIGITS, SCORING_START
 from flatseat.operators.joins import join_lookup
 from flatseat.schema import ANNOTATIONS, PRICES
 from flatseat.sources.tables import read_messages, read_seat_types
@@ -32,8 +32,7 @@ def offer_price_model(
     spark: SparkSession, data_dir: str, scoring_start: date = SCORING_START
 ) -> DataFrame:
     """Learns from earlier pricings and shows how far later ones stray from what their rules say."""
-    messages = read_messages(spark, data_dir, "transaction_id", *PRICES, *ANNOTATIONS)
-    examples = stage(price_examples(messages, read_seat_types(spark, data_dir)), "prices")
+    examples = _staged_examples(spark, data_dir)
     earlier = F.col("received_at") < midnight(scoring_start)
     return predict_prices(examples.where(earlier), examples.where(~earlier)).select(
         "message_id",
@@ -45,6 +44,11 @@ def offer_price_model(
     )
 
 
+def catalog_row_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much dearer or cheaper each rule row makes a seat than its table does on average."""
+    return row_effects(_staged_examples(spark, data_dir))
+
+
 def price_examples(messages: DataFrame, seat_types: DataFrame) -> DataFrame:
     """The priced seat pricings with `hits` in each transaction's first message."""
 
@@ -57,7 +61,10 @@ def price_examples(messages: DataFrame, seat_types: DataFrame) -> DataFrame:
         )
 
     digests = messages.select(
-        "message_id", "received_at", transaction_id(), F.transform("pricings", example).alias("rows")
+        "message_id",
+        "received_at",
+        transaction_id(),
+        F.transform("pricings", example).alias("rows"),
     )
     pricings = (
         first_delivery(digests, "message_id")
@@ -87,4 +94,23 @@ def predict_prices(training: DataFrame, unseen: DataFrame) -> DataFrame:
         ),
     ]
     model = Pipeline(stages=stages).fit(training.withColumn("terms", terms))
-    return model.transform(unseen.withColumn("terms", terms)).drop("terms", "features")
+    predicted = F.round("predicted_price", SCORE_DIGITS).alias("predicted_price")
+    return model.transform(unseen.withColumn("terms", terms)).select(*unseen.columns, predicted)
+
+
+def row_effects(examples: DataFrame) -> DataFrame:
+    """Each rule row in some `price_examples`, with its `pricings` and its `price_effect`."""
+    rules = examples.select(F.explode("hits").alias("hit")).groupBy("hit").count()
+    # Pricings that differ in nothing but the row of one table differ by those rows' amounts.
+    probes = rules.withColumns({"seat_type": F.lit(""), "hits": F.array("hit")})
+    table = Window.partitionBy("hit.table_code")
+    price, pricings = F.col("predicted_price"), F.col("count")
+    average = F.sum(price * pricings).over(table) / F.sum(pricings).over(table)
+    return predict_prices(examples, probes).select(
+        "hit.*", pricings.alias("pricings"), F.round(price - average, 2).alias("price_effect")
+    )
+
+
+def _staged_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    messages = read_messages(spark, data_dir, "transaction_id", *PRICES, *ANNOTATIONS)
+    return stage(price_examples(messages, read_seat_types(spark, data_dir)), "prices")

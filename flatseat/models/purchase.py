@@ -15,7 +15,7 @@ from flatseat.functions.arrays import array_length, descend, or_empty, record
 from flatseat.functions.pricings import prices_for, quoted_prices
 from flatseat.functions.request import leg_count, passenger_ids, transaction_id
 from flatseat.functions.times import midnight
-from flatseat.models import SCORING_START
+from flatseat.models import SCORE_DIGITS, SCORING_START
 from flatseat.operators.columns import compute_once
 from flatseat.operators.joins import shuffle_join
 from flatseat.schema import LEG_FLIGHTS, PRICES, SEAT_MARKS
@@ -35,8 +35,6 @@ FEATURE_PATHS = (
 _MEASURES = ("has_options", "party", "legs", "options", "lowest_price", "mean_price", "mean_free")
 _TRAIT_BUCKETS = 256
 _RIDGE = 0.005
-# Partial sums meet in a different order on every run; rounding hides the last digits they move.
-_SCORE_DIGITS = 6
 
 
 def seat_purchase_model(
@@ -105,7 +103,9 @@ def score_purchases(training: DataFrame, unseen: DataFrame) -> DataFrame:
         # Nothing tells buyers from others, so all get the smoothed share of buyers.
         return unseen.withColumn("probability", F.lit((buyers + 1) / (rows + 2)))
 
-    hasher = HashingTF(inputCol="traits", outputCol="hashed", numFeatures=_TRAIT_BUCKETS, binary=True)
+    hasher = HashingTF(
+        inputCol="traits", outputCol="hashed", numFeatures=_TRAIT_BUCKETS, binary=True
+    )
     assembler = VectorAssembler(inputCols=[*_MEASURES, "hashed"], outputCol="features")
 
     def with_features(examples: DataFrame) -> DataFrame:
@@ -113,5 +113,5 @@ def score_purchases(training: DataFrame, unseen: DataFrame) -> DataFrame:
 
     labelled = with_features(training).withColumn("label", F.col("bought").cast("double"))
     model = LogisticRegression(regParam=_RIDGE, probabilityCol="chances").fit(labelled)
-    probability = F.round(vector_to_array("chances")[1], _SCORE_DIGITS).alias("probability")
+    probability = F.round(vector_to_array("chances")[1], SCORE_DIGITS).alias("probability")
     return model.transform(with_features(unseen)).select(*unseen.columns, probability)

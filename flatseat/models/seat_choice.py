@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from flatseat.functions.arrays import record
 from flatseat.operators.columns import compute_once
 from flatseat.operators.unnest import unnest_zip
-from flatseat.plans.reports.choices import seat_decisions
+from flatseat.plans.reports.choices import read_decisions
 from flatseat.sources.workspace import cached
 
 TERMS = ("buy", "price", "available_share", "middle")
@@ -63,7 +63,7 @@ def seat_choice_logit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     bought = F.array_contains("options.seat_type", F.col("picked")).eqNullSafe(True)
     no_seat = record(**{term: F.lit(0.0) for term in TERMS}, chosen=~bought)
-    menus = seat_decisions(spark, data_dir).select(
+    menus = read_decisions(spark, data_dir).select(
         F.array_append(F.transform("options", alternative), no_seat).alias("menu")
     )
     fit = fit_logit(menus, TERMS)

@@ -5,14 +5,14 @@ or of lookups does.
 """
 
 from collections.abc import Mapping, Sequence
-from typing import Literal
+from typing import Literal, get_args
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatseat.operators.columns import select_drop
 
-JoinType = Literal["inner", "left"]
+JoinType = Literal["inner", "left", "left_anti"]
 
 # A key with more left rows than this is split over several tasks.
 ROWS_PER_TASK = 500_000
@@ -35,8 +35,8 @@ def salted_join(
     from the partition it was read in. That spreads even identical copies of one row, and unlike a
     random salt it is the same when a lost task runs again.
     """
-    if how not in ("inner", "left"):
-        raise ValueError(f"only inner and left joins can be salted, not {how!r}")
+    if how not in get_args(JoinType):
+        raise ValueError(f"only {get_args(JoinType)} joins can be salted, not {how!r}")
     key_hash = F.xxhash64(*keys).alias("_key_hash")
     hot_keys = (
         left.groupBy(key_hash)
@@ -87,7 +87,8 @@ def join_left_mapped(
     left: DataFrame, right: DataFrame, key_pairs: Mapping[str, str], columns: Sequence[str]
 ) -> DataFrame:
     """Adds right columns to the left rows by {left key: right key}; unmatched rows all stay."""
-    keyed = right.select(*(F.col(theirs).alias(ours) for ours, theirs in key_pairs.items()), *columns)
+    keys = (F.col(theirs).alias(ours) for ours, theirs in key_pairs.items())
+    keyed = right.select(*keys, *columns)
     joined = salted_join(left, keyed, list(key_pairs), "left")
     return select_drop(joined, keep=[*left.columns, *columns])
 

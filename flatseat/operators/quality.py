@@ -118,7 +118,8 @@ def _any_null(columns: Sequence[str]) -> Column:
 
 def _items_by_name(df: DataFrame, lists: Mapping[str, ColumnOrName]) -> DataFrame:
     named = [record(list_name=F.lit(name), items=items) for name, items in lists.items()]
-    return df.select(F.inline(F.array(*named))).select("list_name", F.explode("items").alias("item"))
+    by_name = df.select(F.inline(F.array(*named)))
+    return by_name.select("list_name", F.explode("items").alias("item"))
 
 
 def _summarise(df: DataFrame, label: str, names: Iterable[str], /, **measures: Column) -> DataFrame:

@@ -40,7 +40,9 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     kinds = F.map_entries(F.transform_values(fields, lambda _, value: _json_kind(value)))
     per_day = (
         payloads.select(
-            "envelope_id", F.to_date("enqueued_at").alias("day"), F.array_distinct(kinds).alias("kinds")
+            "envelope_id",
+            F.to_date("enqueued_at").alias("day"),
+            F.array_distinct(kinds).alias("kinds"),
         )
         .dropDuplicates(["envelope_id"])
         .select("day", F.inline("kinds").alias("field_name", "json_kind"))
@@ -59,7 +61,10 @@ def redelivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions delivered more than once: 'captured_twice', 'resent' as is, or 'changed'."""
     parsed = parse_envelopes(read_envelopes(spark, data_dir), wire_schema("transaction_id"))
     deliveries = filter_null(parsed, "transaction_id").select(
-        transaction_id(), "envelope_id", "enqueued_at", F.unhex(F.sha2("body", 256)).alias("version")
+        transaction_id(),
+        "envelope_id",
+        "enqueued_at",
+        F.unhex(F.sha2("body", 256)).alias("version"),
     )
     repeated = (
         deliveries.groupBy("transactionId")

@@ -117,7 +117,7 @@ def first_element_loss(spark: SparkSession, data_dir: str) -> DataFrame:
         "ptcs": "passengers.ptcs",
         "pricing_references": F.transform(
             message_seats(),
-            lambda seat: F.transform(seat["pricingreferences"], lambda r: seat_type(r["pricingid"])),
+            lambda seat: F.transform(seat["pricingreferences"]["pricingid"], seat_type),
         ),
         "services": F.transform("pricings", lambda pricing: pricing["optionalservices"]["price"]),
     }

@@ -37,7 +37,9 @@ def scope_rule_difference(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def matches(rule: Match) -> Column:
         reference = F.col("reference")
-        return count_where("slots", lambda s: applies(reference, s["passengerId"], s["seg_idx"], rule))
+        return count_where(
+            "slots", lambda slot: applies(reference, slot["passengerId"], slot["seg_idx"], rule)
+        )
 
     references = unnest(digests.where(array_length("slots") > 0), "references", "reference").select(
         "message_id",
@@ -57,8 +59,8 @@ def scope_rule_difference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attribute_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attribute references that point at no passenger or segment of their message."""
-    paths = ("passengers.id", "segments.flight", "service_matches.key", "service_matches.references")
-    messages = read_messages(spark, data_dir, *paths)
+    attributes = ("service_matches.key", "service_matches.references")
+    messages = read_messages(spark, data_dir, "passengers.id", "segments.flight", *attributes)
     passenger, segment = F.col("reference.paxreference"), F.col("reference.tripsegmentreference")
     position = lenient_int(segment)
     problems = all_that_hold(
@@ -80,7 +82,7 @@ def attribute_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_leg_differences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each field in which a leg differs from its segment, and whether the aircraft changes there."""
+    """Each field in which a leg differs from its segment, and whether the aircraft changes."""
     paths = [
         f"{parent}.{field}"
         for parent in ("segments", "segments.seatmaps")

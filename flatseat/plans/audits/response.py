@@ -68,7 +68,7 @@ def seat_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pricing_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pricing ids for which a response's seats and pricings do not refer to each other one to one."""
+    """Pricing ids by which a response's seats and pricings do not match one to one."""
     ids = compute_once(
         read_messages(spark, data_dir, f"{SEATS}.pricingreferences", "pricings.pricingid"),
         "message_id",

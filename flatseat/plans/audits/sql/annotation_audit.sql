@@ -1,5 +1,6 @@
 WITH sister AS (
-    SELECT *, regexp_extract(n.name, '(?s)^__rule_lookup_(id|row|ver)_(.*)$', ['kind', 'code']) AS part
+    SELECT *,
+        regexp_extract(n.name, '(?s)^__rule_lookup_(id|row|ver)_(.*)$', ['kind', 'code']) AS part
     FROM annotation
 ),
 counted AS (

@@ -11,8 +11,9 @@ WITH seen AS (
 )
 SELECT *,
     field_name IN (
-        'request.transactionId', 'request.criteria.accountCodes', 'request.criteria.displayCurrency',
-        'request.criteria.merchandisingPos', 'request.criteria.salesCity',
+        'request.transactionId', 'request.criteria.accountCodes',
+        'request.criteria.displayCurrency', 'request.criteria.merchandisingPos',
+        'request.criteria.salesCity',
         'request.criteria.passengers', 'request.criteria.segments',
         'request.criteria.optionalServiceMatches', 'response.segments', 'response.pricings'
     ) AS declared,

@@ -4,7 +4,9 @@ WITH asked AS (
     FROM leg
 ),
 free_seat AS (
-    SELECT DISTINCT mid, seg_idx, seg_seatMaps_idx, row_idx, seat_idx FROM mark WHERE is_available = 1
+    SELECT DISTINCT mid, seg_idx, seg_seatMaps_idx, row_idx, seat_idx
+    FROM mark
+    WHERE is_available = 1
 ),
 answered AS (
     SELECT mid, seg_idx, seg_seatMaps_idx, count(seat_idx) AS counted

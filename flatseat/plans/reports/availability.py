@@ -22,13 +22,14 @@ def availability_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each transaction's first message gives one observation per leg that has paid seats.
     """
+    today = F.to_date("received_at")
 
     def observation(leg: Column, seg_idx: Column, leg_idx: Column) -> Column:
         return bind(
             seat_tally(seats_at(seg_idx, leg_idx)),
             lambda tally: record(
                 flight=leg["flight"],
-                days_before=F.datediff(leading_date(leg["departuretime"]), F.to_date("received_at")),
+                days_before=F.datediff(leading_date(leg["departuretime"]), today),
                 seat_count=array_sum(tally["seat_count"]),
                 seats_available=array_sum(tally["seats_available"]),
             ),

@@ -29,13 +29,14 @@ def catalog_row_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = read_catalog(spark, data_dir).drop("rule_text")
     hits = _hit_rows(read_messages(spark, data_dir, "transaction_id", *ANNOTATIONS))
     day = F.to_date("received_at")
+    out_of_date = (day < F.col("valid_from")) | (day > F.col("valid_to"))
     usage = (
         join_lookup(hits, catalog, _RULE, "left")
         .groupBy(*_RULE)
         .agg(
             F.count("*").alias("pricings"),
             F.count_distinct("transaction_id").alias("transactions"),
-            F.count_if((day < F.col("valid_from")) | (day > F.col("valid_to"))).alias("out_of_date"),
+            F.count_if(out_of_date).alias("out_of_date"),
             F.min("received_at").alias("first_hit"),
             F.max("received_at").alias("last_hit"),
         )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from flatseat.flatten.deliveries import first_delivery
 from flatseat.flatten.request import ROW_KEY
 from flatseat.flatten.seats import leg_tallies
+from flatseat.functions.arrays import first_element
 from flatseat.functions.pricings import prices_for, quoted_prices
 from flatseat.functions.request import passenger_ids, transaction_id
 from flatseat.functions.scalars import total
@@ -61,18 +62,34 @@ def decisions(messages: DataFrame, choices: DataFrame, seat_types: DataFrame) ->
     return shuffle_join(offered, _last_choices(choices), ROW_KEY, "left")
 
 
-def seat_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per decision with its whole menu of options, for models that weigh them together."""
+def read_decisions(spark: SparkSession, folder: str) -> DataFrame:
+    """The `decisions` of a data folder."""
     return decisions(
-        read_messages(spark, data_dir, *DECISION_PATHS),
-        read_choices(spark, data_dir),
-        read_seat_types(spark, data_dir),
+        read_messages(spark, folder, *DECISION_PATHS),
+        read_choices(spark, folder),
+        read_seat_types(spark, folder),
+    )
+
+
+def seat_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each decision with its price range, and what the picked seat type was offered for.
+
+    A pick without an `offered_price` is a sale of something that was not on offer for that leg.
+    """
+    return read_decisions(spark, data_dir).select(
+        *ROW_KEY,
+        F.col("options.seat_type").alias("seat_types"),
+        F.array_min("options.price").alias("lowest_price"),
+        F.array_max("options.price").alias("highest_price"),
+        "picked",
+        first_element(prices_for("options", F.col("picked"))).alias("offered_price"),
+        "paid",
     )
 
 
 def choice_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table for studying customer choice: each option, its price and scarcity, and its fate."""
-    return _option_rows(seat_decisions(spark, data_dir)).select(
+    return _option_rows(read_decisions(spark, data_dir)).select(
         *ROW_KEY,
         "seat_type",
         "price",
@@ -87,7 +104,7 @@ def take_rate_by_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often an option is bought, by cabin zone and by the fifths of its seats still free."""
     band = F.floor(_SCARCITY_BANDS * F.col("seats_available") / F.col("seat_count")).cast("int")
     return (
-        _option_rows(seat_decisions(spark, data_dir))
+        _option_rows(read_decisions(spark, data_dir))
         .groupBy("cabin_zone", band.alias("band"))
         .agg(
             F.count("*").alias("options"),
@@ -102,9 +119,11 @@ def _last_choices(choices: DataFrame) -> DataFrame:
     keyed = choices.select(*CHOICE_KEY, "chosen_at", "choice_id", "seat_type", "paid").toDF(
         *ROW_KEY, "chosen_at", "choice_id", "picked", "paid"
     )
-    last = dedupe_by_key(keyed.dropna(subset=ROW_KEY), ROW_KEY, ["chosen_at", "choice_id"], last=True)
+    complete = keyed.dropna(subset=ROW_KEY)
+    last = dedupe_by_key(complete, ROW_KEY, ["chosen_at", "choice_id"], last=True)
     return last.select(*ROW_KEY, "picked", "paid")
 
 
 def _option_rows(decided: DataFrame) -> DataFrame:
-    return unnest_fields(decided, "options").withColumn("chosen", F.equal_null("seat_type", "picked"))
+    options = unnest_fields(decided, "options")
+    return options.withColumn("chosen", F.equal_null("seat_type", "picked"))

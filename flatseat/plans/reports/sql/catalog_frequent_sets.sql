@@ -3,7 +3,8 @@ WITH RECURSIVE baskets AS (
     SELECT count(DISTINCT (mid, pricing_idx)) AS total FROM hit
 ),
 holder AS (
-    SELECT mid, pricing_idx, table_code, row_no, table_code || ':' || row_no AS hit_set, 1 AS set_size
+    SELECT mid, pricing_idx, table_code, row_no,
+        table_code || ':' || row_no AS hit_set, 1 AS set_size
     FROM hit
     QUALIFY 200 * count(*) OVER (PARTITION BY hit_set) >= greatest(200 * 20, (FROM baskets))
     UNION ALL

@@ -1,6 +1,7 @@
 WITH volume AS (
     SELECT sales_city AS salesCity, merchandising_pos AS merchandisingPos, seen_at::DATE AS day,
-        transaction_id, coalesce(offers, 0) AS offers, mid NOT IN (SELECT mid FROM pricing) AS silent
+        transaction_id, coalesce(offers, 0) AS offers,
+        mid NOT IN (SELECT mid FROM pricing) AS silent
     FROM msg
     LEFT JOIN (
         SELECT mid, count(*) AS offers

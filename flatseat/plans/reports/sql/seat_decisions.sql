@@ -1,9 +1,7 @@
 -- messages: first_archived
 SELECT transactionId, passengerId, seg_idx, seg_seatMaps_idx,
-    list(
-        struct_pack(seat_type, price, seat_count, seats_available, cabin_zone, placement)
-        ORDER BY seat_type
-    ) AS options,
-    picked, paid
+    list(seat_type ORDER BY seat_type) AS seat_types,
+    min(price) AS lowest_price, max(price) AS highest_price,
+    picked, min(price) FILTER (chosen) AS offered_price, paid
 FROM choice_option
 GROUP BY ALL

@@ -48,7 +48,8 @@ def seat_counts_by_leg(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def annotation_name_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full names of each pricing's kept annotations, in source order."""
-    names = kept_annotations(spark, data_dir).withColumnRenamed("annotation_name", "annotation_names")
+    annotations = kept_annotations(spark, data_dir)
+    names = annotations.withColumnRenamed("annotation_name", "annotation_names")
     return collect_values(names, _PRICING_KEY, "annotation_names", _SOURCE_ORDER)
 
 

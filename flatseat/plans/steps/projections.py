@@ -46,7 +46,8 @@ def segment_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def plainly_named_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request leg on its own, where its position and fields need no prefix."""
     legs = unnest_indexed_path(read_messages(spark, data_dir, "segments.seatmaps"), LEG_PATH)
-    prefixed = with_leg_fields(legs).select("message_id", "seg_idx", "seg_seatMaps_idx", *LEG_COLUMNS)
+    positions = (level.index for level in LEG_PATH)
+    prefixed = with_leg_fields(legs).select("message_id", *positions, *LEG_COLUMNS)
     return strip_prefix(prefixed, "seg_seatMaps_")
 
 
@@ -70,7 +71,7 @@ def first_service_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prefixed_attribute_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`attribute_lists` with the generated columns prefixed, so no key can shadow another column."""
+    """`attribute_lists` with the generated columns prefixed, so that no key shadows a column."""
     return prefix_columns(attribute_lists(spark, data_dir), ATTRIBUTE_PREFIX, exclude=LEG_ROW_KEY)
 
 

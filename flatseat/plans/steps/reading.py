@@ -21,8 +21,8 @@ from flatseat.sources.workspace import work_folder
 def scanned_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of a tree of Avro files, with its body's length and SHA-256 digest."""
     envelopes = read_captures(spark, capture_tree(spark, data_dir))
-    described = envelopes.withColumns({"body_bytes": body_bytes(), "body_sha256": F.sha2("body", 256)})
-    return described.drop("body")
+    described = {"body_bytes": body_bytes(), "body_sha256": F.sha2("body", 256)}
+    return envelopes.withColumns(described).drop("body")
 
 
 def decoded_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def decoded_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def declared_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every payload parsed with the declared schema; unreadable text is kept as `corrupt_record`."""
+    """Every payload parsed with the declared schema, or kept as `corrupt_record` if unreadable."""
     parsed = json_parse_declared(decoded_payloads(spark, data_dir), "payload", wire_schema())
     return parsed.withColumnsRenamed(STORED_COLUMNS)
 
@@ -46,7 +46,8 @@ def dashed_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The header fields of every readable payload, with dashes for the dots in their keys."""
     texts = filter_null(decoded_payloads(spark, data_dir), "payload")
     parsed = json_parse_declared(texts, "payload", wire_schema(*HEADER))
-    return sanitize_names(filter_null(parsed, "corrupt_record", keep_null=True).drop("corrupt_record"))
+    readable = filter_null(parsed, "corrupt_record", keep_null=True)
+    return sanitize_names(readable.drop("corrupt_record"))
 
 
 def sent_attribute_fields(spark: SparkSession, data_dir: str) -> DataFrame:

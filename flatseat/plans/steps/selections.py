@@ -32,7 +32,8 @@ def segments_without_seat_maps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seat_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seat features that state a status, on typed and untyped seats alike."""
-    features = unnest_indexed_path(read_messages(spark, data_dir, f"{SEATS}.features"), FEATURE_PATH)
+    messages = read_messages(spark, data_dir, f"{SEATS}.features")
+    features = unnest_indexed_path(messages, FEATURE_PATH)
     return filter_values(features, "feature.description", MARKS).select(
         "message_id", *(level.index for level in FEATURE_PATH), "feature.description"
     )
@@ -49,7 +50,8 @@ def applying_references(spark: SparkSession, data_dir: str) -> DataFrame:
         slots=passenger_legs(coded_passenger_ids()),
         references=attribute_references(),
     )
-    candidates = unnest_indexed(unnest_fields(digests, "slots"), "references", "reference_no", "ref")
+    slots = unnest_fields(digests, "slots")
+    candidates = unnest_indexed(slots, "references", "reference_no", "ref")
     pairs = [("ref.passenger", "passengerId"), ("ref.segment", "seg_idx")]
     return filter_scope(candidates, "ref.is_journey", pairs).select(
         "message_id",

@@ -1,4 +1,3 @@
 SELECT message_id,
-    [{'origin': s.originairport, 'destination': s.destinationairport} FOR s IN coalesce(segments, [])]
-        AS hops
+    [s.originairport || '-' || s.destinationairport FOR s IN coalesce(segments, [])] AS hops
 FROM offer_messages

@@ -22,7 +22,9 @@ from flatseat.sources.tables import read_messages
 def passenger_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per passenger entry, with its codes still in a list."""
     entries = unnest(read_messages(spark, data_dir, "passengers"), "passengers", "passenger")
-    return entries.select("message_id", F.col("passenger.id").alias("passengerId"), "passenger.ptcs")
+    return entries.select(
+        "message_id", F.col("passenger.id").alias("passengerId"), "passenger.ptcs"
+    )
 
 
 def passenger_codes(spark: SparkSession, data_dir: str) -> DataFrame:

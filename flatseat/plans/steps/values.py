@@ -82,10 +82,12 @@ def first_account_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def itinerary_hops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each message's origins and destinations paired into a list of hops."""
+    """Each message's origins and destinations paired into a list of hops such as `QQC-QNW`."""
     ends = {"origin": "segments.originairport", "destination": "segments.destinationairport"}
-    messages = read_messages(spark, data_dir, *ends.values())
-    return messages.select("message_id", zip_arrays(**ends).alias("hops"))
+    hops = F.transform(
+        zip_arrays(**ends), lambda hop: F.concat(hop["origin"], F.lit("-"), hop["destination"])
+    )
+    return read_messages(spark, data_dir, *ends.values()).select("message_id", hops.alias("hops"))
 
 
 def list_lengths(spark: SparkSession, data_dir: str) -> DataFrame:

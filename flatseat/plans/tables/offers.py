@@ -82,7 +82,7 @@ def flatten_offers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_offers_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wide offer table from Avro files to Parquet, with schema and columns found in the data."""
+    """The wide offer table from Avro to Parquet, with schema and columns found in the data."""
     captures = capture_tree(spark, data_dir)
     return flatten_capture_files(spark, captures, work_folder(spark, "offers"))
 
@@ -126,5 +126,9 @@ def pivot_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     folded = F.translate(column_name, string.ascii_uppercase, string.ascii_lowercase)
     spellings = F.count("*").over(Window.partitionBy(folded))
     return sources.select(
-        "kind", "name", column_name.alias("column_name"), "messages", (spellings > 1).alias("clashes")
+        "kind",
+        "name",
+        column_name.alias("column_name"),
+        "messages",
+        (spellings > 1).alias("clashes"),
     )

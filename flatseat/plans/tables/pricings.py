@@ -113,6 +113,6 @@ def ancillary_offers(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("service.commercialname").alias("commercialName"),
         amount("service.price").alias("price"),
     )
-    seats = read_seat_types(spark, data_dir).selectExpr("seat_type", "seat_type AS offer_code")
-    looked_up = join_lookup(filter_null(offers, "offer_code"), seats, ["offer_code"], "left")
-    return filter_null(looked_up, "seat_type", keep_null=True).select(*offers.columns)
+    seats = read_seat_types(spark, data_dir).select(F.col("seat_type").alias("offer_code"))
+    others = join_lookup(filter_null(offers, "offer_code"), seats, ["offer_code"], "left_anti")
+    return others.select(*offers.columns)

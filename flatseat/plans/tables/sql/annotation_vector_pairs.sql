@@ -1,6 +1,7 @@
 WITH name_list AS (
     SELECT mid, pricing_idx, label AS annotation_name, n.values AS texts,
-        row_number() OVER (PARTITION BY mid, pricing_idx ORDER BY service_idx, annotation_idx) AS place
+        row_number() OVER (PARTITION BY mid, pricing_idx ORDER BY service_idx, annotation_idx)
+            AS place
     FROM selected
 ),
 value_list AS (

@@ -1,5 +1,6 @@
 -- messages: first_archived
-SELECT DISTINCT choice_id, pricing_idx, transactionId, p.id AS passengerId, seg_idx, seg_seatMaps_idx,
+SELECT DISTINCT choice_id, pricing_idx,
+    transactionId, p.id AS passengerId, seg_idx, seg_seatMaps_idx,
     c.seat_type, price, paid, paid - price AS difference
 FROM header
 JOIN passenger USING (mid)

@@ -8,7 +8,8 @@ WITH found AS (
 )
 SELECT kind, name, column_name, count(*) AS messages,
     1 < count(*) OVER (
-        PARTITION BY translate(column_name, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+        PARTITION BY
+            translate(column_name, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
     ) AS clashes
 FROM found
 GROUP BY kind, name, column_name

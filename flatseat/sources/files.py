@@ -11,6 +11,13 @@ def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in filesystem.globStatus(path) or [])
 
 
+def last_name(spark: SparkSession, pattern: str) -> str | None:
+    """The name of the path that sorts last among those matching a glob pattern, if any."""
+    filesystem, path = _resolve(spark, pattern)
+    matches = filesystem.globStatus(path)
+    return matches[-1].getPath().getName() if matches else None
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; empty if the folder does not exist."""
     filesystem, path = _resolve(spark, folder)

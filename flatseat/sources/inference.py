@@ -95,12 +95,8 @@ def _settled(found: DataType) -> DataType:
 def _conformed(found: DataType, wanted: DataType) -> DataType:
     if isinstance(wanted, StructType):
         types = {f.name: f.dataType for f in found} if isinstance(found, StructType) else {}
-        return StructType(
-            [
-                StructField(field.name, _conformed(types.get(field.name, NullType()), field.dataType))
-                for field in wanted
-            ]
-        )
+        merged = {f.name: _conformed(types.get(f.name, NullType()), f.dataType) for f in wanted}
+        return StructType([StructField(name, kind) for name, kind in merged.items()])
     if isinstance(wanted, ArrayType):
         element = found.elementType if isinstance(found, ArrayType) else NullType()
         return ArrayType(_conformed(element, wanted.elementType))

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from flatseat.operators.aggregates import collect_domain, distinct_values
 from flatseat.operators.columns import check_names, select_drop
-from flatseat.sources.files import list_names, publish_text, read_text
+from flatseat.sources.files import find_paths, last_name, list_names, publish_text, read_text
 from flatseat.sources.workspace import run_together
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -34,11 +34,11 @@ class TableStore:
     def __init__(self, spark: SparkSession, path: str, partition_by: str = "day") -> None:
         self.spark = spark
         self.path = path.rstrip("/")
-        names = [n for n in list_names(spark, f"{self.path}/manifests") if n.endswith(".json")]
-        self.version = int(names[-1].removesuffix(".json")) if names else 0
+        newest = last_name(spark, f"{self.path}/manifests/*.json")
+        self.version = int(newest.removesuffix(".json")) if newest else 0
         self._manifest = (
             json.loads(read_text(spark, self._manifest_file(self.version)))
-            if names
+            if newest
             else {"partition_by": partition_by, "batch_id": -1, "tables": {}}
         )
         self.partition_by = self._manifest["partition_by"]
@@ -74,6 +74,15 @@ class TableStore:
             reader = reader.option("basePath", root)
         return select_drop(reader.parquet(*paths), keep=schema.names)
 
+    def unused_folders(self, table: str) -> list[str]:
+        """The folders that replaced rows and stopped commits have left behind.
+
+        They may be cleared away once nobody is writing, or reading an earlier version.
+        """
+        used = set(self._folders(table))
+        found = find_paths(self.spark, f"{self.path}/{table}/write=*/{self.partition_by}=*")
+        return [path for path in found if "/".join(path.split("/")[-2:]) not in used]
+
     def declare(self, schemas: Mapping[str, StructType]) -> None:
         """Makes tables readable, as empty, before they get rows. Existing ones are left alone."""
         entries = {
@@ -132,9 +141,9 @@ def _as_text(partitions: Collection) -> set[str]:
 
 def _widened(stored: StructType, incoming: StructType) -> StructType:
     """The stored columns followed by the new ones. A column keeps its spelling and its type."""
+    widened = StructType([*stored, *(f for f in incoming if f.name not in stored.names)])
     for field in incoming:
-        if field.name in stored.names and field.simpleString() != stored[field.name].simpleString():
-            raise TypeError(f"{field.simpleString()} is stored as {stored[field.name].simpleString()}")
-    widened = StructType([*stored, *(field for field in incoming if field.name not in stored.names)])
+        if field.simpleString() != (held := widened[field.name].simpleString()):
+            raise TypeError(f"{field.simpleString()} is stored as {held}")
     check_names(widened.names)
     return widened.toNullable()

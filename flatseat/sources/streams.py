@@ -36,7 +36,8 @@ def stream_captures(
     spark: SparkSession, folder: str, max_files_per_batch: int | None = None
 ) -> DataFrame:
     """Avro capture files as a stream of envelopes."""
-    return with_envelope_ids(stream_files(spark, folder, AVRO, ENVELOPE_SCHEMA, max_files_per_batch))
+    records = stream_files(spark, folder, AVRO, ENVELOPE_SCHEMA, max_files_per_batch)
+    return with_envelope_ids(records)
 
 
 def append_to_parquet(rows: DataFrame, path: str) -> DataStreamWriter:

@@ -1,7 +1,7 @@
 """The Parquet tables of a data folder, read with declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import LongType, StructType, TimestampNTZType
 
 from flatseat.schema import message_schema
 
@@ -23,7 +23,7 @@ CATALOG_SCHEMA = (
 
 def archive_schema(*paths: str) -> StructType:
     """The archive's columns, with the message narrowed to the given paths; whole if none."""
-    delivery = [StructField("message_id", LongType()), StructField("received_at", TimestampNTZType())]
+    delivery = StructType().add("message_id", LongType()).add("received_at", TimestampNTZType())
     return StructType([*delivery, *message_schema(*paths)])
 
 
@@ -40,8 +40,8 @@ def scan_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """`scan_envelopes` for jobs that parse the bodies.
 
-    Spark splits files by their compressed size, which says little about the work of parsing them. A
-    capture so small that it would leave most cores idle is spread out; a larger one is not shuffled.
+    Spark splits files by their compressed size, which says little about the work of parsing them.
+    A capture so small that most cores would stay idle is spread out; a larger one is not shuffled.
     """
     envelopes = scan_envelopes(spark, data_dir)
     cores = spark.sparkContext.defaultParallelism

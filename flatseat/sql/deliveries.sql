@@ -5,7 +5,8 @@ archived AS (
 ),
 first_archived AS (
     FROM archived
-    WHERE mid IN (SELECT min(mid) FROM archived WHERE transaction_id IS NOT NULL GROUP BY transaction_id)
+    WHERE transaction_id IS NOT NULL
+    QUALIFY mid = min(mid) OVER (PARTITION BY transaction_id)
 ),
 
 -- Every captured row. doc is its JSON text if the body is readable.
@@ -40,7 +41,8 @@ parsed AS (
         "request.criteria.optionalServiceMatches": [{
             "key": "VARCHAR", "value.numberValue": "DOUBLE", "value.stringValue": "VARCHAR",
             "references": [{
-                "isJourney": "BOOLEAN", "paxReference": "VARCHAR", "tripSegmentReference": "VARCHAR"}]}],
+                "isJourney": "BOOLEAN", "paxReference": "VARCHAR",
+                "tripSegmentReference": "VARCHAR"}]}],
         "response.segments": [{"seatMaps": [{"seatRows": [{
             "id": "VARCHAR", "features": [{"description": "VARCHAR"}],
             "seats": [{
@@ -93,7 +95,8 @@ first_or_unidentified AS (
     FROM first_captured UNION ALL FROM captured WHERE transaction_id IS NULL
 ),
 earliest_captured AS (
-    FROM identified QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY seen_at, mid) = 1
+    FROM identified
+    QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY seen_at, mid) = 1
 ),
 latest_captured AS (
     FROM identified

@@ -9,7 +9,8 @@ header AS (
     FROM msg
 ),
 passenger AS (
-    SELECT mid, (generate_subscripts(passengers, 1) - 1)::INT AS passenger_idx, unnest(passengers) AS p
+    SELECT mid, (generate_subscripts(passengers, 1) - 1)::INT AS passenger_idx,
+        unnest(passengers) AS p
     FROM msg
 ),
 passenger_code AS (
@@ -143,7 +144,8 @@ response_leg AS (
     FROM response_segment
 ),
 seat_row AS (
-    SELECT mid, seg_idx, seg_seatMaps_idx, (generate_subscripts(rl.seatrows, 1) - 1)::INT AS row_idx,
+    SELECT mid, seg_idx, seg_seatMaps_idx,
+        (generate_subscripts(rl.seatrows, 1) - 1)::INT AS row_idx,
         unnest(rl.seatrows) AS w
     FROM response_leg
 ),
@@ -200,7 +202,8 @@ pricing AS (
         CASE WHEN regexp_full_match(terms['price'], '-?[0-9]{1,9}(\.[0-9]{1,2})?')
             THEN try_cast(terms['price'] AS DECIMAL(12, 2)) END AS price
     FROM (
-        SELECT mid, (generate_subscripts(pricings, 1) - 1)::INT AS pricing_idx, unnest(pricings) AS g
+        SELECT mid, (generate_subscripts(pricings, 1) - 1)::INT AS pricing_idx,
+            unnest(pricings) AS g
         FROM msg
     )
 ),
@@ -234,7 +237,8 @@ tax AS (
         CASE WHEN regexp_full_match(x.price, '-?[0-9]{1,9}(\.[0-9]{1,2})?')
             THEN try_cast(x.price AS DECIMAL(12, 2)) END AS tax_amount
     FROM (
-        SELECT * EXCLUDE (v), (generate_subscripts(v.taxes, 1) - 1)::INT AS tax_idx, unnest(v.taxes) AS x
+        SELECT * EXCLUDE (v), (generate_subscripts(v.taxes, 1) - 1)::INT AS tax_idx,
+            unnest(v.taxes) AS x
         FROM service
     )
 ),
@@ -275,7 +279,8 @@ hit AS (
 -- The covered slots that have a whole row key, in messages with a mark on a typed seat.
 offered_slot AS (
     FROM covered
-    WHERE transactionId IS NOT NULL AND passengerId IS NOT NULL AND mid IN (SELECT mid FROM typed_mark)
+    SEMI JOIN typed_mark USING (mid)
+    WHERE transactionId IS NOT NULL AND passengerId IS NOT NULL
 ),
 offer_row AS (
     SELECT mid, o.transactionId, passengerId, seg_idx, seg_seatMaps_idx,
@@ -300,10 +305,12 @@ choice_option AS (
         price, seat_count, seats_available, cabin_zone, placement, picked, paid,
         coalesce(picked = leg_tally.seat_type, false) AS chosen
     FROM header
-    JOIN (SELECT DISTINCT mid, p.id AS passengerId FROM passenger WHERE p.id IS NOT NULL) USING (mid)
+    JOIN (SELECT DISTINCT mid, p.id AS passengerId FROM passenger WHERE p.id IS NOT NULL)
+        USING (mid)
     JOIN leg_tally USING (mid)
     JOIN seat_types USING (seat_type)
-    JOIN (SELECT mid, seat_type, min(price) AS price FROM pricing GROUP BY ALL) USING (mid, seat_type)
+    JOIN (SELECT mid, seat_type, min(price) AS price FROM pricing GROUP BY ALL)
+        USING (mid, seat_type)
     LEFT JOIN (
         SELECT transaction_id AS transactionId, passenger_id AS passengerId,
             segment_no AS seg_idx, leg_no AS seg_seatMaps_idx, seat_type AS picked, paid

@@ -1,4 +1,4 @@
-"""The two kinds of memory that the streaming jobs need: keys already seen, and running summaries."""
+"""The two kinds of memory that streams need: keys already seen, and running summaries."""
 
 from collections.abc import Mapping, Sequence
 
@@ -46,7 +46,9 @@ def drop_repeats(
     """
 
     def once_per(rows: DataFrame, key: list[str]) -> DataFrame:
-        return rows.dropDuplicates(key) if lateness is None else rows.dropDuplicatesWithinWatermark(key)
+        if lateness is None:
+            return rows.dropDuplicates(key)
+        return rows.dropDuplicatesWithinWatermark(key)
 
     timed = with_event_time(stream, time, lateness)
     salted = timed.withColumn("_salt", F.spark_partition_id() % _SALTS)
@@ -55,7 +57,11 @@ def drop_repeats(
 
 
 def keep_summary(
-    facts: DataFrame, path: str, partition_by: str, keys: Sequence[str], merges: Mapping[str, Column]
+    facts: DataFrame,
+    path: str,
+    partition_by: str,
+    keys: Sequence[str],
+    merges: Mapping[str, Column],
 ) -> DataStreamWriter:
     """A writer that keeps a stored table with one row per key.
 

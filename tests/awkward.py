@@ -1,7 +1,7 @@
 """Small tables in which nearly every message has something wrong with it.
 
-All content is made up for the tests, and the damaged bodies are damaged on purpose. Values come from
-short lists, so that ids, times and prices collide often.
+All content is made up for the tests, and the damaged bodies are damaged on purpose. Values come
+from short lists, so that ids, times and prices collide often.
 """
 
 import json
@@ -115,13 +115,15 @@ def awkward_message(dice: Dice, case_clashes: bool = False) -> dict:
         return {"seatRows": dice.items(row, 2)}
 
     def annotation():
-        return {"name": dice.value(ANNOTATIONS), "values": dice.items(lambda: dice.value(NUMBERS), 2)}
+        name = dice.value(ANNOTATIONS)
+        return {"name": name, "values": dice.items(lambda: dice.value(NUMBERS), 2)}
 
     def itinerary():
         return {"legs": dice.items(lambda: {"distance": dice.value([100]), "aircraft": "A1"}, 2)}
 
     def tax():
-        return {"code": "US", "price": dice.value(PRICES), "displayPrice": dice.value(["0", "15.5"])}
+        price, displayed = dice.value(PRICES), dice.value(["0", "15.5"])
+        return {"code": "US", "price": price, "displayPrice": displayed}
 
     def service():
         return {
@@ -144,7 +146,7 @@ def awkward_message(dice: Dice, case_clashes: bool = False) -> dict:
         return {"pricingId": dice.value(pricing_ids), "optionalServices": dice.items(service, 2)}
 
     return {
-        "request.transactionId": dice.value(["HOT", f"T{dice.randrange(90)}", f"T{dice.randrange(90)}"]),
+        "request.transactionId": dice.value(["HOT", *(f"T{dice.randrange(90)}" for _ in range(2))]),
         "request.criteria.accountCodes": dice.items(lambda: dice.value(["AC1", "AC2"])),
         "request.criteria.displayCurrency": dice.value(["QDL", "qdl"]),
         "request.criteria.merchandisingPos": dice.value(["WEB", "APP"]),

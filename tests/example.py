@@ -57,7 +57,10 @@ def example_message(transaction_id="T1", price="25.00") -> dict:
         "request.criteria.displayCurrency": "USD",
         "request.criteria.merchandisingPos": "WEB",
         "request.criteria.salesCity": "BOS",
-        "request.criteria.passengers": [{"id": "P0", "ptcs": ["ADT"]}, {"id": "P1", "ptcs": ["CHD"]}],
+        "request.criteria.passengers": [
+            {"id": "P0", "ptcs": ["ADT"]},
+            {"id": "P1", "ptcs": ["CHD"]},
+        ],
         "request.criteria.segments": [
             {"flight": "F10", "seatMaps": [{"aircraftEquipmentId": "E1"}]},
             {"flight": "F20", "seatMaps": [{"aircraftEquipmentId": e} for e in ("E2", "E3")]},

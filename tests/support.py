@@ -104,6 +104,15 @@ def table_rows(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(Path(data_dir, f"{table}.parquet")).to_pylist()
 
 
+def read_json_object(body: bytes | None) -> dict | None:
+    """The message in a body according to Python's parser, or None if there is none."""
+    try:
+        value = json.loads((body or b"").decode())
+    except ValueError:
+        return None
+    return value if isinstance(value, dict) else None
+
+
 def elements(parent: dict, name: str) -> list:
     """A list field for brute-force loops: empty if null, and with {} for each null element."""
     return [{} if element is None else element for element in parent.get(name) or []]
@@ -150,7 +159,8 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(name)
         return connection.sql(statement).to_arrow_table()
 
 
@@ -166,7 +176,8 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     got, wanted = (Counter(map(_comparable, table.to_pylist())) for table in (actual, expected))
     extra, missing = list(got - wanted), list(wanted - got)
     assert not extra and not missing, (
-        f"{len(extra)} unexpected rows such as {extra[:2]}, {len(missing)} missing such as {missing[:2]}"
+        f"{len(extra)} unexpected rows such as {extra[:2]}, "
+        f"{len(missing)} missing such as {missing[:2]}"
     )
 
 

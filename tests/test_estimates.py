@@ -27,8 +27,8 @@ def test_key_estimates_are_within_five_percent(spark, data_dir):
             for seg_idx, segment in enumerate(elements(message, "segments")):
                 for leg_idx, _ in enumerate(elements(segment, "seatmaps")):
                     key = (message["transaction_id"], passenger.get("id"), seg_idx, leg_idx)
-                    for day in (message["received_at"].date(), None) * len(elements(passenger, "ptcs")):
-                        keys_by_day[day].append(key)
+                    for day in (message["received_at"].date(), None):
+                        keys_by_day[day] += [key] * len(elements(passenger, "ptcs"))
 
     audit = rows_of(approx_key_audit(spark, data_dir))
     assert {row[0] for row in audit} == set(keys_by_day)
@@ -61,7 +61,8 @@ def test_quantiles_are_real_amounts_of_nearly_the_right_rank(spark, data_dir):
 
 def test_a_sample_holds_a_tenth_of_the_transactions_whole(spark, data_dir, tmp_path):
     output = str(tmp_path / "sample")
-    chosen = {row[0] for row in rows_of(transaction_sample(spark, data_dir, output=output), "transactionId")}
+    listed = transaction_sample(spark, data_dir, output=output).collect()
+    chosen = {row.transactionId for row in listed}
     messages = read_messages(spark, data_dir)
     transactions = len(set(rows_of(messages, "transaction_id")) - {(None,)})
     assert None not in chosen
@@ -69,7 +70,8 @@ def test_a_sample_holds_a_tenth_of_the_transactions_whole(spark, data_dir, tmp_p
 
     written = spark.read.parquet(output)
     assert written.schema == messages.schema
-    assert_same_table(written.toArrow(), messages.where(messages.transaction_id.isin(chosen)).toArrow())
+    whole_transactions = messages.where(messages.transaction_id.isin(chosen))
+    assert_same_table(written.toArrow(), whole_transactions.toArrow())
 
 
 def test_the_fate_of_a_key_does_not_depend_on_other_rows(spark):

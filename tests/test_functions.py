@@ -23,13 +23,15 @@ def apply(spark):
 def test_lenient_int_takes_only_integer_text(apply):
     good = {"0": 0, " +12 ": 12, "-007": -7, "2147483647": 2**31 - 1}
     bad = ["2147483648", "1.0", "1e2", "\t1", "1\n", "", "x", "٣", None]
-    assert apply(scalars.lenient_int, "t string", [*good, *bad]) == [*good.values()] + [None] * len(bad)
+    numbers = apply(scalars.lenient_int, "t string", [*good, *bad])
+    assert numbers == [*good.values()] + [None] * len(bad)
 
 
 def test_amount_takes_only_plain_money(apply):
     good = ["5", "-0.5", "999999999.99"]
     bad = ["1234567890", "1.234", "+1", " 1", "1\n", ".5", "5.", "1e2", "N/A", None]
-    assert apply(scalars.amount, "t string", good + bad) == [*map(Decimal, good)] + [None] * len(bad)
+    amounts = apply(scalars.amount, "t string", good + bad)
+    assert amounts == [*map(Decimal, good)] + [None] * len(bad)
 
 
 def test_leading_date_needs_a_real_date(apply):
@@ -50,7 +52,8 @@ def test_merge_typed_value_prefers_the_number(apply):
 
 
 def test_status_flag_is_zero_for_null(apply):
-    assert apply(lambda s: scalars.status_flag(s, "ON"), "s string", ["ON", "on", None]) == [1, 0, 0]
+    flags = apply(lambda status: scalars.status_flag(status, "ON"), "s string", ["ON", "on", None])
+    assert flags == [1, 0, 0]
 
 
 def test_annotation_label_cuts_the_code_from_prefixed_names(apply):
@@ -74,13 +77,15 @@ def test_array_functions_accept_null_and_empty_lists(apply, function, expected):
 
 def test_zip_arrays_pads_short_and_null_lists(apply):
     inputs = [([1, 2], ["x"]), (None, ["y"])]
-    zipped = apply(lambda a, b: arrays.zip_arrays(n=a, t=b), "a array<int>, b array<string>", inputs)
+    schema = "a array<int>, b array<string>"
+    zipped = apply(lambda a, b: arrays.zip_arrays(n=a, t=b), schema, inputs)
     assert zipped == [[(1, "x"), (2, None)], [(None, "y")]]
     assert zipped[0][0].asDict() == {"n": 1, "t": "x"}
 
 
 def test_concat_lists_skips_null_lists_but_keeps_null_elements(apply):
-    assert apply(arrays.concat_lists, "a array<array<int>>", [[[1, None], None, [2]]]) == [[1, None, 2]]
+    lists = [[1, None], None, [2]]
+    assert apply(arrays.concat_lists, "a array<array<int>>", [lists]) == [[1, None, 2]]
 
 
 @pytest.mark.parametrize(

@@ -79,9 +79,9 @@ def skewed(spark):
     return spark.range(6000, numPartitions=24).select(key.alias("key"))
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, skewed, how):
-    right = spark.createDataFrame([(0, "a"), (0, "b"), (1, "c"), (2, "d"), (None, "e")], "key long, v string")
+    right = spark.createDataFrame(zip([0, 0, 1, 2, None], "abcde"), "key long, v string")
     salted = joins.salted_join(skewed, right, ["key"], how, rows_per_task=100)
     assert rows_of(salted) == rows_of(skewed.join(right, "key", how))
 
@@ -105,7 +105,8 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(spark, skewed):
 
 
 def test_null_keys_never_match_and_unmatched_left_rows_all_stay(spark):
-    left = spark.createDataFrame([("x", 1, 1), ("y", 1, None), ("z", 2, 2), ("z", 2, 2)], "v string, a int, b int")
+    rows = [("x", 1, 1), ("y", 1, None), ("z", 2, 2), ("z", 2, 2)]
+    left = spark.createDataFrame(rows, "v string, a int, b int")
     right = spark.createDataFrame([(1, 1, "hit"), (1, None, "never")], "c int, d int, w string")
     mapped = joins.join_left_mapped(left, right, {"a": "c", "b": "d"}, ["w"])
     assert rows_of(mapped) == [("x", 1, 1, "hit"), ("y", 1, None, None)] + [("z", 2, 2, None)] * 2
@@ -117,16 +118,18 @@ def test_null_keys_never_match_and_unmatched_left_rows_all_stay(spark):
 def test_running_max_matches_a_scan(spark, ids):
     dice = random.Random(1)
     rows = [(number, position + dice.randrange(-50, 50)) for position, number in enumerate(ids)]
-    expected = [(*row, max((value for _, value in rows[:i]), default=None)) for i, row in enumerate(rows)]
+    values = [value for _, value in rows]
+    expected = [(*row, max(values[:i], default=None)) for i, row in enumerate(rows)]
     df = spark.createDataFrame(dice.sample(rows, len(rows)) + rows[:1] * 200, "id long, value long")
     assert rows_of(ordered.running_max_before(df, "id", "value", "before")) == expected
 
 
 def test_flips_are_counted_across_blocks(spark):
     dice = random.Random(2)
-    histories = {key: [dice.random() < 0.5 for _ in range(size)] for key, size in enumerate([1, 7, 300])}
-    rows = [(key, t // 5, t, state) for key, states in histories.items() for t, state in enumerate(states)]
-    df = spark.createDataFrame(dice.sample(rows, len(rows)), "key int, block int, t int, state boolean")
+    histories = {size: dice.choices([False, True], k=size) for size in (1, 7, 300)}
+    rows = [(key, t // 5, t, state) for key in histories for t, state in enumerate(histories[key])]
+    dice.shuffle(rows)
+    df = spark.createDataFrame(rows, "key int, block int, t int, state boolean")
     steps = {key: Counter(pairwise(states)) for key, states in histories.items()}
     assert rows_of(ordered.count_flips(df, ["key"], "block", ["t"], "state")) == [
         (key, len(states), steps[key][False, True], steps[key][True, False])
@@ -136,7 +139,8 @@ def test_flips_are_counted_across_blocks(spark):
 
 def test_the_median_of_a_histogram_is_that_of_its_rows(spark):
     dice = random.Random(3)
-    groups = {key: [Decimal(dice.randrange(-9, 9)) / 100 for _ in range(key)] for key in range(1, 30)}
+    cents = [Decimal(number) / 100 for number in range(-9, 9)]
+    groups = {size: dice.choices(cents, k=size) for size in range(1, 30)}
     counts = [(key, *entry) for key, values in groups.items() for entry in Counter(values).items()]
     histogram = spark.createDataFrame(counts, "key int, value decimal(12,2), weight long")
     medians = ordered.with_median(histogram, ["key"], "value", "weight", "median")

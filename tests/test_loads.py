@@ -61,9 +61,12 @@ def test_every_envelope_lands_in_exactly_one_ingest_output(spark, awkward_dir, t
     messages = spark.read.parquet(f"{table}/output=messages")
     quarantine = spark.read.parquet(f"{table}/output=quarantine")
     assert {key.replace(".", "-") for key in STORED_COLUMNS} <= set(messages.columns)
-    assert rows_of(messages.union(quarantine), "envelope_id") == rows_of(envelopes.distinct(), "envelope_id")
-    assert set(rows_of(quarantine, "status")) == {("empty",), ("not_text",), ("malformed",), ("no_id",)}
-    assert set(rows_of(quarantine, "envelope_id", "body")) <= set(rows_of(envelopes, "envelope_id", "body"))
+    landed = rows_of(messages.union(quarantine), "envelope_id")
+    assert landed == rows_of(envelopes.distinct(), "envelope_id")
+    reasons = {row.status for row in quarantine.collect()}
+    assert reasons == {"empty", "not_text", "malformed", "no_id"}
+    originals = set(rows_of(envelopes, "envelope_id", "body"))
+    assert set(rows_of(quarantine, "envelope_id", "body")) <= originals
 
 
 def test_compaction_keeps_every_row_in_one_file_per_small_day(spark, awkward_dir, table):
@@ -75,9 +78,14 @@ def test_compaction_keeps_every_row_in_one_file_per_small_day(spark, awkward_dir
 
 def test_normalized_tables_are_flat_and_each_row_has_one_parent(spark, awkward_dir, table):
     written = write_normalized(spark, awkward_dir, table)
-    parents = {"legs": "segments", "services": "pricings", "taxes": "services", "annotations": "services"}
+    parents = {
+        "legs": "segments",
+        "services": "pricings",
+        "taxes": "services",
+        "annotations": "services",
+    }
     keys = {
-        name: rows_of(rows, "message_id", *(column for column in rows.columns if column.endswith("_idx")))
+        name: rows_of(rows, "message_id", *(c for c in rows.columns if c.endswith("_idx")))
         for name, rows in written.items()
     }
     assert len(written) == 10
@@ -95,7 +103,8 @@ def test_an_incremental_load_survives_a_stop(spark, deliveries, table, tmp_path,
     write_captures(deliveries((1, "A", "10", 26), (2, "B", None, 26)), f"{landing}/first")
     load_new_captures(spark, landing, table)
 
-    write_captures(deliveries((3, "A", "11", 27), (4, "B", "20", 27), (5, "C", "30", 27)), f"{landing}/second")
+    second = deliveries((3, "A", "11", 27), (4, "B", "20", 27), (5, "C", "30", 27))
+    write_captures(second, f"{landing}/second")
     with stopping_at_publish(published):
         load_new_captures(spark, landing, table)
     assert len(stored_prices(spark, table)) == 1 + published
@@ -110,10 +119,17 @@ def test_an_incremental_load_survives_a_stop(spark, deliveries, table, tmp_path,
 
 def test_an_upsert_inserts_replaces_and_deletes(spark, deliveries, table):
     offers = OfferTable(TableStore(spark, table))
-    offers.upsert(deliveries((1, "repriced", "10", 26), (2, "withdrawn", "20", 26), (3, "kept", "30", 27)))
+    offers.upsert(
+        deliveries((1, "repriced", "10", 26), (2, "withdrawn", "20", 26), (3, "kept", "30", 27))
+    )
     before, untouched_files = stored_prices(spark, table), files_of(spark, table, 27)
 
-    second = deliveries((4, "repriced", "11", 28), (5, "withdrawn", None, 28), (6, "kept", "1", 25), (7, "new", "40", 28))
+    second = deliveries(
+        (4, "repriced", "11", 28),
+        (5, "withdrawn", None, 28),
+        (6, "kept", "1", 25),
+        (7, "new", "40", 28),
+    )
     with stopping_at_publish(published=False):
         offers.upsert(second)
     assert stored_prices(spark, table) == before
@@ -145,12 +161,15 @@ def test_a_backfill_replaces_only_its_days_and_may_empty_one(spark, deliveries,
 
 def test_merged_messages_are_stored_whole_and_a_second_merge_changes_nothing(spark, table):
     noon, later = "2025-03-26 12:00", "2025-03-27 12:00"
-    archive = [archived(n, example_message(name, "10"), noon) for n, name in enumerate(["tied", "older"])]
+    tied, older = example_message("tied", "10"), example_message("older", "10")
+    newer, new = example_message("older", "11"), example_message("new", "11")
+    archive = [archived(1, tied, noon), archived(2, older, noon)]
     incoming = [
-        envelope(n, example_message(name, "11"), at)
-        for n, (name, at) in enumerate({"tied": noon, "older": later, "new": noon}.items())
+        envelope(1, example_message("tied", "11"), noon),
+        envelope(2, newer, later),
+        envelope(3, new, noon),
     ]
-    survivors = [example_message("tied", "10"), example_message("older", "11"), example_message("new", "11")]
+    survivors = [tied, newer, new]
     expected = frame(spark, "offer_messages", [archived(0, message) for message in survivors])
 
     store = TableStore(spark, table)
@@ -158,7 +177,8 @@ def test_merged_messages_are_stored_whole_and_a_second_merge_changes_nothing(spa
     for actions in (["inserted", "updated", "stale"], ["stale"] * 3):
         taken = merge_envelopes(store, frame(spark, "offer_envelopes", incoming))
         assert rows_of(taken) == list(zip(["new", "older", "tied"], actions))
-        stored, wanted = (df.select(*STORED_COLUMNS.values()) for df in (store.read(MESSAGES), expected))
+        stored = store.read(MESSAGES).select(*STORED_COLUMNS.values())
+        wanted = expected.select(*STORED_COLUMNS.values())
         assert stored.schema == wanted.schema
         assert_same_table(stored.toArrow(), wanted.toArrow())
 

@@ -1,17 +1,25 @@
 """Models are checked by their optimality conditions and on data they did not learn from."""
 
+from collections import Counter, defaultdict
 from datetime import datetime
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from flatseat.flatten.request import ROW_KEY
 from flatseat.jobs import equivalent_sql
 from flatseat.models import SCORING_START
-from flatseat.models.price import offer_price_model, predict_prices, price_examples
+from flatseat.models.price import (
+    catalog_row_effects,
+    offer_price_model,
+    predict_prices,
+    price_examples,
+    row_effects,
+)
 from flatseat.models.purchase import seat_purchase_model
 from flatseat.models.seat_choice import TERMS, fit_logit, seat_choice_logit
-from flatseat.plans.reports.choices import seat_decisions
+from flatseat.plans.reports.choices import choice_sets
 from flatseat.sources.tables import read_messages, read_seat_types
 from tests.support import rows_of, run_sql, table_rows, write_tables
 
@@ -29,18 +37,19 @@ def test_the_logit_coefficients_make_the_gradient_vanish(spark, request, tables)
     data_dir = request.getfixturevalue(tables)
     fitted = {term: rest for term, *rest in rows_of(seat_choice_logit(spark, data_dir))}
     beta = np.array([fitted[term][0] for term in TERMS])
-    decisions = run_sql(data_dir, equivalent_sql(seat_decisions)).to_pylist()
+    placements = {t["seat_type"]: t["placement"] for t in table_rows(data_dir, "seat_types")}
+    decisions = defaultdict(list)
+    for option in run_sql(data_dir, equivalent_sql(choice_sets)).to_pylist():
+        decisions[tuple(option[column] for column in ROW_KEY)].append(option)
+
+    def terms_of(option):
+        free = option["seats_available"] / option["seat_count"]
+        return [1, float(option["price"]) / 10, free, placements[option["seat_type"]] == "middle"]
 
     gradient = -beta
-    for decision in decisions:
-        options = decision["options"]
-        terms = np.array(
-            [
-                [1, float(o["price"]) / 10, o["seats_available"] / o["seat_count"], o["placement"] == "middle"]
-                for o in options
-            ]
-        )
-        chosen = np.array([option["seat_type"] == decision["picked"] for option in options])
+    for options in decisions.values():
+        terms = np.array([terms_of(option) for option in options])
+        chosen = np.array([option["chosen"] for option in options])
         weights = np.exp(terms @ beta)
         gradient += (chosen - weights / (1 + weights.sum())) @ terms
     assert np.abs(gradient).max() < 1e-6
@@ -49,7 +58,8 @@ def test_the_logit_coefficients_make_the_gradient_vanish(spark, request, tables)
 
 def test_the_logit_fit_copes_with_huge_terms_and_perfect_separation(spark):
     menus = [([(size, False), (0.0, True)],) for size in (1.0, 5.0, 1e8)]
-    fit = fit_logit(spark.createDataFrame(menus, "menu array<struct<x: double, chosen: boolean>>"), ["x"])
+    schema = "menu array<struct<x: double, chosen: boolean>>"
+    fit = fit_logit(spark.createDataFrame(menus, schema), ["x"])
     beta = fit.coefficients["x"]
     assert -beta == pytest.approx(sum(size / (1 + np.exp(-beta * size)) for size in (1, 5)))
 
@@ -64,7 +74,7 @@ def test_purchase_scores_rank_later_buyers_first(spark, data_root, scale, least_
         assert chance.mean() == pytest.approx(bought.mean(), abs=0.06)
 
 
-def test_every_later_transaction_is_scored_without_looking_at_its_choices(spark, awkward_dir, tmp_path):
+def test_every_later_transaction_is_scored_without_its_choices(spark, awkward_dir, tmp_path):
     later, choices = later_transactions(awkward_dir), table_rows(awkward_dir, "seat_choices")
     buyers = {choice["transaction_id"] for choice in choices if choice["seat_type"] is not None}
     scores = rows_of(seat_purchase_model(spark, awkward_dir))
@@ -88,17 +98,43 @@ def test_rule_rows_explain_later_prices_far_better_than_seat_types(spark, data_r
     scored = offer_price_model(spark, data_dir).collect()
     naive_error = sum(abs(row.price - usual[row.seat_type]) for row in scored)
     assert sum(abs(row.residual) for row in scored) <= naive_error / 2
-    assert all(row.residual == pytest.approx(float(row.price) - row.predicted_price) for row in scored)
+    for row in scored:
+        assert row.residual == pytest.approx(float(row.price) - row.predicted_price)
+
+
+def priced(spark, *rows):
+    """Pricings from (seat type, row of table AAA, row of table BBB, price)."""
+    listed = [(kind, [("AAA", a), ("BBB", b)], price) for kind, a, b, price in rows]
+    schema = "seat_type string, hits array<struct<table_code: string, row_no: long>>, price long"
+    return spark.createDataFrame(listed, schema)
+
+
+@pytest.fixture(scope="module")
+def additive_prices(spark):
+    """Row 2 adds 5 to row 1 in table AAA, and 20 in table BBB."""
+    return priced(spark, *[("FZW", 1, 1, 30), ("FZW", 2, 1, 35), ("FZW", 1, 2, 50)] * 200)
+
+
+def test_prices_add_up_and_unseen_rules_get_a_finite_price(spark, additive_prices):
+    unseen = priced(spark, ("FZW", 2, 2, 0), ("FZW", 2, 2, 1), ("XTM", 9, 9, 2))
+    predicted = dict(rows_of(predict_prices(additive_prices, unseen), "price", "predicted_price"))
+    assert predicted[0] == predicted[1] == pytest.approx(55, abs=0.5)
+    assert 30 <= predicted[2] <= 55
+
 
+def test_row_effects_are_measured_from_the_average_hit_of_their_table(additive_prices):
+    assert rows_of(row_effects(additive_prices)) == [
+        ("AAA", 1, 400, pytest.approx(-5 / 3, abs=0.1)),
+        ("AAA", 2, 200, pytest.approx(10 / 3, abs=0.1)),
+        ("BBB", 1, 400, pytest.approx(-20 / 3, abs=0.1)),
+        ("BBB", 2, 200, pytest.approx(40 / 3, abs=0.1)),
+    ]
 
-def test_prices_add_up_and_unseen_rules_get_a_finite_price(spark):
-    def examples(*rows):
-        listed = [(kind, [("AAA", a), ("BBB", b)], price) for kind, a, b, price in rows]
-        schema = "seat_type string, hits array<struct<table_code: string, row_no: long>>, price long"
-        return spark.createDataFrame(listed, schema)
 
-    training = examples(*[("FZW", 1, 1, 30), ("FZW", 2, 1, 35), ("FZW", 1, 2, 50)] * 200)
-    unseen = examples(("FZW", 2, 2, 0), ("FZW", 2, 2, 1), ("XTM", 9, 9, 2))
-    first, same, unknown = (row[1] for row in rows_of(predict_prices(training, unseen), "price", "predicted_price"))
-    assert first == same == pytest.approx(55, abs=0.5)
-    assert 30 <= unknown <= 55
+def test_every_rule_row_behind_a_seat_price_gets_an_effect(spark, awkward_dir):
+    messages = read_messages(spark, awkward_dir)
+    examples = price_examples(messages, read_seat_types(spark, awkward_dir))
+    hits = Counter(tuple(hit) for row in examples.collect() for hit in row.hits)
+    effects = rows_of(catalog_row_effects(spark, awkward_dir))
+    assert {(code, row): count for code, row, count, _ in effects} == hits
+    assert np.isfinite([effect for *_, effect in effects]).all()

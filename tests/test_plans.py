@@ -44,9 +44,10 @@ def shuffles(plan: str) -> int:
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_every_job_stays_in_the_jvm_pairs_rows_by_key_and_accepts_empty_tables(spark, empty_dir, name):
+def test_every_job_has_a_sound_plan_and_accepts_empty_tables(spark, empty_dir, name):
     result = JOBS[name](spark, empty_dir)
-    assert not re.search("Python|InPandas|InArrow|CartesianProduct|NestedLoop", physical_plan(result))
+    plan = physical_plan(result)
+    assert not re.search("Python|InPandas|InArrow|CartesianProduct|NestedLoop", plan)
     rows = result.toArrow()
     if statement := equivalent_sql(JOBS[name]):
         assert_same_table(rows, run_sql(empty_dir, statement))

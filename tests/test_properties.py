@@ -11,7 +11,8 @@ from flatseat.plans.tables.offers import flatten_envelopes
 from tests.awkward import Dice, awkward_message
 from tests.support import archived, assert_same_table, envelope, frame
 
-batches = st.integers(0, 2**32).map(Dice).map(lambda dice: [awkward_message(dice) for _ in range(40)])
+dice_sets = st.integers(0, 2**32).map(Dice)
+batches = dice_sets.map(lambda dice: [awkward_message(dice) for _ in range(40)])
 a_few_examples = settings(max_examples=3, deadline=None, derandomize=True, database=None)
 
 
@@ -24,7 +25,8 @@ def test_repeating_and_reordering_envelopes_changes_nothing(spark, messages):
     jumbled = frame(spark, "offer_envelopes", resent + rows[::-1] + rows).repartition(5)
     assert_same_table(flatten_envelopes(jumbled).toArrow(), once)
     for row in once.to_pylist():
-        assert all(row[f"{name}_available"] <= row[f"{name}_count"] for name in STANDARD_LAYOUT.seat_types)
+        for name in STANDARD_LAYOUT.seat_types:
+            assert row[f"{name}_available"] <= row[f"{name}_count"]
 
 
 @a_few_examples

@@ -27,7 +27,8 @@ def named(spark, *names):
 
 def test_renames_do_not_chain(spark):
     assert columns.sanitize_names(named(spark, "a.b.c", "d")).columns == ["a-b-c", "d"]
-    assert columns.strip_prefix(named(spark, "f_f_a", "f_a", "b_f_"), "f_").columns == ["f_a", "a", "b_f_"]
+    stripped = columns.strip_prefix(named(spark, "f_f_a", "f_a", "b_f_"), "f_")
+    assert stripped.columns == ["f_a", "a", "b_f_"]
     prefixed = columns.prefix_columns(named(spark, "id", "a", "p_a"), "p_", exclude=["id"])
     assert prefixed.columns == ["id", "p_a", "p_p_a"]
 
@@ -64,7 +65,7 @@ def test_an_empty_list_is_not_null(trips):
 
 
 def test_a_prefix_has_no_wildcards(spark):
-    names = spark.createDataFrame([("a_b1",), ("axb1",), ("kept",), ("Kept",), (None,)], "name string")
+    names = spark.createDataFrame(["a_b1", "axb1", "kept", "Kept", None], "string").toDF("name")
     kept = filters.filter_prefix_or_names(names, "name", "a_b", ["kept"])
     assert rows_of(kept) == [("a_b1",), ("kept",)]
 
@@ -89,7 +90,8 @@ def test_outer_unnesting_keeps_childless_parents(trips):
 
 
 def test_positions_count_null_elements_and_restart_in_each_parent(trips):
-    legs = unnest.unnest_indexed_path(trips, [Level("parts", "i", "part"), Level("legs", "j", "leg")])
+    levels = [Level("parts", "i", "part"), Level("legs", "j", "leg")]
+    legs = unnest.unnest_indexed_path(trips, levels)
     assert rows_of(legs, "i", "j", "leg") == [(0, 0, 1), (0, 1, 2), (3, 0, 3)]
 
 
@@ -104,7 +106,13 @@ def test_a_product_stays_within_each_row(trips):
 
 def test_zipped_lists_run_to_the_end_of_the_longer(trips):
     lists = {"name": "parts.`na.me`", "tag": "tags"}
-    expected = [(1, 0, "a", "x"), (1, 1, None, "y"), (1, 2, "b", None), (1, 3, "c", None), (2, 0, None, "z")]
+    expected = [
+        (1, 0, "a", "x"),
+        (1, 1, None, "y"),
+        (1, 2, "b", None),
+        (1, 3, "c", None),
+        (2, 0, None, "z"),
+    ]
     assert rows_of(unnest.unnest_zip_indexed(trips, lists, "i"), "id", "i", *lists) == expected
     assert unnest.unnest_zip(trips, lists).count() == len(expected)
 

@@ -1,14 +1,17 @@
 """Capture files, payloads, schema inference and plain Parquet output."""
 
 import json
-from pathlib import Path
 
 import pytest
 from pyspark.sql.types import StructType
 
-from flatseat.plans.steps.reading import inferred_messages
-from flatseat.plans.tables.offers import flatten_capture_files, flatten_offers, flatten_offers_inferred
-from flatseat.schema import wire_schema
+from flatseat.plans.steps.reading import declared_messages, inferred_messages
+from flatseat.plans.tables.offers import (
+    flatten_capture_files,
+    flatten_offers,
+    flatten_offers_inferred,
+)
+from flatseat.schema import STORED_COLUMNS, wire_schema
 from flatseat.sources.avro import AVRO, avro_scan, read_captures, write_captures
 from flatseat.sources.inference import field_profile, infer_schema
 from flatseat.sources.parquet import parquet_sink
@@ -16,7 +19,7 @@ from flatseat.sources.payloads import json_parse_declared, parse_envelopes
 from flatseat.sources.tables import scan_envelopes
 from tests.awkward import DAMAGED_BODIES
 from tests.example import example_message
-from tests.support import assert_same_table, envelope, frame, rows_of
+from tests.support import assert_same_table, envelope, frame, read_json_object, rows_of, table_rows
 
 # Made up for the test: texts that a lax JSON parser would let through.
 NEARLY_JSON = [
@@ -33,7 +36,7 @@ NEARLY_JSON = [
 
 
 def texts(spark, *values):
-    rows = [(number, value if isinstance(value, str) else json.dumps(value)) for number, value in enumerate(values)]
+    rows = enumerate(value if isinstance(value, str) else json.dumps(value) for value in values)
     return spark.createDataFrame(rows, "id int, text string")
 
 
@@ -46,7 +49,8 @@ def test_only_one_complete_object_is_readable_whatever_is_asked_for(spark, paths
     ]
     bodies = readable + DAMAGED_BODIES + NEARLY_JSON
     envelopes = frame(spark, "offer_envelopes", [envelope(*entry) for entry in enumerate(bodies)])
-    parsed = rows_of(parse_envelopes(envelopes, wire_schema(*paths)), "envelope_id", "readable", "transaction_id")
+    messages = parse_envelopes(envelopes, wire_schema(*paths))
+    parsed = rows_of(messages, "envelope_id", "readable", "transaction_id")
     assert parsed[:3] == [(0, True, None), (1, True, "Té"), (2, True, "T2")]
     assert parsed[3:] == [(number, False, None) for number in range(3, len(bodies))]
 
@@ -80,31 +84,41 @@ def test_the_field_profile_of_unusual_shapes(spark):
 
 
 def test_inference_fills_in_wanted_fields_that_the_data_lacks(spark):
-    wanted = StructType.fromDDL("seen string, blank boolean, list array<struct<a: string, b: long>>")
+    wanted = StructType.fromDDL("seen string, blank boolean, list array<struct<a: int, b: long>>")
     rows = texts(spark, {"seen": 1.5, "blank": None, "list": [{"a": True}], "extra": 1})
     expected = "seen double, blank boolean, list array<struct<a: boolean, b: long>>"
     assert infer_schema(rows, "text", wanted) == StructType.fromDDL(expected)
 
 
-def test_an_inferred_parse_loses_nothing(spark, sample_dir):
-    def leaves(value, path=()):
-        if isinstance(value, dict):
-            for key, inner in value.items():
-                yield from leaves(inner, (*path, key if path else key.replace(".", "_")))
-        elif isinstance(value, list):
-            for position, inner in enumerate(value):
-                yield from leaves(inner, (*path, position))
-        elif value is not None:
-            yield path, str(value).removesuffix(".0")
-
-    bodies = dict(rows_of(scan_envelopes(spark, sample_dir), "envelope_id", "body"))
-    compared = 0
-    for row in inferred_messages(spark, sample_dir).toArrow().to_pylist():
-        body = bodies[row.pop("envelope_id")]
-        if row.pop("corrupt_record") is None and body and body.startswith(b"{"):
-            assert dict(leaves(row)) == dict(leaves(json.loads(body)))
-            compared += 1
-    assert compared > 0.9 * len(bodies)
+def leaves(value, path=()):
+    """Each non-null leaf of parsed JSON with its path of keys and positions."""
+    if isinstance(value, dict | list):
+        for step, inner in value.items() if isinstance(value, dict) else enumerate(value):
+            yield from leaves(inner, (*path, step))
+    elif value is not None:
+        yield path, value if isinstance(value, str) else json.dumps(value).removesuffix(".0")
+
+
+@pytest.mark.parametrize(
+    ("job", "tables", "column_of"),
+    [
+        (inferred_messages, "sample_dir", lambda key: key.replace(".", "_")),
+        (inferred_messages, "awkward_dir", lambda key: key.replace(".", "_")),
+        (declared_messages, "awkward_dir", STORED_COLUMNS.get),
+    ],
+)
+def test_parsed_payloads_hold_what_python_reads_in_them(spark, request, job, tables, column_of):
+    data_dir = request.getfixturevalue(tables)
+    records = table_rows(data_dir, "offer_envelopes")
+    bodies = {record["envelope_id"]: record["body"] for record in records}
+    rows = job(spark, data_dir).toArrow().to_pylist()
+    assert len(rows) == len(records)
+    for row in rows:
+        body, corrupt = bodies[row.pop("envelope_id")], row.pop("corrupt_record")
+        message = read_json_object(body)
+        assert corrupt is None or (message is None and corrupt.encode() == body)
+        expected = {column_of(key): message[key] for key in message or {} if column_of(key)}
+        assert dict(leaves(row)) == dict(leaves(expected))
 
 
 def test_captures_come_back_byte_for_byte_from_a_dated_tree(spark, awkward_dir, tmp_path):
@@ -112,7 +126,7 @@ def test_captures_come_back_byte_for_byte_from_a_dated_tree(spark, awkward_dir,
     write_captures(envelopes, str(root))
     files = list(root.rglob("part-*"))
     assert {file.suffix for file in files} == {"", ".avro"}
-    assert any(Path("year=2025/month=03/day=26") in file.relative_to(root).parents for file in files)
+    assert list(root.glob("year=2025/month=03/day=26/*/part-*"))
     assert_same_table(read_captures(spark, str(root)).toArrow(), envelopes.toArrow())
     assert avro_scan(spark, str(root)).schema == envelopes.schema
 
@@ -128,7 +142,7 @@ def test_files_that_hold_only_bodies_can_be_flattened(spark, tmp_path):
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
-def test_the_inferred_table_has_the_declared_rows_and_a_column_for_every_key(spark, request, tables):
+def test_the_inferred_table_has_the_declared_rows_and_further_columns(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     inferred = flatten_offers_inferred(spark, data_dir).toArrow()
     declared = flatten_offers(spark, data_dir).toArrow()

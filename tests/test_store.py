@@ -31,6 +31,7 @@ def test_a_commit_appends_and_replaces_by_partition(spark, path):
     assert rows_of(reopened.read("t")) == [(1, MONDAY), (3, None), (4, MONDAY)]
     assert rows_of(reopened.read("t", [None, TUESDAY])) == [(3, None)]
     assert reopened.read("t", []).isEmpty()
+    assert [folder.split("/")[-1] for folder in reopened.unused_folders("t")] == [f"day={TUESDAY}"]
 
 
 def test_a_failed_commit_changes_no_table(spark, path):

@@ -1,7 +1,6 @@
 """Streams under late rows, floods of copies, watermarks and stops."""
 
 import hashlib
-import json
 from datetime import datetime
 from decimal import Decimal
 
@@ -16,7 +15,15 @@ from flatseat.streaming.feed import distinct_messages, feed_health_writer, strea
 from flatseat.streaming.offers import offer_stream
 from flatseat.streaming.state import drop_repeats, read_summary
 from tests.example import example_message
-from tests.support import archived, as_time, envelope, frame, rows_of, stopping_at_publish
+from tests.support import (
+    archived,
+    as_time,
+    envelope,
+    frame,
+    read_json_object,
+    rows_of,
+    stopping_at_publish,
+)
 
 
 def waves(spark, table, *batches):
@@ -32,10 +39,7 @@ def test_distinct_messages_match_brute_force(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     expected, digest_of = set(), {}
     for number, body in rows_of(scan_envelopes(spark, data_dir), "envelope_id", "body"):
-        try:
-            transaction = json.loads(body.decode())["request.transactionId"]
-        except (AttributeError, KeyError, TypeError, ValueError):
-            continue
+        transaction = (read_json_object(body) or {}).get("request.transactionId")
         if transaction is not None:
             digest_of[number] = hashlib.sha256(body).hexdigest()
             expected.add((digest_of[number], transaction, len(body)))
@@ -57,7 +61,7 @@ def test_an_envelope_captured_again_after_a_restart_adds_no_rows(spark):
 
 
 def test_a_flood_of_copies_is_thinned_before_it_meets_in_one_task(spark, tmp_path):
-    copies = spark.range(4000, numPartitions=8).selectExpr("1 AS id", "TIMESTAMP_NTZ '2025-01-01' AS t")
+    copies = spark.range(4000, numPartitions=8).selectExpr("1 id", "TIMESTAMP_NTZ '2025-01-01' t")
     replay = Replay.of_table(copies, F.lit(0))
     replay.land(0)
     writer = append_to_parquet(drop_repeats(replay.stream, ["id"], "t"), str(tmp_path / "out"))
@@ -73,16 +77,19 @@ def test_a_lateness_bound_ignores_only_rows_beyond_it(spark):
         return envelope(number, example_message(transaction), f"2025-03-{day} 10:00")
 
     last_wave = [message(3, "on time", 20), message(4, "late", 17), message(5, "too late", 10)]
-    replay = waves(spark, "offer_envelopes", [message(1, "on time", 20)], [message(2, "next", 21)], last_wave)
+    first_waves = [message(1, "on time", 20)], [message(2, "next", 21)]
+    replay = waves(spark, "offer_envelopes", *first_waves, last_wave)
     passed = play_to_parquet(distinct_messages(replay.stream, lateness="5 days"), replay)
     assert rows_of(passed, "envelope_id") == [(1,), (2,), (4,)]
 
 
 @pytest.mark.parametrize("published", [False, True])
 def test_a_summary_counts_a_replayed_batch_once(spark, tmp_path, published):
-    early, late = envelope(1, example_message(), "2025-03-26 10:59"), envelope(2, None, "2025-03-26 10:00")
+    early = envelope(1, example_message(), "2025-03-26 10:59")
+    late = envelope(2, None, "2025-03-26 10:00")
     other_day = envelope(3, b"{}", "2025-03-30 02:30")
-    replay, path = waves(spark, "offer_envelopes", [early, other_day], [late]), str(tmp_path / "health")
+    replay = waves(spark, "offer_envelopes", [early, other_day], [late])
+    path = str(tmp_path / "health")
     replay.land(0)
     drain(feed_health_writer(replay.stream, path))
     replay.land(1)
@@ -99,11 +106,14 @@ def test_a_summary_counts_a_replayed_batch_once(spark, tmp_path, published):
 def test_a_choice_links_to_messages_up_to_half_an_hour_before_it(spark, lateness):
     times = ["10:19:59.999999", "10:20", "10:50", "10:50:00.000001"]
     picks = [
-        {"choice_id": n, "chosen_at": as_time(f"2025-03-10 {at}"), "transaction_id": "T1", "seat_type": "MAW"}
-        for n, at in enumerate(times)
+        {"choice_id": number, "transaction_id": "T1", "seat_type": "MAW"}
+        | {"chosen_at": as_time(f"2025-03-10 {at}")}
+        for number, at in enumerate(times)
     ]
-    messages = waves(spark, "offer_messages", [], [archived(7, example_message(), "2025-03-10 10:20")])
+    offer = archived(7, example_message(), "2025-03-10 10:20")
+    messages = waves(spark, "offer_messages", [], [offer])
     choices = waves(spark, "seat_choices", picks[:2], [], picks)
     links = attributed_choices(messages.stream, choices.stream, lateness=lateness)
-    linked = rows_of(play_to_parquet(links, messages, choices), "choice_id", "message_id", "offered_price")
+    table = play_to_parquet(links, messages, choices)
+    linked = rows_of(table, "choice_id", "message_id", "offered_price")
     assert linked == [(1, 7, Decimal("25.00")), (2, 7, Decimal("25.00"))]

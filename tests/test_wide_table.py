@@ -13,6 +13,7 @@ from tests.support import archived, envelope, frame, setting
 
 LAYOUT = Layout(["miles", "promo", "tier", "trip"], ["MAW", "PPP"])
 PASSENGERS = "request.criteria.passengers"
+SEGMENTS = "request.criteria.segments"
 ATTRIBUTES = "request.criteria.optionalServiceMatches"
 SEAT_COLUMNS = ("MAW_count", "MAW_available", "PPP_count", "PPP_available")
 
@@ -26,7 +27,8 @@ def message():
 def flatten(spark):
     def run(*messages, layout=LAYOUT, **options):
         rows = [envelope(number, body) for number, body in enumerate(messages)]
-        table = flatten_envelopes(frame(spark, "offer_envelopes", rows), layout, FlattenOptions(**options))
+        envelopes = frame(spark, "offer_envelopes", rows)
+        table = flatten_envelopes(envelopes, layout, FlattenOptions(**options))
         return table.drop("envelope_id", "pricing_idx").toArrow().to_pylist()
 
     return run
@@ -53,7 +55,8 @@ def test_the_whole_table_with_columns_found_in_the_data(flatten, message):
     rows = flatten(message, layout=None)
     assert (len(rows), len(rows[0])) == (12, 44)
     assert list(rows[0])[18:26] == ["osm_miles", "osm_promo", "osm_tier", "osm_trip", *SEAT_COLUMNS]
-    assert distinct(rows, "accountCodes", "osm_trip", *SEAT_COLUMNS) == {("AC1", ("OW",), 3, 1, 1, 1)}
+    assert distinct(rows, "accountCodes", "osm_trip") == {("AC1", ("OW",))}
+    assert distinct(rows, *SEAT_COLUMNS) == {(3, 1, 1, 1)}
     assert distinct(rows, "passengerId", "seg_idx", "osm_miles", "osm_tier", "osm_promo") == {
         ("P0", 0, ("500.5",), ("GOLD",), ()),
         ("P0", 1, ("900.0",), ("GOLD",), ("X",)),
@@ -101,7 +104,9 @@ def test_only_the_first_delivery_counts(flatten, message):
     assert distinct(rows, "optionalServices_price", "MAW_count") == {("25.00", 3), ("40.00", 3)}
 
 
-@pytest.mark.parametrize(("ptcs", "size", "codes"), [("first", 12, "ADT CHD"), ("all", 18, "ADT CHD MIL")])
+@pytest.mark.parametrize(
+    ("ptcs", "size", "codes"), [("first", 12, "ADT CHD"), ("all", 18, "ADT CHD MIL")]
+)
 def test_further_codes_never_inflate_seat_counts(flatten, message, ptcs, size, codes):
     message[PASSENGERS].append({"id": "P0", "ptcs": ["MIL", "ADT"]})
     rows = flatten(message, ptcs=ptcs)
@@ -110,8 +115,9 @@ def test_further_codes_never_inflate_seat_counts(flatten, message, ptcs, size, c
 
 
 def test_incomplete_messages_vanish_unless_they_are_to_be_kept(flatten):
-    lists = (PASSENGERS, "request.criteria.segments", ATTRIBUTES, "response.segments", "response.pricings")
-    incomplete = [example_message(f"{key}={gap}") | {key: gap} for key in lists for gap in (None, [])]
+    lists = (PASSENGERS, SEGMENTS, ATTRIBUTES, "response.segments", "response.pricings")
+    gaps = [{key: gap} for key in lists for gap in (None, [])]
+    incomplete = [example_message(str(gap)) | gap for gap in gaps]
     unidentified = [example_message(None), example_message(None)]
     assert flatten(*incomplete, *unidentified) == []
 
@@ -150,12 +156,14 @@ def test_pricings_of_one_seat_type_keep_their_own_rows(flatten, message):
     message["response.pricings"][1]["pricingId"] = "202MAW"
     message["request.criteria.accountCodes"] = []
     rows = flatten(message)
-    assert [(row["resp_pricing_pricingId"], row["accountCodes"]) for row in rows] == [("MAW", None)] * 12
+    assert len(rows) == 12
+    assert distinct(rows, "resp_pricing_pricingId", "accountCodes") == {("MAW", None)}
 
 
 def test_any_text_can_become_a_column_name(flatten, message):
     first_seats(message).append(seat("D", ["SEAT_AVAILABLE"], ["101123"]))
-    message[ATTRIBUTES] += [attribute(key, "v") for key in ("a.b c", "x`y", "salesCity", "${z}", None)]
+    keys = ("a.b c", "x`y", "salesCity", "${z}", None)
+    message[ATTRIBUTES] += [attribute(key, "v") for key in keys]
     row = flatten(message, layout=None)[0]
     assert row["123_count"] == 1
     assert row["osm_a.b c"] == row["osm_x`y"] == row["osm_salesCity"] == row["osm_${z}"] == ["v"]
