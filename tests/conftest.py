@@ -18,6 +18,8 @@ def spark(tmp_path_factory):
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.sql.debug.maxToStringFields", "1000")
+        .config("spark.sql.maxMetadataStringLength", "10000")
         # Clocks here jump on 2025-03-30, inside the data, which exposes any use of the zone.
         .config("spark.sql.session.timeZone", "Europe/Berlin")
         .getOrCreate()

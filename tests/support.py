@@ -1,9 +1,8 @@
 """Building small tables, and comparing results."""
 
-import io
 import json
 from collections import Counter
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 from unittest import mock
@@ -100,8 +99,8 @@ def write_tables(folder: Path, files_per_table: int = 3, **tables: list[dict]) -
     return str(folder)
 
 
-def table_rows(data_dir: str, table: str) -> list[dict]:
-    return pq.read_table(Path(data_dir, f"{table}.parquet")).to_pylist()
+def table_rows(data_dir: str, table: str, columns: list[str] | None = None) -> list[dict]:
+    return pq.read_table(Path(data_dir, f"{table}.parquet"), columns=columns).to_pylist()
 
 
 def read_json_object(body: bytes | None) -> dict | None:
@@ -145,14 +144,7 @@ def stopping_at_publish(published: bool):
 
 
 def physical_plan(df: DataFrame) -> str:
-    """The text of `explain`, with nothing shortened."""
-    with (
-        setting(df.sparkSession, "spark.sql.debug.maxToStringFields", 10_000),
-        setting(df.sparkSession, "spark.sql.maxMetadataStringLength", 10_000),
-        redirect_stdout(io.StringIO()) as text,
-    ):
-        df.explain()
-    return text.getvalue()
+    return df._jdf.queryExecution().executedPlan().toString()
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:

@@ -12,7 +12,7 @@ from flatseat.plans.audits.keys import approx_key_audit
 from flatseat.plans.reports.prices import approx_price_quantiles
 from flatseat.plans.tables.explore import transaction_sample
 from flatseat.sources.tables import read_messages
-from tests.support import assert_same_table, elements, rows_of, table_rows
+from tests.support import assert_same_table, elements, rows_of, run_sql, table_rows
 
 
 @pytest.fixture(params=["awkward", "large"])
@@ -22,7 +22,8 @@ def data_dir(request, awkward_dir, data_root):
 
 def test_key_estimates_are_within_five_percent(spark, data_dir):
     keys_by_day = defaultdict(list)
-    for message in table_rows(data_dir, "offer_messages"):
+    columns = ["received_at", "transaction_id", "passengers", "segments"]
+    for message in table_rows(data_dir, "offer_messages", columns):
         for passenger in elements(message, "passengers"):
             for seg_idx, segment in enumerate(elements(message, "segments")):
                 for leg_idx, _ in enumerate(elements(segment, "seatmaps")):
@@ -41,12 +42,13 @@ def test_key_estimates_are_within_five_percent(spark, data_dir):
 
 def test_quantiles_are_real_amounts_of_nearly_the_right_rank(spark, data_dir):
     groups = defaultdict(list)
-    for message in table_rows(data_dir, "offer_messages"):
-        for pricing in elements(message, "pricings"):
-            for service in elements(pricing, "optionalservices")[:1]:
-                text, pricing_id = service.get("displaytotal") or "", pricing["pricingid"]
-                if pricing_id is not None and re.fullmatch(r"-?[0-9]{1,9}(\.[0-9]{1,2})?", text):
-                    groups[pricing_id[3:6], message["display_currency"]].append(Decimal(text))
+    totals = """
+        SELECT p.pricingid, display_currency, p.optionalservices[1].displaytotal
+        FROM (SELECT display_currency, unnest(pricings) AS p FROM offer_messages)
+    """
+    for pricing_id, currency, text in zip(*run_sql(data_dir, totals).to_pydict().values()):
+        if pricing_id is not None and re.fullmatch(r"-?[0-9]{1,9}(\.[0-9]{1,2})?", text or ""):
+            groups[pricing_id[3:6], currency].append(Decimal(text))
 
     estimates = defaultdict(list)
     for *group, percentile, size, estimate in rows_of(approx_price_quantiles(spark, data_dir)):

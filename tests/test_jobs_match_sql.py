@@ -1,17 +1,47 @@
-"""Every job that has equivalent SQL returns exactly what that SQL does."""
+"""Every job on sample, faulty and empty tables: a sound plan, and exactly the rows of its SQL."""
+
+import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from flatseat.jobs import all_jobs, equivalent_sql
-from tests.support import assert_same_table, run_sql
+from tests.support import assert_same_table, physical_plan, run_sql
+
+JOBS = all_jobs()
+
+# Jobs without SQL have tests of their own on the tables that hold rows.
+CASES = [
+    (tables, name)
+    for tables in ("sample_dir", "awkward_dir", "empty_dir")
+    for name, job in JOBS.items()
+    if equivalent_sql(job) or tables == "empty_dir"
+]
+
+
+@pytest.fixture(scope="module")
+def outcomes(spark, request):
+    """Starts the selected cases side by side, since on small tables a job mostly waits."""
+
+    def run(name, data_dir):
+        result = JOBS[name](spark, data_dir)
+        return physical_plan(result), result.toArrow()
 
-JOBS = {name: job for name, job in all_jobs().items() if equivalent_sql(job)}
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [(item.callspec.params["tables"], item.callspec.params["name"]) for item in selected]
+    pool = ThreadPoolExecutor(5)
+    yield {
+        (tables, name): pool.submit(run, name, request.getfixturevalue(tables))
+        for tables, name in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", JOBS)
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
-def test_job_matches_its_sql(spark, request, tables, name):
-    data_dir = request.getfixturevalue(tables)
-    expected = run_sql(data_dir, equivalent_sql(JOBS[name]))
-    assert expected.num_rows > 0
-    assert_same_table(JOBS[name](spark, data_dir).toArrow(), expected)
+@pytest.mark.parametrize(("tables", "name"), CASES)
+def test_job(request, outcomes, tables, name):
+    plan, rows = outcomes.pop((tables, name)).result()
+    assert not re.search("Python|InPandas|InArrow|CartesianProduct|NestedLoop", plan)
+    if statement := equivalent_sql(JOBS[name]):
+        expected = run_sql(request.getfixturevalue(tables), statement)
+        assert expected.num_rows > 0 or tables == "empty_dir"
+        assert_same_table(rows, expected)

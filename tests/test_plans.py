@@ -6,10 +6,10 @@ import pytest
 
 from flatseat.flatten.digest import OFFER_PATHS
 from flatseat.flatten.wide import flatten_messages
-from flatseat.jobs import all_jobs, equivalent_sql
+from flatseat.jobs import all_jobs
 from flatseat.plans.tables.offers import flatten_envelopes
 from flatseat.sources.tables import read_messages, scan_envelopes
-from tests.support import assert_same_table, physical_plan, run_sql
+from tests.support import physical_plan
 
 JOBS = all_jobs()
 
@@ -43,16 +43,6 @@ def shuffles(plan: str) -> int:
     return len(re.findall(r"- Exchange ", plan))
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_every_job_has_a_sound_plan_and_accepts_empty_tables(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
-    plan = physical_plan(result)
-    assert not re.search("Python|InPandas|InArrow|CartesianProduct|NestedLoop", plan)
-    rows = result.toArrow()
-    if statement := equivalent_sql(JOBS[name]):
-        assert_same_table(rows, run_sql(empty_dir, statement))
-
-
 @pytest.mark.parametrize("name", WITHIN_ONE_MESSAGE)
 def test_work_within_one_message_takes_one_scan_and_no_shuffle(spark, sample_dir, name):
     plan = physical_plan(JOBS[name](spark, sample_dir))
