@@ -12,7 +12,7 @@ from flatseat.operators.filters import filter_null
 from flatseat.operators.ordered import running_max_before
 from flatseat.schema import STORED_COLUMNS, wire_schema
 from flatseat.sources.inference import field_profile
-from flatseat.sources.payloads import is_json_object, parse_envelopes, payload_decode
+from flatseat.sources.payloads import parse_envelopes, payload_decode, top_level_values
 from flatseat.sources.tables import read_envelopes, scan_envelopes
 
 
@@ -35,8 +35,8 @@ def payload_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day by day, the top-level payload fields and their JSON kinds, and which are undeclared."""
-    payloads = payload_decode(read_envelopes(spark, data_dir)).where(is_json_object("payload"))
-    fields = F.from_json("payload", "map<string, variant>")
+    payloads = payload_decode(read_envelopes(spark, data_dir))
+    fields = top_level_values("payload")
     kinds = F.map_entries(F.transform_values(fields, lambda _, value: _json_kind(value)))
     per_day = (
         payloads.select(

@@ -69,7 +69,7 @@ def choice_offer_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each chosen seat with the offers it matches, and how the paid price differs from theirs.
 
     A match agrees in transaction, passenger, segment, leg and seat type with the transaction's
-    first message.
+    first message. Copies of a choice count once.
     """
     paths = ("transaction_id", "passengers.id", *LEG_FLIGHTS, *PRICES)
     offers = F.transform(
@@ -82,7 +82,6 @@ def choice_offer_join(spark: SparkSession, data_dir: str) -> DataFrame:
     choices = (
         read_choices(spark, data_dir)
         .dropna(subset=[*CHOICE_KEY, "seat_type"])
-        .dropDuplicates(["choice_id"])
         .withColumnRenamed("transaction_id", "transactionId")
     )
     on_leg = join_parent(firsts, choices, "transactionId").where(_lists_passenger_and_leg())
@@ -98,7 +97,7 @@ def choice_offer_join(spark: SparkSession, data_dir: str) -> DataFrame:
         "price",
         "paid",
         (F.col("paid") - F.col("price")).alias("difference"),
-    )
+    ).distinct()
 
 
 def choice_leg_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ from flatseat.flatten.request import ROW_KEY
 from flatseat.flatten.wide import SERVICE_COLUMNS, offer_rows, pricing_rows, summary_rows
 from flatseat.operators.aggregates import dedupe_by_key
 from flatseat.sources.avro import read_captures
+from flatseat.sources.files import exists
 from flatseat.sources.inference import infer_schema
 from flatseat.sources.parquet import WriteMode, parquet_sink
 from flatseat.sources.payloads import payload_decode
@@ -68,6 +69,9 @@ def flatten_capture_files(
     With `infer`, one extra pass finds the types of the message's fields; fields that are copied
     into the table then keep whatever type the sender gave them.
     """
+    if mode == "errorifexists" and exists(spark, output):
+        # The writer would find this out only after the passes for schema and columns.
+        raise FileExistsError(output)
     envelopes = read_captures(spark, captures)
     schema = infer_schema(payload_decode(envelopes), "payload", OFFER_JSON) if infer else OFFER_JSON
     return parquet_sink(flatten_envelopes(envelopes, layout, options, schema), output, mode)

@@ -5,6 +5,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at a path."""
+    filesystem, path = _resolve(spark, location)
+    return filesystem.exists(path)
+
+
 def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted paths that match a glob pattern."""
     filesystem, path = _resolve(spark, pattern)

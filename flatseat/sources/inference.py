@@ -22,8 +22,9 @@ from pyspark.sql.types import (
     VariantType,
 )
 
+from flatseat.operators.aggregates import collect_domain
 from flatseat.operators.columns import compute_once
-from flatseat.sources.payloads import is_json_object, json_parse_declared, parse_object
+from flatseat.sources.payloads import json_parse_declared, parse_object, top_level_values
 
 # Spark prints variant objects as OBJECT<...>. Quoted names are matched so that they are left alone.
 _OBJECT_KEYWORD = re.compile(r"(`[^`]*`)|OBJECT<")
@@ -44,12 +45,10 @@ def infer_schema(df: DataFrame, text: str, wanted: StructType | None = None) ->
     that never have a value, are text. If `wanted` is given, the result has exactly its fields:
     with the types found in the data, or the wanted ones where the data shows none.
     """
-    shapes = df.where(is_json_object(text)).select(F.schema_of_variant_agg(F.try_parse_json(text)))
-    ddl = _OBJECT_KEYWORD.sub(lambda match: match[1] or "STRUCT<", shapes.first()[0])
-    found = DataType.fromDDL(ddl)
-    if wanted is not None:
-        return _conformed(found, wanted)
-    return _settled(found) if isinstance(found, StructType) else StructType()
+    values = df.select(F.explode(top_level_values(text)))
+    shapes = collect_domain(values.groupBy("key").agg(F.schema_of_variant_agg("value")))
+    found = StructType([StructField(key, _as_type(shape)) for key, shape in shapes])
+    return _settled(found) if wanted is None else _conformed(found, wanted)
 
 
 def json_parse_inferred(df: DataFrame, text: str, corrupt: str = "corrupt_record") -> DataFrame:
@@ -82,6 +81,11 @@ def field_profile(df: DataFrame, text: str, row_id: str) -> DataFrame:
     )
 
 
+def _as_type(variant_schema: str) -> DataType:
+    ddl = _OBJECT_KEYWORD.sub(lambda match: match[1] or "STRUCT<", variant_schema)
+    return DataType.fromDDL(ddl)
+
+
 def _settled(found: DataType) -> DataType:
     if isinstance(found, StructType):
         return StructType([StructField(field.name, _settled(field.dataType)) for field in found])

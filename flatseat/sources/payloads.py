@@ -10,7 +10,7 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType, VariantType
 
 from flatseat.functions.arrays import ColumnOrName, array_length, bind, first_element, record
 from flatseat.operators.columns import compute_once, promote_fields
@@ -29,10 +29,9 @@ def payload_decode(df: DataFrame, body: str = "body", text: str = "payload") ->
     return df.withColumn(text, _decoded(body))
 
 
-def is_json_object(text: ColumnOrName) -> Column:
-    """Whether a text holds exactly one complete JSON object. Never null."""
-    sound = bind(_framed(text, StructType()), lambda frame: _is_sound(frame))
-    return sound.eqNullSafe(True)
+def top_level_values(text: ColumnOrName) -> Column:
+    """A map from each key of the object in a text to its value as a variant; null if unreadable."""
+    return _json_object(text, MapType(StringType(), VariantType()))
 
 
 def json_parse_declared(
@@ -92,18 +91,20 @@ def _decoded(body: str) -> Column:
     return F.try_validate_utf8(F.col(body).cast("string"))
 
 
-def _json_object(text: ColumnOrName, schema: StructType) -> Column:
-    def content(frame: Column) -> Column:
-        # A value of the wrong type also flags the frame, yet only nulls its own field. The few
-        # flagged texts are checked again for syntax alone, so that whether a body is readable
-        # does not depend on the fields a job asks for.
-        return F.when(_is_sound(frame) | is_json_object(text), first_element(frame["values"]))
-
-    return bind(_framed(text, schema), content)
+def _json_object(text: ColumnOrName, shape: StructType | MapType) -> Column:
+    # A value of the wrong type also flags the frame, yet only nulls its own field. The few flagged
+    # texts are checked again for syntax alone, so that whether a body is readable does not depend
+    # on the fields a job asks for.
+    has_sound_syntax = bind(_framed(text, StructType()), _is_sound)
+    return bind(
+        _framed(text, shape),
+        lambda frame: F.when(_is_sound(frame) | has_sound_syntax, first_element(frame["values"])),
+    )
 
 
-def _framed(text: ColumnOrName, schema: StructType) -> Column:
-    frame = StructType().add("values", ArrayType(_with_marker(schema))).add("error", StringType())
+def _framed(text: ColumnOrName, shape: StructType | MapType) -> Column:
+    element = _with_marker(shape) if isinstance(shape, StructType) else shape
+    frame = StructType().add("values", ArrayType(element)).add("error", StringType())
     framed = F.concat(F.lit('{"values":['), text, F.lit(f',{{"{_MARKER}":""}}]}}'))
     return F.from_json(framed, frame, _STRICT_JSON)
 

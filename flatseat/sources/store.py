@@ -80,7 +80,8 @@ class TableStore:
         They may be cleared away once nobody is writing, or reading an earlier version.
         """
         used = set(self._folders(table))
-        found = find_paths(self.spark, f"{self.path}/{table}/write=*/{self.partition_by}=*")
+        pattern = f"{self.path}/{table}/write=*/{{{self.partition_by}=*,_temporary}}"
+        found = find_paths(self.spark, pattern)
         return [path for path in found if "/".join(path.split("/")[-2:]) not in used]
 
     def declare(self, schemas: Mapping[str, StructType]) -> None:

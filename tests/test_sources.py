@@ -139,6 +139,8 @@ def test_files_that_hold_only_bodies_can_be_flattened(spark, tmp_path):
     bodies.write.save(str(tmp_path / "in"), AVRO)
     table = flatten_capture_files(spark, str(tmp_path / "in"), str(tmp_path / "out"))
     assert rows_of(table, "seg_flight.number", "MAW_count") == [(10, 3)] * 12
+    with pytest.raises(FileExistsError):
+        flatten_capture_files(spark, str(tmp_path / "never read"), str(tmp_path / "out"))
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
