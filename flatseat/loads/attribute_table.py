@@ -16,7 +16,7 @@ from flatseat.operators.unnest import unnest_zip
 from flatseat.sources.replay import SECOND_LOAD, two_loads
 from flatseat.sources.store import TableStore
 from flatseat.sources.tables import read_envelopes
-from flatseat.sources.workspace import cached, work_folder
+from flatseat.sources.workspace import stage, work_folder
 
 REQUESTS = "requests"
 
@@ -25,7 +25,7 @@ def append_requests(path: str, digests: DataFrame) -> None:
     """Appends one load with the attribute columns found in its own digests.
 
     Earlier loads are not rewritten. If two keys differ only in case, within the load or against the
-    table, `NameClashError` is raised before anything is written.
+    table, `NameClashError` is raised before anything is written. The digests are read twice.
     """
     store = TableStore(digests.sparkSession, path, partition_by="load_no")
     rows = request_rows(digests, discover_layout(digests))
@@ -43,9 +43,8 @@ def attribute_table_evolution(
     """Stores each transaction's first request in two loads and tells how they fill each column."""
     digests = digest_envelopes(read_envelopes(spark, data_dir), schema=REQUEST_JSON)
     path = work_folder(spark, "request-table")
-    with cached(first_delivery(digests, "envelope_id")) as firsts:
-        for load in two_loads(firsts, cutoff):
-            append_requests(path, load)
+    for load in two_loads(stage(first_delivery(digests, "envelope_id"), "digests"), cutoff):
+        append_requests(path, load)
 
     table = read_requests(spark, path)
     names = [name for name in table.columns if name.startswith(ATTRIBUTE_PREFIX)]

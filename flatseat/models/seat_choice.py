@@ -15,7 +15,7 @@ from flatseat.functions.arrays import record
 from flatseat.operators.columns import compute_once
 from flatseat.operators.unnest import unnest_zip
 from flatseat.plans.reports.choices import read_decisions
-from flatseat.sources.workspace import cached
+from flatseat.sources.workspace import stage
 
 TERMS = ("buy", "price", "available_share", "middle")
 
@@ -79,19 +79,18 @@ def fit_logit(menus: DataFrame, terms: Sequence[str], ridge: float = 1.0) -> Log
     Each row's `menu` lists the alternatives of one decision, as structs with a double for each term
     and a flag `chosen` that is true for exactly one.
     """
-    with cached(menus):
-        evaluate = _evaluator(menus, terms, ridge)
-        coefficients = np.zeros(len(terms))
-        here = evaluate(coefficients)
-        step = here.newton_step
-        for _ in range(_MAX_PASSES):
-            if here.is_settled():
-                return LogitFit(dict(zip(terms, (coefficients + step).tolist())), here.decisions)
-            there = evaluate(coefficients + step)
-            if there.objective >= here.objective - _SUM_NOISE * abs(here.objective):
-                coefficients, here, step = coefficients + step, there, there.newton_step
-            else:
-                step = step / 2
+    evaluate = _evaluator(stage(menus, "menus"), terms, ridge)
+    coefficients = np.zeros(len(terms))
+    here = evaluate(coefficients)
+    step = here.newton_step
+    for _ in range(_MAX_PASSES):
+        if here.is_settled():
+            return LogitFit(dict(zip(terms, (coefficients + step).tolist())), here.decisions)
+        there = evaluate(coefficients + step)
+        if there.objective >= here.objective - _SUM_NOISE * abs(here.objective):
+            coefficients, here, step = coefficients + step, there, there.newton_step
+        else:
+            step = step / 2
     raise RuntimeError(f"the logit fit did not settle in {_MAX_PASSES} passes")
 
 

@@ -12,8 +12,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from flatseat.functions.times import midnight
 from flatseat.sources.avro import write_captures
-from flatseat.sources.files import list_names, make_folder, rename
-from flatseat.sources.streams import append_to_parquet, drain, stream_captures, stream_files
+from flatseat.sources.files import exists, folder_bytes, make_folder, rename
+from flatseat.sources.streams import (
+    append_to_parquet,
+    catch_up,
+    state_sized_for,
+    stream_captures,
+    stream_files,
+)
 from flatseat.sources.tables import scan_envelopes
 from flatseat.sources.workspace import work_folder
 
@@ -51,11 +57,15 @@ class Replay:
         """The folder in which files arrive."""
         return f"{self._folder}/landed"
 
+    def size(self) -> int:
+        """The bytes of all waves together."""
+        return folder_bytes(self.stream.sparkSession, self._folder)
+
     def land(self, wave: int) -> None:
         """Lets the files of one wave arrive, if it has any."""
-        spark, name = self.stream.sparkSession, f"wave={wave}"
-        if name in list_names(spark, f"{self._folder}/waiting"):
-            rename(spark, f"{self._folder}/waiting/{name}", f"{self.landing}/{name}")
+        spark, waiting = self.stream.sparkSession, f"{self._folder}/waiting/wave={wave}"
+        if exists(spark, waiting):
+            rename(spark, waiting, f"{self.landing}/wave={wave}")
 
 
 def load_number(cutoff: date) -> Column:
@@ -76,10 +86,13 @@ def scattered(column: str) -> Column:
 
 def play(writer: DataStreamWriter, *replays: Replay) -> None:
     """Feeds a stream wave by wave. It stops after each and resumes from its saved position."""
+    spark, size = replays[0].stream.sparkSession, sum(replay.size() for replay in replays)
     for wave in range(WAVES):
         for replay in replays:
             replay.land(wave)
-        drain(writer)
+        with state_sized_for(spark, size):
+            query = catch_up(writer)
+        query.awaitTermination()
 
 
 def play_to_parquet(rows: DataFrame, *replays: Replay) -> DataFrame:

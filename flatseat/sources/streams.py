@@ -4,10 +4,12 @@ A stream's position is saved inside the table it writes, so the two are always m
 started afresh together.
 """
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from flatseat.sources.avro import AVRO, with_envelope_ids
@@ -17,6 +19,11 @@ from flatseat.sources.tables import ENVELOPE_SCHEMA
 # By default Spark skips files that are a week older than the newest one, which loses late captures.
 _ANY_FILE_AGE = "36500d"
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_MIN_TASK_BYTES = 2**20
+_MAX_TASK_BYTES = 32 * 2**20
+_SESSION_LOCK = threading.Lock()
+
 
 def stream_files(
     spark: SparkSession,
@@ -63,7 +70,30 @@ def commit_to_store(
 
 def drain(writer: DataStreamWriter) -> None:
     """Resumes a stream from its saved position, processes what has landed, and stops."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+    catch_up(writer).awaitTermination()
+
+
+def catch_up(writer: DataStreamWriter) -> StreamingQuery:
+    """Starts what `drain` does, without waiting for it."""
+    return writer.trigger(availableNow=True).start()
+
+
+@contextmanager
+def state_sized_for(spark: SparkSession, input_bytes: int) -> Iterator[None]:
+    """Gives a stream that is started in the block no more state partitions than its input needs.
+
+    Spark takes their number from the session's shuffle partitions and cannot merge small ones
+    later, while each costs several files in every batch.
+    """
+    to_fill_cores = min(spark.sparkContext.defaultParallelism, input_bytes // _MIN_TASK_BYTES)
+    needed = max(to_fill_cores, input_bytes // _MAX_TASK_BYTES, 2)
+    with _SESSION_LOCK:
+        usual = spark.conf.get(_PARTITIONS)
+        spark.conf.set(_PARTITIONS, min(int(usual), needed))
+        try:
+            yield
+        finally:
+            spark.conf.set(_PARTITIONS, usual)
 
 
 def _resumable(rows: DataFrame, path: str) -> DataStreamWriter:

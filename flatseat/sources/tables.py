@@ -47,7 +47,7 @@ def read_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     cores = spark.sparkContext.defaultParallelism
     if 2 * envelopes.rdd.getNumPartitions() > cores:
         return envelopes
-    return envelopes.repartition(cores, "envelope_id")
+    return envelopes.repartition(cores)
 
 
 def read_choices(spark: SparkSession, data_dir: str) -> DataFrame:

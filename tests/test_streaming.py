@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flatseat.sources.replay import Replay, play_to_parquet
-from flatseat.sources.streams import append_to_parquet, drain
+from flatseat.sources.streams import append_to_parquet, drain, state_sized_for
 from flatseat.sources.tables import scan_envelopes
 from flatseat.streaming.attribution import attributed_choices
 from flatseat.streaming.feed import distinct_messages, feed_health_writer, stream_dedupe_messages
@@ -22,6 +22,7 @@ from tests.support import (
     frame,
     read_json_object,
     rows_of,
+    setting,
     stopping_at_publish,
 )
 
@@ -72,6 +73,15 @@ def test_a_flood_of_copies_is_thinned_before_it_meets_in_one_task(spark, tmp_pat
     assert final.customMetrics["numDroppedDuplicateRows"] == 7
 
 
+@pytest.mark.parametrize(("size", "partitions"), [(0, 2), (2**35, 1024), (2**50, 5000)])
+def test_state_partitions_follow_the_input_up_to_the_session_setting(spark, size, partitions):
+    key = "spark.sql.shuffle.partitions"
+    with setting(spark, key, 5000):
+        with state_sized_for(spark, size):
+            assert int(spark.conf.get(key)) == partitions
+        assert int(spark.conf.get(key)) == 5000
+
+
 def test_a_lateness_bound_ignores_only_rows_beyond_it(spark):
     def message(number, transaction, day):
         return envelope(number, example_message(transaction), f"2025-03-{day} 10:00")
