@@ -7,6 +7,7 @@ from dataclasses import fields
 from datetime import date
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from flatseat.flatten.options import CHOICES, DEFAULT_OPTIONS, STANDARD_LAYOUT, FlattenOptions
 from flatseat.jobs import all_jobs
@@ -19,6 +20,7 @@ from flatseat.sources.avro import read_captures
 from flatseat.sources.parquet import parquet_sink
 from flatseat.sources.store import TableStore
 from flatseat.sources.streams import append_to_parquet, drain, stream_captures
+from flatseat.streaming.feed import distinct_messages, feed_health_writer
 from flatseat.streaming.offers import offer_stream
 
 Command = Callable[[argparse.Namespace], None]
@@ -27,7 +29,7 @@ _PATHS = {
     "data": "folder of Parquet tables such as offer_messages.parquet",
     "captures": "Avro file, glob or tree of capture files",
     "output": "folder to write; it must not exist yet",
-    "table": "folder of the offer table",
+    "table": "folder of the table to keep up to date",
 }
 
 
@@ -104,11 +106,20 @@ def _stream(arguments: argparse.Namespace) -> None:
     """Flatten capture files into a Parquet table as they land."""
     envelopes = stream_captures(_spark(), arguments.captures, arguments.files_per_batch)
     rows = offer_stream(envelopes, options=_options(arguments), lateness=arguments.lateness)
-    writer = append_to_parquet(rows, arguments.table)
-    if arguments.every:
-        writer.trigger(processingTime=arguments.every).start().awaitTermination()
-    else:
-        drain(writer)
+    _follow(append_to_parquet(rows, arguments.table), arguments.every)
+
+
+def _dedupe(arguments: argparse.Namespace) -> None:
+    """Append each distinct message to a Parquet table as capture files land."""
+    envelopes = stream_captures(_spark(), arguments.captures, arguments.files_per_batch)
+    messages = distinct_messages(envelopes, arguments.lateness)
+    _follow(append_to_parquet(messages, arguments.table), arguments.every)
+
+
+def _watch(arguments: argparse.Namespace) -> None:
+    """Keep a stored table of the feed's health by hour and publisher as capture files land."""
+    envelopes = stream_captures(_spark(), arguments.captures, arguments.files_per_batch)
+    _follow(feed_health_writer(envelopes, arguments.table), arguments.every)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -133,6 +144,7 @@ def _parser() -> argparse.ArgumentParser:
     flatten = add(_flatten, "captures", "output", flattens=True)
     flatten.add_argument("--declared-schema", action="store_true", help="skip schema inference")
     flatten.add_argument("--standard-columns", action="store_true", help="skip column discovery")
+    flatten.add_argument("--number-clashes", action="store_true", help="allow tier beside Tier")
 
     add(_ingest, "captures", "output")
     add(_compact, "captures", "output")
@@ -145,9 +157,12 @@ def _parser() -> argparse.ArgumentParser:
         backfill.add_argument(bound, required=True, type=date.fromisoformat, help="inclusive")
 
     stream = add(_stream, "captures", "table", flattens=True)
-    stream.add_argument("--every", help="such as '1 minute'; by default stop when caught up")
-    stream.add_argument("--lateness", help="such as '5 days'; by default no row is too late")
-    stream.add_argument("--files-per-batch", type=int, help="by default all that have landed")
+    dedupe, watch = (add(command, "captures", "table") for command in (_dedupe, _watch))
+    for own in (stream, dedupe, watch):
+        own.add_argument("--every", help="such as '1 minute'; by default stop when caught up")
+        own.add_argument("--files-per-batch", type=int, help="by default all that have landed")
+    for own in (stream, dedupe):
+        own.add_argument("--lateness", help="such as '5 days'; by default no row is too late")
     return parser
 
 
@@ -166,6 +181,13 @@ def _options(arguments: argparse.Namespace) -> FlattenOptions:
     return FlattenOptions(**{f.name: getattr(arguments, f.name) for f in fields(FlattenOptions)})
 
 
+def _follow(writer: DataStreamWriter, every: str | None) -> None:
+    if every:
+        writer.trigger(processingTime=every).start().awaitTermination()
+    else:
+        drain(writer)
+
+
 def _offer_table(arguments: argparse.Namespace) -> OfferTable:
     return OfferTable(TableStore(_spark(), arguments.table), options=_options(arguments))
 

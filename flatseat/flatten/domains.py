@@ -47,9 +47,7 @@ def column_sources(digests: DataFrame, options: FlattenOptions = DEFAULT_OPTIONS
     )
 
 
-def discover_layout(
-    digests: DataFrame, options: FlattenOptions = DEFAULT_OPTIONS, number_clashes: bool = False
-) -> Layout:
+def discover_layout(digests: DataFrame, options: FlattenOptions = DEFAULT_OPTIONS) -> Layout:
     """The layout that has a column for everything in the digests, found in one pass.
 
     Columns are in alphabetical order. Of spellings that differ only in case the commonest comes
@@ -60,5 +58,5 @@ def discover_layout(
     return Layout(
         attribute_keys=tuple(row.name for row in found if row.kind == "attribute"),
         seat_types=tuple(row.name for row in found if row.kind == "seat_type"),
-        number_clashes=number_clashes,
+        number_clashes=options.number_clashes,
     )

@@ -31,6 +31,8 @@ class FlattenOptions:
         leg_fields: Add the eight fields of the leg to those of the segment.
         annotation_prefix: Annotations that start with this are kept, labelled by table code.
         annotation_names: Further annotations to keep under their own names.
+        number_clashes: Where columns are found in the data, number the rarer of names that differ
+            only in case instead of raising `NameClashError`.
     """
 
     match: Match = "any"
@@ -40,6 +42,7 @@ class FlattenOptions:
     leg_fields: bool = False
     annotation_prefix: str = ROW_PREFIX
     annotation_names: Sequence[str] = KEPT_ANNOTATIONS
+    number_clashes: bool = False
 
     def __post_init__(self) -> None:
         for name, choices in CHOICES.items():

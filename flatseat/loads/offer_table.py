@@ -6,7 +6,6 @@ transaction, including those whose message gave no rows.
 """
 
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -139,7 +138,7 @@ def backfill_days(
     annotation_names: Sequence[str],
 ) -> None:
     """Rebuilds a range of days, keeping row annotations and those with the given names."""
-    options = replace(DEFAULT_OPTIONS, annotation_names=annotation_names)
+    options = FlattenOptions(annotation_names=annotation_names)
     store = TableStore(envelopes.sparkSession, table)
     OfferTable(store, options=options).rebuild_days(envelopes, first_day, last_day)
 

@@ -14,8 +14,8 @@ from flatseat.operators.columns import select_drop
 
 JoinType = Literal["inner", "left", "left_anti"]
 
-# A key with more left rows than this is split over several tasks.
-ROWS_PER_TASK = 500_000
+# A key with more left rows than this is cut into slices. Each costs one copy of its right rows.
+ROWS_PER_SLICE = 10_000
 # Bounds the broadcast list of split keys. Any further keys are joined unsplit, just as exactly.
 MAX_SPLIT_KEYS = 10_000
 # The largest lookup table that is sent to every executor.
@@ -27,7 +27,7 @@ def salted_join(
     right: DataFrame,
     keys: Sequence[str],
     how: JoinType = "inner",
-    rows_per_task: int = ROWS_PER_TASK,
+    rows_per_slice: int = ROWS_PER_SLICE,
 ) -> DataFrame:
     """A shuffle join that cuts each hot key into slices and copies its right rows to each.
 
@@ -40,7 +40,7 @@ def salted_join(
     key_hash = F.xxhash64(*keys).alias("_key_hash")
     hot_keys = (
         left.groupBy(key_hash)
-        .agg(F.ceil(F.count("*") / rows_per_task).cast("int").alias("_slices"))
+        .agg(F.ceil(F.count("*") / rows_per_slice).cast("int").alias("_slices"))
         .where(F.col("_slices") > 1)
         .orderBy(F.desc("_slices"), "_key_hash")
         .limit(MAX_SPLIT_KEYS)

@@ -1,7 +1,6 @@
 """The wide offer table, and the narrower tables on the way to it."""
 
 import string
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -51,7 +50,7 @@ def flatten_envelopes(
         digests = first_delivery(digests, "envelope_id")
     if layout is None:
         digests = stage(digests, "digests")
-        layout = discover_layout(digests, options, number_clashes=True)
+        layout = discover_layout(digests, options)
     return offer_rows(digests, layout, options)
 
 
@@ -87,8 +86,9 @@ def flatten_offers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_offers_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide offer table from Avro to Parquet, with schema and columns found in the data."""
-    captures = capture_tree(spark, data_dir)
-    return flatten_capture_files(spark, captures, work_folder(spark, "offers"))
+    captures, output = capture_tree(spark, data_dir), work_folder(spark, "offers")
+    options = FlattenOptions(number_clashes=True)
+    return flatten_capture_files(spark, captures, output, options=options)
 
 
 def flatten_offers_by_leg(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +103,7 @@ def flatten_offers_by_leg(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_offers_lossless(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide offer table in which every readable transaction has a row, however incomplete."""
-    options = replace(DEFAULT_OPTIONS, keep_empty=True)
+    options = FlattenOptions(keep_empty=True)
     return flatten_envelopes(read_envelopes(spark, data_dir), options=options)
 
 

@@ -4,8 +4,9 @@ from flatseat.cli import main
 from flatseat.loads.offer_table import OFFERS
 from flatseat.sources.avro import write_captures
 from flatseat.sources.store import TableStore
+from flatseat.streaming.state import read_summary
 from tests.example import example_message
-from tests.support import envelope, frame
+from tests.support import envelope, frame, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -38,6 +39,7 @@ def test_run_writes_a_job_result(spark, sample_dir, target):
         ("ingest --output", 1),
         ("compact --output", 1),
         ("stream --files-per-batch 1 --table", 12),
+        ("dedupe --table", 1),
     ],
 )
 def test_commands_that_write_parquet(spark, captures, target, command, rows):
@@ -45,6 +47,11 @@ def test_commands_that_write_parquet(spark, captures, target, command, rows):
     assert spark.read.parquet(target).count() == rows
 
 
+def test_watch_keeps_the_health_table(spark, captures, target):
+    main(["watch", "--captures", captures, "--table", target])
+    assert rows_of(read_summary(spark, target), "records", "pricings") == [(1, 3)]
+
+
 @pytest.mark.parametrize("command", ["load", "upsert", "build"])
 def test_any_offer_table_can_be_backfilled(spark, captures, target, command):
     paths = ["--captures", captures, "--table", target]

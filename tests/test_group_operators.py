@@ -82,17 +82,17 @@ def skewed(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, skewed, how):
     right = spark.createDataFrame(zip([0, 0, 1, 2, None], "abcde"), "key long, v string")
-    salted = joins.salted_join(skewed, right, ["key"], how, rows_per_task=100)
+    salted = joins.salted_join(skewed, right, ["key"], how, rows_per_slice=100)
     assert rows_of(salted) == rows_of(skewed.join(right, "key", how))
 
 
 def test_a_salted_join_spreads_even_identical_rows(spark, skewed):
     right = spark.range(100).toDF("key")
     with setting(spark, "spark.sql.adaptive.enabled", False):
-        joined = joins.salted_join(skewed, right, ["key"], rows_per_task=100)
+        joined = joins.salted_join(skewed, right, ["key"], rows_per_slice=100)
         tasks = rows_of(joined, "key", F.spark_partition_id())
-    hot_rows_per_task = Counter(task for key, task in tasks if key == 0)
-    assert max(hot_rows_per_task.values()) <= 3000 / 3
+    hot_rows_per_slice = Counter(task for key, task in tasks if key == 0)
+    assert max(hot_rows_per_slice.values()) <= 3000 / 3
 
 
 def test_a_lookup_is_broadcast_only_while_it_is_small(spark, skewed):

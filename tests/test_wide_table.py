@@ -170,9 +170,11 @@ def test_any_text_can_become_a_column_name(flatten, message):
     assert row["salesCity"] == "BOS"
 
 
-def test_the_commonest_spelling_keeps_the_plain_column_name(flatten, message):
+def test_found_names_that_clash_stop_the_job_or_are_numbered_by_rarity(flatten, message):
     message[ATTRIBUTES].append(attribute("Tier", "rare"))
-    rows = flatten(message, example_message("T2"), layout=None)
+    with pytest.raises(NameClashError, match="osm_Tier"):
+        flatten(message, layout=None)
+    rows = flatten(message, example_message("T2"), layout=None, number_clashes=True)
     assert distinct(rows, "transactionId", "osm_Tier_2") == {("T1", ("rare",)), ("T2", ())}
     assert distinct(rows, "osm_tier") == {(("GOLD",),), ((),)}
 
