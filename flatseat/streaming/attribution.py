@@ -20,11 +20,13 @@ def attributed_choices(
     choices: DataFrame,
     within: timedelta = timedelta(minutes=30),
     lateness: str | None = None,
+    salts: int = 8,
 ) -> DataFrame:
     """One row per distinct choice and message of its transaction received up to `within` before.
 
-    Time is cut into slots of that length, and the slot is part of the join key. A transaction id
-    that recurs all day is thus spread over tasks, and a choice meets only messages near it.
+    Time is cut into slots of that length, and the slot is part of the join key, so a choice meets
+    only messages near it. Within a slot, the messages of a busy transaction id are dealt out over
+    `salts` keys, and each choice, being small, is copied to all of them.
     """
 
     def slot(time: str) -> Column:
@@ -35,19 +37,23 @@ def attributed_choices(
         "message_id", transaction_id(), "received_at", quoted_prices().alias("quotes")
     )
     reachable_slots = F.array(slot("received_at"), slot("received_at") + micros(within))
-    offers = with_event_time(offers, "received_at", lateness).withColumn(
-        "offer_slot", F.explode(reachable_slots)
+    offers = (
+        with_event_time(offers, "received_at", lateness)
+        .withColumn("offer_salt", F.pmod(F.hash("message_id"), F.lit(salts)))
+        .withColumn("offer_slot", F.explode(reachable_slots))
     )
     picks = filter_null(choices, "transaction_id").select(
         "choice_id", "transaction_id", "chosen_at", "seat_type", "paid"
     )
     picks = drop_repeats(picks, ["choice_id"], "chosen_at", lateness, keep_event_time=True)
+    picks = picks.withColumn("salt", F.explode(F.lit(list(range(salts)))))
 
     offered, chosen = F.col(event_time("received_at")), F.col(event_time("chosen_at"))
     links = picks.join(
         offers,
         (F.col("transaction_id") == F.col("transactionId"))
         & (slot("chosen_at") == F.col("offer_slot"))
+        & (F.col("salt") == F.col("offer_salt"))
         & (chosen >= offered)
         & (chosen <= offered + F.lit(within)),
     )

@@ -200,3 +200,10 @@ def test_attribute_columns_accumulate_and_a_clash_stops_the_load(spark, table):
     assert set(first_files) < set(combined.inputFiles())
     cells = combined.select("load_no", "osm_tier", F.col("`osm_é.x y`")).distinct()
     assert rows_of(cells) == [(1, ["v"], None), (2, None, ["v"])]
+
+
+def test_a_load_without_files_leaves_a_readable_empty_table(spark, table, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    load_new_captures(spark, str(landing), table)
+    assert stored_prices(spark, table) == []
