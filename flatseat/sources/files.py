@@ -7,26 +7,26 @@ from pyspark.sql import SparkSession
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at a path."""
-    filesystem, path = _resolve(spark, location)
+    filesystem, path = resolve(spark, location)
     return filesystem.exists(path)
 
 
 def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted paths that match a glob pattern."""
-    filesystem, path = _resolve(spark, pattern)
+    filesystem, path = resolve(spark, pattern)
     return sorted(status.getPath().toString() for status in filesystem.globStatus(path) or [])
 
 
 def last_name(spark: SparkSession, pattern: str) -> str | None:
     """The name of the path that sorts last among those matching a glob pattern, if any."""
-    filesystem, path = _resolve(spark, pattern)
+    filesystem, path = resolve(spark, pattern)
     matches = filesystem.globStatus(path)
     return matches[-1].getPath().getName() if matches else None
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; empty if the folder does not exist."""
-    filesystem, path = _resolve(spark, folder)
+    filesystem, path = resolve(spark, folder)
     if not filesystem.exists(path):
         return []
     return sorted(status.getPath().getName() for status in filesystem.listStatus(path))
@@ -34,28 +34,28 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def folder_bytes(spark: SparkSession, folder: str) -> int:
     """The size of all files under a folder."""
-    filesystem, path = _resolve(spark, folder)
+    filesystem, path = resolve(spark, folder)
     return filesystem.getContentSummary(path).getLength()
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Creates a folder and its parents."""
-    filesystem, path = _resolve(spark, folder)
+    filesystem, path = resolve(spark, folder)
     filesystem.mkdirs(path)
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Gives a file or folder a name that is not taken yet."""
-    filesystem, new_path = _resolve(spark, target)
+    filesystem, new_path = resolve(spark, target)
     if filesystem.exists(new_path):
         raise FileExistsError(target)
-    if not filesystem.rename(_resolve(spark, source)[1], new_path):
+    if not filesystem.rename(resolve(spark, source)[1], new_path):
         raise OSError(f"could not rename {source} to {target}")
 
 
 def read_text(spark: SparkSession, file: str) -> str:
     """The content of a small UTF-8 file."""
-    filesystem, path = _resolve(spark, file)
+    filesystem, path = resolve(spark, file)
     stream = filesystem.open(path)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -63,18 +63,24 @@ def read_text(spark: SparkSession, file: str) -> str:
         stream.close()
 
 
-def publish_text(spark: SparkSession, file: str, text: str) -> None:
-    """Writes a new small file that readers see either whole or not at all."""
-    draft = f"{file}.{uuid.uuid4().hex}.draft"
-    filesystem, path = _resolve(spark, draft)
+def write_bytes(spark: SparkSession, file: str, content: bytes) -> None:
+    """Writes a new small file."""
+    filesystem, path = resolve(spark, file)
     stream = filesystem.create(path, False)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
+
+
+def publish_text(spark: SparkSession, file: str, text: str) -> None:
+    """Writes a new small file that readers see either whole or not at all."""
+    draft = f"{file}.{uuid.uuid4().hex}.draft"
+    write_bytes(spark, draft, text.encode())
     rename(spark, draft, file)
 
 
-def _resolve(spark: SparkSession, location: str):
+def resolve(spark: SparkSession, location: str):
+    """The Hadoop file system that a location names, and its path object."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -10,6 +10,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from flatseat.sources.files import resolve
+
 T = TypeVar("T")
 
 
@@ -20,9 +22,30 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
 def stage(df: DataFrame, purpose: str) -> DataFrame:
     """Writes rows to the shared folder and reads them back, so that they are computed only once."""
-    folder = work_folder(df.sparkSession, purpose)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    return _written(df, work_folder(df.sparkSession, purpose))
+
+
+class Scratch:
+    """Staged tables that last only as long as a `with` block.
+
+    They lie in a new folder of their own inside the shared folder, which is removed at the end of
+    the block. Whatever must outlive the block is written with `stage` before it ends.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        self._spark = spark
+        self._folder = work_folder(spark, purpose)
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_) -> None:
+        filesystem, path = resolve(self._spark, self._folder)
+        filesystem.delete(path, True)
+
+    def stage(self, df: DataFrame) -> DataFrame:
+        """Writes rows and reads them back, which cuts their lineage."""
+        return _written(df, f"{self._folder}/{uuid.uuid4().hex}")
 
 
 @contextmanager
@@ -41,6 +64,11 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     return [action.result() for action in running]
 
 
+def _written(df: DataFrame, folder: str) -> DataFrame:
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
