@@ -14,6 +14,8 @@ from flatseat.sources.files import resolve
 
 T = TypeVar("T")
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A path nobody has used yet, inside the shared folder named by `spark.checkpoint.dir`."""
@@ -48,6 +50,21 @@ class Scratch:
         return _written(df, f"{self._folder}/{uuid.uuid4().hex}")
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Has Spark drop each query's shuffle files when it ends, not at some later garbage collection.
+
+    It suits a block that writes its results out. No result changes: a shuffle that is needed again,
+    also by another thread of the session, is recomputed.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Caches rows for the length of a block. Lineage is kept, so lost blocks are recomputed."""
