@@ -5,11 +5,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flatseat.functions.arrays import count_of
+from flatseat.llm.language_model import score_documents
 from flatseat.llm.minhash import MinHash, near_duplicates
 from flatseat.llm.neighbours import build_index, nearest_neighbours
 from flatseat.llm.packing import pack_documents
+from flatseat.llm.piece_lattice import PieceModel
+from flatseat.llm.pieces import sample_pieces
+from flatseat.llm.pii import find_personal_data, train_tagger
+from flatseat.llm.pii_patterns import PATTERN_KINDS
 from flatseat.llm.quality import clean_lines, text_statistics
 from flatseat.llm.sharding import assign_shards
+from flatseat.llm.substrings import remove_repeated_passages
 from flatseat.llm.toxicity import score_toxicity, train_toxicity
 
 TOXIC_FROM = 0.7
@@ -26,6 +33,15 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(read_table(spark, data_dir, "documents"), method)
 
 
+def sampled_segmentations(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """A sampled SentencePiece encoding of each document, and whether it decodes to the text."""
+    model = PieceModel.load(_tokenizer_file("piece_bpe_32k.model", tokenizer_dir))
+    encoded = sample_pieces(read_table(spark, data_dir, "documents"), model)
+    return encoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), "ids", "lossless")
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, from a model that has not seen the labels of a held-out third."""
     docs = read_table(spark, data_dir, "documents")
@@ -67,6 +83,27 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the passages of 50 words or more that an earlier document has."""
+    cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", F.col("clean_text").alias("text"), "n_removed_words", "removed")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a trigram model of all but a held-out seventh of them."""
+    held_out = _fold(7) == 2
+    return score_documents(read_table(spark, data_dir, "documents"), ~held_out).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        F.col("unigram_score").alias("base_score"),
+        "score",
+        "perplexity",
+    )
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the tokens of each document lie in training sequences of 2,048 tokens."""
     return training_pieces(read_table(spark, data_dir, "documents")).drop("ids")
@@ -99,6 +136,24 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in each document, with counts and a digest of the pattern matches."""
+
+    def listed(spans: Column) -> Column:
+        each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(each, ",")
+
+    docs = read_table(spark, data_dir, "documents")
+    spans = F.col("pii_spans")
+    matches = F.filter(spans, lambda span: span.kind.isin(*PATTERN_KINDS))
+    return find_personal_data(docs, train_tagger(docs)).select(
+        "doc_id",
+        *(count_of(spans.kind, kind).cast("bigint").alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        F.sha2(listed(matches), 256).alias("base_sha256"),
+        listed(spans).alias("spans"),
+    )
+
+
 def _fold(folds: int) -> Column:
     """A document's fold, which other tools can work out from its id."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds

@@ -106,12 +106,19 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keeps, with all its columns, the document with the smallest id of each group.
 
-    Rows are dropped by id, so rows that repeat a kept id all stay, as do rows with a null id.
+    Of rows that repeat an id and a text, one stays. Rows with a null id all stay.
     """
     groups = near_duplicates(docs, method, id_col, text_col)
-    dropped = groups.where(~F.col("kept")).select("doc_id")
-    same_id = docs[quoted(id_col)] == dropped.doc_id
-    return docs.join(broadcast_if_small(dropped), same_id, "left_anti")
+    verdicts = groups.dropna().groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*"))
+    exceptions = stage(verdicts.toDF("id", "kept", "rows").where("NOT kept OR rows > 1"), "copies")
+
+    def among(ids: DataFrame, how: str) -> DataFrame:
+        return docs.join(broadcast_if_small(ids), docs[quoted(id_col)] == ids.id, how)
+
+    single, repeated = among(exceptions, "left_anti"), exceptions.where("kept")
+    if repeated.isEmpty():
+        return single
+    return single.union(among(repeated, "left_semi").dropDuplicates([id_col, text_col]))
 
 
 def _families(signatures: DataFrame, method: MinHash, scratch: Scratch) -> DataFrame:

@@ -45,7 +45,7 @@ class ToxicityTraining:
     min_evidence: float = 15.0
     smoothing: float = 1.0
     # The weight of the squared coefficients against the summed loss.
-    penalty: float = 4.0
+    penalty: float = 1.0
     iterations: int = 40
 
 
