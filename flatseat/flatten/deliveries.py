@@ -4,7 +4,8 @@ Shrink messages to what a job needs before calling these: the choice is usually
 shuffle of per-message data.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from flatseat.functions.arrays import ColumnOrName
 from flatseat.operators.aggregates import dedupe_by_key
@@ -25,3 +26,8 @@ def first_delivery(df: DataFrame, *order_by: ColumnOrName, key: str = "transacti
 def last_delivery(df: DataFrame, *order_by: ColumnOrName, key: str = "transactionId") -> DataFrame:
     """The last row of each non-null transaction id."""
     return dedupe_by_key(filter_null(df, key), [key], order_by, last=True)
+
+
+def known_time(time: str) -> Column:
+    """A delivery's time, for jobs that must stop rather than guess which version is the newer."""
+    return F.coalesce(time, F.raise_error(f"a delivery has no {time}, so its order is unknown"))

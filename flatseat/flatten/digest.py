@@ -19,6 +19,8 @@ from flatseat.functions.pricings import (
     annotation_labels,
     annotation_values,
     first_service,
+    row_annotations,
+    row_numbers,
     selected_annotations,
 )
 from flatseat.functions.request import attribute_references, header, travellers
@@ -27,7 +29,9 @@ from flatseat.operators.columns import compute_once
 from flatseat.schema import (
     ANNOTATIONS,
     HEADER,
+    LEG_FLIGHTS,
     SEAT_MARKS,
+    SEGMENT_FIELDS,
     SERVICE_FIELDS,
     SERVICES,
     stored_name,
@@ -37,18 +41,22 @@ from flatseat.schema import (
 from flatseat.sources.payloads import parse_into
 
 # The stored paths that each successively wider table reads.
-REQUEST_PATHS = (*HEADER, "passengers", "segments", "service_matches")
+REQUEST_PATHS = (
+    *HEADER,
+    "passengers",
+    *(f"segments.{stored_name(name)}" for name in SEGMENT_FIELDS),
+    *LEG_FLIGHTS,
+    "service_matches",
+)
 SUMMARY_PATHS = (*REQUEST_PATHS, *SEAT_MARKS)
-OFFER_PATHS = (
-    *SUMMARY_PATHS,
+TERM_PATHS = (
     "pricings.pricingid",
     *(f"{SERVICES}.{stored_name(name)}" for name in SERVICE_FIELDS),
     f"{SERVICES}.taxes.displayprice",
-    *ANNOTATIONS,
 )
+OFFER_PATHS = (*SUMMARY_PATHS, *TERM_PATHS, *ANNOTATIONS)
 
 REQUEST_JSON = wire_schema(*REQUEST_PATHS)
-OFFER_JSON = wire_schema(*OFFER_PATHS)
 
 _PARTS = ("transactionId", *SALE_COLUMNS, "segments", "travellers", "references", "tally", "offers")
 
@@ -67,11 +75,21 @@ def digest(messages: DataFrame, options: FlattenOptions = DEFAULT_OPTIONS) -> Da
 
 
 def digest_envelopes(
-    envelopes: DataFrame, options: FlattenOptions = DEFAULT_OPTIONS, schema: StructType = OFFER_JSON
+    envelopes: DataFrame,
+    options: FlattenOptions = DEFAULT_OPTIONS,
+    schema: StructType | None = None,
+    keep_all: bool = False,
 ) -> DataFrame:
-    """The `digest` of each readable body, made in the same step as the parse."""
+    """The `digest` of each readable body, made in the same step as the parse; see `parse_into`."""
+    schema = schema or offer_json(options)
     names = stored_type(schema).names
-    return parse_into(envelopes, schema, lambda message: _parts(message.getField, names, options))
+    return parse_into(envelopes, schema, lambda m: _parts(m.getField, names, options), keep_all)
+
+
+def offer_json(options: FlattenOptions = DEFAULT_OPTIONS) -> StructType:
+    """The declared JSON schema, narrowed to what the wide offer table uses under these options."""
+    further = {"segments.seatmaps": options.leg_fields, f"{SERVICES}.segments": options.itinerary}
+    return wire_schema(*OFFER_PATHS, *(path for path, wanted in further.items() if wanted))
 
 
 def carried_columns(digests: DataFrame) -> list[str]:
@@ -103,6 +121,13 @@ def _tally(segments: Column, options: FlattenOptions) -> Column:
 
 
 def _offer(pricing: Column, position: Column, options: FlattenOptions) -> Column:
+    further = {}
+    if options.itinerary:
+        further["itinerary"] = first_service(pricing)["segments"]["legs"]
+    if options.row_vectors:
+        further["table_names"] = annotation_labels(row_annotations(pricing))
+        further["table_rows"] = row_numbers(row_annotations(pricing))
+
     def describe(selected: Column) -> Column:
         return record(
             pricing_idx=position,
@@ -110,6 +135,7 @@ def _offer(pricing: Column, position: Column, options: FlattenOptions) -> Column
             service=first_service(pricing).dropFields("annotations", "segments"),
             annotation_names=annotation_labels(selected, options.annotation_prefix),
             annotation_values=annotation_values(selected),
+            **further,
         )
 
     selected = selected_annotations(pricing, options.annotation_prefix, options.annotation_names)

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flatseat.flatten.options import DEFAULT_OPTIONS, FlattenOptions, Layout
+from flatseat.flatten.layout import NO_COLUMNS, Layout
+from flatseat.flatten.options import DEFAULT_OPTIONS, FlattenOptions
 from flatseat.functions.arrays import array_length, concat_lists, distinct_present, or_empty, record
 from flatseat.functions.request import applies, passenger_legs
 from flatseat.operators.aggregates import collect_domain
@@ -47,16 +48,49 @@ def column_sources(digests: DataFrame, options: FlattenOptions = DEFAULT_OPTIONS
     )
 
 
-def discover_layout(digests: DataFrame, options: FlattenOptions = DEFAULT_OPTIONS) -> Layout:
-    """The layout that has a column for everything in the digests, found in one pass.
+def discover_layout(
+    digests: DataFrame, options: FlattenOptions = DEFAULT_OPTIONS, known: Layout = NO_COLUMNS
+) -> Layout:
+    """The `known` layout with further columns for everything else in the digests, found in one pass.
 
-    Columns are in alphabetical order. Of spellings that differ only in case the commonest comes
+    New columns are in alphabetical order. Of spellings that differ only in case the commonest comes
     first, so it is the one that keeps its plain name under `number_clashes`.
     """
     found = collect_domain(column_sources(digests, options))
     found.sort(key=lambda row: (row.name.lower(), -row.messages, row.name))
-    return Layout(
-        attribute_keys=tuple(row.name for row in found if row.kind == "attribute"),
-        seat_types=tuple(row.name for row in found if row.kind == "seat_type"),
-        number_clashes=options.number_clashes,
+    return known.widened(
+        (row.name for row in found if row.kind == "attribute"),
+        (row.name for row in found if row.kind == "seat_type"),
+        options.number_clashes,
+    )
+
+
+def held_names(offers: DataFrame) -> DataFrame:
+    """What a wide offer table holds of each attribute key and seat type, in columns or maps.
+
+    `entries` are a key's values or a type's marks, `available` the marks of free seats, and
+    `flat_rows` the rows that have any.
+    """
+
+    def entry(kind: str, name: Column, entries: Column, available: Column) -> Column:
+        return record(kind=F.lit(kind), name=name, entries=entries, available=available.cast("int"))
+
+    layout = Layout.of_table(offers.schema)
+    attributes = F.transform(
+        F.map_entries(layout.attributes()),
+        lambda e: entry("attribute", e.key, array_length(e.value), F.lit(None)),
+    )
+    seats = F.transform(
+        F.map_entries(layout.seats()),
+        lambda e: entry("seat_type", e.key, e.value.seat_count, e.value.seats_available),
+    )
+    return (
+        offers.select(F.inline(F.concat(attributes, seats)))
+        .where(F.col("entries") > 0)
+        .groupBy("kind", "name")
+        .agg(
+            F.count("*").alias("flat_rows"),
+            F.sum("entries").alias("entries"),
+            F.sum("available").alias("available"),
+        )
     )

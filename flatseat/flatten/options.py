@@ -1,17 +1,11 @@
-"""The settings of the wide offer table: which rows it has, and which columns."""
+"""The settings that decide which rows and fields the wide offer table has."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import count
 from typing import Literal
 
 from flatseat.functions.pricings import KEPT_ANNOTATIONS, ROW_PREFIX
 from flatseat.functions.scope import Match
-from flatseat.operators.columns import check_names
-
-# An attribute key K becomes the column osm_K; a seat type T becomes T_count and T_available.
-ATTRIBUTE_PREFIX = "osm_"
-SEAT_SUFFIXES = ("_count", "_available")
 
 CHOICES = {"match": ("any", "all"), "seat_scope": ("message", "leg"), "ptcs": ("first", "all")}
 
@@ -29,6 +23,9 @@ class FlattenOptions:
         keep_empty: Keep a row with nulls where a missing passenger, leg, attribute, seat, pricing,
             annotation or id would otherwise make it vanish.
         leg_fields: Add the eight fields of the leg to those of the segment.
+        itinerary: Add the distance, duration, aircraft and aircraft family that the pricing's first
+            service gives for the row's leg.
+        row_vectors: Add `table_names` and integer `table_rows`, with one entry per row annotation.
         annotation_prefix: Annotations that start with this are kept, labelled by table code.
         annotation_names: Further annotations to keep under their own names.
         number_clashes: Where columns are found in the data, number the rarer of names that differ
@@ -40,9 +37,11 @@ class FlattenOptions:
     ptcs: Literal["first", "all"] = "first"
     keep_empty: bool = False
     leg_fields: bool = False
+    itinerary: bool = False
+    row_vectors: bool = False
     annotation_prefix: str = ROW_PREFIX
     annotation_names: Sequence[str] = KEPT_ANNOTATIONS
-    number_clashes: bool = False
+    number_clashes: bool = True
 
     def __post_init__(self) -> None:
         for name, choices in CHOICES.items():
@@ -50,62 +49,4 @@ class FlattenOptions:
                 raise ValueError(f"{name} must be one of {choices}, not {getattr(self, name)!r}")
 
 
-@dataclass(frozen=True)
-class Layout:
-    """The attribute keys and seat types that get columns, in column order.
-
-    Names that differ only in case cannot share a table and raise `NameClashError`. With
-    `number_clashes`, later spellings get a number instead: `osm_tier`, `osm_Tier_2`.
-    """
-
-    attribute_keys: Sequence[str] = ()
-    seat_types: Sequence[str] = ()
-    number_clashes: bool = False
-
-    def __post_init__(self) -> None:
-        check_names(self._columns())
-
-    @property
-    def attribute_columns(self) -> list[str]:
-        """One column name per attribute key."""
-        return self._columns()[: len(self.attribute_keys)]
-
-    @property
-    def seat_columns(self) -> list[str]:
-        """Two column names per seat type."""
-        return self._columns()[len(self.attribute_keys) :]
-
-    def _columns(self) -> list[str]:
-        names = [ATTRIBUTE_PREFIX + key for key in self.attribute_keys]
-        names += [name + suffix for name in self.seat_types for suffix in SEAT_SUFFIXES]
-        return _numbered(names) if self.number_clashes else names
-
-
-def _numbered(names: Iterable[str]) -> list[str]:
-    taken: dict[str, str] = {}
-    for name in names:
-        spellings = (name if n == 1 else f"{name}_{n}" for n in count(1))
-        free = next(spelling for spelling in spellings if spelling.lower() not in taken)
-        taken[free.lower()] = free
-    return list(taken.values())
-
-
 DEFAULT_OPTIONS = FlattenOptions()
-
-# The attribute keys that the feed always sends, and the paid seat types: a cabin zone followed by
-# aisle, middle or window.
-STANDARD_LAYOUT = Layout(
-    attribute_keys=(
-        "bag_count",
-        "bundle",
-        "demand_index",
-        "fare_brand",
-        "lead_days",
-        "miles",
-        "party_size",
-        "promo",
-        "tier",
-        "trip_kind",
-    ),
-    seat_types=tuple(zone + place for zone in ("BH", "FZ", "LR", "QZ", "XT") for place in "AMW"),
-)

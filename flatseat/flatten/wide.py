@@ -4,8 +4,7 @@ Each table extends the one before it:
 
     request_rows   passenger x code x leg, with a column per attribute key
     summary_rows   those with a whole row key and priced seats, plus two columns per seat type
-    pricing_rows   x pricing, with the terms of its first service
-    offer_rows     those whose pricing has a selected annotation, plus the annotation lists
+    offer_rows     x pricing with a selected annotation, plus its terms and annotation lists
 
 Pivots are lookups in a message's own lists, so there is no grouping and no join.
 """
@@ -14,7 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatseat.flatten.digest import carried_columns, digest
-from flatseat.flatten.options import DEFAULT_OPTIONS, STANDARD_LAYOUT, FlattenOptions, Layout
+from flatseat.flatten.domains import discover_layout
+from flatseat.flatten.layout import OTHER_ATTRIBUTES, OTHER_SEATS, Layout
+from flatseat.flatten.options import DEFAULT_OPTIONS, FlattenOptions
 from flatseat.flatten.request import (
     LEG_COLUMNS,
     ROW_KEY,
@@ -23,72 +24,77 @@ from flatseat.flatten.request import (
     with_leg_fields,
     with_segment_fields,
 )
-from flatseat.functions.arrays import ColumnOrName, array_length, or_empty, text_list
+from flatseat.functions.arrays import ColumnOrName, array_length, bind, or_empty, text_list
 from flatseat.functions.request import applies, valued
 from flatseat.functions.seats import tally_counts
 from flatseat.operators.columns import pluck_field, promote_fields, select_drop, spread_array
 from flatseat.operators.unnest import unnest, unnest_fields, unnest_indexed
-from flatseat.schema import SERVICE_FIELDS, stored_names
+from flatseat.schema import ITINERARY_FIELDS, SERVICE_FIELDS, stored_names
 
 _SERVICE_PREFIX = "optionalServices_"
 SERVICE_COLUMNS = tuple(_SERVICE_PREFIX + name for name in (*SERVICE_FIELDS, "taxes"))
 PRICING_COLUMNS = ("pricing_idx", "resp_pricing_pricingId", *SERVICE_COLUMNS)
 ANNOTATION_COLUMNS = ("annotation_names", "annotation_values")
+ROW_VECTOR_COLUMNS = ("table_names", "table_rows")
 
+OFFER_KEY = (*ROW_KEY, "pricing_idx")
 # The columns that say which offer a flat row is, where it came from and what it costs.
-OFFER_OUTLINE = (
-    *ROW_KEY,
-    "pricing_idx",
-    "envelope_id",
-    "resp_pricing_pricingId",
-    "optionalServices_price",
-)
+OFFER_OUTLINE = (*OFFER_KEY, "envelope_id", "resp_pricing_pricingId", "optionalServices_price")
 
 
 def flatten_messages(
-    messages: DataFrame, layout: Layout = STANDARD_LAYOUT, options: FlattenOptions = DEFAULT_OPTIONS
+    messages: DataFrame, layout: Layout | None = None, options: FlattenOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
-    """The wide offer table of every given message, repeated transactions included."""
+    """The wide offer table of every given message, repeated transactions included.
+
+    Without a layout, a first pass finds every attribute key and seat type.
+    """
+    layout = layout or discover_layout(digest(messages.drop("pricings"), options), options)
     return offer_rows(digest(messages, options), layout, options)
 
 
 def request_rows(
-    digests: DataFrame, layout: Layout = STANDARD_LAYOUT, options: FlattenOptions = DEFAULT_OPTIONS
+    digests: DataFrame, layout: Layout, options: FlattenOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
     """One row per distinct passenger, code and leg to which some attribute applies."""
     rows = _fan_out(digests, layout, options, every_code=True)
-    return select_drop(rows, [*carried_columns(digests), *_request_columns(layout, options)])
+    columns = [*carried_columns(digests), *_request_columns(layout, options)]
+    return layout.labelled(select_drop(rows, columns))
 
 
 def summary_rows(
-    digests: DataFrame, layout: Layout = STANDARD_LAYOUT, options: FlattenOptions = DEFAULT_OPTIONS
+    digests: DataFrame, layout: Layout, options: FlattenOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
     """Attributes and seat counts side by side, for the request rows that have both."""
     rows = _fan_out_with_seats(digests, layout, options, every_code=True)
-    return select_drop(rows, [*carried_columns(digests), *_summary_columns(layout, options)])
-
-
-def pricing_rows(
-    digests: DataFrame, layout: Layout = STANDARD_LAYOUT, options: FlattenOptions = DEFAULT_OPTIONS
-) -> DataFrame:
-    """Every summary row paired with every pricing of its message, annotated or not."""
-    rows = _fan_out_with_seats(digests, layout, options, every_code=options.ptcs == "all")
-    rows = unnest_fields(rows, "offers", options.keep_empty)
-    terms = stored_names([*SERVICE_FIELDS, "taxes"])
-    rows = promote_fields(rows, "service", terms, _SERVICE_PREFIX)
-    rows = pluck_field(rows, f"{_SERVICE_PREFIX}taxes", "displayprice")
-    columns = [*_summary_columns(layout, options), *PRICING_COLUMNS, *ANNOTATION_COLUMNS]
-    return select_drop(rows, [*carried_columns(digests), *columns])
+    columns = [*carried_columns(digests), *_summary_columns(layout, options)]
+    return layout.labelled(select_drop(rows, columns))
 
 
 def offer_rows(
-    digests: DataFrame, layout: Layout = STANDARD_LAYOUT, options: FlattenOptions = DEFAULT_OPTIONS
+    digests: DataFrame, layout: Layout, options: FlattenOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
     """The wide offer table: one row per passenger, leg and pricing with a selected annotation."""
     if not options.keep_empty:
         annotated = F.filter("offers", lambda offer: array_length(offer["annotation_names"]) > 0)
         digests = digests.withColumn("offers", annotated)
-    return pricing_rows(digests, layout, options)
+    rows = _fan_out_with_seats(digests, layout, options, every_code=options.ptcs == "all")
+    rows = with_service_terms(unnest_fields(rows, "offers", options.keep_empty))
+    columns = [*_summary_columns(layout, options), *PRICING_COLUMNS, *ANNOTATION_COLUMNS]
+    if options.itinerary:
+        rows = rows.withColumn("itinerary", _of_own_leg("itinerary"))
+        rows = promote_fields(rows, "itinerary", stored_names(ITINERARY_FIELDS))
+        columns += ITINERARY_FIELDS
+    if options.row_vectors:
+        columns += ROW_VECTOR_COLUMNS
+    return layout.labelled(select_drop(rows, [*carried_columns(digests), *columns]))
+
+
+def with_service_terms(rows: DataFrame) -> DataFrame:
+    """Adds the `SERVICE_COLUMNS` from the struct column `service`."""
+    terms = stored_names([*SERVICE_FIELDS, "taxes"])
+    rows = promote_fields(rows, "service", terms, _SERVICE_PREFIX)
+    return pluck_field(rows, f"{_SERVICE_PREFIX}taxes", "displayprice")
 
 
 def seat_counts(tally: ColumnOrName, layout: Layout) -> Column:
@@ -98,9 +104,11 @@ def seat_counts(tally: ColumnOrName, layout: Layout) -> Column:
 
 def own_tally(tally: str, options: FlattenOptions) -> Column:
     """The part of a digest's tally that counts for a row: all of it, or that of the row's leg."""
-    if options.seat_scope == "message":
-        return F.col(tally)
-    return F.get(F.get(tally, "seg_idx"), "seg_seatMaps_idx")
+    return F.col(tally) if options.seat_scope == "message" else _of_own_leg(tally)
+
+
+def _of_own_leg(by_segment_and_leg: str) -> Column:
+    return F.get(F.get(by_segment_and_leg, "seg_idx"), "seg_seatMaps_idx")
 
 
 def _fan_out(
@@ -119,6 +127,9 @@ def _fan_out(
         rows = rows.where(F.exists("references", covers_row))
     values = F.transform("by_key", lambda own: or_empty(F.filter(own, covers_row)["value"]))
     rows = spread_array(rows.withColumn("values", values), "values", layout.attribute_columns)
+    if layout.keep_others:
+        applying = F.filter("references", covers_row)
+        rows = rows.withColumn(OTHER_ATTRIBUTES, _other_attributes(applying, layout))
 
     codes = F.array_distinct("codes") if every_code else F.slice("codes", 1, 1)
     rows = unnest(rows, codes, "ptcs", outer)
@@ -133,6 +144,8 @@ def _fan_out_with_seats(
         tally = own_tally("tally", options)
         if not options.keep_empty:
             rows = rows.where(array_length(tally) > 0)
+        if layout.keep_others:
+            rows = rows.withColumn(OTHER_SEATS, _other_seats(tally, layout))
         return rows.withColumn("counts", seat_counts(tally, layout))
 
     if options.seat_scope == "message":
@@ -144,10 +157,33 @@ def _fan_out_with_seats(
     return spread_array(rows, "counts", layout.seat_columns)
 
 
+def _other_attributes(references: Column, layout: Layout) -> Column:
+    def by_key(others: Column) -> Column:
+        keys = F.array_distinct(others["key"])
+        return F.map_from_arrays(keys, F.transform(keys, lambda key: valued(others, key)["value"]))
+
+    listed = text_list(layout.attribute_keys)
+    others = F.filter(references, lambda r: r["value"].isNotNull() & _unlisted(r["key"], listed))
+    return bind(or_empty(others), by_key)
+
+
+def _other_seats(tally: Column, layout: Layout) -> Column:
+    listed = text_list(layout.seat_types)
+    others = or_empty(F.filter(tally, lambda entry: _unlisted(entry["seat_type"], listed)))
+    entries = F.transform(others, lambda e: F.struct(e["seat_type"], e.dropFields("seat_type")))
+    return F.map_from_entries(entries)
+
+
+def _unlisted(name: Column, listed: Column) -> Column:
+    return name.isNotNull() & ~F.array_contains(listed, name)
+
+
 def _request_columns(layout: Layout, options: FlattenOptions) -> list[str]:
     legs = LEG_COLUMNS if options.leg_fields else ()
-    return [*ROW_KEY, *SALE_COLUMNS, "ptcs", *SEGMENT_COLUMNS, *legs, *layout.attribute_columns]
+    attributes = layout.attribute_columns + [OTHER_ATTRIBUTES] * layout.keep_others
+    return [*ROW_KEY, *SALE_COLUMNS, "ptcs", *SEGMENT_COLUMNS, *legs, *attributes]
 
 
 def _summary_columns(layout: Layout, options: FlattenOptions) -> list[str]:
-    return [*_request_columns(layout, options), *layout.seat_columns]
+    seats = layout.seat_columns + [OTHER_SEATS] * layout.keep_others
+    return [*_request_columns(layout, options), *seats]

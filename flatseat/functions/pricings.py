@@ -67,6 +67,11 @@ def annotation_values(annotations: ColumnOrName) -> Column:
     return descend(annotations, "values")
 
 
+def row_numbers(annotations: ColumnOrName) -> Column:
+    """For each annotation its first value as an integer, or null, so they line up with the labels."""
+    return F.transform(annotations, lambda a: lenient_int(first_element(a["values"])))
+
+
 def catalog_hits(pricing: Column) -> Column:
     """The distinct (table_code, row_no) that a pricing's row annotations name."""
 

@@ -105,20 +105,18 @@ def passenger_legs(ids: ColumnOrName) -> Column:
 def attribute_references(attributes: ColumnOrName = "service_matches") -> Column:
     """One (key, value, is_journey, passenger, segment) per reference of each attribute."""
 
-    def reference_of(attribute: Column, reference: Column) -> Column:
-        segment = reference["tripsegmentreference"]
-        position = F.coalesce(lenient_int(segment), F.lit(_NO_SEGMENT))
-        return record(
-            key=attribute["key"],
-            value=merge_typed_value(attribute["value_numbervalue"], attribute["value_stringvalue"]),
-            is_journey=reference["isjourney"],
-            passenger=reference["paxreference"].cast("string"),
-            segment=F.when(segment.isNotNull(), position),
+    def described(attribute: Column) -> Column:
+        value = merge_typed_value(attribute["value_numbervalue"], attribute["value_stringvalue"])
+        return F.transform(
+            attribute["references"], lambda r: record(key=attribute["key"], value=value, **_scope(r))
         )
 
-    return flat_map(
-        attributes, lambda a: F.transform(a["references"], lambda ref: reference_of(a, ref))
-    )
+    return flat_map(attributes, described)
+
+
+def reference_scopes(attributes: ColumnOrName = "service_matches") -> Column:
+    """The `attribute_references` without key and value, for jobs that only ask what is covered."""
+    return F.transform(descend(attributes, "references"), lambda r: record(**_scope(r)))
 
 
 def valued(references: ColumnOrName, key: Column) -> Column:
@@ -149,3 +147,13 @@ def covered(slots: ColumnOrName, references: ColumnOrName) -> Column:
             references, lambda reference: applies(reference, slot["passengerId"], slot["seg_idx"])
         ),
     )
+
+
+def _scope(reference: Column) -> dict[str, Column]:
+    segment = reference["tripsegmentreference"]
+    position = F.coalesce(lenient_int(segment), F.lit(_NO_SEGMENT))
+    return {
+        "is_journey": reference["isjourney"],
+        "passenger": reference["paxreference"].cast("string"),
+        "segment": F.when(segment.isNotNull(), position),
+    }

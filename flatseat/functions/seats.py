@@ -85,26 +85,23 @@ def marked_types(seats: ColumnOrName) -> Column:
 def seat_tally(seats: Column) -> Column:
     """One (seat_type, seat_count, seats_available) for each type with a mark on the seats."""
 
-    def type_per_mark(seats: Column, status: str) -> Column:
-        def marks(seat: Column) -> Column:
-            return count_where(seat["features"], lambda feature: feature["description"] == status)
+    def marks_of(seat: Column) -> Column:
+        def mark(description: Column) -> Column:
+            free, taken = (F.concat(F.lit(flag), type_of_seat(seat)) for flag in "10")
+            return F.when(description == AVAILABLE, free).when(description == OCCUPIED, taken)
 
-        return F.flatten(F.transform(seats, lambda s: F.array_repeat(type_of_seat(s), marks(s))))
-
-    def by_status(seats: Column) -> Column:
-        return record(free=type_per_mark(seats, AVAILABLE), taken=type_per_mark(seats, OCCUPIED))
-
-    def tally(types: Column) -> Column:
-        free, taken = types["free"], types["taken"]
+        return F.transform(seat["features"]["description"], mark)
 
+    # A mark is one text, 1 if available or else 0 followed by the seat type, so lists can count it.
+    def tally(marks: Column) -> Column:
         def entry(name: Column) -> Column:
-            available = count_of(free, name)
-            marks = available + count_of(taken, name)
-            return record(seat_type=name, seat_count=marks, seats_available=available)
+            free, taken = (count_of(marks, F.concat(F.lit(flag), name)) for flag in "10")
+            return bind(free, lambda n: record(seat_type=name, seat_count=n + taken, seats_available=n))
 
-        return F.transform(distinct_present(F.concat(free, taken)), entry)
+        types = F.transform(F.array_distinct(marks), lambda mark: F.substr(mark, F.lit(2)))
+        return F.transform(F.array_distinct(types), entry)
 
-    return bind(bind(seats, by_status), tally)
+    return bind(F.array_compact(flat_map(seats, marks_of)), tally)
 
 
 def tally_counts(tally: ColumnOrName, names: Column) -> Column:

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from flatseat.functions.arrays import ColumnOrName, as_column
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
 
 def epoch_micros(time: ColumnOrName) -> Column:
     """Microseconds since 1970-01-01."""
-    elapsed = as_column(time) - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    elapsed = as_column(time) - F.expr(_EPOCH)
     return (elapsed.cast("decimal(20,6)") * 1_000_000).cast("bigint")
 
 
@@ -19,9 +21,9 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
-def as_instant(time: ColumnOrName) -> Column:
-    """The same moment as a zoned timestamp, the only type that watermarks accept."""
-    return F.timestamp_micros(epoch_micros(time))
+def in_utc(instant: ColumnOrName) -> Column:
+    """A zoned timestamp as the zoneless time that it is in UTC."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(_EPOCH))
 
 
 def hour_start(time: ColumnOrName) -> Column:

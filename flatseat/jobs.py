@@ -33,13 +33,17 @@ def all_jobs() -> dict[str, Job]:
     return jobs
 
 
-def equivalent_sql(job: Job) -> str | None:
+def equivalent_sql(job: Job, standard_columns: bool = False) -> str | None:
     """One DuckDB statement, over views named like the tables, that returns what a job does.
 
     A job's file may use the views in `flatseat/sql`. Its line `-- messages: VIEW` says which set of
     messages those views open; the default is the whole archive.
+
+    SQL cannot name columns that are found in the data. For such a job, `standard_columns` gives the
+    statement of its rows with the standard attribute keys and seat types only.
     """
-    file = files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
+    name = job.__name__ + "_standard_columns" * standard_columns
+    file = files(job.__module__.rpartition(".")[0]) / "sql" / f"{name}.sql"
     if not file.is_file():
         return None
     statement = file.read_text("utf-8")

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from flatseat.flatten.deliveries import first_delivery
 from flatseat.flatten.digest import REQUEST_JSON, digest_envelopes
 from flatseat.flatten.domains import discover_layout
-from flatseat.flatten.options import ATTRIBUTE_PREFIX
+from flatseat.flatten.layout import ATTRIBUTE_PREFIX
+from flatseat.flatten.options import FlattenOptions
 from flatseat.flatten.wide import request_rows
 from flatseat.functions.arrays import text_list
 from flatseat.operators.columns import quoted
@@ -28,7 +29,7 @@ def append_requests(path: str, digests: DataFrame) -> None:
     table, `NameClashError` is raised before anything is written. The digests are read twice.
     """
     store = TableStore(digests.sparkSession, path, partition_by="load_no")
-    rows = request_rows(digests, discover_layout(digests))
+    rows = request_rows(digests, discover_layout(digests, FlattenOptions(number_clashes=False)))
     store.commit({REQUESTS: rows.withColumn("load_no", F.lit(store.version + 1))})
 
 

@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from flatseat.functions.arrays import array_length
 from flatseat.functions.scalars import first_that_holds
+from flatseat.operators.aggregates import dedupe_by_key
 from flatseat.operators.columns import quoted, sanitize_names
-from flatseat.schema import wire_schema
+from flatseat.schema import message_schema, wire_schema
 from flatseat.sources.avro import read_captures
 from flatseat.sources.parquet import parquet_sink
 from flatseat.sources.payloads import body_bytes, json_parse_declared, payload_decode
@@ -22,9 +24,10 @@ def ingest(envelopes: DataFrame, output: str) -> DataFrame:
     Messages are nested rows whose top-level names have dashes for dots. The quarantine holds the
     rest with their original bytes and a `status`: 'empty', 'not_text', 'malformed' or 'no_id'. Both
     are partitions of one write, so bodies are parsed once and no envelope can land in both or in
-    neither. The result is the two read back together.
+    neither. Copies are dropped after parsing, so only rejected bodies are shuffled. The result is
+    the two outputs read back together.
     """
-    texts = payload_decode(envelopes.dropDuplicates(["envelope_id"]))
+    texts = payload_decode(envelopes)
     parsed = sanitize_names(
         json_parse_declared(
             texts.withColumn("is_text", F.isnotnull("payload")), "payload", wire_schema()
@@ -44,7 +47,30 @@ def ingest(envelopes: DataFrame, output: str) -> DataFrame:
             "output": F.when(rejected, "quarantine").otherwise("messages"),
         }
     )
-    return parquet_sink(routed.drop("is_text", "corrupt_record"), output, partition_by=["output"])
+    typed = routed.drop("is_text", "corrupt_record")
+    distinct = dedupe_by_key(typed, ["envelope_id", "enqueued_at"], ["envelope_id"])
+    return parquet_sink(distinct, output, partition_by=["output"])
+
+
+def read_ingested(spark: SparkSession, output: str, *paths: str) -> DataFrame:
+    """The `capture_file`, `status` and stored message of everything that was ingested to a folder.
+
+    Only the nested fields under the given paths leave the disk.
+    """
+    message = [StructField(f.name.replace(".", "-"), f.dataType) for f in wire_schema(*paths)]
+    origin = StructType.fromDDL("envelope_id bigint, capture_file string, status string")
+    rows = spark.read.schema(StructType([*origin, *message])).parquet(output)
+    renamed = (
+        F.col(quoted(sent.name)).cast(stored.dataType).alias(stored.name)
+        for sent, stored in zip(message, message_schema(*paths))
+    )
+    return rows.select(*origin.names, *renamed)
+
+
+def read_ingested_messages(spark: SparkSession, output: str, *paths: str) -> DataFrame:
+    """The sound messages of `read_ingested`, each under its envelope's id as `message_id`."""
+    messages = read_ingested(spark, output, *paths).where(F.col("status") == "ok")
+    return messages.drop("capture_file", "status").withColumnRenamed("envelope_id", "message_id")
 
 
 def compact(envelopes: DataFrame, output: str) -> DataFrame:

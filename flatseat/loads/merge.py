@@ -1,53 +1,77 @@
-"""Replacing stored rows by newer versions of the same key.
+"""Stored tables that hold one version of each key, changed at the cost of the change.
 
-Only the partitions that hold a replaced version are written again, so the cost of a merge follows
-the age of what it replaces and not the size of the table.
+A newer version is appended, and the one it replaces is only noted in the small table `superseded`.
+Readers leave those rows out until `compact_store` rewrites the partitions that hold them. Stored
+keys are narrowed to the incoming ones as they are scanned, so a small load shuffles no history.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatseat.functions.scalars import first_that_holds
-from flatseat.operators.joins import join_lookup, shuffle_join
+from flatseat.operators.aggregates import dedupe_by_key
+from flatseat.operators.joins import broadcast_if_small, with_keys, without_keys
 from flatseat.sources.store import TableStore
 
+SUPERSEDED = "superseded"
+# The commit that wrote a row. Together with the key, it names a version.
+COMMIT_NO = "commit_no"
+
+
+def versioned(store: TableStore, rows: DataFrame) -> DataFrame:
+    """Marks rows as versions that the store's next commit writes."""
+    return rows.withColumn(COMMIT_NO, F.lit(store.version + 1))
+
+
+def read_current(store: TableStore, table: str, partitions: Collection | None = None) -> DataFrame:
+    """A table, or some partitions of it, without superseded versions."""
+    rows = store.read(table, partitions)
+    if COMMIT_NO not in rows.columns or not store.partitions(SUPERSEDED):
+        return rows
+    return without_keys(rows, store.read(SUPERSEDED, partitions).drop(store.partition_by))
+
 
 def compare_versions(
     store: TableStore, table: str, incoming: DataFrame, key: str, version: Column
 ) -> DataFrame:
     """Adds to each incoming row its `action`: 'inserted', 'updated' or 'stale'.
 
-    Both the table and the incoming rows have one row per key, and the columns that `version` needs.
+    `incoming` is read several times. It has one narrow row per key, with the columns that `version`
+    needs. The result also has the commit and the partition of the version that the table holds.
     """
-    stored = store.read(table) if store.has_table(table) else incoming.limit(0)
-    held = stored.select(
-        key, version.alias("_held_version"), F.col(store.partition_by).alias("_held_in")
-    )
+    count = incoming.count()
+    stored = store.read(table).select(key, version.alias("held"), COMMIT_NO, store.partition_by)
+    versions = with_keys(stored, incoming.select(key), count)
+    held = dedupe_by_key(versions, [key], [COMMIT_NO], last=True)
     action = first_that_holds(
-        inserted=F.isnull("_held_version"),
-        updated=version > F.col("_held_version"),
-        stale=F.lit(True),
+        inserted=F.isnull("held"), updated=version > F.col("held"), stale=F.lit(True)
     )
-    return shuffle_join(incoming, held, [key], "left").withColumn("action", action)
+    compared = incoming.join(broadcast_if_small(held, count), key, "left")
+    return compared.withColumn("action", action).drop("held")
 
 
-def commit_newer(
-    store: TableStore,
-    compared: DataFrame,
-    key: str,
-    to_tables: Callable[[DataFrame], Mapping[str, DataFrame]],
+def superseded(store: TableStore, compared: DataFrame, key: str) -> dict[str, DataFrame]:
+    """What must be committed together with the newer versions that `compare_versions` found."""
+    updated = compared.where(F.col("action") == "updated")
+    marks = updated.select(key, COMMIT_NO, store.partition_by)
+    return {SUPERSEDED: marks.hint("rebalance", store.partition_by)}
+
+
+def replace_partitions(
+    store: TableStore, tables: Mapping[str, DataFrame], partitions: Collection
 ) -> None:
-    """Commits `to_tables(rows that are not stale)` in place of all earlier rows of their keys."""
-    replaced = compared.where(F.col("action") == "updated").select(
-        key, F.col("_held_in").alias(store.partition_by)
-    )
-    touched = store.partitions_in(replaced)
-    newer = compared.where(F.col("action") != "stale").drop("action", "_held_version", "_held_in")
-    tables = dict(to_tables(newer))
-    if touched:
-        for name, rows in tables.items():
-            kept = join_lookup(store.read(name, touched), replaced.select(key), [key], "left_anti")
-            tables[name] = rows.unionByName(kept, allowMissingColumns=True)
-    store.commit(tables, replacing=touched)
+    """Commits all of a store's versioned tables in place of some partitions and their notes."""
+    marks = {SUPERSEDED: store.read(SUPERSEDED, [])} if store.has_table(SUPERSEDED) else {}
+    store.commit({**tables, **marks}, replacing=partitions)
+
+
+def compact_store(store: TableStore) -> None:
+    """Rewrites the partitions that hold superseded rows or the files of several commits."""
+    tables = [table for table in store.tables if table != SUPERSEDED]
+    scattered = (store.partitions(table, min_writes=2) for table in tables)
+    if untidy := store.partitions(SUPERSEDED).union(*scattered):
+        current = {table: read_current(store, table, untidy) for table in tables}
+        even = {table: rows.hint("rebalance", store.partition_by) for table, rows in current.items()}
+        replace_partitions(store, even, untidy)

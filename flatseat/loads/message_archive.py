@@ -3,11 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatseat.flatten.deliveries import last_delivery
+from flatseat.flatten.deliveries import known_time, last_delivery
 from flatseat.functions.arrays import array_length
 from flatseat.functions.request import transaction_id
-from flatseat.loads.merge import commit_newer, compare_versions
-from flatseat.operators.joins import shuffle_join
+from flatseat.loads.merge import (
+    compare_versions,
+    read_current,
+    replace_partitions,
+    superseded,
+    versioned,
+)
+from flatseat.operators.joins import shuffle_join, with_keys
 from flatseat.schema import STORED_COLUMNS
 from flatseat.sources.payloads import readable_messages
 from flatseat.sources.store import TableStore
@@ -23,20 +29,27 @@ def store_archive(store: TableStore, messages: DataFrame) -> None:
     """Starts the table over with the latest archived message of each transaction."""
     versions = _versions(messages, "received_at", message_id=F.col("message_id"))
     current = last_delivery(versions, _version(), key=_KEY)
-    store.commit(_by_day(current), replacing=store.partitions(MESSAGES))
+    replace_partitions(store, _by_day(store, current), store.partitions(MESSAGES))
 
 
 def merge_envelopes(store: TableStore, envelopes: DataFrame) -> DataFrame:
     """Merges each transaction's latest readable body into the table, if it is the newer one.
 
     Returns the `action` taken for each incoming transaction id: 'inserted', 'updated' or 'stale'.
+    That is decided on ids and times alone, and only the bodies that win are parsed in full.
     """
-    messages = readable_messages(envelopes)
-    versions = _versions(messages, "enqueued_at", envelope_id=F.col("envelope_id"))
-    incoming = last_delivery(versions, _version(), key=_KEY)
-    with cached(compare_versions(store, MESSAGES, incoming, _KEY, _version())) as compared:
-        commit_newer(store, compared, _KEY, _by_day)
-        return stage(compared.select(_KEY, "action"), "merge-actions")
+
+    def latest(messages: DataFrame) -> DataFrame:
+        versions = _versions(messages, "enqueued_at", envelope_id=F.col("envelope_id"))
+        return last_delivery(versions, _version(), key=_KEY)
+
+    store.declare({MESSAGES: _by_day(store, latest(readable_messages(envelopes)))[MESSAGES].schema})
+    with cached(latest(readable_messages(envelopes, _KEY))) as incoming:
+        compared = stage(compare_versions(store, MESSAGES, incoming, _KEY, _version()), "actions")
+    winners = compared.where(F.col("action") != "stale").select("envelope_id")
+    newer = latest(readable_messages(with_keys(envelopes, winners)))
+    store.commit(_by_day(store, newer) | superseded(store, compared, _KEY))
+    return compared.select(_KEY, "action")
 
 
 def message_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +57,7 @@ def message_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     store = TableStore(spark, work_folder(spark, "current-messages"))
     store_archive(store, read_messages(spark, data_dir))
     actions = merge_envelopes(store, read_envelopes(spark, data_dir))
-    survivors = store.read(MESSAGES).select(
+    survivors = read_current(store, MESSAGES).select(
         _KEY,
         "version_at",
         "message_id",
@@ -62,10 +75,9 @@ def message_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def _versions(messages: DataFrame, time: str, **source_id: Column) -> DataFrame:
     ids = {name: F.lit(None).cast("bigint") for name in ("message_id", "envelope_id")} | source_id
     return messages.select(
-        F.col(time).alias("version_at"),
+        known_time(time).alias("version_at"),
         *(value.alias(name) for name, value in ids.items()),
-        *STORED_COLUMNS.values(),
-        F.to_date(time).alias("day"),
+        *(name for name in messages.columns if name in STORED_COLUMNS.values()),
     )
 
 
@@ -75,5 +87,6 @@ def _version() -> Column:
     return F.struct("version_at", archived, F.coalesce("message_id", "envelope_id").alias("id"))
 
 
-def _by_day(messages: DataFrame) -> dict[str, DataFrame]:
-    return {MESSAGES: messages.hint("rebalance", "day")}
+def _by_day(store: TableStore, messages: DataFrame) -> dict[str, DataFrame]:
+    dated = versioned(store, messages).withColumn("day", F.to_date("version_at"))
+    return {MESSAGES: dated.hint("rebalance", "day")}

@@ -1,110 +1,158 @@
 """The stored wide offer table, and three ways to change it: append, upsert and backfill.
 
-The store holds two tables, both divided by the day of `enqueued_at` and always committed together.
-`offers` has the flat rows. `transactions` is the ledger: it records which envelope stands for each
-transaction, including those whose message gave no rows.
+The store's tables are divided by the day of `enqueued_at` and always committed together. `offers`
+has the flat rows, and gains columns whenever a load brings a new attribute key or seat type.
+`transactions` is the ledger: it records which envelope stands for each transaction, including
+those whose message gave no rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatseat.flatten.deliveries import first_delivery, last_delivery
+from flatseat.flatten.deliveries import first_delivery, known_time, last_delivery
 from flatseat.flatten.digest import digest_envelopes
-from flatseat.flatten.options import DEFAULT_OPTIONS, STANDARD_LAYOUT, FlattenOptions, Layout
+from flatseat.flatten.domains import discover_layout
+from flatseat.flatten.layout import Layout
+from flatseat.flatten.options import DEFAULT_OPTIONS, FlattenOptions
 from flatseat.flatten.wide import OFFER_OUTLINE, offer_rows
 from flatseat.functions.times import midnight
-from flatseat.loads.merge import commit_newer, compare_versions
-from flatseat.operators.joins import shuffle_join
+from flatseat.loads.merge import (
+    COMMIT_NO,
+    compare_versions,
+    read_current,
+    replace_partitions,
+    superseded,
+    versioned,
+)
+from flatseat.operators.joins import broadcast_if_small, with_keys, without_keys
 from flatseat.sources.replay import SECOND_LOAD, Replay, load_number, two_loads
 from flatseat.sources.store import TableStore
-from flatseat.sources.streams import commit_to_store, drain, stream_captures
-from flatseat.sources.tables import read_envelopes, scan_envelopes
+from flatseat.sources.streams import commit_envelopes, drain, stream_captures
+from flatseat.sources.tables import capture_order, read_envelopes
 from flatseat.sources.workspace import cached, work_folder
 
 OFFERS = "offers"
 LEDGER = "transactions"
 
 _KEY = "transactionId"
-_VERSION = ("enqueued_at", "envelope_id")
+# The place of a record in its file is null where the feed has numbered the envelopes itself.
+_PLACE = {"capture_file": "string", "record_no": "bigint"}
+_VERSION = ("enqueued_at", *_PLACE, "envelope_id")
 
 
 class OfferTable:
     """Changes the offer table in a store. Every row carries the `load_no` that wrote it."""
 
-    def __init__(
-        self,
-        store: TableStore,
-        layout: Layout = STANDARD_LAYOUT,
-        options: FlattenOptions = DEFAULT_OPTIONS,
-    ) -> None:
+    def __init__(self, store: TableStore, options: FlattenOptions = DEFAULT_OPTIONS) -> None:
         self.store = store
-        self.layout = layout
         self.options = options
 
-    def rows(self) -> DataFrame:
-        """The flat rows as of the latest commit."""
-        return self.store.read(OFFERS)
+    @property
+    def layout(self) -> Layout:
+        """The attribute keys and seat types that all loads so far have brought."""
+        return Layout.of_table(self.store.schema(OFFERS))
+
+    def rows(self, days: Sequence[date] | None = None) -> DataFrame:
+        """The current flat rows. A column is empty or 0 in the rows that are older than it."""
+        return self.layout.conformed(read_current(self.store, OFFERS, days).drop(COMMIT_NO))
+
+    def transactions(self, days: Sequence[date] | None = None) -> DataFrame:
+        """The current ledger, with one row per transaction."""
+        return read_current(self.store, LEDGER, days).drop(COMMIT_NO)
 
     def declare(self, envelopes: DataFrame) -> None:
         """Makes a new table readable, as empty, without reading the envelopes."""
         if not self.store.has_table(OFFERS):
-            tables = self._tables(self._digests(envelopes))
+            tables = self._tables(self._digests(envelopes), layout=self.layout)
             self.store.declare({name: rows.schema for name, rows in tables.items()})
 
     def append_new(
         self, envelopes: DataFrame, load_no: int | None = None, batch_id: int | None = None
     ) -> None:
         """Adds the earliest delivery of each transaction that the ledger does not know yet."""
-        incoming = first_delivery(self._digests(envelopes), *_VERSION)
-        if self.store.has_table(LEDGER):
-            incoming = shuffle_join(incoming, self.store.read(LEDGER), [_KEY], "left_anti")
-        with cached(incoming):
-            self.store.commit(self._tables(incoming, load_no), batch_id=batch_id)
+        with cached(first_delivery(self._digests(envelopes), *_VERSION)) as incoming:
+            if not self.store.partitions(LEDGER):
+                return self.store.commit(self._tables(incoming, load_no), batch_id=batch_id)
+            count, ids = incoming.count(), incoming.select(_KEY)
+            with cached(with_keys(self.store.read(LEDGER).select(_KEY), ids, count)) as known:
+                unknown = without_keys(incoming, known, count)
+                self.store.commit(self._tables(unknown, load_no), batch_id=batch_id)
 
     def upsert(self, envelopes: DataFrame) -> None:
-        """Gives each transaction exactly the rows of its latest delivery, which may be none."""
-        incoming = last_delivery(self._digests(envelopes), *_VERSION)
-        compared = compare_versions(self.store, LEDGER, incoming, _KEY, F.struct(*_VERSION))
-        with cached(compared):
-            commit_newer(self.store, compared, _KEY, self._tables)
+        """Gives each transaction exactly the rows of its latest delivery, which may be none.
+
+        No stored file is rewritten. A delivery without a time stops the load.
+        """
+        self.upsert_digests(digest_envelopes(envelopes, self.options))
+
+    def upsert_digests(
+        self,
+        digests: DataFrame,
+        batch_id: int | None = None,
+        together_with: Mapping[str, DataFrame] | None = None,
+    ) -> None:
+        """`upsert` for envelopes that are already parsed, in one commit with further tables."""
+        store, others = self.store, dict(together_with or {})
+        with cached(last_delivery(_dated(digests), *_VERSION)) as incoming:
+            if not store.partitions(LEDGER):
+                return store.commit(self._tables(incoming) | others, batch_id=batch_id)
+            versions, version = incoming.select(_KEY, *_VERSION), F.struct(*_VERSION)
+            with cached(compare_versions(store, LEDGER, versions, _KEY, version)) as compared:
+                stale = compared.where(F.col("action") == "stale").select(_KEY)
+                tables = self._tables(without_keys(incoming, stale))
+                store.commit(tables | superseded(store, compared, _KEY) | others, batch_id=batch_id)
 
     def build(self, envelopes: DataFrame) -> None:
         """Replaces the whole table, taking each transaction from its first captured envelope."""
-        with cached(first_delivery(self._digests(envelopes), "envelope_id")) as incoming:
-            self.store.commit(self._tables(incoming), replacing=self.store.partitions(LEDGER))
+        with cached(first_delivery(self._digests(envelopes), *capture_order(envelopes))) as firsts:
+            replace_partitions(self.store, self._tables(firsts), self.store.partitions(LEDGER))
 
     def rebuild_days(self, envelopes: DataFrame, first_day: date, last_day: date) -> None:
-        """Does what `build` does for some days only; the files of all other days stay as they are.
+        """Flattens some days again; the files of all other days stay as they are.
 
-        Only those days' envelopes are parsed. The ledger tells which of their transactions belong
-        to another day.
+        A known transaction is rebuilt from the very envelope that the ledger records, so no earlier
+        load is undone; `LookupError` is raised if that envelope is not given. An unknown one is
+        added from its first envelope. Only those days' envelopes are parsed.
         """
         if last_day < first_day:
             raise ValueError(f"the last day, {last_day}, is before the first, {first_day}")
         days = [first_day + timedelta(n) for n in range((last_day - first_day).days + 1)]
-        enqueued = F.col("enqueued_at")
         start, end = midnight(first_day), midnight(last_day + timedelta(1))
-        in_range = (enqueued >= start) & (enqueued < end)
-        candidates = first_delivery(self._digests(envelopes.where(in_range)), "envelope_id")
-        elsewhere = self.store.read(LEDGER).where(~in_range.eqNullSafe(True))
-        with cached(shuffle_join(candidates, elsewhere, [_KEY], "left_anti")) as incoming:
-            self.store.commit(self._tables(incoming), replacing=days)
+        in_range = (F.col("enqueued_at") >= start) & (F.col("enqueued_at") < end)
 
-    def _digests(self, envelopes: DataFrame) -> DataFrame:
-        return digest_envelopes(envelopes, self.options).withColumn("day", F.to_date("enqueued_at"))
+        recorded = self.transactions(days).select(_KEY, "envelope_id", F.lit(True).alias("recorded"))
+        expected, unrecorded = recorded.count(), F.isnull("recorded")
+        marked = self._digests(envelopes.where(in_range)).join(
+            broadcast_if_small(recorded, expected), [_KEY, "envelope_id"], "left"
+        )
+        with cached(first_delivery(marked, unrecorded, *capture_order(envelopes))) as chosen:
+            found, others = chosen.agg(F.count("recorded"), F.count_if(unrecorded)).first()
+            if found < expected:
+                raise LookupError(f"{expected - found} recorded envelopes are not among those given")
+            ledger, ids = self.store.read(LEDGER).select(_KEY), chosen.where(unrecorded).select(_KEY)
+            with cached(with_keys(ledger, ids, others)) as of_other_days:
+                rebuilt = without_keys(chosen, of_other_days, others).drop("recorded")
+                replace_partitions(self.store, self._tables(rebuilt), days)
 
-    def _tables(self, digests: DataFrame, load_no: int | None = None) -> dict[str, DataFrame]:
-        number = self.store.version + 1 if load_no is None else load_no
-        digests = digests.withColumn("load_no", F.lit(number))
+    def _digests(self, envelopes: DataFrame) -> DataFrame:
+        return _dated(digest_envelopes(envelopes, self.options))
+
+    def _tables(
+        self, digests: DataFrame, load_no: int | None = None, layout: Layout | None = None
+    ) -> dict[str, DataFrame]:
+        layout = layout or discover_layout(digests, self.options, self.layout)
+        number = F.col(COMMIT_NO) if load_no is None else F.lit(load_no)
+        digests = versioned(self.store, digests).withColumn("load_no", number)
         # Even ranges give each task a day or two to write. Cutting them before the fan-out moves
         # digests rather than wide rows.
-        by_day = digests.repartitionByRange("day", _KEY)
+        by_day = digests.drop(*_PLACE).repartitionByRange("day", _KEY)
+        ledger = digests.select(_KEY, *_VERSION, "load_no", COMMIT_NO, "day")
         return {
-            OFFERS: offer_rows(by_day, self.layout, self.options),
-            LEDGER: digests.select(_KEY, *_VERSION, "load_no", "day").hint("rebalance", "day"),
+            OFFERS: offer_rows(by_day, layout, self.options),
+            LEDGER: ledger.hint("rebalance", "day"),
         }
 
 
@@ -113,7 +161,6 @@ def load_new_captures(
     landing: str,
     table: str,
     load_no: int | None = None,
-    layout: Layout = STANDARD_LAYOUT,
     options: FlattenOptions = DEFAULT_OPTIONS,
 ) -> None:
     """Appends the new transactions in those Avro files under `landing` that were not loaded yet.
@@ -123,11 +170,11 @@ def load_new_captures(
     """
 
     def append(store: TableStore, envelopes: DataFrame, batch_id: int) -> None:
-        OfferTable(store, layout, options).append_new(envelopes, load_no, batch_id)
+        OfferTable(store, options).append_new(envelopes, load_no, batch_id)
 
     captures = stream_captures(spark, landing)
-    drain(commit_to_store(captures, table, append))
-    OfferTable(TableStore(spark, table), layout, options).declare(captures)
+    drain(commit_envelopes(captures, table, append))
+    OfferTable(TableStore(spark, table), options).declare(captures)
 
 
 def backfill_days(
@@ -140,7 +187,7 @@ def backfill_days(
     """Rebuilds a range of days, keeping row annotations and those with the given names."""
     options = FlattenOptions(annotation_names=annotation_names)
     store = TableStore(envelopes.sparkSession, table)
-    OfferTable(store, options=options).rebuild_days(envelopes, first_day, last_day)
+    OfferTable(store, options).rebuild_days(envelopes, first_day, last_day)
 
 
 def incremental_offer_load(
@@ -150,12 +197,13 @@ def incremental_offer_load(
 
     Each run starts from stored state alone, and the second load is run twice.
     """
-    replay = Replay.of_captures(scan_envelopes(spark, data_dir), load_number(cutoff))
+    load = load_number(F.col("enqueued_at"), cutoff)
+    replay = Replay.of_captures(read_envelopes(spark, data_dir), load)
     table = work_folder(spark, "offer-table")
     for load_no in (1, 2, 2):
         replay.land(load_no)
         load_new_captures(spark, replay.landing, table, load_no)
-    return TableStore(spark, table).read(OFFERS).select(*OFFER_OUTLINE, "load_no")
+    return read_current(TableStore(spark, table), OFFERS).select(*OFFER_OUTLINE, "load_no")
 
 
 def offer_rows_upsert(spark: SparkSession, data_dir: str, cutoff: date = SECOND_LOAD) -> DataFrame:
@@ -180,8 +228,7 @@ def offer_day_backfill(
     OfferTable(TableStore(spark, table)).build(envelopes)
     backfill_days(envelopes, table, first_day, last_day, annotation_names)
     return (
-        TableStore(spark, table)
-        .read(OFFERS)
+        read_current(TableStore(spark, table), OFFERS)
         .groupBy("day")
         .agg(
             F.count("*").alias("flat_rows"),
@@ -190,3 +237,10 @@ def offer_day_backfill(
             (F.max("load_no") > 1).alias("rebuilt"),
         )
     )
+
+
+def _dated(digests: DataFrame) -> DataFrame:
+    """The digests that have a transaction id, with their `day` and all parts of a version."""
+    absent = {n: F.lit(None).cast(kind) for n, kind in _PLACE.items() if n not in digests.columns}
+    day = F.to_date(known_time("enqueued_at"))
+    return digests.where(F.isnotnull(_KEY)).withColumns({**absent, "day": day})

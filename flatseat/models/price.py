@@ -26,6 +26,8 @@ from flatseat.sources.workspace import stage
 
 # Pulls each amount towards 0 about as hard as this many pricings would.
 _RIDGE_PRICINGS = 1.0
+# The longest vector that MLlib can index, so no term is ever left out.
+_ALL_TERMS = 2**31 - 1
 
 
 def offer_price_model(
@@ -85,12 +87,14 @@ def predict_prices(training: DataFrame, unseen: DataFrame) -> DataFrame:
         hit_labels("hits"),
     )
     stages = [
-        CountVectorizer(inputCol="terms", outputCol="features", binary=True),
+        CountVectorizer(inputCol="terms", outputCol="features", binary=True, vocabSize=_ALL_TERMS),
         LinearRegression(
             labelCol="price",
             predictionCol="predicted_price",
             regParam=_RIDGE_PRICINGS / pricings,
             standardization=False,
+            solver="l-bfgs",
+            maxIter=500,
         ),
     ]
     model = Pipeline(stages=stages).fit(training.withColumn("terms", terms))

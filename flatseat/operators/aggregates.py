@@ -9,16 +9,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from flatseat.functions.arrays import ColumnOrName, as_column, record
-from flatseat.operators.columns import check_names, quoted, spread_array
+from flatseat.functions.arrays import ColumnOrName, as_column, record, text_list
+from flatseat.operators.columns import check_names, numbered_names, quoted, spread_array
 
 
 class DomainTooLargeError(ValueError):
-    """More values were found than can become columns or be handled as a list."""
+    """More values were found than can become columns."""
 
 
 def collect_domain(values: DataFrame) -> list[Row]:
-    """Fetches a small set of values, or raises if it exceeds `spark.sql.pivotMaxValues`."""
+    """Fetches values that are to become columns, or raises beyond `spark.sql.pivotMaxValues`."""
     most = int(values.sparkSession.conf.get("spark.sql.pivotMaxValues"))
     rows = values.orderBy(*map(quoted, values.columns)).take(most + 1)
     if len(rows) > most:
@@ -44,6 +44,23 @@ def count_by_key(df: DataFrame, keys: Sequence[ColumnOrName]) -> DataFrame:
     return df.groupBy(*keys).agg(F.count("*").alias("row_count"))
 
 
+def rollup(df: DataFrame, keys: Sequence[str], /, **measures: Column) -> DataFrame:
+    """Subtotals by each leading part of the keys; `level` is the number of keys grouped by.
+
+    Unlike Spark's own, it has its overall row even for an empty table. Measures must skip nulls.
+    """
+    blank = df.sparkSession.range(1).select(F.lit(True).alias("_blank"))
+    level = (len(keys) - F.bit_count(F.grouping_id())).alias("level")
+    named = (measure.alias(name) for name, measure in measures.items())
+    return (
+        df.unionByName(blank, allowMissingColumns=True)
+        .rollup(*keys)
+        .agg(level, F.count_if(F.isnull("_blank")).alias("_rows"), *named)
+        .where((F.col("_rows") > 0) | (F.col("level") == 0))
+        .select("level", *keys, *measures)
+    )
+
+
 def dedupe_by_key(
     df: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName], last: bool = False
 ) -> DataFrame:
@@ -85,17 +102,17 @@ def pivot_lists(
     """One column per name, listing the group's non-null values under it, repeats included.
 
     Lists follow `order_by`, then the values; a name that a group lacks gives an empty list.
-    Without a `domain`, one extra job finds the non-null names.
+    Without a `domain`, one extra job finds the non-null names, and those that would clash with a
+    key or with a commoner spelling are numbered.
     """
-    domain = _found_names(df, name) if domain is None else list(domain)
-    check_names([*keys, *domain])
+    domain, names = _pivot_columns(df, keys, name, domain, [""])
     lists = F.transform(
-        F.lit(domain),
+        text_list(domain),
         lambda wanted: F.filter("_entries", lambda entry: entry["name"] == wanted)["value"],
     )
     grouped = df.groupBy(*keys).agg(_ordered(value, order_by, name=name).alias("_entries"))
     listed = grouped.select(*keys, lists.alias("_lists"))
-    return spread_array(listed, "_lists", domain).drop("_lists")
+    return spread_array(listed, "_lists", names).drop("_lists")
 
 
 def pivot_counts(
@@ -107,12 +124,13 @@ def pivot_counts(
     suffixes: tuple[str, str] = ("_count", "_available"),
 ) -> DataFrame:
     """Two columns per category: the group's rows in it, and those of them whose flag is 1."""
-    domain = _found_names(df, category) if domain is None else list(domain)
-    names = [name + suffix for name in domain for suffix in suffixes]
-    check_names([*keys, *names])
+    domain, names = _pivot_columns(df, keys, category, domain, suffixes)
     if not domain:
         return distinct_values(df, keys)
-    counts = df.groupBy(*keys).pivot(category, domain).agg(F.count(F.lit(1)), F.sum(flag))
+    # Pivoting on positions keeps values from the data out of the generated names.
+    placed = df.withColumn("_place", F.array_position(text_list(domain), F.col(category)))
+    pivoted = placed.groupBy(*keys).pivot("_place", list(range(1, len(domain) + 1)))
+    counts = pivoted.agg(F.count(F.lit(1)), F.sum(flag))
     filled = (F.zeroifnull(quoted(name)).alias(name) for name in names)
     return counts.toDF(*keys, *names).select(*keys, *filled)
 
@@ -122,5 +140,19 @@ def _ordered(value: str, order_by: Sequence[ColumnOrName], **extra: str) -> Colu
     return F.sort_array(F.collect_list(F.when(as_column(value).isNotNull(), entry)))
 
 
-def _found_names(df: DataFrame, name: str) -> list[str]:
-    return [row[0] for row in collect_domain(distinct_values(df, [name]).dropna())]
+def _pivot_columns(
+    df: DataFrame,
+    keys: Sequence[str],
+    name: str,
+    domain: Sequence[str] | None,
+    suffixes: Sequence[str],
+) -> tuple[list[str], list[str]]:
+    """The values that get columns, given or found, and the names of those columns."""
+    if found := domain is None:
+        counts = dict(collect_domain(count_by_key(df, [name]).dropna()))
+        domain = sorted(counts, key=lambda value: (value.lower(), -counts[value], value))
+    names = [value + suffix for value in domain for suffix in suffixes]
+    if found:
+        names = numbered_names(names, taken=[*keys, ""])
+    check_names([*keys, *names])
+    return list(domain), names

@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,20 @@ def check_names(names: Iterable[str]) -> None:
         raise NameClashError(f"column names are equal or differ only in case: {clashes}")
 
 
+def numbered_names(names: Sequence[str], taken: Iterable[str] = ()) -> list[str]:
+    """The names, with a number after each that clashes with an earlier one: `tier`, `Tier_2`."""
+    used = {name.lower() for name in taken}
+    reserved = used | {name.lower() for name in names}
+    result = []
+    for name in names:
+        if name.lower() in used:
+            name = next(f"{name}_{n}" for n in count(2) if f"{name}_{n}".lower() not in reserved)
+        used.add(name.lower())
+        reserved.add(name.lower())
+        result.append(name)
+    return result
+
+
 def sanitize_names(df: DataFrame, old: str = ".", new: str = "-") -> DataFrame:
     """Replaces a troublesome character in all top-level names; nested names stay."""
     return _renamed(df, [name.replace(old, new) for name in df.columns])

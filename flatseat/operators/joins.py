@@ -16,8 +16,8 @@ JoinType = Literal["inner", "left", "left_anti"]
 
 # A key with more left rows than this is cut into slices. Each costs one copy of its right rows.
 ROWS_PER_SLICE = 10_000
-# Bounds the broadcast list of split keys. Any further keys are joined unsplit, just as exactly.
-MAX_SPLIT_KEYS = 10_000
+# A slice is also at least this fraction of all left rows, so no more keys than this can be split.
+MAX_SPLIT_KEYS = 100_000
 # The largest lookup table that is sent to every executor.
 MAX_BROADCAST_ROWS = 100_000
 
@@ -38,13 +38,10 @@ def salted_join(
     if how not in get_args(JoinType):
         raise ValueError(f"only {get_args(JoinType)} joins can be salted, not {how!r}")
     key_hash = F.xxhash64(*keys).alias("_key_hash")
-    hot_keys = (
-        left.groupBy(key_hash)
-        .agg(F.ceil(F.count("*") / rows_per_slice).cast("int").alias("_slices"))
-        .where(F.col("_slices") > 1)
-        .orderBy(F.desc("_slices"), "_key_hash")
-        .limit(MAX_SPLIT_KEYS)
-    )
+    counts = left.groupBy(key_hash).count()
+    least_slice = counts.agg(F.sum("count") / MAX_SPLIT_KEYS).scalar()
+    needed = F.ceil(F.col("count") / F.greatest(least_slice, F.lit(rows_per_slice)))
+    hot_keys = counts.select("_key_hash", needed.cast("int").alias("_slices")).where("_slices > 1")
     slices = F.coalesce("_slices", F.lit(1))
 
     def sliced(side: DataFrame, slice_no: Column) -> DataFrame:
@@ -78,6 +75,29 @@ def join_lookup(
     return salted_join(rows, lookup, keys, how)
 
 
+def broadcast_if_small(
+    table: DataFrame, at_most: int | None = None, max_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """Marks a narrow table for broadcast if its count, or a known bound on it, allows that.
+
+    A larger one is merge-joined, where adaptive execution splits the partitions of hot keys.
+    """
+    rows = table.count() if at_most is None else at_most
+    return F.broadcast(table) if rows <= max_rows else table.hint("merge")
+
+
+def with_keys(rows: DataFrame, keys: DataFrame, at_most: int | None = None) -> DataFrame:
+    """The rows that equal some row of `keys` in its columns. Few keys cost `rows` no shuffle."""
+    matching = rows.join(broadcast_if_small(keys, at_most), keys.columns, "left_semi")
+    return select_drop(matching, keep=rows.columns)
+
+
+def without_keys(rows: DataFrame, keys: DataFrame, at_most: int | None = None) -> DataFrame:
+    """The rows that `with_keys` leaves out."""
+    others = rows.join(broadcast_if_small(keys, at_most), keys.columns, "left_anti")
+    return select_drop(others, keep=rows.columns)
+
+
 def join_composite_key(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join on several shared columns, which appear once in the result."""
     return salted_join(left, right, keys)

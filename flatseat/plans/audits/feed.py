@@ -5,15 +5,16 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from flatseat.functions.arrays import bind
 from flatseat.functions.request import transaction_id
 from flatseat.functions.scalars import first_that_holds
 from flatseat.functions.times import epoch_micros, micros
 from flatseat.operators.filters import filter_null
 from flatseat.operators.ordered import running_max_before
 from flatseat.schema import STORED_COLUMNS, wire_schema
-from flatseat.sources.inference import field_profile
+from flatseat.sources.inference import NUMBER_KINDS, field_profile, kind_of
 from flatseat.sources.payloads import parse_envelopes, payload_decode, top_level_values
-from flatseat.sources.tables import read_envelopes, scan_envelopes
+from flatseat.sources.tables import read_envelopes
 
 
 def payload_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,21 +24,15 @@ def payload_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     the top-level key become dashes.
     """
     payloads = payload_decode(read_envelopes(spark, data_dir))
-    steps = F.transform(
-        "keys", lambda key, depth: F.when(depth == 0, F.translate(key, ".", "-")).otherwise(key)
-    )
-    return field_profile(payloads, "payload", "envelope_id").select(
-        F.array_join(steps, "/").alias("field_path"),
-        "field_type",
-        F.col("row_count").alias("bodies"),
-    )
+    profile = field_profile(payloads, "payload", "envelope_id", dot="-")
+    return profile.withColumnRenamed("row_count", "bodies")
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day by day, the top-level payload fields and their JSON kinds, and which are undeclared."""
     payloads = payload_decode(read_envelopes(spark, data_dir))
-    fields = top_level_values("payload")
-    kinds = F.map_entries(F.transform_values(fields, lambda _, value: _json_kind(value)))
+    fields = F.map_entries(top_level_values("payload"))
+    kinds = F.transform(fields, lambda field: F.struct(field["key"], _json_kind(field["value"])))
     per_day = (
         payloads.select(
             "envelope_id",
@@ -89,7 +84,7 @@ def late_arrival_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     An envelope's delay is how much older it is than the newest one captured before it. The largest
     delay tells how long a day's load must stay open.
     """
-    envelopes = scan_envelopes(spark, data_dir).select(
+    envelopes = read_envelopes(spark, data_dir).select(
         "envelope_id", "publisher", epoch_micros("enqueued_at").alias("enqueued")
     )
     delay = F.greatest(F.col("newest") - F.col("enqueued"), F.lit(0))
@@ -105,14 +100,9 @@ def late_arrival_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _json_kind(value: Column) -> Column:
-    # Containers are told by a shallow cast; `schema_of_variant` would walk all they hold.
-    scalar = F.schema_of_variant(value)
-    return first_that_holds(
-        null=value.isNull() | F.is_variant_null(value),
-        array=value.try_cast("array<variant>").isNotNull(),
-        object=value.try_cast("map<string, variant>").isNotNull(),
-        string=scalar == "STRING",
-        boolean=scalar == "BOOLEAN",
-        number=F.lit(True),
-    )
+def _json_kind(outline: Column) -> Column:
+    def in_json_terms(kind: Column) -> Column:
+        renamed = first_that_holds(object=kind == "struct", number=kind.isin(*NUMBER_KINDS))
+        return F.coalesce(renamed, kind)
+
+    return bind(kind_of(outline), in_json_terms)

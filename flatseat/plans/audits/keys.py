@@ -2,6 +2,8 @@
 
 A *leg row* is one per message, passenger entry, code and request leg. The row key omits the code
 and the message, so it repeats. In these checks nulls in a key equal each other.
+
+A check with a `read` parameter also runs on ingested captures, given `read_ingested_messages`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,20 +19,22 @@ from flatseat.functions.request import (
     transaction_id,
     travellers,
 )
+from flatseat.functions.scalars import total
 from flatseat.functions.seats import has_typed_mark, mark_count, message_seats, typed_seats
 from flatseat.operators import quality
+from flatseat.operators.aggregates import rollup
 from flatseat.operators.columns import compute_once
 from flatseat.operators.unnest import unnest, unnest_fields, unnest_indexed
 from flatseat.schema import PASSENGER_LEGS, SEAT_MARKS
-from flatseat.sources.tables import read_messages
+from flatseat.sources.tables import MessageReader, read_messages
 
 # 2^15 registers per sketch, for a standard error of about 0.6%.
 _SKETCH_BITS = 15
 
 
-def key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def key_audit(spark: SparkSession, data_dir: str, read: MessageReader = read_messages) -> DataFrame:
     """Whether the row key identifies leg rows: alone, with the code, and with the message too."""
-    rows = keyed_leg_rows(read_messages(spark, data_dir, *PASSENGER_LEGS))
+    rows = keyed_leg_rows(read(spark, data_dir, *PASSENGER_LEGS))
     candidates = {
         "row_key": ROW_KEY,
         "with_code": (*ROW_KEY, "ptcs"),
@@ -55,11 +59,13 @@ def approx_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
             F.when(F.isnotnull("transactionId"), F.xxhash64("transactionId")), _SKETCH_BITS
         ).alias("transactions"),
     )
-    return per_day.rollup("day").agg(
-        F.sum("leg_rows").alias("leg_rows"),
-        F.hll_sketch_estimate(F.hll_union_agg("row_keys")).alias("approx_row_keys"),
-        F.hll_sketch_estimate(F.hll_union_agg("transactions")).alias("approx_transactions"),
-    )
+    return rollup(
+        per_day,
+        ["day"],
+        leg_rows=total("leg_rows"),
+        approx_row_keys=F.hll_sketch_estimate(F.hll_union_agg("row_keys")),
+        approx_transactions=F.hll_sketch_estimate(F.hll_union_agg("transactions")),
+    ).drop("level")
 
 
 def duplicate_row_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,11 +96,13 @@ def duplicate_row_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def unpriced_seat_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def unpriced_seat_keys(
+    spark: SparkSession, data_dir: str, read: MessageReader = read_messages
+) -> DataFrame:
     """Row keys whose response marks seats as available or occupied without pricing references."""
     unpriced = F.filter(message_seats(), lambda seat: seat["pricingreferences"].isNull())
     digests = compute_once(
-        read_messages(spark, data_dir, *PASSENGER_LEGS, *SEAT_MARKS),
+        read(spark, data_dir, *PASSENGER_LEGS, *SEAT_MARKS),
         transaction_id(),
         slots=passenger_legs(coded_passenger_ids()),
         marks=mark_count(unpriced),
@@ -106,10 +114,12 @@ def unpriced_seat_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_audit(
+    spark: SparkSession, data_dir: str, read: MessageReader = read_messages
+) -> DataFrame:
     """What joining request rows to seat summaries on the row key would lose or multiply."""
     requests = compute_once(
-        read_messages(spark, data_dir, *PASSENGER_LEGS, "service_matches"),
+        read(spark, data_dir, *PASSENGER_LEGS, "service_matches"),
         transaction_id(),
         travellers=travellers(),
         legs=leg_positions(),
@@ -119,7 +129,7 @@ def join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     own = applying("references", F.col("passengerId"), F.col("seg_idx"))
     request_rows = unnest(slots.where(F.array_size(own) > 0), F.array_distinct("codes"), "ptcs")
 
-    responses = read_messages(spark, data_dir, *PASSENGER_LEGS, *SEAT_MARKS)
+    responses = read(spark, data_dir, *PASSENGER_LEGS, *SEAT_MARKS)
     seat_summaries = responses.where(has_typed_mark(message_seats())).select(
         transaction_id(), F.inline(passenger_legs(coded_passenger_ids()))
     )

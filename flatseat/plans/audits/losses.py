@@ -24,7 +24,7 @@ from flatseat.operators import quality
 from flatseat.operators.columns import compute_once
 from flatseat.schema import LEG_FLIGHTS, PASSENGER_LEGS, SEAT_MARKS, SEATS, SERVICES, wire_schema
 from flatseat.sources.payloads import parse_envelopes
-from flatseat.sources.tables import read_envelopes, read_messages
+from flatseat.sources.tables import MessageReader, read_envelopes, read_messages
 
 _DECIDING_PATHS = (*PASSENGER_LEGS, "service_matches", *SEAT_MARKS, f"{SERVICES}.annotations.name")
 
@@ -74,9 +74,11 @@ def message_loss_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def missing_children(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_children(
+    spark: SparkSession, data_dir: str, read: MessageReader = read_messages
+) -> DataFrame:
     """For each nested list, the parents that unnesting would lose because it is null or empty."""
-    messages = read_messages(
+    messages = read(
         spark,
         data_dir,
         "passengers.ptcs",

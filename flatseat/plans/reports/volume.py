@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from flatseat.functions.arrays import array_length
 from flatseat.functions.request import leg_count
+from flatseat.functions.scalars import total
+from flatseat.operators.aggregates import rollup
 from flatseat.schema import LEG_FLIGHTS
 from flatseat.sources.tables import read_messages
 
@@ -26,15 +28,11 @@ def offer_volume_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         (pricings * array_length("passengers") * leg_count()).alias("offers"),
         (pricings == 0).alias("unanswered"),
     )
-    measures = {
-        "messages": F.count("*"),
-        "transactions": F.count_distinct("transaction_id"),
-        "offers": F.sum("offers"),
-        "unanswered": F.count_if("unanswered"),
-    }
-    level = len(_LEVELS) - F.bit_count(F.grouping_id())
-    return (
-        volumes.rollup(*_LEVELS)
-        .agg(level.alias("level"), *(measure.alias(name) for name, measure in measures.items()))
-        .select("level", *_LEVELS, *measures)
+    return rollup(
+        volumes,
+        _LEVELS,
+        messages=F.count("unanswered"),
+        transactions=F.count_distinct("transaction_id"),
+        offers=total("offers"),
+        unanswered=F.count_if("unanswered"),
     )

@@ -5,7 +5,6 @@ Lists are gathered under keys that include `message_id`, so no group is larger t
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flatseat.flatten.options import STANDARD_LAYOUT
 from flatseat.flatten.request import ROW_KEY, keyed_leg_rows
 from flatseat.flatten.seats import typed_marks
 from flatseat.operators.aggregates import (
@@ -28,22 +27,21 @@ _SOURCE_ORDER = ("service_idx", "annotation_idx")
 
 
 def attribute_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each passenger and leg with one list of values for each standard attribute key."""
+    """Each passenger and leg with one list of values for each attribute key in the data."""
     return pivot_lists(
         applying_references(spark, data_dir),
         LEG_ROW_KEY,
         "attribute_key",
         "attribute_value",
-        STANDARD_LAYOUT.attribute_keys,
         order_by=["reference_no"],
     )
 
 
 def seat_counts_by_leg(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each response leg with its total and available seats of each paid type, as columns."""
+    """Each response leg with its total and available seats of every type, as columns."""
     marks = typed_marks(read_messages(spark, data_dir, *SEAT_MARKS))
     leg = ["message_id", "seg_idx", "seg_seatMaps_idx"]
-    return pivot_counts(marks, leg, "seat_type", "is_available", STANDARD_LAYOUT.seat_types)
+    return pivot_counts(marks, leg, "seat_type", "is_available")
 
 
 def annotation_name_lists(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flatseat.flatten.options import ATTRIBUTE_PREFIX
+from flatseat.flatten.layout import ATTRIBUTE_PREFIX
 from flatseat.flatten.pricings import PRICING_PATH, SERVICE_PATH
 from flatseat.flatten.request import (
     LEG_COLUMNS,
@@ -23,7 +23,7 @@ from flatseat.operators.columns import (
 from flatseat.operators.unnest import unnest_indexed_path
 from flatseat.plans.steps.groupings import LEG_ROW_KEY, attribute_lists
 from flatseat.schema import HEADER, SERVICE_FIELDS, SERVICES, stored_names
-from flatseat.sources.tables import read_messages, scan_envelopes
+from flatseat.sources.tables import read_messages, read_envelopes
 
 
 def aliased_headers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,4 +77,4 @@ def prefixed_attribute_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every captured record without its body."""
-    return select_drop(scan_envelopes(spark, data_dir), drop=["body"])
+    return select_drop(read_envelopes(spark, data_dir), drop=["body"])

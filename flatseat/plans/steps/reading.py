@@ -38,8 +38,7 @@ def declared_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inferred_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payload parsed with one schema found over all of them, undeclared fields included."""
-    parsed = json_parse_inferred(decoded_payloads(spark, data_dir), "payload")
-    return sanitize_names(parsed, new="_")
+    return json_parse_inferred(decoded_payloads(spark, data_dir), "payload", dot="_")
 
 
 def dashed_headers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,59 +1,91 @@
 """The wide offer table, and the narrower tables on the way to it."""
 
 import string
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flatseat.flatten.deliveries import first_delivery
-from flatseat.flatten.digest import OFFER_JSON, OFFER_PATHS, SUMMARY_PATHS, digest, digest_envelopes
+from flatseat.flatten.digest import SUMMARY_PATHS, TERM_PATHS, digest, digest_envelopes, offer_json
 from flatseat.flatten.domains import column_sources, discover_layout
-from flatseat.flatten.options import (
-    ATTRIBUTE_PREFIX,
-    DEFAULT_OPTIONS,
-    SEAT_SUFFIXES,
-    STANDARD_LAYOUT,
-    FlattenOptions,
-    Layout,
+from flatseat.flatten.layout import ATTRIBUTE_PREFIX, SEAT_SUFFIXES, STANDARD_LAYOUT, Layout
+from flatseat.flatten.options import DEFAULT_OPTIONS, FlattenOptions
+from flatseat.flatten.pricings import open_pricings
+from flatseat.flatten.wide import (
+    OFFER_KEY,
+    ROW_VECTOR_COLUMNS,
+    SERVICE_COLUMNS,
+    offer_rows,
+    summary_rows,
+    with_service_terms,
 )
-from flatseat.flatten.request import ROW_KEY
-from flatseat.flatten.wide import SERVICE_COLUMNS, offer_rows, pricing_rows, summary_rows
+from flatseat.functions.arrays import array_length, first_element
+from flatseat.functions.request import (
+    applies,
+    leg_positions,
+    reference_scopes,
+    transaction_id,
+    travellers,
+)
+from flatseat.functions.seats import has_typed_mark, message_seats
 from flatseat.operators.aggregates import dedupe_by_key
+from flatseat.operators.columns import compute_once
+from flatseat.operators.diff import diff_tables
+from flatseat.operators.filters import filter_null
+from flatseat.operators.unnest import unnest_fields
+from flatseat.schema import ITINERARY_FIELDS, PASSENGER_LEGS, SCOPES, SEAT_MARKS
 from flatseat.sources.avro import read_captures
 from flatseat.sources.files import exists
 from flatseat.sources.inference import infer_schema
 from flatseat.sources.parquet import WriteMode, parquet_sink
 from flatseat.sources.payloads import payload_decode
 from flatseat.sources.replay import capture_tree
-from flatseat.sources.tables import read_envelopes, read_messages
-from flatseat.sources.workspace import stage, work_folder
+from flatseat.sources.tables import capture_order, read_envelopes, read_messages
+from flatseat.sources.workspace import Scratch, cached, run_together, stage, work_folder
+
+# The columns that state what is offered: the seat type and the plain fields of the first service.
+TERMS = ("resp_pricing_pricingId", *SERVICE_COLUMNS[:-1])
 
 
 def flatten_envelopes(
-    envelopes: DataFrame,
-    layout: Layout | None = STANDARD_LAYOUT,
-    options: FlattenOptions = DEFAULT_OPTIONS,
-    schema: StructType = OFFER_JSON,
+    envelopes: DataFrame, layout: Layout | None = None, options: FlattenOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
     """The wide offer table, taking each transaction from its first readable envelope.
 
-    Bodies are parsed once, and the only shuffle moves digests. If `layout` is None, the digests are
-    staged and every attribute key and seat type found in them gets columns.
+    Bodies are parsed once, and the only shuffle moves digests. These are staged, and every attribute
+    key and seat type found in them gets columns. With a `layout` the whole job is a single pass.
     """
-    digests = digest_envelopes(envelopes, options, schema).drop("enqueued_at")
-    if options.keep_empty:
-        # A message without a transaction id repeats no other, so it stands for itself.
-        keyed = digests.withColumn("lone", F.when(F.isnull("transactionId"), F.col("envelope_id")))
-        digests = dedupe_by_key(keyed, ["transactionId", "lone"], ["envelope_id"]).drop("lone")
-    else:
-        digests = first_delivery(digests, "envelope_id")
+    digests = _chosen_digests(envelopes, options)
     if layout is None:
         digests = stage(digests, "digests")
         layout = discover_layout(digests, options)
     return offer_rows(digests, layout, options)
 
 
+def write_offers(
+    envelopes: DataFrame,
+    output: str,
+    layout: Layout | None = None,
+    options: FlattenOptions = DEFAULT_OPTIONS,
+    *,
+    schema: StructType | None = None,
+    latest: bool = False,
+    mode: WriteMode = "errorifexists",
+) -> DataFrame:
+    """Writes what `flatten_envelopes` gives, leaving nothing staged, and reads it back.
+
+    With `latest`, each transaction is taken from its last readable envelope.
+    """
+    digests = _chosen_digests(envelopes, options, schema, latest)
+    if layout is not None:
+        return parquet_sink(offer_rows(digests, layout, options), output, mode)
+    with cached(digests):
+        rows = offer_rows(digests, discover_layout(digests, options), options)
+        return parquet_sink(rows, output, mode)
+
+
 def flatten_capture_files(
     spark: SparkSession,
     captures: str,
@@ -65,30 +97,69 @@ def flatten_capture_files(
 ) -> DataFrame:
     """Turns Avro capture files into the wide offer table at `output` and returns that table.
 
-    With `infer`, one extra pass finds the types of the message's fields; fields that are copied
-    into the table then keep whatever type the sender gave them.
+    With `infer`, one extra pass finds the types of the fields that the table uses; those that are
+    copied into it then keep whatever type the sender gave them.
     """
     if mode == "errorifexists" and exists(spark, output):
         # The writer would find this out only after the passes for schema and columns.
         raise FileExistsError(output)
-    envelopes = read_captures(spark, captures)
-    schema = infer_schema(payload_decode(envelopes), "payload", OFFER_JSON) if infer else OFFER_JSON
-    return parquet_sink(flatten_envelopes(envelopes, layout, options, schema), output, mode)
+    with Scratch(spark, "captures") as scratch:
+        envelopes, schema = read_captures(spark, captures, scratch), offer_json(options)
+        if infer:
+            schema = infer_schema(payload_decode(envelopes), "payload", schema)
+        return write_offers(envelopes, output, layout, options, schema=schema, mode=mode)
+
+
+def diff_offer_tables(
+    spark: SparkSession,
+    old_path: str,
+    new_path: str,
+    key: Sequence[str] = OFFER_KEY,
+    compared: Sequence[str] = TERMS,
+) -> DataFrame:
+    """The offers that differ between two written wide tables, with their old and new price.
+
+    Attribute and seat columns are always compared. They are matched and reported by what they stand
+    for, however each table numbered them, and one that a table lacks counts as empty or 0 there.
+    """
+    old, new = spark.read.parquet(old_path), spark.read.parquet(new_path)
+    added = Layout.of_table(new.schema)
+    layout = Layout.of_table(old.schema).widened(added.attribute_keys, added.seat_types)
+    if layout.keep_others or added.keep_others:
+        raise ValueError("only tables with a column for every key and seat type can be compared")
+    labels = {name: name for name in compared} | layout.plain_names
+    shown = {"price": "optionalServices_price"}
+    return diff_tables(layout.conformed(old), layout.conformed(new), key, labels, shown)
 
 
 def flatten_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide offer table: one row per transaction, passenger, leg and annotated pricing.
 
-    It has the standard attribute and seat columns, so its schema is the same for any input.
+    Every attribute key and seat type in the data gets its columns.
     """
     return flatten_envelopes(read_envelopes(spark, data_dir)).drop("envelope_id", "pricing_idx")
 
 
 def flatten_offers_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide offer table from Avro to Parquet, with schema and columns found in the data."""
-    captures, output = capture_tree(spark, data_dir), work_folder(spark, "offers")
-    options = FlattenOptions(number_clashes=True)
-    return flatten_capture_files(spark, captures, output, options=options)
+    return flatten_capture_files(spark, capture_tree(spark, data_dir), work_folder(spark, "offers"))
+
+
+def enrich_offer_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the wide offer table with each leg's itinerary and aligned catalog rows, and lists them."""
+    options = FlattenOptions(itinerary=True, row_vectors=True)
+    output = work_folder(spark, "offers")
+    return write_offers(read_envelopes(spark, data_dir), output, options=options).select(
+        *OFFER_KEY, "resp_pricing_pricingId", *ITINERARY_FIELDS, *ROW_VECTOR_COLUMNS
+    )
+
+
+def offer_table_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offers that were added, removed or changed between first and last deliveries."""
+    write = partial(write_offers, read_envelopes(spark, data_dir))
+    old, new = work_folder(spark, "old-offers"), work_folder(spark, "new-offers")
+    run_together(spark, [partial(write, old), partial(write, new, latest=True)])
+    return diff_offer_tables(spark, old, new)
 
 
 def flatten_offers_by_leg(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,14 +181,32 @@ def flatten_offers_lossless(spark: SparkSession, data_dir: str) -> DataFrame:
 def leg_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request attributes and seat availability side by side for each passenger, code and leg."""
     messages = read_messages(spark, data_dir, *SUMMARY_PATHS).drop("received_at")
-    return summary_rows(digest(messages))
+    return summary_rows(digest(messages), STANDARD_LAYOUT)
 
 
 def pricing_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every passenger and leg paired with each pricing and the terms of its first service."""
-    messages = read_messages(spark, data_dir, *OFFER_PATHS).drop("received_at")
-    return pricing_rows(digest(messages), Layout()).select(
-        "message_id", *ROW_KEY, "pricing_idx", "ptcs", "resp_pricing_pricingId", *SERVICE_COLUMNS
+    messages = read_messages(spark, data_dir, *PASSENGER_LEGS, *SCOPES, *SEAT_MARKS, *TERM_PATHS)
+    digests = compute_once(
+        filter_null(messages, "transaction_id").where(has_typed_mark(message_seats())),
+        "message_id",
+        transaction_id(),
+        "pricings",
+        travellers=travellers(),
+        legs=leg_positions(),
+        scopes=reference_scopes(),
+    )
+    slots = unnest_fields(unnest_fields(digests, "travellers"), "legs").where(
+        F.isnotnull("passengerId")
+        & (array_length("codes") > 0)
+        & F.exists("scopes", lambda scope: applies(scope, F.col("passengerId"), F.col("seg_idx")))
+    )
+    return with_service_terms(open_pricings(slots)).select(
+        "message_id",
+        *OFFER_KEY,
+        first_element("codes").alias("ptcs"),
+        F.col("seat_type").alias("resp_pricing_pricingId"),
+        *SERVICE_COLUMNS,
     )
 
 
@@ -136,3 +225,19 @@ def pivot_domains(spark: SparkSession, data_dir: str) -> DataFrame:
         "messages",
         (spellings > 1).alias("clashes"),
     )
+
+
+def _chosen_digests(
+    envelopes: DataFrame,
+    options: FlattenOptions,
+    schema: StructType | None = None,
+    latest: bool = False,
+) -> DataFrame:
+    digests, order = digest_envelopes(envelopes, options, schema), capture_order(envelopes)
+    if options.keep_empty:
+        # A message without a transaction id repeats no other, so it stands for itself.
+        lone = F.when(F.isnull("transactionId"), F.col("envelope_id"))
+        digests, keys = digests.withColumn("lone", lone), ["transactionId", "lone"]
+    else:
+        digests, keys = filter_null(digests, "transactionId"), ["transactionId"]
+    return dedupe_by_key(digests, keys, order, last=latest).drop("lone", "enqueued_at")

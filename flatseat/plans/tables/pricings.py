@@ -11,10 +11,10 @@ from flatseat.flatten.pricings import (
     tax_rows,
 )
 from flatseat.flatten.request import SEGMENT_PATH
-from flatseat.functions.arrays import array_length, first_element, flat_map
-from flatseat.functions.pricings import annotation_labels, annotation_values
+from flatseat.functions.arrays import array_length, flat_map
+from flatseat.functions.pricings import annotation_labels, annotation_values, row_numbers
 from flatseat.functions.request import transaction_id
-from flatseat.functions.scalars import amount, lenient_int
+from flatseat.functions.scalars import amount
 from flatseat.operators.filters import filter_null
 from flatseat.operators.joins import join_lookup
 from flatseat.operators.unnest import unnest_indexed_path, unnest_zip_indexed
@@ -34,13 +34,12 @@ def catalog_row_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     An annotation's first value is its row number; one that has none gets null.
     """
     messages = read_messages(spark, data_dir, "pricings.pricingid", *ANNOTATIONS)
-    row_numbers = F.transform("selected", lambda a: lenient_int(first_element(a["values"])))
     return annotated_pricings(messages, names=()).select(
         "message_id",
         "pricing_idx",
         "seat_type",
         annotation_labels("selected").alias("table_names"),
-        row_numbers.alias("table_rows"),
+        row_numbers("selected").alias("table_rows"),
     )
 
 

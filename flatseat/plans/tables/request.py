@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flatseat.flatten.deliveries import first_delivery
 from flatseat.flatten.digest import REQUEST_JSON, digest_envelopes
+from flatseat.flatten.layout import STANDARD_LAYOUT
 from flatseat.flatten.request import (
     attribute_rows,
     header_rows,
@@ -55,4 +56,4 @@ def flatten_request_side(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     digests = digest_envelopes(read_envelopes(spark, data_dir), schema=REQUEST_JSON)
     firsts = first_delivery(digests.drop("enqueued_at"), "envelope_id")
-    return request_rows(firsts.drop("envelope_id"))
+    return request_rows(firsts.drop("envelope_id"), STANDARD_LAYOUT)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatseat.flatten.options import STANDARD_LAYOUT
+from flatseat.flatten.layout import STANDARD_LAYOUT
 from flatseat.flatten.request import ROW_KEY
 from flatseat.flatten.seats import inventory_rows, leg_tallies
 from flatseat.flatten.wide import seat_counts

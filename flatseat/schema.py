@@ -83,6 +83,7 @@ SERVICES = "pricings.optionalservices"
 LEG_FLIGHTS = ("segments.seatmaps.flight",)
 DEPARTURES = (*LEG_FLIGHTS, "segments.seatmaps.departuretime", "segments.seatmaps.cabin")
 PASSENGER_LEGS = ("transaction_id", "passengers", *LEG_FLIGHTS)
+SCOPES = ("service_matches.references",)
 SEAT_MARKS = (f"{SEATS}.features", f"{SEATS}.pricingreferences")
 PRICES = ("pricings.pricingid", f"{SERVICES}.price")
 ANNOTATIONS = (f"{SERVICES}.annotations",)

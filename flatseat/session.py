@@ -8,13 +8,6 @@ RECOMMENDED_SETTINGS = {
     # Messages compress so well that the default of 4 MB leaves modest inputs to one or two cores.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.session.timeZone": "UTC",
-    # Keys already seen are remembered for as long as a stream runs, so they belong on disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Lets schema inference and the drift report accept every body that the parser accepts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",
 }
 

@@ -1,20 +1,30 @@
-"""Avro capture files: a tree of dated folders whose files may lack the `.avro` extension."""
+"""Avro capture files: a tree of dated folders whose files may lack the `.avro` extension.
+
+A record is either a whole envelope or nothing but a body. The latter takes its file and time from
+where it lies, and is identified by its position there.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flatseat.sources.files import find_paths, rename
+from flatseat.functions.arrays import ColumnOrName
+from flatseat.functions.times import in_utc
+from flatseat.operators.joins import broadcast_if_small
+from flatseat.sources.files import find_paths, rename_all
 from flatseat.sources.tables import ENVELOPE_SCHEMA
+from flatseat.sources.workspace import Scratch
 
 # The short name "avro" needs an extra package, while the class itself ships with Spark.
 AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
 
-# `capture_file` reads shard/yyyy/MM/dd/HHmmss.
-_CAPTURE_DATE = r"(\d{4})/(\d{2})/(\d{2})/[^/]*$"
+# A capture file's path ends with shard/yyyy/MM/dd/HHmmss.
+DATED_NAME = r"(\d{4})/(\d\d)/(\d\d)/(\d\d)(\d\d)(\d\d)(?:\.avro)?\z"
 _DATE_FOLDERS = ("year", "month", "day")
 
+_MIXED = "records with and without an envelope_id have no common order; load them separately"
+
 
 def avro_scan(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Reads an Avro file, glob or whole tree, whatever the files are called.
@@ -25,14 +35,62 @@ def avro_scan(spark: SparkSession, path: str, schema: str | None = None) -> Data
     return spark.read.load(path, AVRO, schema, recursiveFileLookup=True)
 
 
-def read_captures(spark: SparkSession, path: str) -> DataFrame:
-    """Reads capture files as envelopes."""
-    return with_envelope_ids(avro_scan(spark, path, ENVELOPE_SCHEMA))
+def read_captures(spark: SparkSession, path: str, scratch: Scratch | None = None) -> DataFrame:
+    """Reads capture files as envelopes. Files that hold only bodies are staged, in `scratch`."""
+    records = with_origin(avro_scan(spark, path, ENVELOPE_SCHEMA))
+    return identified(records, scratch or Scratch(spark, "captures"))
+
+
+def captured_at(path: ColumnOrName) -> Column:
+    """The time with which a capture file's path ends; null if there is none or it is impossible."""
+    written = F.regexp_replace(F.regexp_extract(path, DATED_NAME, 0), DATED_NAME, "$1-$2-$3 $4:$5:$6")
+    return written.try_cast("timestamp_ntz")
 
 
-def with_envelope_ids(records: DataFrame) -> DataFrame:
-    """Numbers records that came without an id by their content, so equal bodies are copies."""
-    return records.withColumn("envelope_id", F.coalesce("envelope_id", F.xxhash64("body")))
+def with_origin(records: DataFrame) -> DataFrame:
+    """Fills in a missing `capture_file` and `enqueued_at` of scanned or streamed records.
+
+    The time is that of a dated path, and for any other path that of the file's last change.
+    """
+    path = F.col("_metadata.file_path")
+    dated = F.regexp_substr(path, F.lit(f"(?<=/)[^/]+/{DATED_NAME}"))
+    changed = in_utc("_metadata.file_modification_time")
+    time = F.when(dated.isNull(), changed).otherwise(captured_at(path))
+    return records.withColumns(
+        {
+            "enqueued_at": F.coalesce("enqueued_at", time),
+            "capture_file": F.coalesce("capture_file", dated, path),
+            "split": F.col("_metadata.file_block_start"),
+        }
+    )
+
+
+def identified(records: DataFrame, scratch: Scratch) -> DataFrame:
+    """Turns a batch of records `with_origin` into envelopes.
+
+    Records without an `envelope_id` get a `record_no`, counted from 0 in their file, and a hash of
+    that place as their id. So equal bodies stay apart, and a file that is read again gives copies.
+    """
+    unnumbered = F.isnull("envelope_id")
+    if not any(row[0] for row in records.select(unnumbered).take(1)):
+        checked = F.coalesce("envelope_id", F.raise_error(_MIXED))
+        return records.withColumn("envelope_id", checked).drop("split")
+
+    # A large file is read in several splits. Rows are counted as each task reads them, and the
+    # totals of the splits then place them in their file without moving a body.
+    counter = F.when(unnumbered, F.monotonically_increasing_id()).otherwise(F.raise_error(_MIXED))
+    counted = scratch.stage(records.withColumn("record_no", counter))
+    splits = counted.groupBy("capture_file", "split").agg(
+        F.count("*").alias("records"), F.max("record_no").alias("last")
+    )
+    end = F.sum("records").over(Window.partitionBy("capture_file").orderBy("split"))
+    shifts = splits.select("capture_file", "split", (end - 1 - F.col("last")).alias("shift"))
+    return (
+        counted.join(broadcast_if_small(scratch.stage(shifts)), ["capture_file", "split"])
+        .withColumn("record_no", F.col("record_no") + F.col("shift"))
+        .withColumn("envelope_id", F.xxhash64("capture_file", "record_no"))
+        .select(*counted.drop("split").columns)
+    )
 
 
 def write_captures(envelopes: DataFrame, root: str, group_by: Sequence[str] = ()) -> None:
@@ -42,14 +100,33 @@ def write_captures(envelopes: DataFrame, root: str, group_by: Sequence[str] = ()
     `group_by` become top-level folders. Nothing is shuffled: every task writes its own files.
     """
     folders = {
-        name: F.regexp_extract("capture_file", _CAPTURE_DATE, group)
+        name: F.regexp_extract("capture_file", DATED_NAME, group)
         for group, name in enumerate(_DATE_FOLDERS, start=1)
     }
     folders["extension"] = F.when(F.col("capture_file").endswith(".avro"), "avro").otherwise("none")
     levels = [*group_by, *folders]
     envelopes.withColumns(folders).write.save(root, AVRO, "errorifexists", partitionBy=levels)
 
-    spark = envelopes.sparkSession
-    for file in find_paths(spark, f"{root}/{'*/' * (len(levels) - 1)}extension=none/*.avro"):
+    def without_extension(file: str) -> str:
         folder, name = file.rsplit("/", 1)
-        rename(spark, file, f"{folder}/{name.removesuffix('.avro').replace('.', '-')}")
+        return f"{folder}/{name.removesuffix('.avro').replace('.', '-')}"
+
+    spark = envelopes.sparkSession
+    files = find_paths(spark, f"{root}/{'*/' * (len(levels) - 1)}extension=none/*.avro")
+    rename_all(spark, {file: without_extension(file) for file in files})
+
+
+def write_bodies(envelopes: DataFrame, root: str, path: Column) -> None:
+    """Writes one Avro file at each relative `path`, with nothing but its bodies in capture order."""
+    spark = envelopes.sparkSession
+    with Scratch(spark, "bodies") as scratch:
+        by_file = (
+            envelopes.select(F.hex(path).alias("file"), "envelope_id", F.col("body").alias("Body"))
+            .repartition("file")
+            .sortWithinPartitions("file", "envelope_id")
+            .drop("envelope_id")
+        )
+        by_file.write.save(scratch.folder, AVRO, partitionBy="file", maxRecordsPerFile=0)
+        written = find_paths(spark, f"{scratch.folder}/file=*/*.avro")
+        paths = (bytes.fromhex(file.split("/")[-2].removeprefix("file=")) for file in written)
+        rename_all(spark, {file: f"{root}/{path.decode()}" for file, path in zip(written, paths)})

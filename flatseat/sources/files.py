@@ -1,6 +1,9 @@
 """Small metadata operations on whichever Hadoop file system a path names. None of them deletes."""
 
 import uuid
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -17,13 +20,6 @@ def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in filesystem.globStatus(path) or [])
 
 
-def last_name(spark: SparkSession, pattern: str) -> str | None:
-    """The name of the path that sorts last among those matching a glob pattern, if any."""
-    filesystem, path = resolve(spark, pattern)
-    matches = filesystem.globStatus(path)
-    return matches[-1].getPath().getName() if matches else None
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; empty if the folder does not exist."""
     filesystem, path = resolve(spark, folder)
@@ -32,12 +28,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(path))
 
 
-def folder_bytes(spark: SparkSession, folder: str) -> int:
-    """The size of all files under a folder."""
-    filesystem, path = resolve(spark, folder)
-    return filesystem.getContentSummary(path).getLength()
-
-
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Creates a folder and its parents."""
     filesystem, path = resolve(spark, folder)
@@ -49,10 +39,17 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
     filesystem, new_path = resolve(spark, target)
     if filesystem.exists(new_path):
         raise FileExistsError(target)
+    filesystem.mkdirs(new_path.getParent())
     if not filesystem.rename(resolve(spark, source)[1], new_path):
         raise OSError(f"could not rename {source} to {target}")
 
 
+def rename_all(spark: SparkSession, targets: Mapping[str, str]) -> None:
+    """Renames many files side by side, since each takes a round trip to the storage service."""
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(partial(rename, spark), targets, targets.values()))
+
+
 def read_text(spark: SparkSession, file: str) -> str:
     """The content of a small UTF-8 file."""
     filesystem, path = resolve(spark, file)

@@ -1,133 +1,252 @@
 """Finding the schema of JSON payloads from the payloads themselves.
 
-Every task merges the shapes of its own rows, and only merged schemas travel. No row is sampled
-away, so a field that occurs once is found.
+Each payload is walked within its own row and gives one row per distinct *node* and kind of value.
+Types then come from grouping those rows, so no row is sampled away and an object with any number of
+different keys spreads over the cluster.
+
+A node is written as its path: `/` before each URL-encoded key, and `[` for the elements of a list.
 """
 
-import re
-from collections.abc import Iterator
-from typing import NamedTuple
+from collections import defaultdict
+from collections.abc import Callable, Iterator
+from urllib.parse import quote_plus, unquote_plus
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DataType,
-    DecimalType,
     DoubleType,
-    NullType,
+    LongType,
     StringType,
     StructField,
     StructType,
-    VariantType,
 )
 
+from flatseat.functions.arrays import bind, flat_map, or_empty, record, text_list
+from flatseat.functions.scalars import first_that_holds, total
 from flatseat.operators.aggregates import collect_domain
-from flatseat.operators.columns import compute_once
-from flatseat.sources.payloads import json_parse_declared, parse_object, top_level_values
+from flatseat.operators.columns import numbered_names
+from flatseat.operators.joins import with_keys, without_keys
+from flatseat.sources.payloads import json_parse_declared, top_level_values
+from flatseat.sources.workspace import stage
 
-# Spark prints variant objects as OBJECT<...>. Quoted names are matched so that they are left alone.
-_OBJECT_KEYWORD = re.compile(r"(`[^`]*`)|OBJECT<")
+# The JSON parser refuses anything nested deeper.
+_MAX_DEPTH = 1000
 
+# Each kind of number includes those after it. A huge one is an integer beyond 64 bits.
+NUMBER_KINDS = ("double", "huge", "bigint")
+_LEAF_TYPES = {
+    "string": StringType(),
+    "boolean": BooleanType(),
+    "bigint": LongType(),
+    "huge": StringType(),
+    "double": DoubleType(),
+}
 
-class FieldPath(NamedTuple):
-    """A field at any depth: its JSON keys, its type, and a SQL test that a row fills it."""
 
-    keys: tuple[str, ...]
-    data_type: DataType
-    is_filled: str
+def infer_schema(df: DataFrame, text: str, wanted: StructType | None = None) -> StructType:
+    """One schema for all readable texts. Its size is bounded like that of a pivot.
 
+    Numbers are bigint if all are integers that fit, and double if any has a point or exponent.
+    Larger integers, fields of mixed kinds, and fields that never have a value are text.
+
+    If `wanted` is given, no other field is looked at, and the result has exactly its fields: with
+    the types found in the data, or the wanted ones where the data shows none.
+    """
+    seen = _node_rows(df.select(_nodes(text, wanted=wanted).alias("nodes")))
+    kinds = dict(collect_domain(seen.groupBy("node").agg(_common_kind("kind").alias("kind"))))
+    keys = defaultdict(list)
+    for parent, _, key in (node.rpartition("/") for node in kinds if not node.endswith("[")):
+        keys[parent].append(unquote_plus(key))
+
+    def type_at(node: str, declared: DataType | None) -> DataType:
+        kind = kinds.get(node)
+        if isinstance(declared, ArrayType):
+            return ArrayType(type_at(f"{node}[", declared.elementType))
+        if isinstance(declared, StructType):
+            return fields_at(node, {field.name: field.dataType for field in declared})
+        if kind == "array":
+            return ArrayType(type_at(f"{node}[", None))
+        if not node or (kind == "struct" and keys[node]):
+            return fields_at(node, dict.fromkeys(sorted(keys[node])))
+        return _LEAF_TYPES.get(kind, declared or StringType())
+
+    def fields_at(node: str, declared: dict[str, DataType | None]) -> StructType:
+        found = ((key, type_at(_member(node, key), kind)) for key, kind in declared.items())
+        return StructType([StructField(key, kind) for key, kind in found])
+
+    return type_at("", wanted)
+
+
+def json_parse_inferred(
+    df: DataFrame, text: str, corrupt: str = "corrupt_record", dot: str = "."
+) -> DataFrame:
+    """Replaces a JSON text column by all the fields found in it. Takes one extra pass.
+
+    Dots in top-level keys become `dot`. A name that would clash with a sibling or with a column is
+    numbered: `Timing`, `timing_2`.
+    """
+    schema = infer_schema(df, text)
+    dotless = StructType([StructField(f.name.replace(".", dot), f.dataType) for f in schema])
+    renamed = _without_clashes(dotless, *df.drop(text).columns, corrupt)
+    return json_parse_declared(df, text, schema, corrupt, renamed)
 
-def infer_schema(df: DataFrame, text: str, wanted: StructType | None = None) -> StructType:
-    """One schema for all readable texts.
 
-    Numbers are bigint if all are integers that fit, else double. Fields of mixed kinds, and fields
-    that never have a value, are text. If `wanted` is given, the result has exactly its fields:
-    with the types found in the data, or the wanted ones where the data shows none.
+def field_profile(df: DataFrame, text: str, row_id: str, dot: str = ".") -> DataFrame:
+    """One row per field at any depth: `field_path`, `field_type`, and the `row_count` that fill it.
+
+    A path joins keys with '/', after dots in the top-level key have become `dot`; fields with one
+    path are one field. Integers of any size are bigint. A mix of kinds is a string with no fields
+    beneath it. Rows that share a `row_id` are copies and count once. Nothing leaves the cluster.
     """
-    values = df.select(F.explode(top_level_values(text)))
-    shapes = collect_domain(values.groupBy("key").agg(F.schema_of_variant_agg("value")))
-    found = StructType([StructField(key, _as_type(shape)) for key, shape in shapes])
-    return _settled(found) if wanted is None else _conformed(found, wanted)
+
+    def field_of(node: Column) -> Column:
+        return F.replace(F.replace(node, F.lit("[")), F.lit(quote_plus("/")), F.lit("/"))
+
+    def with_fills(nodes: Column) -> Column:
+        filled = F.filter(nodes, lambda node: ~node.endswith(" null"))
+        fields = F.transform(filled, lambda node: _entry(field_of(_path(node)), F.lit("filled")))
+        return F.array_union(nodes, fields)
+
+    nodes = _nodes(text, top_key=lambda key: F.replace(key, F.lit("."), F.lit(dot)))
+    per_row = df.select(row_id, bind(nodes, with_fills).alias("nodes")).dropDuplicates([row_id])
+    counts = stage(_node_rows(per_row).groupBy("node", "kind").count(), "fields")
+
+    node, kind = F.col("node"), F.col("kind")
+    lists = F.length(F.regexp_extract(node, r"\[*$", 0))
+    leaf = F.when(kind == "huge", "bigint").when(kind.isin("null", "mixed"), "string").otherwise(kind)
+    written = F.concat(F.repeat(F.lit("array<"), lists), leaf, F.repeat(F.lit(">"), lists))
+    types = _unmixed(counts.where(kind != "filled")).where(kind != "array")
+    return (
+        types.select(field_of(node).alias("node"), written.alias("type"))
+        .unionByName(counts.where(kind == "filled"), allowMissingColumns=True)
+        .groupBy("node")
+        .agg(_common_kind("type").alias("kind"), total("count").alias("row_count"))
+        .where(kind != "null")
+        .select(
+            F.url_decode(F.substr(node, F.lit(2))).alias("field_path"),
+            leaf.alias("field_type"),
+            "row_count",
+        )
+    )
 
 
-def json_parse_inferred(df: DataFrame, text: str, corrupt: str = "corrupt_record") -> DataFrame:
-    """Replaces a JSON text column by all the fields found in it. Takes one extra pass."""
-    return json_parse_declared(df, text, infer_schema(df, text), corrupt)
+def kind_of(outline: Column) -> Column:
+    """The kind of a value from `top_level_values`."""
+    return first_that_holds(
+        null=outline.isNull() | (outline == "null"),
+        string=outline == "",
+        struct=outline.startswith("{"),
+        array=outline.startswith("["),
+        boolean=outline.isin("true", "false"),
+        double=~outline.rlike("^-?[0-9]+$"),
+        huge=outline.try_cast("bigint").isNull(),
+        bigint=F.lit(True),
+    )
 
 
-def field_profile(df: DataFrame, text: str, row_id: str) -> DataFrame:
-    """One row per field at any depth: `keys`, `field_type`, and the `row_count` that fill it.
+def _nodes(
+    text: str, top_key: Callable[[Column], Column] | None = None, wanted: StructType | None = None
+) -> Column:
+    """The distinct 'NODE KIND' of a text, found level by level.
 
-    Rows that share a `row_id` are copies and count once.
+    Equal outlines under one path are opened once, which leaves little of a long regular list.
     """
-    schema = infer_schema(df, text)
-    fields = list(_field_paths(schema, "parsed"))
-    parsed = compute_once(df, row_id, parsed=parse_object(text, schema, _numbered(schema)))
-    flags = F.expr(f"array({', '.join(field.is_filled for field in fields)})")
-    counts = (
-        parsed.select(row_id, flags.cast("array<boolean>").alias("flags"))
-        .dropDuplicates([row_id])
-        .select(F.posexplode("flags").alias("field_no", "filled"))
-        .groupBy("field_no")
-        .agg(F.count_if("filled").alias("row_count"))
-    )
-    keys = F.lit([list(field.keys) for field in fields]).cast("array<array<string>>")
-    types = F.lit([_type_name(field.data_type) for field in fields]).cast("array<string>")
-    return counts.select(
-        F.get(keys, "field_no").alias("keys"),
-        F.get(types, "field_no").alias("field_type"),
-        "row_count",
-    )
+    declared = dict(_declared_nodes("", wanted)) if wanted is not None else {}
+    containers = [path for path, kind in declared.items() if isinstance(kind, ArrayType | StructType)]
+
+    def members(path: Column, values: Column, rename: Callable | None = None) -> Column:
+        def member(entry: Column) -> Column:
+            key = rename(entry["key"]) if rename else entry["key"]
+            child = F.concat(path, F.lit("/"), F.url_encode(key))
+            found = _entry(child, entry["value"])
+            return F.when(child.isin(*declared) | ~path.isin(containers), found) if declared else found
+
+        return F.array_compact(F.transform(F.map_entries(values), member))
+
+    def children(entry: Column) -> Column:
+        def of_container(path: Column) -> Column:
+            outline = F.substr(entry.cast("binary"), F.length(path) + 2).cast("string")
+            # The added null gives even a list that is always empty a node for its elements.
+            elements = F.array_append(F.from_json(outline, "array<string>"), None)
+            listed = F.transform(elements, lambda e: _entry(F.concat(path, F.lit("[")), e))
+            named = members(path, F.from_json(outline, "map<string, string>"))
+            return F.when(entry.endswith("]"), listed).otherwise(named)
 
+        return F.when(entry.endswith("]") | entry.endswith("}"), bind(_path(entry), of_container))
 
-def _as_type(variant_schema: str) -> DataType:
-    ddl = _OBJECT_KEYWORD.sub(lambda match: match[1] or "STRUCT<", variant_schema)
-    return DataType.fromDDL(ddl)
+    def described(entry: Column) -> Column:
+        container = first_that_holds(array=entry.endswith("]"), struct=entry.endswith("}"))
+        scalar = bind(F.substring_index(entry, " ", -1), kind_of)
+        return _entry(_path(entry), F.coalesce(container, scalar))
 
+    def descend(walk: Column, _: Column) -> Column:
+        deeper = record(
+            level=F.array_distinct(flat_map(walk["level"], children)),
+            found=F.concat(walk["found"], F.transform(walk["level"], described)),
+        )
+        return F.when(F.size(walk["level"]) > 0, deeper).otherwise(walk)
 
-def _settled(found: DataType) -> DataType:
-    if isinstance(found, StructType):
-        return StructType([StructField(field.name, _settled(field.dataType)) for field in found])
-    if isinstance(found, ArrayType):
-        return ArrayType(_settled(found.elementType))
-    if isinstance(found, DecimalType):
-        return DoubleType()
-    return StringType() if isinstance(found, NullType | VariantType) else found
+    top = or_empty(members(F.lit(""), top_level_values(text), top_key))
+    levels = F.array_repeat(F.lit(0), _MAX_DEPTH)
+    walked = F.aggregate(levels, record(level=top, found=text_list([])), descend)
+    return F.array_distinct(walked["found"])
 
 
-def _conformed(found: DataType, wanted: DataType) -> DataType:
-    if isinstance(wanted, StructType):
-        types = {f.name: f.dataType for f in found} if isinstance(found, StructType) else {}
-        merged = {f.name: _conformed(types.get(f.name, NullType()), f.dataType) for f in wanted}
-        return StructType([StructField(name, kind) for name, kind in merged.items()])
-    if isinstance(wanted, ArrayType):
-        element = found.elementType if isinstance(found, ArrayType) else NullType()
-        return ArrayType(_conformed(element, wanted.elementType))
-    return wanted if isinstance(found, NullType | VariantType) else _settled(found)
+def _entry(path: Column, value: Column) -> Column:
+    return F.concat(path, F.lit(" "), F.coalesce(value, F.lit("null")))
 
 
-def _numbered(kind: DataType) -> DataType:
-    """Names fields by position, so that keys differing only in case can be told apart."""
-    if isinstance(kind, StructType):
-        return StructType([StructField(f"f{i}", _numbered(f.dataType)) for i, f in enumerate(kind)])
-    return ArrayType(_numbered(kind.elementType)) if isinstance(kind, ArrayType) else kind
+def _path(entry: Column) -> Column:
+    return F.substring_index(entry, " ", 1)
 
 
-def _field_paths(kind: DataType, value: str, depth: int = 0) -> Iterator[FieldPath]:
+def _member(node: str, key: str) -> str:
+    """The path of a key, encoded as Spark's `url_encode` does it."""
+    return f"{node}/{quote_plus(key, safe='*').replace('~', '%7E')}"
+
+
+def _declared_nodes(node: str, kind: DataType) -> Iterator[tuple[str, DataType]]:
+    yield node, kind
     if isinstance(kind, ArrayType):
-        element = f"element{depth}"
-        for path in _field_paths(kind.elementType, element, depth + 1):
-            yield path._replace(is_filled=f"exists({value}, {element} -> {path.is_filled})")
+        yield from _declared_nodes(f"{node}[", kind.elementType)
     elif isinstance(kind, StructType):
-        for position, field in enumerate(kind):
-            child = f"{value}.f{position}"
-            yield FieldPath((field.name,), field.dataType, f"{child} IS NOT NULL")
-            for path in _field_paths(field.dataType, child, depth):
-                yield path._replace(keys=(field.name, *path.keys))
+        for field in kind:
+            yield from _declared_nodes(_member(node, field.name), field.dataType)
+
+
+def _node_rows(per_row: DataFrame) -> DataFrame:
+    entries = per_row.select(F.explode_outer("nodes").alias("entry")).dropna()
+    kind = F.substring_index("entry", " ", -1)
+    return entries.select(_path(F.col("entry")).alias("node"), kind.alias("kind"))
+
+
+def _common_kind(kind: str) -> Column:
+    """The aggregate kind: the only one besides null, the widest of several numbers, or 'mixed'."""
+    kinds, numbers = F.array_remove(F.collect_set(kind), "null"), text_list(NUMBER_KINDS)
+    return (
+        F.when(F.size(kinds) <= 1, F.coalesce(F.get(kinds, 0), F.lit("null")))
+        .when(F.size(F.array_except(kinds, numbers)) == 0, F.array_intersect(numbers, kinds)[0])
+        .otherwise("mixed")
+    )
+
+
+def _unmixed(seen: DataFrame) -> DataFrame:
+    """Each node with its common kind, unless it lies beneath a node of mixed kinds."""
+    nodes = seen.groupBy("node").agg(_common_kind("kind").alias("kind"))
+    steps = F.split("node", r"(?=[/\[])")
+    above = F.transform(steps, lambda _, depth: F.array_join(F.slice(steps, 1, depth), ""))
+    mixed = nodes.where(F.col("kind") == "mixed").select(F.col("node").alias("above"))
+    hidden = with_keys(nodes.select("node", F.explode(above).alias("above")), mixed)
+    return without_keys(nodes, hidden.select("node"))
 
 
-def _type_name(kind: DataType) -> str:
+def _without_clashes(kind: DataType, *taken: str) -> DataType:
     if isinstance(kind, ArrayType):
-        return f"array<{_type_name(kind.elementType)}>"
-    return "struct" if isinstance(kind, StructType) else kind.simpleString()
+        return ArrayType(_without_clashes(kind.elementType))
+    if not isinstance(kind, StructType):
+        return kind
+    names = numbered_names(kind.names, [*taken, ""])
+    return StructType([StructField(n, _without_clashes(f.dataType)) for n, f in zip(names, kind)])

@@ -6,23 +6,30 @@ a frame, as the first of two list elements. The second, a marker, is reached onl
 exactly where its object did. That makes the check part of the one parse that is needed anyway.
 """
 
+import secrets
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 from flatseat.functions.arrays import ColumnOrName, array_length, bind, first_element, record
-from flatseat.operators.columns import compute_once, promote_fields
+from flatseat.operators.columns import compute_once, promote_fields, select_drop
 from flatseat.schema import message_schema, stored_type, wire_schema
+from flatseat.sources.tables import capture_order
 
-_MARKER = "__end_of_frame"
+# Drawn afresh by every process, so that no sender can write it into a body.
+_MARKER = f"end_{secrets.token_hex(8)}"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "error",
 }
 
+# A well-formed JSON string; and everything up to the next one that is a value, not a key.
+_STRING = r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_UP_TO_TEXT_VALUE = rf'\G((?:[^"]*+{_STRING}\s*+:)*+[^"]*+){_STRING}'
+
 
 def payload_decode(df: DataFrame, body: str = "body", text: str = "payload") -> DataFrame:
     """Adds the body as text, or null where it is not valid UTF-8."""
@@ -30,22 +37,32 @@ def payload_decode(df: DataFrame, body: str = "body", text: str = "payload") ->
 
 
 def top_level_values(text: ColumnOrName) -> Column:
-    """A map from each key of the object in a text to its value as a variant; null if unreadable."""
-    return _json_object(text, MapType(StringType(), VariantType()))
+    """A map from each key of the object in a text to the outline of its value; null if unreadable.
+
+    An *outline* is JSON in which every text value is emptied, so that it shows its own kind. The
+    outline of a text is the empty text. A repeated key has an entry for each of its values.
+    """
+    outline = F.regexp_replace(text, _UP_TO_TEXT_VALUE, '$1""')
+    return _json_object(outline, MapType(StringType(), StringType()))
 
 
 def json_parse_declared(
-    df: DataFrame, text: str, schema: StructType, corrupt: str = "corrupt_record"
+    df: DataFrame,
+    text: str,
+    schema: StructType,
+    corrupt: str = "corrupt_record",
+    renamed: StructType | None = None,
 ) -> DataFrame:
-    """Replaces a JSON text column by the schema's fields.
+    """Replaces a JSON text column by the schema's fields, under the names of `renamed` if given.
 
     Absent fields are null and undeclared ones are skipped. An unreadable text gives null in every
     field and is kept in the `corrupt` column.
     """
-    parsed = compute_once(df, "*", _object=_json_object(text, schema))
-    unread = F.when(F.isnull("_object"), F.col(text))
-    fields = promote_fields(parsed, "_object", schema.names)
-    return fields.withColumn(corrupt, unread).drop("_object", text)
+    renamed = renamed or schema
+    parsed = compute_once(df, "*", **{_MARKER: parse_object(text, schema, renamed)})
+    unread = F.when(F.isnull(_MARKER), F.col(text))
+    fields = promote_fields(parsed.withColumn(corrupt, unread).drop(text), _MARKER, renamed.names)
+    return select_drop(fields, keep=[*df.drop(text).columns, *renamed.names, corrupt])
 
 
 def parse_object(text: ColumnOrName, schema: StructType, renamed: StructType) -> Column:
@@ -70,15 +87,22 @@ def body_bytes() -> Column:
 
 
 def parse_into(
-    envelopes: DataFrame, schema: StructType, describe: Callable[[Column], Mapping[str, Column]]
+    envelopes: DataFrame,
+    schema: StructType,
+    describe: Callable[[Column], Mapping[str, Column]],
+    keep_all: bool = False,
 ) -> DataFrame:
-    """`envelope_id`, `enqueued_at` and the columns `describe(message)` of each readable body.
+    """The id, time and `capture_order` of each readable body, and the columns `describe(message)`.
 
-    Parsing and describing are one expression, so the whole message is never built as a row.
+    Parsing and describing are one expression, so the whole message is never built as a row. With
+    `keep_all`, every envelope stays with its `body`, and the new columns of an unreadable one are null.
     """
     readable = F.array_compact(F.array(parse_object(_decoded("body"), schema, stored_type(schema))))
     described = F.transform(readable, lambda message: record(**describe(message)))
-    return envelopes.select("envelope_id", "enqueued_at", F.inline(described))
+    delivery = dict.fromkeys(["envelope_id", "enqueued_at", *capture_order(envelopes)])
+    if keep_all:
+        return envelopes.select(*delivery, "body", F.inline_outer(described))
+    return envelopes.select(*delivery, F.inline(described))
 
 
 def readable_messages(envelopes: DataFrame, *paths: str) -> DataFrame:

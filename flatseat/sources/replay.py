@@ -11,16 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from flatseat.functions.times import midnight
-from flatseat.sources.avro import write_captures
-from flatseat.sources.files import exists, folder_bytes, make_folder, rename
-from flatseat.sources.streams import (
-    append_to_parquet,
-    catch_up,
-    state_sized_for,
-    stream_captures,
-    stream_files,
-)
-from flatseat.sources.tables import scan_envelopes
+from flatseat.sources.avro import DATED_NAME, write_bodies, write_captures
+from flatseat.sources.files import exists, make_folder, rename
+from flatseat.sources.streams import drain, stream_captures, stream_files
+from flatseat.sources.tables import read_envelopes
 from flatseat.sources.workspace import work_folder
 
 WAVES = 3
@@ -28,6 +22,10 @@ WAVES = 3
 # Jobs that replay a capture as two loads start the second on this day unless told otherwise.
 SECOND_LOAD = date(2025, 3, 29)
 
+# A file name that is unsafe as a path is written in hexadecimal after this, in place of the shard.
+_ESCAPED = "hex-"
+_NO_TIME = "0000/00/00/000000"
+
 
 class Replay:
     """Files that wait in numbered waves, and the `stream` that sees them once they land."""
@@ -44,6 +42,17 @@ class Replay:
         write_captures(envelopes.withColumn("wave", wave), f"{folder}/waiting", ["wave"])
         return cls(folder, stream_captures(spark, f"{folder}/landed"))
 
+    @classmethod
+    def of_bodies(cls, envelopes: DataFrame, wave: Column) -> "Replay":
+        """Bodies alone, in Avro files at their `capture_file` paths, each of which has one wave."""
+        spark, name = envelopes.sparkSession, F.col("capture_file")
+        time = F.coalesce(F.regexp_substr(name, F.lit(f"(?<=/){DATED_NAME}")), F.lit(_NO_TIME))
+        escaped = F.format_string(f"{_ESCAPED}%s/%s", F.hex(name), time)
+        safe = F.when(name.rlike(f"^[A-Za-z0-9]+/{DATED_NAME}"), name).otherwise(escaped)
+        folder = _new_folder(spark)
+        write_bodies(envelopes, f"{folder}/waiting", F.format_string("wave=%d/%s", wave, safe))
+        return cls(folder, stream_captures(spark, f"{folder}/landed"))
+
     @classmethod
     def of_table(cls, rows: DataFrame, wave: Column) -> "Replay":
         """Any rows as Parquet files."""
@@ -57,10 +66,6 @@ class Replay:
         """The folder in which files arrive."""
         return f"{self._folder}/landed"
 
-    def size(self) -> int:
-        """The bytes of all waves together."""
-        return folder_bytes(self.stream.sparkSession, self._folder)
-
     def land(self, wave: int) -> None:
         """Lets the files of one wave arrive, if it has any."""
         spark, waiting = self.stream.sparkSession, f"{self._folder}/waiting/wave={wave}"
@@ -68,9 +73,16 @@ class Replay:
             rename(spark, waiting, f"{self.landing}/wave={wave}")
 
 
-def load_number(cutoff: date) -> Column:
-    """1 for envelopes enqueued before the cutoff day, else 2."""
-    return F.when(F.col("enqueued_at") < midnight(cutoff), 1).otherwise(2)
+def original_name(capture_file: Column) -> Column:
+    """The name from which `Replay.of_bodies` made a path."""
+    escaped = F.regexp_extract(capture_file, f"^{_ESCAPED}([0-9A-F]*)/", 1)
+    unescaped = F.when(capture_file.startswith(_ESCAPED), F.unhex(escaped).cast("string"))
+    return unescaped.otherwise(capture_file)
+
+
+def load_number(time: Column, cutoff: date) -> Column:
+    """1 for a time before the cutoff day, else 2."""
+    return F.when(time < midnight(cutoff), 1).otherwise(2)
 
 
 def two_loads(envelopes: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
@@ -86,26 +98,16 @@ def scattered(column: str) -> Column:
 
 def play(writer: DataStreamWriter, *replays: Replay) -> None:
     """Feeds a stream wave by wave. It stops after each and resumes from its saved position."""
-    spark, size = replays[0].stream.sparkSession, sum(replay.size() for replay in replays)
     for wave in range(WAVES):
         for replay in replays:
             replay.land(wave)
-        with state_sized_for(spark, size):
-            query = catch_up(writer)
-        query.awaitTermination()
-
-
-def play_to_parquet(rows: DataFrame, *replays: Replay) -> DataFrame:
-    """Plays a stream into a new Parquet table in the shared folder and returns that table."""
-    table = work_folder(rows.sparkSession, "streamed")
-    play(append_to_parquet(rows, table), *replays)
-    return rows.sparkSession.read.schema(rows.schema).parquet(table)
+        drain(writer)
 
 
 def capture_tree(spark: SparkSession, data_dir: str) -> str:
     """Lays the envelope table out as a tree of Avro capture files and returns its root."""
     root = work_folder(spark, "captures")
-    write_captures(scan_envelopes(spark, data_dir), root)
+    write_captures(read_envelopes(spark, data_dir), root)
     return root
 
 

@@ -10,6 +10,8 @@ any point leaves the earlier tables whole. No file is ever changed or removed.
 
 import json
 import uuid
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Collection, Mapping
 from functools import partial
 from urllib.parse import unquote
@@ -17,9 +19,9 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from flatseat.operators.aggregates import collect_domain, distinct_values
+from flatseat.operators.aggregates import distinct_values
 from flatseat.operators.columns import check_names, select_drop
-from flatseat.sources.files import find_paths, last_name, list_names, publish_text, read_text
+from flatseat.sources.files import exists, find_paths, list_names, publish_text, read_text
 from flatseat.sources.workspace import run_together
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -34,15 +36,19 @@ class TableStore:
     def __init__(self, spark: SparkSession, path: str, partition_by: str = "day") -> None:
         self.spark = spark
         self.path = path.rstrip("/")
-        newest = last_name(spark, f"{self.path}/manifests/*.json")
-        self.version = int(newest.removesuffix(".json")) if newest else 0
+        self.version = self._newest_version()
         self._manifest = (
             json.loads(read_text(spark, self._manifest_file(self.version)))
-            if newest
+            if self.version
             else {"partition_by": partition_by, "batch_id": -1, "tables": {}}
         )
         self.partition_by = self._manifest["partition_by"]
 
+    @property
+    def tables(self) -> list[str]:
+        """The names of all tables."""
+        return list(self._manifest["tables"])
+
     def has_table(self, table: str) -> bool:
         """Whether anything, even an empty result, was ever committed under this name."""
         return table in self._manifest["tables"]
@@ -51,13 +57,20 @@ class TableStore:
         """Whether this batch of the stream that feeds the store is already in it."""
         return batch_id <= self._manifest["batch_id"]
 
-    def partitions(self, table: str) -> set[str]:
-        """The partition values that have rows, as text."""
-        return {_partition_of(folder) for folder in self._folders(table)}
+    def partitions(self, table: str, min_writes: int = 1) -> set[str]:
+        """The partition values, as text, that have rows from at least so many commits."""
+        writes = Counter(map(_partition_of, self._folders(table)))
+        return {value for value, count in writes.items() if count >= min_writes}
 
     def partitions_in(self, df: DataFrame) -> list:
-        """The distinct partition values of some rows."""
-        return [row[0] for row in collect_domain(distinct_values(df, [self.partition_by]))]
+        """The distinct partition values of some rows, one for each folder that they would fill."""
+        return [row[0] for row in distinct_values(df, [self.partition_by]).collect()]
+
+    def schema(self, table: str) -> StructType:
+        """The columns of all writes to a table so far; none if it does not exist."""
+        if not self.has_table(table):
+            return StructType()
+        return StructType.fromJson(self._manifest["tables"][table]["schema"])
 
     def read(self, table: str, partitions: Collection | None = None) -> DataFrame:
         """A table, or only some partitions of it. Columns that a write lacked are null."""
@@ -67,7 +80,7 @@ class TableStore:
         if partitions is not None:
             wanted = _as_text(partitions)
             folders = [folder for folder in folders if _partition_of(folder) in wanted]
-        root, schema = f"{self.path}/{table}", self._schema(table)
+        root, schema = f"{self.path}/{table}", self.schema(table)
         paths = [f"{root}/{folder}" for folder in folders]
         reader = self.spark.read.schema(schema)
         if paths:
@@ -98,7 +111,7 @@ class TableStore:
         self, rows: Mapping[str, DataFrame], replacing: Collection = (), batch_id: int | None = None
     ) -> None:
         """Adds rows to the named tables and retires their earlier rows in some partitions."""
-        schemas = {table: _widened(self._schema(table), df.schema) for table, df in rows.items()}
+        schemas = {table: _widened(self.schema(table), df.schema) for table, df in rows.items()}
         writes = [partial(self._write, table, df) for table, df in rows.items()]
         retired, entries = _as_text(replacing), {}
         for table, added in zip(rows, run_together(self.spark, writes)):
@@ -126,10 +139,16 @@ class TableStore:
     def _folders(self, table: str) -> list[str]:
         return self._manifest["tables"][table]["folders"] if self.has_table(table) else []
 
-    def _schema(self, table: str) -> StructType:
-        if not self.has_table(table):
-            return StructType()
-        return StructType.fromJson(self._manifest["tables"][table]["schema"])
+    def _newest_version(self) -> int:
+        """Manifests are numbered without gaps, so a search finds the last without listing them."""
+
+        def is_missing(version: int) -> bool:
+            return not exists(self.spark, self._manifest_file(version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
 
 
 def _partition_of(folder: str) -> str:

@@ -1,28 +1,24 @@
-"""Folders read as streams, and sinks that take each batch exactly once.
+"""Folders read as streams, and a sink that takes each batch exactly once.
 
 A stream's position is saved inside the table it writes, so the two are always moved, restored and
 started afresh together.
 """
 
-import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from flatseat.sources.avro import AVRO, with_envelope_ids
+from flatseat.sources.avro import AVRO, identified, with_origin
 from flatseat.sources.store import TableStore
 from flatseat.sources.tables import ENVELOPE_SCHEMA
+from flatseat.sources.workspace import Scratch
 
-# By default Spark skips files that are a week older than the newest one, which loses late captures.
-_ANY_FILE_AGE = "36500d"
+ApplyBatch = Callable[[TableStore, DataFrame, int], None]
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-_MIN_TASK_BYTES = 2**20
-_MAX_TASK_BYTES = 32 * 2**20
-_SESSION_LOCK = threading.Lock()
+# By default Spark skips files that are a week older than the newest one, which loses late captures.
+ANY_FILE_AGE = "36500d"
 
 
 def stream_files(
@@ -31,30 +27,25 @@ def stream_files(
     file_format: str,
     schema: StructType | str,
     max_files_per_batch: int | None = None,
+    max_file_age: str = ANY_FILE_AGE,
 ) -> DataFrame:
-    """The files that land anywhere under a folder, each read once."""
-    options = {"recursiveFileLookup": True, "maxFileAge": _ANY_FILE_AGE}
+    """The files that land anywhere under a folder, each read once.
+
+    Spark remembers the name of each file until the newest one is `max_file_age` younger, and
+    ignores files that are already that old when they land.
+    """
+    options = {"recursiveFileLookup": True, "maxFileAge": max_file_age}
     if max_files_per_batch is not None:
         options["maxFilesPerTrigger"] = max_files_per_batch
     return spark.readStream.load(folder, file_format, schema, **options)
 
 
-def stream_captures(
-    spark: SparkSession, folder: str, max_files_per_batch: int | None = None
-) -> DataFrame:
-    """Avro capture files as a stream of envelopes."""
-    records = stream_files(spark, folder, AVRO, ENVELOPE_SCHEMA, max_files_per_batch)
-    return with_envelope_ids(records)
-
-
-def append_to_parquet(rows: DataFrame, path: str) -> DataStreamWriter:
-    """A writer that appends to a Parquet table; Spark readers see whole batches only."""
-    return _resumable(rows, path).format("parquet").option("path", path)
+def stream_captures(spark: SparkSession, folder: str, **limits) -> DataFrame:
+    """Avro capture files as a stream of records, under the limits that `stream_files` takes."""
+    return with_origin(stream_files(spark, folder, AVRO, ENVELOPE_SCHEMA, **limits))
 
 
-def commit_to_store(
-    rows: DataFrame, path: str, apply: Callable[[TableStore, DataFrame, int], None]
-) -> DataStreamWriter:
+def commit_to_store(rows: DataFrame, path: str, apply: ApplyBatch) -> DataStreamWriter:
     """A writer that calls `apply(store, batch, batch_id)`, which must commit with that id.
 
     A batch that is replayed after a stop is skipped if its commit was published.
@@ -65,36 +56,20 @@ def commit_to_store(
         if not store.has_batch(batch_id):
             apply(store, batch, batch_id)
 
-    return _resumable(rows, path).foreachBatch(apply_once)
+    writer = rows.writeStream.option("checkpointLocation", f"{path}/_progress")
+    return writer.foreachBatch(apply_once)
 
 
-def drain(writer: DataStreamWriter) -> None:
-    """Resumes a stream from its saved position, processes what has landed, and stops."""
-    catch_up(writer).awaitTermination()
-
+def commit_envelopes(records: DataFrame, path: str, apply: ApplyBatch) -> DataStreamWriter:
+    """`commit_to_store` for captured records, which are first given ids if they have none."""
 
-def catch_up(writer: DataStreamWriter) -> StreamingQuery:
-    """Starts what `drain` does, without waiting for it."""
-    return writer.trigger(availableNow=True).start()
+    def apply_identified(store: TableStore, batch: DataFrame, batch_id: int) -> None:
+        with Scratch(batch.sparkSession, "captures") as scratch:
+            apply(store, identified(batch, scratch), batch_id)
 
+    return commit_to_store(records, path, apply_identified)
 
-@contextmanager
-def state_sized_for(spark: SparkSession, input_bytes: int) -> Iterator[None]:
-    """Gives a stream that is started in the block no more state partitions than its input needs.
 
-    Spark takes their number from the session's shuffle partitions and cannot merge small ones
-    later, while each costs several files in every batch.
-    """
-    to_fill_cores = min(spark.sparkContext.defaultParallelism, input_bytes // _MIN_TASK_BYTES)
-    needed = max(to_fill_cores, input_bytes // _MAX_TASK_BYTES, 2)
-    with _SESSION_LOCK:
-        usual = spark.conf.get(_PARTITIONS)
-        spark.conf.set(_PARTITIONS, min(int(usual), needed))
-        try:
-            yield
-        finally:
-            spark.conf.set(_PARTITIONS, usual)
-
-
-def _resumable(rows: DataFrame, path: str) -> DataStreamWriter:
-    return rows.writeStream.option("checkpointLocation", f"{path}/_progress")
+def drain(writer: DataStreamWriter) -> None:
+    """Resumes a stream from its saved position, processes what has landed, and stops."""
+    writer.trigger(availableNow=True).start().awaitTermination()

@@ -1,10 +1,15 @@
 """The Parquet tables of a data folder, read with declared schemas."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructType, TimestampNTZType
 
 from flatseat.schema import message_schema
 
+# Reads stored messages as `read_messages` does: (spark, folder, *paths).
+MessageReader = Callable[..., DataFrame]
+
 ENVELOPE_SCHEMA = (
     "envelope_id bigint, enqueued_at timestamp_ntz, publisher string, capture_file string, "
     "body binary"
@@ -32,22 +37,20 @@ def read_messages(spark: SparkSession, data_dir: str, *paths: str) -> DataFrame:
     return _read(spark, data_dir, "offer_messages", archive_schema(*paths))
 
 
-def scan_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw capture of the feed. Rows that share an `envelope_id` are copies."""
     return _read(spark, data_dir, "offer_envelopes", ENVELOPE_SCHEMA)
 
 
-def read_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`scan_envelopes` for jobs that parse the bodies.
+def capture_order(envelopes: DataFrame) -> tuple[str, ...]:
+    """The columns that order envelopes as they were captured.
 
-    Spark splits files by their compressed size, which says little about the work of parsing them.
-    A capture so small that most cores would stay idle is spread out; a larger one is not shuffled.
+    The feed's own ids rise with capture order. Records that came without one have a `record_no`,
+    and their `envelope_id` only identifies them.
     """
-    envelopes = scan_envelopes(spark, data_dir)
-    cores = spark.sparkContext.defaultParallelism
-    if 2 * envelopes.rdd.getNumPartitions() > cores:
-        return envelopes
-    return envelopes.repartition(cores)
+    if "record_no" in envelopes.columns:
+        return ("enqueued_at", "capture_file", "record_no")
+    return ("envelope_id",)
 
 
 def read_choices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,18 +36,18 @@ class Scratch:
 
     def __init__(self, spark: SparkSession, purpose: str) -> None:
         self._spark = spark
-        self._folder = work_folder(spark, purpose)
+        self.folder = work_folder(spark, purpose)
 
     def __enter__(self) -> "Scratch":
         return self
 
     def __exit__(self, *_) -> None:
-        filesystem, path = resolve(self._spark, self._folder)
+        filesystem, path = resolve(self._spark, self.folder)
         filesystem.delete(path, True)
 
     def stage(self, df: DataFrame) -> DataFrame:
         """Writes rows and reads them back, which cuts their lineage."""
-        return _written(df, f"{self._folder}/{uuid.uuid4().hex}")
+        return _written(df, f"{self.folder}/{uuid.uuid4().hex}")
 
 
 @contextmanager

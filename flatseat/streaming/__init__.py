@@ -1,7 +1,7 @@
 """Continuous jobs.
 
-A job that appends rows is a function from streams to a stream, to be written with
-`append_to_parquet`. A job that keeps a summary table returns its writer. Either way the caller
-chooses the trigger. Beside each is a job of (spark, data_dir) that replays a data folder through
-it, stopping and resuming on the way, and returns the final table.
+Each is a function from streams to a writer of stored tables; the caller chooses the trigger. Those
+tables are the only state, so executors hold nothing between batches and a row may be any amount
+late. Beside each writer is a job of (spark, data_dir) that replays a data folder through it,
+stopping and resuming on the way, and returns the final table.
 """

@@ -1,72 +1,91 @@
 """Linking seat choices, as they arrive, to the offers that came shortly before them."""
 
+import math
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from flatseat.functions.pricings import prices_for, quoted_prices
 from flatseat.functions.request import transaction_id
 from flatseat.functions.times import epoch_micros, micros
 from flatseat.operators.filters import filter_null
+from flatseat.operators.joins import salted_join, with_keys
 from flatseat.schema import PRICES
-from flatseat.sources.replay import Replay, play_to_parquet, scattered
+from flatseat.sources.replay import Replay, play, scattered
+from flatseat.sources.store import TableStore
+from flatseat.sources.streams import commit_to_store
 from flatseat.sources.tables import read_choices, read_messages
-from flatseat.streaming.state import drop_repeats, event_time, with_event_time
+from flatseat.sources.workspace import cached, work_folder
+from flatseat.streaming.state import days_around, first_seen, rows_per_day
 
+LINKS, QUOTES, CHOICES = "links", "quotes", "choices"
 
-def attributed_choices(
-    messages: DataFrame,
-    choices: DataFrame,
-    within: timedelta = timedelta(minutes=30),
-    lateness: str | None = None,
-    salts: int = 8,
-) -> DataFrame:
-    """One row per distinct choice and message of its transaction received up to `within` before.
+_MEETING = ("transactionId", "slot")
 
-    Time is cut into slots of that length, and the slot is part of the join key, so a choice meets
-    only messages near it. Within a slot, the messages of a busy transaction id are dealt out over
-    `salts` keys, and each choice, being small, is copied to all of them.
+
+def attribution_writer(
+    messages: DataFrame, choices: DataFrame, path: str, within: timedelta = timedelta(minutes=30)
+) -> DataStreamWriter:
+    """Appends to `links` each choice with each message of its transaction up to `within` before.
+
+    Both sides are stored once, by day. Time is cut into slots of that length, and a batch meets
+    only the stored rows of the transactions and slots that it touches. A busy transaction id is
+    salted in proportion to its rows.
     """
 
     def slot(time: str) -> Column:
         elapsed = epoch_micros(time)
         return elapsed - F.pmod(elapsed, F.lit(micros(within)))
 
-    offers = filter_null(messages, "transaction_id").select(
-        "message_id", transaction_id(), "received_at", quoted_prices().alias("quotes")
-    )
-    reachable_slots = F.array(slot("received_at"), slot("received_at") + micros(within))
-    offers = (
-        with_event_time(offers, "received_at", lateness)
-        .withColumn("offer_salt", F.pmod(F.hash("message_id"), F.lit(salts)))
-        .withColumn("offer_slot", F.explode(reachable_slots))
-    )
-    picks = filter_null(choices, "transaction_id").select(
-        "choice_id", "transaction_id", "chosen_at", "seat_type", "paid"
-    )
-    picks = drop_repeats(picks, ["choice_id"], "chosen_at", lateness, keep_event_time=True)
-    picks = picks.withColumn("salt", F.explode(F.lit(list(range(salts)))))
-
-    offered, chosen = F.col(event_time("received_at")), F.col(event_time("chosen_at"))
-    links = picks.join(
-        offers,
-        (F.col("transaction_id") == F.col("transactionId"))
-        & (slot("chosen_at") == F.col("offer_slot"))
-        & (F.col("salt") == F.col("offer_salt"))
-        & (chosen >= offered)
-        & (chosen <= offered + F.lit(within)),
+    def offers_by_slot(offers: DataFrame) -> DataFrame:
+        return offers.withColumn("slot", slot("received_at"))
+
+    def picks_by_slot(picks: DataFrame) -> DataFrame:
+        picks = picks.withColumn("earliest", F.col("chosen_at") - F.lit(within))
+        return picks.withColumn("slot", F.explode(F.array(slot("earliest"), slot("chosen_at"))))
+
+    def link_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
+        offers, picks = (filter_null(batch, side.columns[0]).select(side.columns) for side in sides)
+        with cached(batch), first_seen(store, CHOICES, picks, "choice_id", ["chosen_at"]) as picks:
+            per_day = rows_per_day(batch)
+            days = days_around(per_day, math.ceil(within / timedelta(days=1)))
+            new_offers, new_picks = offers_by_slot(offers), picks_by_slot(picks)
+            old_offers, old_picks = (
+                with_keys(stored, new.select(*_MEETING), at_most=2 * sum(per_day.values()))
+                for stored, new in (
+                    (offers_by_slot(store.read(QUOTES, days)), new_picks),
+                    (picks_by_slot(store.read(CHOICES, days)), new_offers),
+                )
+            )
+            links = _links([(new_offers, new_picks.union(old_picks)), (old_offers, new_picks)])
+            tables = {LINKS: links, QUOTES: offers, CHOICES: picks}
+            by_day = {name: rows.hint("rebalance", "day") for name, rows in tables.items()}
+            store.commit(by_day, batch_id=batch_id)
+
+    quotes = filter_null(messages, "transaction_id").select(
+        "message_id",
+        transaction_id(),
+        "received_at",
+        quoted_prices().alias("quotes"),
+        F.to_date("received_at").alias("day"),
     )
-    return links.select(
+    chosen = filter_null(choices, "transaction_id").select(
         "choice_id",
-        "message_id",
-        "transactionId",
+        transaction_id(),
         "chosen_at",
-        "received_at",
         "seat_type",
         "paid",
-        F.array_min(prices_for("quotes", F.col("seat_type"))).alias("offered_price"),
+        F.to_date("chosen_at").alias("day"),
     )
+    sides = (quotes, chosen)
+    store = TableStore(messages.sparkSession, path)
+    store.declare({QUOTES: quotes.schema, CHOICES: chosen.schema})
+    nothing = (offers_by_slot(store.read(QUOTES, [])), picks_by_slot(store.read(CHOICES, [])))
+    store.declare({LINKS: _links([nothing]).schema})
+    return commit_to_store(quotes.unionByName(chosen, allowMissingColumns=True), path, link_batch)
 
 
 def stream_choice_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,4 +93,26 @@ def stream_choice_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = read_messages(spark, data_dir, "transaction_id", *PRICES)
     messages = Replay.of_table(archive, scattered("message_id"))
     choices = Replay.of_table(read_choices(spark, data_dir), scattered("choice_id"))
-    return play_to_parquet(attributed_choices(messages.stream, choices.stream), messages, choices)
+    path = work_folder(spark, "attribution")
+    play(attribution_writer(messages.stream, choices.stream, path), messages, choices)
+    return TableStore(spark, path).read(LINKS).drop("day")
+
+
+def _links(meetings: list[tuple[DataFrame, DataFrame]]) -> DataFrame:
+    """The links within each pair of offers and picks, all found in one join."""
+    offers, picks = (
+        reduce(DataFrame.union, (rows.withColumn("meeting", F.lit(n)) for n, rows in enumerate(side)))
+        for side in zip(*meetings)
+    )
+    near = salted_join(offers.drop("day"), picks, [*_MEETING, "meeting"])
+    return near.where(F.col("received_at").between(F.col("earliest"), F.col("chosen_at"))).select(
+        "choice_id",
+        "message_id",
+        "transactionId",
+        "chosen_at",
+        "received_at",
+        "seat_type",
+        "paid",
+        F.array_min(prices_for("quotes", F.col("seat_type"))).alias("offered_price"),
+        "day",
+    )

@@ -10,24 +10,43 @@ from flatseat.functions.times import hour_start
 from flatseat.operators.filters import filter_null
 from flatseat.schema import wire_schema
 from flatseat.sources.payloads import body_bytes, parse_envelopes
-from flatseat.sources.replay import Replay, play, play_to_parquet, scattered
-from flatseat.sources.tables import scan_envelopes
+from flatseat.sources.replay import Replay, play, scattered
+from flatseat.sources.store import TableStore
+from flatseat.sources.streams import commit_envelopes
+from flatseat.sources.tables import capture_order, read_envelopes
 from flatseat.sources.workspace import work_folder
-from flatseat.streaming.state import drop_repeats, keep_summary, read_summary
+from flatseat.streaming.state import first_seen, keep_summary, read_summary
 
+DISTINCT = "messages"
 
-def distinct_messages(envelopes: DataFrame, lateness: str | None = None) -> DataFrame:
-    """One envelope per distinct readable body that has a transaction id.
+
+def distinct_message_writer(
+    envelopes: DataFrame, path: str, days_apart: int | None = None
+) -> DataStreamWriter:
+    """Appends one envelope per distinct readable body that has a transaction id.
 
     Repeated captures and re-sends have the same bytes and are dropped. A re-priced response has
-    other bytes and passes. Only the bodies' SHA-256 digests are remembered.
+    other bytes and passes. Setting `days_apart` shortens the lookup of earlier bodies, and may let
+    a re-send pass that comes more days than that after the original.
     """
-    hashed = envelopes.withColumn("body_sha256", F.sha2("body", 256))
-    distinct = drop_repeats(hashed, ["body_sha256"], "enqueued_at", lateness)
-    parsed = parse_envelopes(distinct, wire_schema("transaction_id"))
-    return filter_null(parsed, "transaction_id").select(
-        "body_sha256", transaction_id(), body_bytes().alias("body_bytes"), *envelopes.columns
-    )
+
+    def described(batch: DataFrame) -> DataFrame:
+        parsed = parse_envelopes(batch, wire_schema("transaction_id"))
+        return filter_null(parsed, "transaction_id").select(
+            F.sha2("body", 256).alias("body_sha256"),
+            transaction_id(),
+            body_bytes().alias("body_bytes"),
+            *batch.drop("split").columns,
+            F.to_date("enqueued_at").alias("day"),
+        )
+
+    def append(store: TableStore, batch: DataFrame, batch_id: int) -> None:
+        messages, order = described(batch), capture_order(batch)
+        with first_seen(store, DISTINCT, messages, "body_sha256", order, days_apart) as new:
+            store.commit({DISTINCT: new}, batch_id=batch_id)
+
+    TableStore(envelopes.sparkSession, path).declare({DISTINCT: described(envelopes).schema})
+    return commit_envelopes(envelopes, path, append)
 
 
 def feed_health_writer(envelopes: DataFrame, path: str) -> DataStreamWriter:
@@ -53,14 +72,16 @@ def feed_health_writer(envelopes: DataFrame, path: str) -> DataStreamWriter:
 
 def stream_dedupe_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streams the envelopes into a table of distinct messages and lists them."""
-    replay = Replay.of_table(scan_envelopes(spark, data_dir), scattered("envelope_id"))
-    messages = play_to_parquet(distinct_messages(replay.stream), replay)
+    replay = Replay.of_table(read_envelopes(spark, data_dir), scattered("envelope_id"))
+    path = work_folder(spark, "distinct-messages")
+    play(distinct_message_writer(replay.stream, path), replay)
+    messages = TableStore(spark, path).read(DISTINCT)
     return messages.select("body_sha256", "transactionId", "body_bytes", "envelope_id")
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streams the envelopes into the hourly health table; late rows update their own hour."""
-    replay = Replay.of_table(scan_envelopes(spark, data_dir), scattered("envelope_id"))
+    replay = Replay.of_table(read_envelopes(spark, data_dir), scattered("envelope_id"))
     path = work_folder(spark, "feed-health")
     play(feed_health_writer(replay.stream, path), replay)
     return read_summary(spark, path).drop("day")

@@ -1,39 +1,88 @@
 """The wide offer table, written continuously as capture files land."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from flatseat.flatten.digest import digest_envelopes
-from flatseat.flatten.options import DEFAULT_OPTIONS, STANDARD_LAYOUT, FlattenOptions, Layout
-from flatseat.flatten.wide import OFFER_OUTLINE, offer_rows, own_tally
-from flatseat.functions.seats import tally_counts
-from flatseat.operators.columns import spread_array
-from flatseat.sources.replay import Replay, play_to_parquet, scattered
-from flatseat.sources.tables import scan_envelopes
-from flatseat.streaming.state import drop_repeats
-
-_OWN_SEATS = ("seat_count", "seats_available")
+from flatseat.flatten.domains import held_names
+from flatseat.flatten.layout import Layout
+from flatseat.flatten.options import DEFAULT_OPTIONS, FlattenOptions
+from flatseat.flatten.wide import OFFER_OUTLINE, offer_rows
+from flatseat.loads.offer_table import OFFERS, OfferTable
+from flatseat.sources.replay import SECOND_LOAD, Replay, play, scattered, two_loads
+from flatseat.sources.store import TableStore
+from flatseat.sources.streams import commit_envelopes
+from flatseat.sources.tables import read_envelopes
+from flatseat.sources.workspace import run_together, work_folder
+from flatseat.streaming.state import first_seen
 
 
-def offer_stream(
+def offer_writer(
     envelopes: DataFrame,
-    layout: Layout = STANDARD_LAYOUT,
+    path: str,
+    layout: Layout = Layout(),
     options: FlattenOptions = DEFAULT_OPTIONS,
-    lateness: str | None = None,
-) -> DataFrame:
-    """The wide offer rows of every distinct envelope; a re-priced transaction gets further rows.
+) -> DataStreamWriter:
+    """Appends the wide offer rows of every distinct envelope; a re-priced transaction gets more.
 
-    `seat_count` and `seats_available` give the seats of the row's own type, which covers types
-    that the fixed layout has no columns for.
+    Attribute keys and seat types without a column in `layout` go to its two maps, so new ones need
+    no restart. Copies of an envelope share its day, and are looked for in that day's rows only.
     """
-    digests = digest_envelopes(envelopes, options)
-    distinct = drop_repeats(digests, ["envelope_id"], "enqueued_at", lateness)
-    rows = offer_rows(distinct.withColumn("seats", F.col("tally")), layout, options)
-    counts = tally_counts(own_tally("seats", options), F.array("resp_pricing_pricingId"))
-    return spread_array(rows.withColumn("seats", counts), "seats", _OWN_SEATS).drop("seats")
+
+    def digests(batch: DataFrame) -> DataFrame:
+        return digest_envelopes(batch, options).withColumn("day", F.to_date("enqueued_at"))
+
+    def append(store: TableStore, batch: DataFrame, batch_id: int) -> None:
+        with first_seen(store, OFFERS, digests(batch), "envelope_id", ["enqueued_at"]) as new:
+            store.commit({OFFERS: offer_rows(new, layout, options)}, batch_id=batch_id)
+
+    store = TableStore(envelopes.sparkSession, path)
+    if not store.has_table(OFFERS):
+        store.declare({OFFERS: offer_rows(digests(envelopes), layout, options).schema})
+    elif Layout.of_table(store.schema(OFFERS)).plain_names != layout.plain_names:
+        raise ValueError(f"{path} was started with other attribute or seat columns")
+    return commit_envelopes(envelopes, path, append)
 
 
 def stream_flatten_offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Streams the envelopes from Avro files into a wide offer table and lists its rows."""
-    replay = Replay.of_captures(scan_envelopes(spark, data_dir), scattered("capture_file"))
-    return play_to_parquet(offer_stream(replay.stream), replay).select(*OFFER_OUTLINE, *_OWN_SEATS)
+    """Streams the envelopes from Avro files into a wide offer table and lists its rows.
+
+    `seat_count` and `seats_available` are those of the row's own seat type.
+    """
+    offers = _streamed(read_envelopes(spark, data_dir))
+    own = Layout.of_table(offers.schema).seats()[F.col("resp_pricing_pricingId")]
+    counts = (F.zeroifnull(own[name]).alias(name) for name in ("seat_count", "seats_available"))
+    return offers.select(*OFFER_OUTLINE, *counts)
+
+
+def offer_table_widening(
+    spark: SparkSession, data_dir: str, cutoff: date = SECOND_LOAD
+) -> DataFrame:
+    """Fills one offer table by loads and one by a stream, and lists the keys and types each holds.
+
+    Neither is told beforehand which attribute keys and seat types will come.
+    """
+    envelopes = read_envelopes(spark, data_dir)
+
+    def loaded() -> DataFrame:
+        table = OfferTable(TableStore(spark, work_folder(spark, "offer-table")))
+        for load in two_loads(envelopes, cutoff):
+            table.append_new(load)
+        return table.rows()
+
+    tables = run_together(spark, [loaded, lambda: _streamed(envelopes)])
+    by_load, by_stream = (
+        held_names(rows).select(F.lit(name).alias("store"), "*")
+        for name, rows in zip(("load", "stream"), tables)
+    )
+    return by_load.union(by_stream)
+
+
+def _streamed(envelopes: DataFrame) -> DataFrame:
+    replay = Replay.of_captures(envelopes, scattered("capture_file"))
+    path = work_folder(envelopes.sparkSession, "streamed-offers")
+    play(offer_writer(replay.stream, path), replay)
+    return TableStore(envelopes.sparkSession, path).read(OFFERS)

@@ -1,59 +1,54 @@
 """The two kinds of memory that streams need: keys already seen, and running summaries."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from flatseat.functions.times import as_instant
+from flatseat.operators.aggregates import count_by_key, dedupe_by_key
+from flatseat.operators.joins import with_keys, without_keys
 from flatseat.sources.store import TableStore
 from flatseat.sources.streams import commit_to_store
 from flatseat.sources.workspace import cached
 
 SUMMARY = "summary"
 
-# The number of tasks over which the copies of one row can be spread.
-_SALTS = 256
 
+@contextmanager
+def first_seen(
+    store: TableStore,
+    table: str,
+    batch: DataFrame,
+    key: str,
+    order_by: Sequence[str],
+    days_apart: int | None = 0,
+) -> Iterator[DataFrame]:
+    """The first row of each key of a batch, unless a table that is divided by `day` has that key.
 
-def event_time(time: str) -> str:
-    """The name of the column that `with_event_time` adds for a time column."""
-    return f"_{time}_instant"
-
-
-def with_event_time(stream: DataFrame, time: str, lateness: str | None) -> DataFrame:
-    """Adds a zoneless time as an instant, with a watermark if a `lateness` such as '5 days' is set.
-
-    A watermark lets Spark forget old state, at the price of ignoring rows later than that. Without
-    one every row counts and state grows with the stream, which calls for the RocksDB state store.
+    The batch is shuffled once, after each task has thinned its own copies. Of the table, only the
+    key column is scanned, and only on days within `days_apart` of the batch; None means all days.
     """
-    timed = stream.withColumn(event_time(time), as_instant(time))
-    return timed if lateness is None else timed.withWatermark(event_time(time), lateness)
+    firsts = dedupe_by_key(batch, [key], order_by)
+    if not store.partitions(table):
+        yield firsts
+        return
+    with cached(firsts):
+        per_day = rows_per_day(firsts)
+        days = None if days_apart is None else days_around(per_day, days_apart)
+        count, stored = sum(per_day.values()), store.read(table, days).select(key)
+        yield without_keys(firsts, with_keys(stored, firsts.select(key), count).distinct(), count)
 
 
-def drop_repeats(
-    stream: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    lateness: str | None = None,
-    keep_event_time: bool = False,
-) -> DataFrame:
-    """Passes on one row per key; `with_event_time` explains `lateness`.
-
-    Streaming deduplication does not combine rows before its shuffle, so a flood of copies would all
-    reach one task. A first, salted pass thins them to a few.
-    """
+def rows_per_day(rows: DataFrame) -> dict[date | None, int]:
+    """How many rows each `day` of a batch has."""
+    return dict(count_by_key(rows, ["day"]).collect())
 
-    def once_per(rows: DataFrame, key: list[str]) -> DataFrame:
-        if lateness is None:
-            return rows.dropDuplicates(key)
-        return rows.dropDuplicatesWithinWatermark(key)
 
-    timed = with_event_time(stream, time, lateness)
-    salted = timed.withColumn("_salt", F.spark_partition_id() % _SALTS)
-    distinct = once_per(once_per(salted, [*keys, "_salt"]).drop("_salt"), list(keys))
-    return distinct if keep_event_time else distinct.drop(event_time(time))
+def days_around(days: Iterable[date | None], apart: int) -> set[date | None]:
+    """The given days and those at most so many days from them."""
+    return {day and day + timedelta(shift) for day in days for shift in range(-apart, apart + 1)}
 
 
 def keep_summary(
@@ -67,8 +62,7 @@ def keep_summary(
 
     Each fact is a summary of one event, and `merges` has the aggregate that combines summaries for
     each of their columns: a sum for a count, a maximum for a latest value. A batch is combined with
-    the stored partitions it touches. The table is the only state, so executors hold nothing between
-    batches and a row may be any amount late. `partition_by` must follow from the keys.
+    the stored partitions it touches. `partition_by` must follow from the keys.
     """
     group = list(dict.fromkeys([partition_by, *keys]))
     aggregates = [merge.alias(name) for name, merge in merges.items()]

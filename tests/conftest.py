@@ -3,9 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from flatseat.session import session_builder
+from flatseat.session import RECOMMENDED_SETTINGS, session_builder
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import archived, rows_of, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -28,8 +28,19 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session")
+def plain_spark(spark):
+    """A session with Spark's own defaults in place of the recommended settings."""
+    session = spark.newSession()
+    for key in filter(session.conf.isModifiable, RECOMMENDED_SETTINGS):
+        session.conf.unset(key)
+    return session
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -46,3 +57,26 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def worked(plain_spark, tmp_path_factory):
+    """Runs a job on a few messages, numbered in order, and gives its sorted rows.
+
+    A message may come as (message, time received). The paid seat types are MAW and PPP.
+    """
+
+    def run(job, *messages, **tables):
+        timed = (message if isinstance(message, tuple) else (message,) for message in messages)
+        data_dir = write_tables(
+            tmp_path_factory.mktemp("worked"),
+            offer_messages=[archived(number, *message) for number, message in enumerate(timed)],
+            seat_types=[
+                {"seat_type": "MAW", "cabin_zone": "forward", "placement": "window"},
+                {"seat_type": "PPP", "cabin_zone": "exit", "placement": "aisle"},
+            ],
+            **tables,
+        )
+        return rows_of(job(plain_spark, data_dir))
+
+    return run

@@ -3,7 +3,10 @@
 It has two passengers, and three segments with one, two and no legs.
 """
 
+from flatseat.schema import STORED_COLUMNS
+
 ROW = "__rule_lookup_row"
+FREE, TAKEN = "SEAT_AVAILABLE", "SEAT_OCCUPIED"
 
 
 def attribute(key, value, *references) -> dict:
@@ -76,3 +79,25 @@ def example_message(transaction_id="T1", price="25.00") -> dict:
         "response.segments": [{"seatMaps": [first_leg]}, {"seatMaps": [second_leg, third_leg]}, {}],
         "response.pricings": [{"pricingId": i, "optionalServices": s} for i, s in services.items()],
     }
+
+
+def varied(transaction_id="T1", **parts) -> dict:
+    """The example with some top-level parts, given by their stored names, replaced."""
+    keys = {column: key for key, column in STORED_COLUMNS.items()}
+    return example_message(transaction_id) | {keys[name]: part for name, part in parts.items()}
+
+
+def pricing(pricing_id, price="1", annotations=None, **terms) -> dict:
+    return {"pricingId": pricing_id, "optionalServices": [service(price, annotations or {}, **terms)]}
+
+
+def flown(transaction_id, *seat_maps, departure="2025-03-12T08:00:00", **parts) -> dict:
+    """A message with one leg of flight F1 for each seat map."""
+    leg = {"flight": "F1", "departureTime": departure, "cabin": "Y"}
+    request, response = [{"seatMaps": [leg] * len(seat_maps)}], [{"seatMaps": list(seat_maps)}]
+    return varied(transaction_id, segments=request, response_segments=response, **parts)
+
+
+def row_of(*statuses) -> dict:
+    """A seat map with seats A, B and so on of type MAW."""
+    return seat_map("1", *(seat(letter, [s], ["101MAW"]) for letter, s in zip("ABCDEF", statuses)))

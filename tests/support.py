@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from flatseat.schema import stored_name
 from flatseat.sources import store
-from flatseat.sources.tables import archive_schema
+from flatseat.sources.tables import CHOICE_KEY, archive_schema
 
 TIME = pa.timestamp("us")
 SCHEMAS = {
@@ -79,6 +79,12 @@ def archived(message_id, message, at="2025-03-10 10:00") -> dict:
     return {"message_id": message_id, "received_at": as_time(at), **stored(message)}
 
 
+def choice(choice_id, seat_type, paid=None, key=("T1", "P0", 0, 0), at="2025-03-10 10:05") -> dict:
+    """A seat choice; `key` says whose seat on which leg it is."""
+    picked = {"choice_id": choice_id, "seat_type": seat_type, "paid": paid, "seat_no": "8A"}
+    return picked | {"chosen_at": as_time(at), **dict(zip(CHOICE_KEY, key))}
+
+
 def as_time(value) -> datetime:
     return datetime.fromisoformat(value) if isinstance(value, str) else value
 

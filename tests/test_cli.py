@@ -38,8 +38,6 @@ def test_run_writes_a_job_result(spark, sample_dir, target):
         ("flatten --declared-schema --standard-columns --keep-empty --output", 24),
         ("ingest --output", 1),
         ("compact --output", 1),
-        ("stream --files-per-batch 1 --table", 12),
-        ("dedupe --table", 1),
     ],
 )
 def test_commands_that_write_parquet(spark, captures, target, command, rows):
@@ -47,6 +45,38 @@ def test_commands_that_write_parquet(spark, captures, target, command, rows):
     assert spark.read.parquet(target).count() == rows
 
 
+@pytest.mark.parametrize(
+    ("command", "table", "rows"),
+    [("stream --files-per-batch 1 --standard-columns", OFFERS, 12), ("dedupe", "messages", 1)],
+)
+def test_commands_that_follow_the_captures(spark, captures, target, command, table, rows):
+    main([*command.split(), "--table", target, "--captures", captures])
+    main(["tidy", "--table", target])
+    assert TableStore(spark, target).read(table).count() == rows
+
+
+def test_the_checks_run_on_ingested_captures(spark, captures, target):
+    main(["ingest", "--captures", captures, "--output", target])
+    expected = {
+        "files": ("0/2025/03/26/000000.avro", 1, 0, 6, 2, 6, 6, 6, 6, 6, 6),
+        "missing_children": ("request_legs", 3, 1, 0, 3),
+        "key_audit": ("row_key", 6, 6, 0, 0, 1),
+        "unpriced_seat_keys": ("T1", "P0", 0, 0, 1, 1),
+        "join_audit": (6, 6, 6, 0, 0, 1),
+    }
+    for check, row in expected.items():
+        main(["check", check, "--ingested", target, "--output", f"{target}-{check}"])
+        assert row in rows_of(spark.read.parquet(f"{target}-{check}"))
+
+
+def test_diff_shows_what_an_option_changes(spark, captures, target):
+    for name, options in {"old": [], "new": ["--match", "all"]}.items():
+        main(["flatten", "--captures", captures, "--output", f"{target}/{name}", *options])
+    main(["diff", "--old", f"{target}/old", "--new", f"{target}/new", "--output", f"{target}/diff"])
+    changes = rows_of(spark.read.parquet(f"{target}/diff"), "change", "changed_columns")
+    assert changes == [("changed", ["osm_promo"])] * 6
+
+
 def test_watch_keeps_the_health_table(spark, captures, target):
     main(["watch", "--captures", captures, "--table", target])
     assert rows_of(read_summary(spark, target), "records", "pricings") == [(1, 3)]

@@ -5,17 +5,23 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from flatseat.flatten.layout import STANDARD_LAYOUT
 from flatseat.jobs import all_jobs, equivalent_sql
 from tests.support import assert_same_table, physical_plan, run_sql
 
 JOBS = all_jobs()
 
+
+def any_sql(job) -> str | None:
+    return equivalent_sql(job) or equivalent_sql(job, standard_columns=True)
+
+
 # Jobs without SQL have tests of their own on the tables that hold rows.
 CASES = [
     (tables, name)
     for tables in ("sample_dir", "awkward_dir", "empty_dir")
     for name, job in JOBS.items()
-    if equivalent_sql(job) or tables == "empty_dir"
+    if any_sql(job) or tables == "empty_dir"
 ]
 
 
@@ -41,7 +47,15 @@ def outcomes(spark, request):
 def test_job(request, outcomes, tables, name):
     plan, rows = outcomes.pop((tables, name)).result()
     assert not re.search("Python|InPandas|InArrow|CartesianProduct|NestedLoop", plan)
-    if statement := equivalent_sql(JOBS[name]):
+    if statement := any_sql(JOBS[name]):
         expected = run_sql(request.getfixturevalue(tables), statement)
         assert expected.num_rows > 0 or tables == "empty_dir"
+        if not equivalent_sql(JOBS[name]):
+            # The job has columns for what occurs in the data, so a standard one may only be missing
+            # if it would be empty or 0 throughout.
+            absent = [column for column in expected.column_names if column not in rows.column_names]
+            assert not any(any(expected[column].to_pylist()) for column in absent)
+            assert set(absent) <= {*STANDARD_LAYOUT.columns, *STANDARD_LAYOUT.attribute_keys}
+            expected = expected.drop(absent)
+            rows = rows.select(expected.column_names)
         assert_same_table(rows, expected)

@@ -9,17 +9,27 @@ from pyspark.sql.types import AtomicType
 
 from flatseat.flatten.digest import REQUEST_JSON, digest_envelopes
 from flatseat.loads.attribute_table import append_requests, read_requests
+from flatseat.loads.body_captures import QUARANTINE, load_bodies, record_outcomes
 from flatseat.loads.ingest import compact, ingest
+from flatseat.loads.merge import SUPERSEDED, compact_store, compare_versions, read_current
 from flatseat.loads.message_archive import MESSAGES, merge_envelopes, store_archive
 from flatseat.loads.normalize import write_normalized
-from flatseat.loads.offer_table import OFFERS, OfferTable, backfill_days, load_new_captures
+from flatseat.loads.offer_table import LEDGER, OFFERS, OfferTable, backfill_days, load_new_captures
 from flatseat.operators.columns import NameClashError
 from flatseat.schema import STORED_COLUMNS
-from flatseat.sources.avro import write_captures
+from flatseat.sources.avro import read_captures, write_bodies, write_captures
 from flatseat.sources.store import TableStore
-from flatseat.sources.tables import scan_envelopes
+from flatseat.sources.tables import read_envelopes
 from tests.example import attribute, example_message
-from tests.support import archived, assert_same_table, envelope, frame, rows_of, stopping_at_publish
+from tests.support import (
+    archived,
+    assert_same_table,
+    envelope,
+    frame,
+    physical_plan,
+    rows_of,
+    stopping_at_publish,
+)
 
 ATTRIBUTES = "request.criteria.optionalServiceMatches"
 
@@ -47,7 +57,7 @@ def deliveries(spark):
 
 def stored_prices(spark, table):
     """(transaction, price, load, rows) for the seat type whose price the tests vary."""
-    offers = TableStore(spark, table).read(OFFERS).where("resp_pricing_pricingId = 'MAW'")
+    offers = OfferTable(TableStore(spark, table)).rows().where("resp_pricing_pricingId = 'MAW'")
     return rows_of(offers.groupBy("transactionId", "optionalServices_price", "load_no").count())
 
 
@@ -56,7 +66,7 @@ def files_of(spark, table, day):
 
 
 def test_every_envelope_lands_in_exactly_one_ingest_output(spark, awkward_dir, table):
-    envelopes = scan_envelopes(spark, awkward_dir)
+    envelopes = read_envelopes(spark, awkward_dir)
     ingest(envelopes, table)
     messages = spark.read.parquet(f"{table}/output=messages")
     quarantine = spark.read.parquet(f"{table}/output=quarantine")
@@ -70,7 +80,7 @@ def test_every_envelope_lands_in_exactly_one_ingest_output(spark, awkward_dir, t
 
 
 def test_compaction_keeps_every_row_in_one_file_per_small_day(spark, awkward_dir, table):
-    envelopes = scan_envelopes(spark, awkward_dir)
+    envelopes = read_envelopes(spark, awkward_dir)
     compacted = compact(envelopes, table)
     assert_same_table(compacted.drop("day").toArrow(), envelopes.toArrow())
     assert [len(list(day.glob("*.parquet"))) for day in Path(table).glob("day=*")] == [1] * 6
@@ -123,6 +133,7 @@ def test_an_upsert_inserts_replaces_and_deletes(spark, deliveries, table):
         deliveries((1, "repriced", "10", 26), (2, "withdrawn", "20", 26), (3, "kept", "30", 27))
     )
     before, untouched_files = stored_prices(spark, table), files_of(spark, table, 27)
+    replaced_files = files_of(spark, table, 26)
 
     second = deliveries(
         (4, "repriced", "11", 28),
@@ -137,11 +148,77 @@ def test_an_upsert_inserts_replaces_and_deletes(spark, deliveries, table):
     expected = [("kept", "30", 1, 6), ("new", "40", 2, 6), ("repriced", "11", 2, 6)]
     offers.upsert(second)
     assert stored_prices(spark, table) == expected
-    assert files_of(spark, table, 27) == untouched_files
+    assert files_of(spark, table, 26) == replaced_files
 
     offers.upsert(second.union(deliveries((8, "withdrawn", "21", 27))))
     assert stored_prices(spark, table) == expected
 
+    compact_store(offers.store)
+    assert stored_prices(spark, table) == expected
+    assert (files_of(spark, table, 26), files_of(spark, table, 27)) == ([], untouched_files)
+    assert not offers.store.partitions(SUPERSEDED)
+
+
+def test_a_small_load_narrows_the_ledger_before_any_shuffle(spark, deliveries, table):
+    offers = OfferTable(TableStore(spark, table))
+    offers.upsert(deliveries((1, "A", "10", 26)))
+    key, version = "transactionId", "envelope_id"
+    incoming = spark.createDataFrame([("A", 2)], [key, version])
+    compared = compare_versions(offers.store, LEDGER, incoming, key, F.col(version))
+    first_stage = physical_plan(compared).split("FileScan")[0].split("- Exchange ")[-1]
+    assert "BroadcastHashJoin" in first_stage and "LeftSemi" in first_stage
+    assert rows_of(compared, "action") == [("updated",)]
+
+
+def test_a_backfill_keeps_what_an_upsert_brought(spark, deliveries, table):
+    offers, days = OfferTable(TableStore(spark, table)), (date(2025, 3, 27), date(2025, 3, 28))
+    first, repriced = deliveries((1, "A", "10", 27)), deliveries((2, "A", "11", 28))
+    offers.append_new(first)
+    offers.upsert(repriced)
+    with pytest.raises(LookupError, match="1 recorded envelope"):
+        offers.rebuild_days(first, *days)
+    offers.rebuild_days(first, days[0], days[0])
+    assert stored_prices(spark, table) == [("A", "11", 2, 6)]
+    offers.rebuild_days(first.union(repriced).union(deliveries((3, "missed", "5", 27))), *days)
+    assert stored_prices(spark, table) == [("A", "11", 4, 6), ("missed", "5", 4, 6)]
+
+
+def land_bodies(spark, root, path: str, bodies) -> None:
+    envelopes = frame(spark, "offer_envelopes", [envelope(*entry) for entry in enumerate(bodies)])
+    write_bodies(envelopes, str(root), F.lit(path))
+
+
+def test_files_of_bare_bodies_are_ordered_by_their_paths(spark, table, tmp_path):
+    offers, landing = OfferTable(TableStore(spark, table)), tmp_path / "landing"
+    for day, prices in ((27, ["10"]), (28, ["11", "12"]), (26, ["9"])):
+        bodies = [example_message(f"T{n}", price) for price in prices for n in range(40)]
+        land_bodies(spark, landing, f"0/2025/03/{day}/120000.avro", bodies)
+        offers.upsert(read_captures(spark, f"{landing}/0/2025/03/{day}"))
+    assert [price for _, price, _, _ in stored_prices(spark, table)] == ["12"] * 40
+    assert rows_of(offers.rows().select("day").distinct()) == [(date(2025, 3, 28),)]
+
+    land_bodies(spark, landing, "0/2025/13/01/120000", [example_message("T0", "1")])
+    with pytest.raises(Exception, match="order is unknown"):
+        offers.upsert(read_captures(spark, str(landing)))
+
+
+def test_equal_damaged_bodies_are_all_quarantined(spark, table, tmp_path):
+    # Damaged on purpose.
+    damaged, landing = [None, b"\xff", b"no answer"] * 5, str(tmp_path / "landing")
+    land_bodies(spark, landing, "0/2025/03/27/120000", [*damaged, *[example_message()] * 2])
+    ingested = ingest(read_captures(spark, landing), str(tmp_path / "ingested"))
+    assert rows_of(ingested.groupBy("output").count()) == [("messages", 2), ("quarantine", 15)]
+
+    land_bodies(spark, landing, "0/2025/02/30/120000", [example_message(price="1")])
+    for _ in range(2):
+        load_bodies(spark, landing, table)
+    store = TableStore(spark, table)
+    kept = rows_of(store.read(QUARANTINE, [date(2025, 3, 27)]), "record_no", "body")
+    assert kept == list(enumerate(damaged))
+    outcomes = rows_of(record_outcomes(store), "status", "record_no", "flat_rows", "price_sum")
+    assert (outcomes[0], outcomes[-1]) == (("current", 16, 12, 390), ("superseded", 15, 0, 0))
+    assert [status for status, *_ in outcomes[1:-1]] == ["quarantined"] * 16
+
 
 def test_a_backfill_replaces_only_its_days_and_may_empty_one(spark, deliveries, table):
     named_only = example_message("named")
@@ -177,7 +254,7 @@ def test_merged_messages_are_stored_whole_and_a_second_merge_changes_nothing(spa
     for actions in (["inserted", "updated", "stale"], ["stale"] * 3):
         taken = merge_envelopes(store, frame(spark, "offer_envelopes", incoming))
         assert rows_of(taken) == list(zip(["new", "older", "tied"], actions))
-        stored = store.read(MESSAGES).select(*STORED_COLUMNS.values())
+        stored = read_current(store, MESSAGES).select(*STORED_COLUMNS.values())
         wanted = expected.select(*STORED_COLUMNS.values())
         assert stored.schema == wanted.schema
         assert_same_table(stored.toArrow(), wanted.toArrow())

@@ -1,14 +1,17 @@
 """Properties of the physical plans that decide how the jobs behave on large input."""
 
 import re
+from unittest import mock
 
 import pytest
 
 from flatseat.flatten.digest import OFFER_PATHS
+from flatseat.flatten.layout import Layout
 from flatseat.flatten.wide import flatten_messages
 from flatseat.jobs import all_jobs
+from flatseat.loads import ingest
 from flatseat.plans.tables.offers import flatten_envelopes
-from flatseat.sources.tables import read_messages, scan_envelopes
+from flatseat.sources.tables import read_messages, read_envelopes
 from tests.support import physical_plan
 
 JOBS = all_jobs()
@@ -56,7 +59,7 @@ def test_the_wide_table_of_stored_messages_needs_no_shuffle(spark, sample_dir):
 
 
 def test_the_wide_table_parses_once_and_shuffles_only_combined_digests(spark, sample_dir):
-    plan = physical_plan(flatten_envelopes(scan_envelopes(spark, sample_dir)))
+    plan = physical_plan(flatten_envelopes(read_envelopes(spark, sample_dir), Layout()))
     after, before = plan.split("- Exchange ")
     assert "Join" not in plan
     assert "partial_min_by" in before
@@ -72,9 +75,20 @@ def test_the_wide_table_parses_once_and_shuffles_only_combined_digests(spark, sa
         ("annotation_vectors", "taxes"),
         ("seat_availability", "seatid"),
         ("choice_sets", "annotations"),
+        ("pricing_offers", "annotations"),
+        ("pricing_offers", "value_stringvalue"),
+        ("pricing_offers", "departuretime"),
         ("late_arrival_audit", "body"),
     ],
 )
 def test_scans_skip_the_fields_that_a_job_does_not_use(spark, sample_dir, name, unread):
     schemas = re.findall(r"ReadSchema: (.*)", physical_plan(JOBS[name](spark, sample_dir)))
     assert schemas and not any(unread in schema for schema in schemas)
+
+
+def test_ingest_parses_before_its_only_shuffle_and_keeps_no_sound_body(spark, sample_dir):
+    with mock.patch.object(ingest, "parquet_sink", lambda rows, *_, **__: rows):
+        rows = ingest.ingest(read_envelopes(spark, sample_dir), "never written")
+    after, before = physical_plan(rows).split("- Exchange ")
+    assert "from_json" in before and "from_json" not in after
+    assert re.search(r"CASE WHEN NOT \(status#\d+ = ok\) THEN body#\d+ END", before)

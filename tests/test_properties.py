@@ -5,7 +5,7 @@ from collections import Counter
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from flatseat.flatten.options import STANDARD_LAYOUT
+from flatseat.flatten.layout import Layout
 from flatseat.flatten.request import attribute_rows
 from flatseat.plans.tables.offers import flatten_envelopes
 from tests.awkward import Dice, awkward_message
@@ -21,11 +21,12 @@ a_few_examples = settings(max_examples=3, deadline=None, derandomize=True, datab
 def test_repeating_and_reordering_envelopes_changes_nothing(spark, messages):
     rows = [envelope(number, message) for number, message in enumerate(messages)]
     resent = [envelope(len(rows) + number, message) for number, message in enumerate(messages)]
-    once = flatten_envelopes(frame(spark, "offer_envelopes", rows)).toArrow()
+    table = flatten_envelopes(frame(spark, "offer_envelopes", rows))
+    once = table.toArrow()
     jumbled = frame(spark, "offer_envelopes", resent + rows[::-1] + rows).repartition(5)
     assert_same_table(flatten_envelopes(jumbled).toArrow(), once)
     for row in once.to_pylist():
-        for name in STANDARD_LAYOUT.seat_types:
+        for name in Layout.of_table(table.schema).seat_types:
             assert row[f"{name}_available"] <= row[f"{name}_count"]
 
 

@@ -1,10 +1,15 @@
 """Capture files, payloads, schema inference and plain Parquet output."""
 
 import json
+import os
+from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from flatseat.operators.aggregates import DomainTooLargeError
+from flatseat.plans.audits.feed import payload_schema_drift, payload_schema_inference
 from flatseat.plans.steps.reading import declared_messages, inferred_messages
 from flatseat.plans.tables.offers import (
     flatten_capture_files,
@@ -12,14 +17,23 @@ from flatseat.plans.tables.offers import (
     flatten_offers_inferred,
 )
 from flatseat.schema import STORED_COLUMNS, wire_schema
-from flatseat.sources.avro import AVRO, avro_scan, read_captures, write_captures
+from flatseat.sources.avro import AVRO, avro_scan, read_captures, write_bodies, write_captures
 from flatseat.sources.inference import field_profile, infer_schema
 from flatseat.sources.parquet import parquet_sink
 from flatseat.sources.payloads import json_parse_declared, parse_envelopes
-from flatseat.sources.tables import scan_envelopes
+from flatseat.sources.tables import read_envelopes
 from tests.awkward import DAMAGED_BODIES
 from tests.example import example_message
-from tests.support import assert_same_table, envelope, frame, read_json_object, rows_of, table_rows
+from tests.support import (
+    assert_same_table,
+    envelope,
+    frame,
+    read_json_object,
+    rows_of,
+    setting,
+    table_rows,
+    write_tables,
+)
 
 # Made up for the test: texts that a lax JSON parser would let through.
 NEARLY_JSON = [
@@ -30,6 +44,7 @@ NEARLY_JSON = [
     b'{"a": 1},{"b": 2}',
     b'{"a": 1}]}',
     b'{"a": 1}],"b":[{"c": 2}',
+    b'{"request.transactionId":"T3"},{"__end_of_frame":""}]} junk',
     b'{"response.pricings": [{"pricingId": tru}], "request.transactionId": "T1"}',
     b'{"undeclared": {"deep": [1, }}',
 ]
@@ -62,25 +77,71 @@ def test_a_declared_parse_keeps_unreadable_text(spark):
     assert rows_of(parsed) == [(0, 1, None, None), (1, None, None, '{"a.b": 1')]
 
 
-def test_the_field_profile_of_unusual_shapes(spark):
+def test_the_field_profile_of_unusual_shapes(plain_spark):
     rows = texts(
-        spark,
+        plain_spark,
         {"n": 1, "x": 1, "mixed": {"inner": 1}, "grid": [[{"v": None}], None], "none": None},
         {"n": 2, "x": 2.0, "mixed": [1], "grid": [[{"v": True}, {"v": False}]], "bare": []},
-        {"N": {}, "OBJECT<`": [1, "a"]},
+        {"N": {}, "OBJECT<` [é]": [1, "a"], "quoted": '{"not": ["an object"]}', "digits": "12"},
         '{"unreadable": 1} 2',
+        '{"unreadable": "bad \\q escape"}',
+        '{"unreadable": "raw \n break"}',
     )
     assert rows_of(field_profile(rows.union(rows), "text", "id")) == [
-        (["N"], "struct", 1),
-        (["OBJECT<`"], "array<string>", 1),
-        (["bare"], "array<string>", 1),
-        (["grid"], "array<array<struct>>", 2),
-        (["grid", "v"], "boolean", 1),
-        (["mixed"], "string", 2),
-        (["n"], "bigint", 2),
-        (["none"], "string", 0),
-        (["x"], "double", 2),
+        ("N", "struct", 1),
+        ("OBJECT<` [é]", "array<string>", 1),
+        ("bare", "array<string>", 1),
+        ("digits", "string", 1),
+        ("grid", "array<array<struct>>", 2),
+        ("grid/v", "boolean", 1),
+        ("mixed", "string", 2),
+        ("n", "bigint", 2),
+        ("none", "string", 0),
+        ("quoted", "string", 1),
+        ("x", "double", 2),
+    ]
+
+
+@pytest.fixture(scope="module")
+def unusual_dir(tmp_path_factory):
+    bodies = [
+        b'{"trace": {"hop": 1, "hop": 2}, "a.b": 1, "a-b": 2, "timing": {"ms": 1, "MS": 2}}',
+        b'{"a-b": 1e2, "huge": 123456789012345678901234, "Timing": true, "envelope_id": "own"}',
     ]
+    envelopes = [envelope(*entry) for entry in enumerate(bodies)]
+    return write_tables(tmp_path_factory.mktemp("unusual"), offer_envelopes=envelopes)
+
+
+def test_repeated_keys_twin_paths_and_huge_integers_are_profiled(plain_spark, unusual_dir):
+    assert rows_of(payload_schema_inference(plain_spark, unusual_dir)) == [
+        ("Timing", "boolean", 1),
+        ("a-b", "double", 2),
+        ("envelope_id", "string", 1),
+        ("huge", "bigint", 1),
+        ("timing", "struct", 1),
+        ("timing/MS", "bigint", 1),
+        ("timing/ms", "bigint", 1),
+        ("trace", "struct", 1),
+        ("trace/hop", "bigint", 1),
+    ]
+    drift = rows_of(payload_schema_drift(plain_spark, unusual_dir), "field_name", "json_kind")
+    assert {("trace", "object"), ("huge", "number"), ("a.b", "number")} < set(drift)
+
+
+def test_inferred_names_that_clash_are_numbered(plain_spark, unusual_dir):
+    first, second = inferred_messages(plain_spark, unusual_dir).orderBy("envelope_id").collect()
+    assert (first.timing_2.asDict(), first.a_b, first["a-b"]) == ({"MS": 2, "ms_2": 1}, 1, 2)
+    assert (second.Timing, second.envelope_id_2) == (True, "own")
+    assert second.huge == "123456789012345678901234"
+
+
+def test_an_object_with_ids_as_keys_limits_only_real_columns(plain_spark):
+    rows = texts(plain_spark, *({"by_id": {f"{n}-{i}": i for i in range(4000)}} for n in range(3)))
+    assert field_profile(rows, "text", "id").count() == 12_001
+    wanted = StructType.fromDDL("other string")
+    assert infer_schema(rows, "text", wanted) == wanted
+    with pytest.raises(DomainTooLargeError):
+        infer_schema(rows, "text")
 
 
 def test_inference_fills_in_wanted_fields_that_the_data_lacks(spark):
@@ -122,7 +183,7 @@ def test_parsed_payloads_hold_what_python_reads_in_them(spark, request, job, tab
 
 
 def test_captures_come_back_byte_for_byte_from_a_dated_tree(spark, awkward_dir, tmp_path):
-    envelopes, root = scan_envelopes(spark, awkward_dir), tmp_path / "tree"
+    envelopes, root = read_envelopes(spark, awkward_dir), tmp_path / "tree"
     write_captures(envelopes, str(root))
     files = list(root.rglob("part-*"))
     assert {file.suffix for file in files} == {"", ".avro"}
@@ -144,16 +205,31 @@ def test_files_that_hold_only_bodies_can_be_flattened(spark, tmp_path):
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
-def test_the_inferred_table_has_the_declared_rows_and_further_columns(spark, request, tables):
+def test_the_inferred_table_equals_the_declared_one(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    inferred = flatten_offers_inferred(spark, data_dir).toArrow()
-    declared = flatten_offers(spark, data_dir).toArrow()
-    shared = [name for name in declared.column_names if name in inferred.column_names]
-    assert_same_table(inferred.select(shared), declared.select(shared))
-    assert not any(any(declared[name].to_pylist()) for name in declared.drop(shared).column_names)
+    inferred = flatten_offers_inferred(spark, data_dir).drop("envelope_id", "pricing_idx").toArrow()
+    assert_same_table(inferred, flatten_offers(spark, data_dir).toArrow())
     assert {"osm_région", "osm_meal.kind v2"} <= set(inferred.column_names)
 
 
+def test_bodies_are_numbered_through_all_splits_of_a_file(spark, tmp_path):
+    body = F.concat(F.format_string("%05d", "id"), F.sha2(F.col("id").cast("string"), 512))
+    bodies = spark.range(5000).select("id", body.cast("binary")).toDF("envelope_id", "body")
+    write_bodies(bodies, str(tmp_path), F.lit("7/2025/03/30/023000"))
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "100k"):
+        records = read_captures(spark, str(tmp_path))
+    assert [int(body[:5]) for _, body in rows_of(records, "record_no", "body")] == [*range(5000)]
+    assert rows_of(records.groupBy("capture_file", "enqueued_at").agg(F.max("record_no"))) == [
+        ("7/2025/03/30/023000", datetime(2025, 3, 30, 2, 30), 4999)
+    ]
+
+
+def test_an_undated_file_takes_the_time_of_its_last_change(spark, tmp_path):
+    write_bodies(frame(spark, "offer_envelopes", [envelope(1, b"")]), str(tmp_path), F.lit("loose"))
+    os.utime(tmp_path / "loose", (0, 86_400))
+    assert rows_of(read_captures(spark, str(tmp_path)), "enqueued_at") == [(datetime(1970, 1, 2),)]
+
+
 def test_the_parquet_sink_never_replaces_a_table(spark, tmp_path):
     rows, path = spark.range(3), str(tmp_path / "table")
     assert parquet_sink(rows, path).count() == 3

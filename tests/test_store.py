@@ -76,3 +76,10 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         work_folder(SimpleNamespace(conf={}, sparkContext=context), "anything")
+
+
+def test_the_newest_of_any_number_of_versions_is_found(spark, path):
+    store, schema = TableStore(spark, path), rows(spark).schema
+    for version in range(20):
+        assert TableStore(spark, path).version == version
+        store.declare({f"t{version}": schema})

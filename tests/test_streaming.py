@@ -1,4 +1,4 @@
-"""Streams under late rows, floods of copies, watermarks and stops."""
+"""Streams under late rows, floods of copies and stops."""
 
 import hashlib
 from datetime import datetime
@@ -7,26 +7,38 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from flatseat.sources.replay import Replay, play_to_parquet
-from flatseat.sources.streams import append_to_parquet, drain, state_sized_for
-from flatseat.sources.tables import scan_envelopes
-from flatseat.streaming.attribution import attributed_choices
-from flatseat.streaming.feed import distinct_messages, feed_health_writer, stream_dedupe_messages
-from flatseat.streaming.offers import offer_stream
-from flatseat.streaming.state import drop_repeats, read_summary
+from flatseat.loads.offer_table import OFFERS
+from flatseat.sources.replay import Replay, play
+from flatseat.sources.store import TableStore
+from flatseat.sources.streams import drain
+from flatseat.sources.tables import read_envelopes
+from flatseat.streaming.attribution import CHOICES, LINKS, QUOTES, attribution_writer
+from flatseat.streaming.feed import (
+    DISTINCT,
+    distinct_message_writer,
+    feed_health_writer,
+    stream_dedupe_messages,
+)
+from flatseat.streaming.offers import offer_writer
+from flatseat.streaming.state import first_seen, read_summary
 from tests.example import example_message
 from tests.support import (
     archived,
     as_time,
     envelope,
     frame,
+    physical_plan,
     read_json_object,
     rows_of,
-    setting,
     stopping_at_publish,
 )
 
 
+@pytest.fixture
+def path(tmp_path):
+    return str(tmp_path / "table")
+
+
 def waves(spark, table, *batches):
     """A replay in which each list of rows is one wave."""
     rows = [row for batch in batches for row in batch]
@@ -39,7 +51,7 @@ def waves(spark, table, *batches):
 def test_distinct_messages_match_brute_force(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     expected, digest_of = set(), {}
-    for number, body in rows_of(scan_envelopes(spark, data_dir), "envelope_id", "body"):
+    for number, body in rows_of(read_envelopes(spark, data_dir), "envelope_id", "body"):
         transaction = (read_json_object(body) or {}).get("request.transactionId")
         if transaction is not None:
             digest_of[number] = hashlib.sha256(body).hexdigest()
@@ -50,47 +62,37 @@ def test_distinct_messages_match_brute_force(spark, request, tables):
     assert all(digest_of[number] == digest for digest, _, _, number in passed)
 
 
-def test_an_envelope_captured_again_after_a_restart_adds_no_rows(spark):
+@pytest.mark.parametrize("published", [False, True])
+def test_an_envelope_captured_again_or_a_stop_adds_no_rows(spark, path, published):
     first, repriced = envelope(1, example_message()), envelope(2, example_message(price="30"))
     very_late = envelope(3, example_message("T2"), "2020-01-01 00:00")
     replay = waves(spark, "offer_envelopes", [first, first], [repriced, first], [very_late])
-    rows = play_to_parquet(offer_stream(replay.stream), replay)
-    seats = rows.groupBy("envelope_id", "resp_pricing_pricingId", "seat_count", "seats_available")
-    assert rows_of(seats.count()) == [
-        (number, *offer) for number in (1, 2, 3) for offer in [("MAW", 3, 1, 6), ("PPP", 1, 1, 6)]
-    ]
-
-
-def test_a_flood_of_copies_is_thinned_before_it_meets_in_one_task(spark, tmp_path):
-    copies = spark.range(4000, numPartitions=8).selectExpr("1 id", "TIMESTAMP_NTZ '2025-01-01' t")
-    replay = Replay.of_table(copies, F.lit(0))
     replay.land(0)
-    writer = append_to_parquet(drop_repeats(replay.stream, ["id"], "t"), str(tmp_path / "out"))
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
-    final, salted = query.lastProgress.stateOperators
-    assert (salted.numRowsTotal, final.numRowsTotal) == (8, 1)
-    assert final.customMetrics["numDroppedDuplicateRows"] == 7
+    with stopping_at_publish(published):
+        drain(offer_writer(replay.stream, path))
+    play(offer_writer(replay.stream, path), replay)
+    offers = TableStore(spark, path).read(OFFERS).groupBy("envelope_id", "resp_pricing_pricingId")
+    assert rows_of(offers.count()) == [(n, name, 6) for n in (1, 2, 3) for name in ("MAW", "PPP")]
 
 
-@pytest.mark.parametrize(("size", "partitions"), [(0, 2), (2**35, 1024), (2**50, 5000)])
-def test_state_partitions_follow_the_input_up_to_the_session_setting(spark, size, partitions):
-    key = "spark.sql.shuffle.partitions"
-    with setting(spark, key, 5000):
-        with state_sized_for(spark, size):
-            assert int(spark.conf.get(key)) == partitions
-        assert int(spark.conf.get(key)) == 5000
+def test_a_flood_of_copies_is_thinned_before_its_only_shuffle(spark, path):
+    copies = spark.range(4000, numPartitions=8).selectExpr("id % 2 key", "id", "current_date() day")
+    store = TableStore(spark, path)
+    with first_seen(store, "seen", copies.where("key = 0"), "key", ["id"]) as new:
+        _, before = physical_plan(new).split("- Exchange ")
+        assert "partial_min_by" in before
+        store.commit({"seen": new})
+    with first_seen(store, "seen", copies, "key", ["id"]) as new:
+        assert rows_of(new, "id") == [(1,)]
 
 
-def test_a_lateness_bound_ignores_only_rows_beyond_it(spark):
-    def message(number, transaction, day):
-        return envelope(number, example_message(transaction), f"2025-03-{day} 10:00")
+def test_a_bound_on_days_apart_lets_only_distant_resends_pass(spark, path):
+    def resent(number, day):
+        return [envelope(number, example_message(), f"2025-03-{day} 10:00")]
 
-    last_wave = [message(3, "on time", 20), message(4, "late", 17), message(5, "too late", 10)]
-    first_waves = [message(1, "on time", 20)], [message(2, "next", 21)]
-    replay = waves(spark, "offer_envelopes", *first_waves, last_wave)
-    passed = play_to_parquet(distinct_messages(replay.stream, lateness="5 days"), replay)
-    assert rows_of(passed, "envelope_id") == [(1,), (2,), (4,)]
+    replay = waves(spark, "offer_envelopes", resent(1, 20), resent(2, 15), resent(3, 26))
+    play(distinct_message_writer(replay.stream, path, days_apart=5), replay)
+    assert rows_of(TableStore(spark, path).read(DISTINCT), "envelope_id") == [(1,), (3,)]
 
 
 @pytest.mark.parametrize("published", [False, True])
@@ -112,18 +114,18 @@ def test_a_summary_counts_a_replayed_batch_once(spark, tmp_path, published):
     ]
 
 
-@pytest.mark.parametrize("lateness", [None, "1 day"])
-def test_a_choice_links_to_messages_up_to_half_an_hour_before_it(spark, lateness):
-    times = ["10:19:59.999999", "10:20", "10:50", "10:50:00.000001"]
+def test_a_choice_links_to_messages_up_to_half_an_hour_before_it(spark, path):
+    times = ["10 23:49:59.999999", "10 23:50", "11 00:20", "11 00:20:00.000001"]
     picks = [
         {"choice_id": number, "transaction_id": "T1", "seat_type": "MAW"}
-        | {"chosen_at": as_time(f"2025-03-10 {at}")}
+        | {"chosen_at": as_time(f"2025-03-{at}")}
         for number, at in enumerate(times)
     ]
-    offer = archived(7, example_message(), "2025-03-10 10:20")
+    offer = archived(7, example_message(), "2025-03-10 23:50")
     messages = waves(spark, "offer_messages", [], [offer])
     choices = waves(spark, "seat_choices", picks[:2], [], picks)
-    links = attributed_choices(messages.stream, choices.stream, lateness=lateness)
-    table = play_to_parquet(links, messages, choices)
-    linked = rows_of(table, "choice_id", "message_id", "offered_price")
+    play(attribution_writer(messages.stream, choices.stream, path), messages, choices)
+    store = TableStore(spark, path)
+    linked = rows_of(store.read(LINKS), "choice_id", "message_id", "offered_price")
     assert linked == [(1, 7, Decimal("25.00")), (2, 7, Decimal("25.00"))]
+    assert [store.read(side).count() for side in (QUOTES, CHOICES)] == [1, 4]

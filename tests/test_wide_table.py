@@ -2,7 +2,8 @@
 
 import pytest
 
-from flatseat.flatten.options import FlattenOptions, Layout
+from flatseat.flatten.layout import Layout
+from flatseat.flatten.options import FlattenOptions
 from flatseat.flatten.request import header_rows, leg_rows, passenger_rows, segment_rows
 from flatseat.flatten.seats import inventory_rows
 from flatseat.operators.aggregates import DomainTooLargeError
@@ -11,7 +12,7 @@ from flatseat.plans.tables.offers import flatten_envelopes
 from tests.example import attribute, example_message, seat
 from tests.support import archived, envelope, frame, setting
 
-LAYOUT = Layout(["miles", "promo", "tier", "trip"], ["MAW", "PPP"])
+LAYOUT = Layout(["miles", "promo", "tier", "trip"], ["MAW", "PPP"], keep_others=False)
 PASSENGERS = "request.criteria.passengers"
 SEGMENTS = "request.criteria.segments"
 ATTRIBUTES = "request.criteria.optionalServiceMatches"
@@ -173,12 +174,46 @@ def test_any_text_can_become_a_column_name(flatten, message):
 def test_found_names_that_clash_stop_the_job_or_are_numbered_by_rarity(flatten, message):
     message[ATTRIBUTES].append(attribute("Tier", "rare"))
     with pytest.raises(NameClashError, match="osm_Tier"):
-        flatten(message, layout=None)
-    rows = flatten(message, example_message("T2"), layout=None, number_clashes=True)
+        flatten(message, layout=None, number_clashes=False)
+    rows = flatten(message, example_message("T2"), layout=None)
     assert distinct(rows, "transactionId", "osm_Tier_2") == {("T1", ("rare",)), ("T2", ())}
     assert distinct(rows, "osm_tier") == {(("GOLD",),), ((),)}
 
 
+def test_what_a_declared_layout_does_not_list_is_kept_in_maps(flatten, message):
+    row = flatten(message, layout=Layout(["tier"], ["PPP"]))[0]
+    assert (row["passengerId"], row["osm_tier"], row["PPP_count"]) == ("P0", ["GOLD"], 1)
+    assert dict(row["other_attributes"]) == {"trip": ["OW"], "miles": ["500.5"]}
+    assert dict(row["other_seats"]) == {"MAW": {"seat_count": 3, "seats_available": 1}}
+
+
+def test_widening_never_renames_a_column():
+    first = Layout().widened(["tier", "Tier"], ["osm"])
+    second = first.widened(["Tier_2", "count", "tier"], ["OSM"])
+    assert first.plain_names.items() < second.plain_names.items()
+    assert second.attribute_columns == ["osm_tier", "osm_Tier_2", "osm_Tier_2_2", "osm_count_2"]
+    assert second.seat_columns == ["osm_count", "osm_available", "OSM_count_3", "OSM_available_2"]
+
+
+def test_itinerary_fields_and_aligned_rows_can_be_added(flatten, message):
+    legs = [{"distance": 10, "aircraft": "A1"}], [None, {"distance": 30, "aircraftFamily": "F"}]
+    service = message["response.pricings"][0]["optionalServices"][0]
+    service["segments"] = [{"legs": own} for own in legs]
+    service["annotations"].append({"name": "__rule_lookup_row_9ZZ", "values": ["x"]})
+    rows = flatten(message, itinerary=True, row_vectors=True)
+    assert distinct(rows, "resp_pricing_pricingId", "table_names", "table_rows") == {
+        ("MAW", ("1GL", "9ZZ", "2AB"), (7, None, 3)),
+        ("PPP", (), ()),
+    }
+    described = [row for row in rows if row["resp_pricing_pricingId"] == "MAW"]
+    fields = ("seg_idx", "seg_seatMaps_idx", "distance", "aircraft", "aircraftFamily")
+    assert distinct(described, *fields) == {
+        (0, 0, 10, "A1", None),
+        (1, 0, None, None, None),
+        (1, 1, 30, None, "F"),
+    }
+
+
 def test_a_declared_layout_refuses_clashing_names():
     with pytest.raises(NameClashError, match="osm_Tier"):
         Layout(["tier", "Tier"])
