@@ -49,6 +49,14 @@ def broadcast_if_small(table: DataFrame, rows: int | None = None) -> DataFrame:
     return F.broadcast(table) if rows <= MAX_BROADCAST_ROWS else table.hint("merge")
 
 
+def in_sample(rank: Column, rows: int, total: int) -> Column:
+    """Whether a 64-bit hash is low enough to be among the `rows` lowest of `total`, with a margin.
+
+    Filtering by it before a sorted limit keeps each task from sending on `rows` candidates.
+    """
+    return rank / 2.0**64 + 0.5 <= (2 * rows + 100) / max(total, 1)
+
+
 def map_batches(df: DataFrame, compute: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """`mapInArrow` for functions of this library."""
     supply_library(df.sparkSession)

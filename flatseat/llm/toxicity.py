@@ -23,7 +23,15 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from flatseat.llm.arrays import GOLDEN, from_binary, offsets_of, opens_run, to_binary, to_lists
-from flatseat.llm.frames import Batches, chunks, id_of, map_batches, text_of, with_computed
+from flatseat.llm.frames import (
+    Batches,
+    chunks,
+    id_of,
+    in_sample,
+    map_batches,
+    text_of,
+    with_computed,
+)
 from flatseat.operators.columns import quoted
 from flatseat.sources.workspace import Scratch
 
@@ -108,7 +116,8 @@ def _sample(
 ) -> DataFrame:
     toxic = F.col(quoted(label_col)).cast("double") > 0
     marks = labels.select(id_of(id_col).alias("id"), toxic.alias("toxic")).dropna()
-    chosen = marks.distinct().orderBy(F.xxhash64("id"), F.desc("toxic")).limit(rows)
+    drawn = marks.where(in_sample(F.xxhash64("id"), rows, marks.count())).distinct()
+    chosen = drawn.orderBy(F.xxhash64("id"), F.desc("toxic")).limit(rows)
     texts = docs.select(id_of(id_col).alias("id"), text_of(text_col).alias("text"))
     return texts.join(F.broadcast(chosen), "id").groupBy("text").agg(F.max("toxic").alias("toxic"))
 
