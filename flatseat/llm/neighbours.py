@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from flatseat.llm.arrays import from_binary, positions, run_offsets, to_binary
+from flatseat.llm.arrays import from_binary, opens_run, positions, run_offsets, to_binary
 from flatseat.llm.frames import Batches, id_of, supply_library, with_computed
 from flatseat.operators.columns import quoted
 from flatseat.sources.workspace import stage
@@ -25,6 +25,7 @@ from flatseat.sources.workspace import stage
 # The most numbers in one of a task's intermediate matrices.
 _MATRIX_CELLS = 1 << 21
 _MATCHES = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+_NEAREST_FIRST = [("query_id", "ascending"), ("score", "descending"), ("vec_id", "ascending")]
 
 
 @dataclass(frozen=True)
@@ -116,7 +117,7 @@ def nearest_neighbours(
 
     Each block of queries meets each shard of the index in one task, which passes on only its best
     `k` per query. Both are dealt by id, so copies of one vector spread evenly. Queries are left
-    out on the same grounds as indexed rows. Rows that repeat an id count as one, with its best score.
+    out on the same grounds as indexed rows. Rows that repeat an id count once, at their best score.
     """
     spark = queries.sparkSession
     supply_library(spark)
@@ -164,7 +165,7 @@ def _search_tile(
 ) -> pa.Table:
     """Walks a shard piece by piece, raising each query's bar as better vectors turn up."""
     best = [_MATCHES.empty_table()]
-    pieces = shard.combine_chunks().to_batches(8192)
+    pieces = _without_spare_copies(shard, k + 1).combine_chunks().to_batches(8192)
     for queries in filter(len, block.combine_chunks().to_batches(_MATRIX_CELLS // 8192)):
         found = _MATCHES.empty_table()
         for piece in filter(len, pieces):
@@ -173,6 +174,18 @@ def _search_tile(
     return _top(pa.concat_tables(best), k)
 
 
+def _without_spare_copies(shard: pa.Table, needed: int) -> pa.Table:
+    """Of equal vectors only those with the smallest ids, since the others lose every tie."""
+    if not len(shard):
+        return shard
+    vectors, ids = _matrix(shard["vector"].combine_chunks()), shard["id"].to_numpy()
+    whole = to_binary(vectors.ravel(), np.arange(len(ids) + 1) * vectors.shape[1])
+    content = whole.dictionary_encode().indices.to_numpy()
+    order = np.lexsort((ids, content))
+    order = order[opens_run(content[order], ids[order])]
+    return shard.take(order[positions(run_offsets(content[order])) < needed])
+
+
 def _search_piece(
     queries: pa.RecordBatch,
     piece: pa.RecordBatch,
@@ -219,7 +232,7 @@ def _top(matches: pa.Table, k: int) -> pa.Table:
     """The best `k` distinct vectors of each query, sorted by query and then nearest first."""
     pairs = matches.group_by(["query_id", "vec_id"], use_threads=False)
     best = pairs.aggregate([("score", "max")]).rename_columns({"score_max": "score"})
-    best = best.sort_by([("query_id", "ascending"), ("score", "descending"), ("vec_id", "ascending")])
+    best = best.sort_by(_NEAREST_FIRST)
     return best.filter(positions(run_offsets(best["query_id"].to_numpy())) < k)
 
 

@@ -49,8 +49,9 @@ def test_unusable_vectors_ties_and_repeated_rows(spark):
 
 
 def test_copies_of_one_vector_rank_by_id(spark):
-    table = embeddings(spark, [(i, [0.3, 0.1, 0.7]) for i in range(300)])
-    found = nearest_neighbours(build_index(table), table.where("vec_id = 1"), 3, exclude_own_id=True)
+    table = embeddings(spark, [(i, [0.3, 0.1, 0.7]) for i in range(300)] * 5)
+    asked = table.where("vec_id = 1")
+    found = nearest_neighbours(build_index(table), asked, 3, exclude_own_id=True)
     assert rows_of(found, "rank", "vec_id") == [(1, 0), (2, 2), (3, 3)]
 
 
