@@ -51,7 +51,7 @@ def column_sources(digests: DataFrame, options: FlattenOptions = DEFAULT_OPTIONS
 def discover_layout(
     digests: DataFrame, options: FlattenOptions = DEFAULT_OPTIONS, known: Layout = NO_COLUMNS
 ) -> Layout:
-    """The `known` layout with further columns for everything else in the digests, found in one pass.
+    """The `known` layout with columns for everything else in the digests, found in one pass.
 
     New columns are in alphabetical order. Of spellings that differ only in case the commonest comes
     first, so it is the one that keeps its plain name under `number_clashes`.

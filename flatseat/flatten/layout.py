@@ -40,14 +40,15 @@ class Layout:
     @classmethod
     def of_table(cls, schema: StructType) -> "Layout":
         """The layout with which a wide table was written."""
-        lists, numbers = (
-            {f.metadata.get(_PLAIN_NAME, f.name): f.name for f in schema if type(f.dataType) is kind}
-            for kind in (ArrayType, IntegerType)
-        )
+        fields = [(field.metadata.get(_PLAIN_NAME, field.name), field) for field in schema]
+        lists = {plain: f.name for plain, f in fields if isinstance(f.dataType, ArrayType)}
+        numbers = {plain: f.name for plain, f in fields if isinstance(f.dataType, IntegerType)}
+        count, available = SEAT_SUFFIXES
         keys = [n.removeprefix(ATTRIBUTE_PREFIX) for n in lists if n.startswith(ATTRIBUTE_PREFIX)]
-        counted = (n.removesuffix(SEAT_SUFFIXES[0]) for n in numbers if n.endswith(SEAT_SUFFIXES[0]))
-        types = [name for name in counted if name + SEAT_SUFFIXES[1] in numbers]
-        names = [*map(lists.get, _plain_names(keys, ())), *map(numbers.get, _plain_names((), types))]
+        counted = (name.removesuffix(count) for name in numbers if name.endswith(count))
+        types = [name for name in counted if name + available in numbers]
+        names = [lists[plain] for plain in _plain_names(keys, ())]
+        names += [numbers[plain] for plain in _plain_names((), types)]
         return cls(keys, types, OTHER_ATTRIBUTES in schema.names, names)
 
     @property

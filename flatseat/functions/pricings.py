@@ -68,7 +68,7 @@ def annotation_values(annotations: ColumnOrName) -> Column:
 
 
 def row_numbers(annotations: ColumnOrName) -> Column:
-    """For each annotation its first value as an integer, or null, so they line up with the labels."""
+    """Each annotation's first value as an integer or null, so that they line up with the labels."""
     return F.transform(annotations, lambda a: lenient_int(first_element(a["values"])))
 
 

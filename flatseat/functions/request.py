@@ -107,9 +107,8 @@ def attribute_references(attributes: ColumnOrName = "service_matches") -> Column
 
     def described(attribute: Column) -> Column:
         value = merge_typed_value(attribute["value_numbervalue"], attribute["value_stringvalue"])
-        return F.transform(
-            attribute["references"], lambda r: record(key=attribute["key"], value=value, **_scope(r))
-        )
+        own = {"key": attribute["key"], "value": value}
+        return F.transform(attribute["references"], lambda r: record(**own, **_scope(r)))
 
     return flat_map(attributes, described)
 

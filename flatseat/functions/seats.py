@@ -96,7 +96,9 @@ def seat_tally(seats: Column) -> Column:
     def tally(marks: Column) -> Column:
         def entry(name: Column) -> Column:
             free, taken = (count_of(marks, F.concat(F.lit(flag), name)) for flag in "10")
-            return bind(free, lambda n: record(seat_type=name, seat_count=n + taken, seats_available=n))
+            return bind(
+                free, lambda n: record(seat_type=name, seat_count=n + taken, seats_available=n)
+            )
 
         types = F.transform(F.array_distinct(marks), lambda mark: F.substr(mark, F.lit(2)))
         return F.transform(F.array_distinct(types), entry)

@@ -57,7 +57,7 @@ def load_bodies(
 
 
 def record_outcomes(store: TableStore) -> DataFrame:
-    """Each record that `load_bodies` has seen: its `status`, and its rows and prices in the table."""
+    """Each record that `load_bodies` has seen: its `status`, and its stored rows and prices."""
     figures = (
         read_current(store, OFFERS)
         .groupBy("transactionId")
@@ -71,7 +71,9 @@ def record_outcomes(store: TableStore) -> DataFrame:
     rejected = store.read(QUARANTINE).drop("body")
     records = store.read(RECORDS).unionByName(rejected, allowMissingColumns=True)
     status = first_that_holds(
-        quarantined=F.isnull("transactionId"), current=F.isnotnull("load_no"), superseded=F.lit(True)
+        quarantined=F.isnull("transactionId"),
+        current=F.isnotnull("load_no"),
+        superseded=F.lit(True),
     )
     return shuffle_join(records, current, _PLACE, "left").select(
         *_PLACE,
@@ -87,7 +89,8 @@ def body_only_capture_load(
 ) -> DataFrame:
     """Loads the bodies alone into a new offer table in two runs and tells what became of each."""
     name = F.col("capture_file")
-    replay = Replay.of_bodies(read_envelopes(spark, data_dir), load_number(captured_at(name), cutoff))
+    load = load_number(captured_at(name), cutoff)
+    replay = Replay.of_bodies(read_envelopes(spark, data_dir), load)
     table = work_folder(spark, "offer-table")
     for load_no in (1, 2, 2):
         replay.land(load_no)

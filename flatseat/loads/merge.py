@@ -72,6 +72,8 @@ def compact_store(store: TableStore) -> None:
     tables = [table for table in store.tables if table != SUPERSEDED]
     scattered = (store.partitions(table, min_writes=2) for table in tables)
     if untidy := store.partitions(SUPERSEDED).union(*scattered):
-        current = {table: read_current(store, table, untidy) for table in tables}
-        even = {table: rows.hint("rebalance", store.partition_by) for table, rows in current.items()}
-        replace_partitions(store, even, untidy)
+        current = {
+            table: read_current(store, table, untidy).hint("rebalance", store.partition_by)
+            for table in tables
+        }
+        replace_partitions(store, current, untidy)

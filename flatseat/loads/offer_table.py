@@ -123,7 +123,7 @@ class OfferTable:
         start, end = midnight(first_day), midnight(last_day + timedelta(1))
         in_range = (F.col("enqueued_at") >= start) & (F.col("enqueued_at") < end)
 
-        recorded = self.transactions(days).select(_KEY, "envelope_id", F.lit(True).alias("recorded"))
+        recorded = self.transactions(days).selectExpr(_KEY, "envelope_id", "true AS recorded")
         expected, unrecorded = recorded.count(), F.isnull("recorded")
         marked = self._digests(envelopes.where(in_range)).join(
             broadcast_if_small(recorded, expected), [_KEY, "envelope_id"], "left"
@@ -131,8 +131,9 @@ class OfferTable:
         with cached(first_delivery(marked, unrecorded, *capture_order(envelopes))) as chosen:
             found, others = chosen.agg(F.count("recorded"), F.count_if(unrecorded)).first()
             if found < expected:
-                raise LookupError(f"{expected - found} recorded envelopes are not among those given")
-            ledger, ids = self.store.read(LEDGER).select(_KEY), chosen.where(unrecorded).select(_KEY)
+                raise LookupError(f"{expected - found} recorded envelopes were not given")
+            ledger = self.store.read(LEDGER).select(_KEY)
+            ids = chosen.where(unrecorded).select(_KEY)
             with cached(with_keys(ledger, ids, others)) as of_other_days:
                 rebuilt = without_keys(chosen, of_other_days, others).drop("recorded")
                 replace_partitions(self.store, self._tables(rebuilt), days)

@@ -54,8 +54,8 @@ def flatten_envelopes(
 ) -> DataFrame:
     """The wide offer table, taking each transaction from its first readable envelope.
 
-    Bodies are parsed once, and the only shuffle moves digests. These are staged, and every attribute
-    key and seat type found in them gets columns. With a `layout` the whole job is a single pass.
+    Bodies are parsed once, and the only shuffle moves digests. These are staged, and every
+    attribute key and seat type in them gets columns. With a `layout` the job is a single pass.
     """
     digests = _chosen_digests(envelopes, options)
     if layout is None:
@@ -146,7 +146,7 @@ def flatten_offers_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_offer_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Writes the wide offer table with each leg's itinerary and aligned catalog rows, and lists them."""
+    """Writes the wide offer table with itinerary fields and aligned catalog rows; lists those."""
     options = FlattenOptions(itinerary=True, row_vectors=True)
     output = work_folder(spark, "offers")
     return write_offers(read_envelopes(spark, data_dir), output, options=options).select(

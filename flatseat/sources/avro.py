@@ -43,8 +43,8 @@ def read_captures(spark: SparkSession, path: str, scratch: Scratch | None = None
 
 def captured_at(path: ColumnOrName) -> Column:
     """The time with which a capture file's path ends; null if there is none or it is impossible."""
-    written = F.regexp_replace(F.regexp_extract(path, DATED_NAME, 0), DATED_NAME, "$1-$2-$3 $4:$5:$6")
-    return written.try_cast("timestamp_ntz")
+    name = F.regexp_extract(path, DATED_NAME, 0)
+    return F.regexp_replace(name, DATED_NAME, "$1-$2-$3 $4:$5:$6").try_cast("timestamp_ntz")
 
 
 def with_origin(records: DataFrame) -> DataFrame:
@@ -117,7 +117,7 @@ def write_captures(envelopes: DataFrame, root: str, group_by: Sequence[str] = ()
 
 
 def write_bodies(envelopes: DataFrame, root: str, path: Column) -> None:
-    """Writes one Avro file at each relative `path`, with nothing but its bodies in capture order."""
+    """Writes one Avro file at each relative `path`, with only its bodies, in capture order."""
     spark = envelopes.sparkSession
     with Scratch(spark, "bodies") as scratch:
         by_file = (

@@ -116,7 +116,8 @@ def field_profile(df: DataFrame, text: str, row_id: str, dot: str = ".") -> Data
 
     node, kind = F.col("node"), F.col("kind")
     lists = F.length(F.regexp_extract(node, r"\[*$", 0))
-    leaf = F.when(kind == "huge", "bigint").when(kind.isin("null", "mixed"), "string").otherwise(kind)
+    renamed = first_that_holds(bigint=kind == "huge", string=kind.isin("null", "mixed"))
+    leaf = F.coalesce(renamed, kind)
     written = F.concat(F.repeat(F.lit("array<"), lists), leaf, F.repeat(F.lit(">"), lists))
     types = _unmixed(counts.where(kind != "filled")).where(kind != "array")
     return (
@@ -155,14 +156,14 @@ def _nodes(
     Equal outlines under one path are opened once, which leaves little of a long regular list.
     """
     declared = dict(_declared_nodes("", wanted)) if wanted is not None else {}
-    containers = [path for path, kind in declared.items() if isinstance(kind, ArrayType | StructType)]
+    containers = [n for n, kind in declared.items() if isinstance(kind, ArrayType | StructType)]
 
     def members(path: Column, values: Column, rename: Callable | None = None) -> Column:
         def member(entry: Column) -> Column:
             key = rename(entry["key"]) if rename else entry["key"]
             child = F.concat(path, F.lit("/"), F.url_encode(key))
-            found = _entry(child, entry["value"])
-            return F.when(child.isin(*declared) | ~path.isin(containers), found) if declared else found
+            is_wanted = child.isin(*declared) | ~path.isin(containers) if declared else F.lit(True)
+            return F.when(is_wanted, _entry(child, entry["value"]))
 
         return F.array_compact(F.transform(F.map_entries(values), member))
 

@@ -95,7 +95,7 @@ def parse_into(
     """The id, time and `capture_order` of each readable body, and the columns `describe(message)`.
 
     Parsing and describing are one expression, so the whole message is never built as a row. With
-    `keep_all`, every envelope stays with its `body`, and the new columns of an unreadable one are null.
+    `keep_all`, every envelope stays with its `body`; an unreadable one gets nulls.
     """
     readable = F.array_compact(F.array(parse_object(_decoded("body"), schema, stored_type(schema))))
     described = F.transform(readable, lambda message: record(**describe(message)))

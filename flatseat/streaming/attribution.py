@@ -100,10 +100,12 @@ def stream_choice_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _links(meetings: list[tuple[DataFrame, DataFrame]]) -> DataFrame:
     """The links within each pair of offers and picks, all found in one join."""
-    offers, picks = (
-        reduce(DataFrame.union, (rows.withColumn("meeting", F.lit(n)) for n, rows in enumerate(side)))
-        for side in zip(*meetings)
-    )
+
+    def numbered(side: tuple[DataFrame, ...]) -> DataFrame:
+        parts = (rows.withColumn("meeting", F.lit(number)) for number, rows in enumerate(side))
+        return reduce(DataFrame.union, parts)
+
+    offers, picks = map(numbered, zip(*meetings))
     near = salted_join(offers.drop("day"), picks, [*_MEETING, "meeting"])
     return near.where(F.col("received_at").between(F.col("earliest"), F.col("chosen_at"))).select(
         "choice_id",

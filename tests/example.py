@@ -88,7 +88,8 @@ def varied(transaction_id="T1", **parts) -> dict:
 
 
 def pricing(pricing_id, price="1", annotations=None, **terms) -> dict:
-    return {"pricingId": pricing_id, "optionalServices": [service(price, annotations or {}, **terms)]}
+    services = [service(price, annotations or {}, **terms)]
+    return {"pricingId": pricing_id, "optionalServices": services}
 
 
 def flown(transaction_id, *seat_maps, departure="2025-03-12T08:00:00", **parts) -> dict:

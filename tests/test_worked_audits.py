@@ -36,12 +36,13 @@ def test_drift_tells_each_kind_and_the_day_it_first_came(worked):
 
 
 def test_a_vanishing_message_gets_the_first_reason_that_holds(worked):
+    without_legs = {"tripSegmentReference": "2"}
     cases = {
         "no_transaction_id": varied(None, passengers=None),
         "no_passenger": varied(passengers=[{"id": "P0"}, {"ptcs": ["ADT"]}], segments=None),
         "no_segment": varied(segments=[]),
         "no_leg": varied(segments=[{"seatMaps": []}], service_matches=None),
-        "no_attribute": varied(service_matches=[attribute("a", "x", {"tripSegmentReference": "2"})]),
+        "no_attribute": varied(service_matches=[attribute("a", "x", without_legs)]),
         "no_seats": flown("T1", seat_map("1", seat("A", [FREE])), pricings=None),
         "no_pricing": varied(pricings=[]),
         "no_annotation": varied(pricings=[pricing("101MAW", annotations={"RFISC": ["x"]})]),

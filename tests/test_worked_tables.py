@@ -105,7 +105,8 @@ def test_ancillaries_are_unlisted_types_on_segments_without_legs(worked):
 
 
 def test_every_leg_row_carries_the_marks_of_the_whole_message(worked):
-    legs = seat_map("1", seat("A", [FREE, TAKEN], ["101BHA"])), seat_map("2", seat("A", [FREE], ["9"]))
+    twice_marked, unlisted = seat("A", [FREE, TAKEN], ["101BHA"]), seat("A", [FREE], ["9"])
+    legs = seat_map("1", twice_marked), seat_map("2", unlisted)
     passengers = [{"id": None, "ptcs": ["ADT", "MIL"]}, {"id": "without a code"}]
     messages = flown("T1", *legs, passengers=passengers), flown("T2", row_of("SEAT_BLOCKED"))
     counts = (2, 1, *[0] * 28)
