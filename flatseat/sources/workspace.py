@@ -28,20 +28,23 @@ def stage(df: DataFrame, purpose: str) -> DataFrame:
 
 
 class Scratch:
-    """Staged tables that last only as long as a `with` block.
+    """Staged and cached tables that last only as long as a `with` block.
 
-    They lie in a new folder of their own inside the shared folder, which is removed at the end of
-    the block. Whatever must outlive the block is written with `stage` before it ends.
+    The staged ones lie in a new folder inside the shared folder, which is removed at the end of the
+    block. Whatever must outlive the block is written with `stage` before it ends.
     """
 
     def __init__(self, spark: SparkSession, purpose: str) -> None:
         self._spark = spark
+        self._cached: list[DataFrame] = []
         self.folder = work_folder(spark, purpose)
 
     def __enter__(self) -> "Scratch":
         return self
 
     def __exit__(self, *_) -> None:
+        for df in reversed(self._cached):
+            df.unpersist()
         filesystem, path = resolve(self._spark, self.folder)
         filesystem.delete(path, True)
 
@@ -49,6 +52,11 @@ class Scratch:
         """Writes rows and reads them back, which cuts their lineage."""
         return _written(df, f"{self.folder}/{uuid.uuid4().hex}")
 
+    def cache(self, df: DataFrame) -> DataFrame:
+        """Caches rows that are quickly made again from staged ones if an executor is lost."""
+        self._cached.append(df)
+        return df.persist()
+
 
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
