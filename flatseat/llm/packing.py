@@ -5,14 +5,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from flatseat.llm.arrays import offsets_of, to_binary, to_lists
+from flatseat.llm.arrays import offsets_of, to_binary
 from flatseat.llm.frames import Batches, chunks, id_of, map_batches, text_of
+from flatseat.llm.token_ids import TextEncoder, WordEncoder
 from flatseat.sources.workspace import stage
 
 # Token ids are stored as unsigned little-endian 32-bit integers, as data loaders read them.
@@ -42,15 +41,15 @@ def pack_documents(
     Every document ends with `end_id`, so a null or empty text is one token. A long text spans as
     many sequences as it needs. Each row is packed, also if its id is null or repeated.
 
-    Set `by_word` if the tokenizer discards white space and never merges across it. Each distinct
-    word of a batch is then tokenised once, which gives the same ids several times faster.
+    Set `by_word` if the tokenizer drops white space and splits off punctuation. Each distinct word
+    of a batch is then tokenised once, which gives the same ids several times faster.
     """
     if sequence_length < 1:
         raise ValueError("sequence_length must be positive")
-    spark = docs.sparkSession
-    definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
+    encoder = (WordEncoder if by_word else TextEncoder)(Path(tokenizer_file).read_text("utf-8"))
+    encoder = docs.sparkSession.sparkContext.broadcast(encoder)
     texts = docs.select(id_of(id_col).alias("doc_id"), text_of(text_col).alias("text"))
-    tokenise = partial(_tokenise, definition=definition, end_id=end_id, by_word=by_word)
+    tokenise = partial(_tokenise, encoder=encoder, end_id=end_id)
     schema = "doc_id bigint, doc_tokens bigint, ids binary, part int, tokens_before bigint"
     tokenised = stage(map_batches(texts, tokenise, schema), "tokens")
 
@@ -104,11 +103,10 @@ def _partition_offsets(tokenised: DataFrame) -> DataFrame:
     return tokenised.sparkSession.createDataFrame(table)
 
 
-def _tokenise(batches: Batches, definition: Broadcast, end_id: int, by_word: bool) -> Batches:
-    tokenizer, total = None, 0
-    for batch in chunks(batches, "text", 40 << 20):
-        tokenizer = tokenizer or _whole_text_tokenizer(definition.value)
-        for rows, ids, offsets in (_encode_words if by_word else _encode_texts)(tokenizer, batch):
+def _tokenise(batches: Batches, encoder: Broadcast, end_id: int) -> Batches:
+    total = 0
+    for batch in chunks(batches, "text", 20 << 20):
+        for rows, ids, offsets in encoder.value.encode(batch):
             ids = np.insert(ids, offsets[1:], end_id)
             offsets = offsets + np.arange(len(offsets))
             yield pa.record_batch(
@@ -121,32 +119,3 @@ def _tokenise(batches: Batches, definition: Broadcast, end_id: int, by_word: boo
                 }
             )
             total += offsets[-1]
-
-
-def _whole_text_tokenizer(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
-def _encode_texts(tokenizer: Tokenizer, batch: pa.RecordBatch):
-    """Yields slices of a batch with their token ids and offsets."""
-    for rows in chunks([batch], "text", 128 << 10):
-        encodings = tokenizer.encode_batch_fast(rows["text"].to_pylist(), add_special_tokens=False)
-        lists = pa.array([encoding.ids for encoding in encodings], pa.large_list(pa.uint32()))
-        yield rows, lists.values.to_numpy(), lists.offsets.to_numpy()
-
-
-def _encode_words(tokenizer: Tokenizer, batch: pa.RecordBatch):
-    """Like `_encode_texts`, but looks each word up among the encoded distinct words."""
-    words = pc.ascii_split_whitespace(batch["text"])
-    word_offsets = words.offsets.to_numpy()
-    words = words.values.dictionary_encode()
-    encoded = _encode_texts(tokenizer, pa.record_batch({"text": words.dictionary}))
-    ids_of_word = pa.concat_arrays([to_lists(ids, offsets) for _, ids, offsets in encoded])
-    batch = batch.append_column("words", to_lists(words.indices, word_offsets))
-    for rows in chunks([batch], "text", 2 << 20):
-        ids = ids_of_word.take(rows["words"].flatten())
-        first_words = offsets_of(rows["words"].value_lengths().to_numpy())
-        yield rows, ids.values.to_numpy(), ids.offsets.to_numpy()[first_words].astype(np.int64)

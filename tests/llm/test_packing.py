@@ -1,11 +1,16 @@
 import zlib
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import example, given, settings
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from flatseat.llm import jobs
 from flatseat.llm.packing import ID_TYPE, assemble_sequences, pack_documents
+from flatseat.llm.token_ids import WordEncoder
 from tests.llm.corpus import ODD_TEXTS, documents, numbered, prose, tokenizer_file, with_clutter
 from tests.support import physical_plan, rows_of, table_rows
 
@@ -21,7 +26,8 @@ def encoded(name: str, texts) -> list[list[int]]:
 def test_sequences_are_the_concatenated_documents(spark, name, by_word):
     texts = [*ODD_TEXTS, "It's <|endoftext|> ΟΔΟΣ 12 'll", " ".join(prose(0, 20_000))]
     docs = with_clutter(documents(spark, texts), "ids", "offset", "part")
-    pieces = pack_documents(docs, tokenizer_file(name), end_id=1, sequence_length=64, by_word=by_word)
+    tokenizer = tokenizer_file(name)
+    pieces = pack_documents(docs, tokenizer, end_id=1, sequence_length=64, by_word=by_word)
     sequences = rows_of(assemble_sequences(pieces, pad_id=7, sequence_length=64))
     tokens = encoded(name, texts)
     stream = sum(tokens, [])
@@ -33,6 +39,24 @@ def test_sequences_are_the_concatenated_documents(spark, name, by_word):
         assert sum(parts, []) == np.frombuffer(ids, ID_TYPE)[:n_tokens].tolist()
 
 
+@pytest.fixture(scope="module")
+def encoders():
+    definition = Path(tokenizer_file(WORD_BPE)).read_text("utf-8")
+    return WordEncoder(definition), Tokenizer.from_str(definition)
+
+
+FRAGMENTS = st.sampled_from([" ", "the", "'s", "'", ".", "!!", "İ", "Σ", "<|endoftext|>", "7"])
+
+
+@given(parts=st.lists(FRAGMENTS | st.characters(max_codepoint=0x540) | st.text(max_size=2)))
+@example(parts=[f"{c} {c}{c}, x{c}x " for c in map(chr, range(0x540))])
+@settings(deadline=None, max_examples=500)
+def test_encoding_by_word_gives_the_ids_of_the_whole_text(encoders, parts):
+    (by_word, tokenizer), text = encoders, "".join(parts)
+    [(_, ids, _)] = by_word.encode(pa.record_batch({"text": [text]}))
+    assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_every_row_is_packed_whatever_its_id(spark):
     docs = numbered(spark, [(1, "a"), (1, "a"), (None, None)])
     pieces = pack_documents(docs, tokenizer_file(WORD_BPE), end_id=1, sequence_length=3)
