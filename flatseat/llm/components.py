@@ -5,7 +5,7 @@ kept as (high, low) with high > low. Both steps keep the components and add no e
 logarithmic number of them each component is a star around its smallest node.
 """
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatseat.llm.frames import broadcast_if_small
@@ -17,34 +17,33 @@ def connected_components(
 ) -> DataFrame:
     """Gives each linked node (`id`) the smallest node it can reach (`component`).
 
-    `links` has two integer columns. Their direction and repeats do not matter, and links with a
-    null end or from a node to itself are ignored. The result is read from `scratch`. A task never
-    has to gather more than about `max_neighbours` edges of one node.
+    `links` has two integer columns and is read more than once. Direction and repeats do not matter,
+    and links with a null end or from a node to itself are ignored. The result lives in `scratch`. A
+    task never has to gather more than about `max_neighbours` edges of one node.
     """
     one, other = links.columns
     edges = links.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
     edges = edges.where(F.col("high") > F.col("low"))
     while True:
-        edges = scratch.stage(edges.distinct())
-        seen = Observation()
-        nodes = scratch.stage(_nodes(edges, seen))
-        if not seen.get["unsettled"]:
+        nodes = scratch.cache(_nodes(edges))
+        count, settled = nodes.agg(F.count("*"), F.count_if("settled")).first()
+        if settled == count:
             return nodes.select(F.col("node").alias("id"), F.col("least").alias("component"))
-        nodes = broadcast_if_small(nodes, seen.get["nodes"])
-        edges = _small_star(_large_star(edges, nodes), nodes, max_neighbours)
+        nodes = broadcast_if_small(nodes, count)
+        edges = scratch.stage(_small_star(_large_star(edges, nodes), nodes, max_neighbours))
 
 
-def _nodes(edges: DataFrame, seen: Observation) -> DataFrame:
-    """Each node with the least of itself and its neighbours, and its count of smaller ones."""
+def _nodes(edges: DataFrame) -> DataFrame:
+    """Each node with the least of itself and its neighbours, and its edges to smaller ones.
+
+    In a star every node is `settled`: it has no smaller neighbour, or a single neighbour.
+    """
     ends = edges.select(F.explode(F.array("high", "low")).alias("node"), "low")
-    nodes = ends.groupBy("node").agg(
+    return ends.groupBy("node").agg(
         F.min("low").alias("least"),
         F.count_if(F.col("low") < F.col("node")).alias("smaller"),
-        F.count("*").alias("degree"),
+        (F.min("low") == F.max("low")).alias("settled"),
     )
-    # In a star, a node with a smaller neighbour has no other.
-    unsettled = F.count_if((F.col("smaller") > 0) & (F.col("degree") > 1))
-    return nodes.observe(seen, unsettled.alias("unsettled"), F.count("*").alias("nodes"))
 
 
 def _large_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -60,7 +59,8 @@ def _small_star(edges: DataFrame, nodes: DataFrame, max_neighbours: int) -> Data
     """
     slices = F.ceil(F.col("smaller") / max_neighbours).alias("slices")
     sliced = edges.join(nodes.select(F.col("node").alias("high"), slices), "high")
-    neighbours = Window.partitionBy("high", F.pmod(F.xxhash64("low"), F.col("slices")))
-    sliced = sliced.withColumn("least", F.min("low").over(neighbours))
-    moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return sliced.select(moved.alias("high"), F.col("least").alias("low"))
+    stars = sliced.groupBy("high", F.pmod(F.xxhash64("low"), F.col("slices")).alias("slice")).agg(
+        F.min("low").alias("least"), F.collect_set("low").alias("lows")
+    )
+    moved = F.array_append(F.array_remove("lows", F.col("least")), F.col("high"))
+    return stars.select(F.explode(moved).alias("high"), F.col("least").alias("low"))

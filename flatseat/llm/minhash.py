@@ -128,7 +128,7 @@ def _families(signatures: DataFrame, method: MinHash, scratch: Scratch) -> DataF
         F.xxhash64("band", band).alias("bucket"), "id"
     )
     # Near copies meet in most bands. Naming a bucket after its members verifies them only once.
-    shared = scratch.stage(
+    shared = scratch.cache(
         banded.groupBy("bucket")
         .agg(F.count("*").alias("members"), F.bit_xor(F.xxhash64("id")).alias("group"))
         .where(F.col("members") > 1)
@@ -136,7 +136,7 @@ def _families(signatures: DataFrame, method: MinHash, scratch: Scratch) -> DataF
     )
     met = banded.join(broadcast_if_small(shared), "bucket").select("group", "id").distinct()
     numbered = F.transform("minima", lambda value, i: F.shiftleft(i.cast("bigint"), 32) + value)
-    members = signatures.join(broadcast_if_small(scratch.stage(met)), "id").select(
+    members = signatures.join(broadcast_if_small(scratch.cache(met)), "id").select(
         "group", "id", numbered.alias("features")
     )
     agreement = Fraction(method.min_agreement, 2 * method.hashes - method.min_agreement)
@@ -182,7 +182,9 @@ def _with_sets(batches: Batches, width: int) -> Batches:
     for batch in chunks(batches, "text", 1 << 20):
         shingles, offsets = _shingle_sets(batch["text"], width)
         features = to_lists(shingles.view(np.int64), offsets)
-        yield pa.record_batch({"group": batch["component"], "id": batch["id"], "features": features})
+        yield pa.record_batch(
+            {"group": batch["component"], "id": batch["id"], "features": features}
+        )
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -10,18 +10,24 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flatseat.llm.arrays import offsets_of, opens_run, owners, run_offsets
+from flatseat.functions.arrays import flat_map, record
+from flatseat.llm.arrays import mix, offsets_of, opens_run, owners, reduce_each, run_offsets
 from flatseat.llm.components import connected_components
-from flatseat.llm.frames import Batches, broadcast_if_small, map_groups
+from flatseat.llm.frames import Batches, broadcast_if_small, map_batches, map_groups
 from flatseat.sources.workspace import Scratch
 
 # A set takes the room of one more member in a block for each this many features.
 _FEATURES_PER_MEMBER = 1000
 # About this many members of a large group are copied into all of its blocks.
 _ANCHORS = 32
+# A feature with more holders in one batch counts as shared, which can only add comparisons.
+_FEW_HOLDERS = 32
+# A member's class is a sum of these flags. Two members that share a flag need no comparison: both
+# have too many features of their own to resemble each other, or both are already connected.
+_DISTINCTIVE, _IN_MAIN = 1, 2
 
 
 def similar_components(
@@ -34,27 +40,29 @@ def similar_components(
 
     A group of up to `block_members` is one tile. A larger one is dealt into blocks that share a
     few anchors, so a crowd of near copies becomes one component with linear work. No link is lost:
-    whoever stays outside the group's main component is then compared with every block, unless it
-    has too many features of its own to resemble anyone.
+    whoever stays outside the group's main component is then compared with every block, except where
+    the number of its features that no other component has already rules out a link.
     """
-    room = 1 + F.size("features") / _FEATURES_PER_MEMBER
-    members = scratch.stage(members.withColumn("load", room / block_members))
+    capacity = block_members * _FEATURES_PER_MEMBER
+    members = scratch.stage(members.withColumn("load", _FEATURES_PER_MEMBER + F.size("features")))
     sizes = members.groupBy("group").agg(
-        F.count("*").alias("members"), F.ceil(F.sum("load")).alias("blocks")
+        F.count("*").alias("members"), F.ceil(F.sum("load") / capacity).alias("blocks")
     )
-    crowds = scratch.stage(sizes.where(F.col("blocks") > 1))
+    crowds = scratch.cache(sizes.where(F.col("blocks") > 1))
     crowd_count = crowds.count()
     sized = members.join(broadcast_if_small(crowds, crowd_count), "group", "left")
-    components = connected_components(_link_tiles(_blocks(sized), threshold), scratch)
+    links = scratch.stage(_link_tiles(_blocks(sized), threshold))
+    components = connected_components(links, scratch)
     if not crowd_count:
         return components
 
-    crowded = _able_to_link(sized.where(F.col("blocks") > 1), threshold)
-    labelled = crowded.join(broadcast_if_small(components), "id", "left").select(
-        "group", "id", "features", "load", F.coalesce("component", "id").alias("component")
-    )
-    links = scratch.stage(_link_tiles(_block_pairs(scratch.stage(labelled), scratch), threshold))
-    return components if links.isEmpty() else connected_components(components.union(links), scratch)
+    crowded = sized.where(F.col("blocks") > 1).join(broadcast_if_small(components), "id", "left")
+    labelled = crowded.withColumn("component", F.coalesce("component", "id"))
+    candidates = scratch.stage(_able_to_link(labelled, threshold))
+    links = scratch.stage(_link_tiles(_block_pairs(candidates, crowd_count, capacity), threshold))
+    if links.isEmpty():
+        return components
+    return connected_components(components.union(links), scratch)
 
 
 def _blocks(sized: DataFrame) -> DataFrame:
@@ -68,41 +76,79 @@ def _blocks(sized: DataFrame) -> DataFrame:
 
 
 def _able_to_link(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """The members that share enough of their features with the rest of their group."""
+    """The members that share enough of their features with other components of their group.
+
+    Two sets reach the threshold t only if their ratios of private to shared features add up to at
+    most (1 - t) / t. A member that takes more than half of that allowance is `distinctive`.
+    """
+    members = members.withColumn("member", F.xxhash64("id", "features"))
+    sightings = map_batches(
+        members.select("group", "member", "component", "features"),
+        _sightings,
+        "feature bigint, group bigint, member bigint, component bigint",
+    )
+    holders, component = Window.partitionBy("feature"), F.col("component")
+    alone = F.min(component).over(holders) == F.max(component).over(holders)
     private = (
-        members.select("group", "id", F.explode("features").alias("feature"))
-        .groupBy("group", "feature")
-        .agg(F.count("*").alias("holders"), F.min("id").alias("id"))
-        .where(F.col("holders") == 1)
-        .groupBy("group", "id")
-        .agg(F.count("*").alias("private"))
+        sightings.withColumn("private", alone & F.every(component.isNotNull()).over(holders))
+        .distinct()
+        .groupBy("group", "member")
+        .agg(F.count_if("private").alias("private"))
+    )
+    own = F.zeroifnull("private")
+    taken = own * threshold.numerator
+    allowance = (F.size("features") - own) * (threshold.denominator - threshold.numerator)
+    counted = members.join(private.hint("merge"), ["group", "member"], "left")
+    return counted.where(taken <= allowance).select(
+        "group", "id", "features", "load", "component", (2 * taken > allowance).alias("distinctive")
     )
-    size = F.size("features").cast("bigint")
-    shared = size - F.coalesce("private", F.lit(0))
-    counted = members.join(private.hint("merge"), ["group", "id"], "left")
-    return counted.where(shared * threshold.denominator >= size * threshold.numerator)
 
 
-def _block_pairs(labelled: DataFrame, scratch: Scratch) -> DataFrame:
-    """A tile for each two blocks of a group, except where both lie in its main component.
+def _sightings(batches: Batches) -> Batches:
+    """Each holder of a feature that is private within a batch; one blank row for a shared one."""
+    for batch in filter(len, batches):
+        member = owners(offsets_of(batch["features"].value_lengths().to_numpy()))
+        salts = mix(batch["group"].to_numpy().view(np.uint64)).view(np.int64)
+        features = batch["features"].flatten().to_numpy() ^ salts[member]
+        order = np.argsort(features)
+        features, member = features[order], member[order]
+        runs, component = run_offsets(features), batch["component"].to_numpy()[member]
+        least, most = (reduce_each(of, component, runs) for of in (np.minimum, np.maximum))
+        shared = np.repeat((least < most) | (np.diff(runs) > _FEW_HOLDERS), np.diff(runs))
+        sent = ~shared | opens_run(features)
+        holders = batch.drop_columns("features").take(pa.array(member[sent], mask=shared[sent]))
+        yield holders.add_column(0, "feature", pa.array(features[sent]))
+
+
+def _block_pairs(candidates: DataFrame, groups: int, capacity: int) -> DataFrame:
+    """Deals each class of a group into blocks, and gives a tile to each two that may hold a link.
 
     Members appear under the id of their component, so links within one come to nothing.
     """
-    loads = labelled.groupBy("group", "component").agg(F.sum("load").alias("load"))
-    plans = loads.groupBy("group").agg(
-        F.count("*").alias("components"),
-        F.max_by("component", "load").alias("main"),
-        F.ceil(F.max("load")).alias("inner"),
-        F.ceil(F.sum("load") - F.max("load")).alias("outer"),
+    loads = candidates.groupBy("group", "component").agg(
+        F.sum(F.col("load") * (~F.col("distinctive")).cast("int")).alias("plain"),
+        F.sum(F.col("load") * F.col("distinctive").cast("int")).alias("distinctive"),
     )
-    plans = scratch.stage(plans.where(F.col("components") > 1))
-    inner, outer, in_main = F.col("inner"), F.col("outer"), F.col("component") == F.col("main")
-    block = F.when(in_main, outer + _dealt(inner)).otherwise(_dealt(outer))
-    partners = F.sequence(F.lit(0), F.when(in_main, outer).otherwise(outer + inner) - 1)
-    paired = labelled.join(broadcast_if_small(plans), "group")
+    main = F.max(F.struct("plain", "distinctive", "component"))
+    outside = [F.sum(kind) - main[kind] for kind in ("plain", "distinctive")]
+    inside = [main[kind] for kind in ("plain", "distinctive")]
+    by_class = F.array(*(F.ceil(load / capacity) for load in outside + inside))
+    plans = loads.groupBy("group").agg(main["component"].alias("main"), by_class.alias("blocks"))
+
+    in_main = F.col("component") == F.col("main")
+    own_class = F.col("distinctive").cast("int") * _DISTINCTIVE + in_main.cast("int") * _IN_MAIN
+
+    def partners(blocks: Column, of_class: Column) -> Column:
+        numbers = F.sequence(F.lit(0), blocks - 1)
+        each = F.transform(numbers, lambda number: record(of=of_class, number=number))
+        return F.when((blocks > 0) & (of_class.bitwiseAND(own_class) == 0), each)
+
+    block = record(of=own_class, number=_dealt(F.col("blocks")[own_class]))
     tile = F.xxhash64("group", F.least(block, "partner"), F.greatest(block, "partner"))
-    return paired.withColumn("partner", F.explode(partners)).select(
-        tile.alias("tile"), F.col("component").alias("id"), "features"
+    return (
+        candidates.join(broadcast_if_small(plans, groups), "group")
+        .withColumn("partner", F.explode(flat_map("blocks", partners)))
+        .select(tile.alias("tile"), F.col("component").alias("id"), "features")
     )
 
 

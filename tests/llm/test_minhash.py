@@ -1,15 +1,25 @@
 import random
+from fractions import Fraction
 from itertools import combinations
+from unittest import mock
 
 import duckdb
 import pytest
 
-from flatseat.llm import jobs
+from flatseat.llm import jobs, set_links
 from flatseat.llm.components import connected_components
 from flatseat.llm.minhash import MinHash, drop_near_duplicates, near_duplicates
 from flatseat.llm.statements import equivalent_sql
 from flatseat.sources.workspace import Scratch
-from tests.llm.corpus import ODD_TEXTS, documents, edited, lower_words, numbered, prose, with_clutter
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    documents,
+    edited,
+    lower_words,
+    numbered,
+    prose,
+    with_clutter,
+)
 from tests.support import assert_same_table, rows_of
 
 STRICT = MinHash(shingle_words=3, threshold=0.85)
@@ -67,6 +77,34 @@ def test_groups_larger_than_a_block_lose_no_link(spark):
     assert rows_of(near_duplicates(documents(spark, texts), method)) == expected
 
 
+def linked_sets(spark, rows) -> tuple[list[tuple], int]:
+    """The components of (group, id, features), and the rows that pairs of blocks then hold."""
+    members = spark.createDataFrame(rows, "group bigint, id bigint, features array<bigint>")
+    link_tiles = mock.patch.object(set_links, "_link_tiles", wraps=set_links._link_tiles)
+    with Scratch(spark, "sets") as scratch, link_tiles as spy:
+        found = set_links.similar_components(members, Fraction(4, 5), scratch, block_members=20)
+        assert spy.call_count == 2
+        return rows_of(found), spy.call_args.args[0].count()
+
+
+def test_variants_that_resemble_only_their_original_take_linear_work(spark):
+    original = list(range(100))
+    variants = [original[10:] + list(range(100 * n, 100 * n + 10)) for n in range(1, 600)]
+    rows = [(0, *member) for member in enumerate([*variants, original])]
+    components, compared_again = linked_sets(spark, rows + rows[:20])
+    assert components == [(i, 0) for i in range(600)]
+    assert compared_again < 1.2 * len(rows)
+
+
+def test_pairs_that_share_only_a_template_are_not_compared_again(spark):
+    template = list(range(60))
+    sets = [template + list(range(100 * (n // 2), 100 * (n // 2) + 40)) for n in range(2, 402)]
+    rows = [(group, i, features) for i, features in enumerate(sets) for group in (-1, i // 2)]
+    components, compared_again = linked_sets(spark, rows)
+    assert components == [(i, i - i % 2) for i in range(400)]
+    assert compared_again == 0
+
+
 def test_dropping_keeps_one_row_of_each_group_with_all_its_columns(spark):
     text, other = prose(1, 200), prose(2, 200)
     rows = [(7, text), (3, edited(text, [9])), (7, text), (5, other), (5, other), (None, text)]
