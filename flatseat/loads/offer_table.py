@@ -147,9 +147,9 @@ class OfferTable:
         layout = layout or discover_layout(digests, self.options, self.layout)
         number = F.col(COMMIT_NO) if load_no is None else F.lit(load_no)
         digests = versioned(self.store, digests).withColumn("load_no", number)
-        # Even ranges give each task a day or two to write. Cutting them before the fan-out moves
-        # digests rather than wide rows.
-        by_day = digests.drop(*_PLACE).repartitionByRange("day", _KEY)
+        # Rebalancing gives each task a day, or part of one, to write. Doing so before the fan-out
+        # moves digests rather than wide rows.
+        by_day = digests.drop(*_PLACE).hint("rebalance", "day")
         ledger = digests.select(_KEY, *_VERSION, "load_no", COMMIT_NO, "day")
         return {
             OFFERS: offer_rows(by_day, layout, self.options),

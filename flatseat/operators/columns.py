@@ -97,8 +97,8 @@ def pluck_field(df: DataFrame, array: str, field: str) -> DataFrame:
 
 def spread_array(df: DataFrame, array: str, names: Sequence[str]) -> DataFrame:
     """Adds the elements of a list as columns, one for each name, by position."""
-    elements = F.col(quoted(array))
-    return _extended(df, {name: F.get(elements, i) for i, name in enumerate(names)})
+    elements = (f"get({quoted(array)}, {position})" for position in range(len(names)))
+    return _renamed(df.selectExpr("*", *elements), [*df.columns, *names])
 
 
 def compute_once(df: DataFrame, /, *keep: ColumnOrName, **costly: Column) -> DataFrame:

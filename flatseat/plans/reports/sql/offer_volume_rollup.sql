@@ -11,8 +11,7 @@ WITH volume AS (
 )
 SELECT (3 - grouping(salesCity) - grouping(merchandisingPos) - grouping(day))::INT AS level,
     salesCity, merchandisingPos, day, count(*) AS messages,
-    count(DISTINCT transaction_id) AS transactions, sum(offers)::BIGINT AS offers,
+    count(DISTINCT transaction_id) AS transactions, coalesce(sum(offers), 0)::BIGINT AS offers,
     count(*) FILTER (silent) AS unanswered
 FROM volume
 GROUP BY ROLLUP (salesCity, merchandisingPos, day)
-HAVING count(*) > 0

@@ -35,7 +35,7 @@ from flatseat.operators.columns import compute_once
 from flatseat.operators.diff import diff_tables
 from flatseat.operators.filters import filter_null
 from flatseat.operators.unnest import unnest_fields
-from flatseat.schema import ITINERARY_FIELDS, PASSENGER_LEGS, SCOPES, SEAT_MARKS
+from flatseat.schema import ITINERARY_FIELDS, PASSENGER_LEGS, SCOPES, SEAT_MARKS, wire_schema
 from flatseat.sources.avro import read_captures
 from flatseat.sources.files import exists
 from flatseat.sources.inference import infer_schema
@@ -106,7 +106,11 @@ def flatten_capture_files(
     with Scratch(spark, "captures") as scratch:
         envelopes, schema = read_captures(spark, captures, scratch), offer_json(options)
         if infer:
-            schema = infer_schema(payload_decode(envelopes), "payload", schema)
+            # Seat maps are only counted, and any value in them can be read as text for that.
+            seat_maps = wire_schema(*SEAT_MARKS)
+            others = StructType([field for field in schema if field not in seat_maps])
+            found = infer_schema(payload_decode(envelopes), "payload", others)
+            schema = StructType([*found, *seat_maps])
         return write_offers(envelopes, output, layout, options, schema=schema, mode=mode)
 
 

@@ -5,6 +5,8 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     # Recording the call site of each Column operation makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A digest becomes dozens of wide rows, so even a small shuffle partition is worth a task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Messages compress so well that the default of 4 MB leaves modest inputs to one or two cores.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.session.timeZone": "UTC",

@@ -5,10 +5,11 @@ Types then come from grouping those rows, so no row is sampled away and an objec
 different keys spreads over the cluster.
 
 A node is written as its path: `/` before each URL-encoded key, and `[` for the elements of a list.
+An *entry* is a node, a blank, and either the outline of a value or its kind.
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from urllib.parse import quote_plus, unquote_plus
 
 from pyspark.sql import Column, DataFrame
@@ -29,12 +30,14 @@ from flatseat.functions.scalars import first_that_holds, total
 from flatseat.operators.aggregates import collect_domain
 from flatseat.operators.columns import numbered_names
 from flatseat.operators.joins import with_keys, without_keys
-from flatseat.sources.payloads import json_parse_declared, top_level_values
+from flatseat.sources.payloads import (
+    json_parse_declared,
+    outline_of,
+    parse_object,
+    top_level_values,
+)
 from flatseat.sources.workspace import stage
 
-# The JSON parser refuses anything nested deeper.
-_MAX_DEPTH = 1000
-
 # Each kind of number includes those after it. A huge one is an integer beyond 64 bits.
 NUMBER_KINDS = ("double", "huge", "bigint")
 _LEAF_TYPES = {
@@ -55,7 +58,13 @@ def infer_schema(df: DataFrame, text: str, wanted: StructType | None = None) ->
     If `wanted` is given, no other field is looked at, and the result has exactly its fields: with
     the types found in the data, or the wanted ones where the data shows none.
     """
-    seen = _node_rows(df.select(_nodes(text, wanted=wanted).alias("nodes")))
+    if wanted is None:
+        entries = df.select(_members(F.lit(""), top_level_values(text)).alias("entries"))
+    else:
+        # Without their texts, most wanted values look alike, so only distinct ones are walked.
+        values = df.select(F.explode_outer(_wanted_entries(text, wanted)).alias("entry"))
+        entries = values.dropna().distinct().select(F.array("entry").alias("entries"))
+    seen = _node_rows(entries.select(_walked(F.col("entries")).alias("nodes")))
     kinds = dict(collect_domain(seen.groupBy("node").agg(_common_kind("kind").alias("kind"))))
     keys = defaultdict(list)
     for parent, _, key in (node.rpartition("/") for node in kinds if not node.endswith("[")):
@@ -110,7 +119,7 @@ def field_profile(df: DataFrame, text: str, row_id: str, dot: str = ".") -> Data
         fields = F.transform(filled, lambda node: _entry(field_of(_path(node)), F.lit("filled")))
         return F.array_union(nodes, fields)
 
-    nodes = _nodes(text, top_key=lambda key: F.replace(key, F.lit("."), F.lit(dot)))
+    nodes = _walked(_members(F.lit(""), top_level_values(text), dot))
     per_row = df.select(row_id, bind(nodes, with_fills).alias("nodes")).dropDuplicates([row_id])
     counts = stage(_node_rows(per_row).groupBy("node", "kind").count(), "fields")
 
@@ -148,52 +157,75 @@ def kind_of(outline: Column) -> Column:
     )
 
 
-def _nodes(
-    text: str, top_key: Callable[[Column], Column] | None = None, wanted: StructType | None = None
-) -> Column:
-    """The distinct 'NODE KIND' of a text, found level by level.
+def _wanted_entries(text: str, wanted: StructType) -> Column:
+    """The entries of the wanted top-level values, or of their elements, with no other field."""
+
+    def all_text(kind: DataType) -> DataType:
+        if isinstance(kind, StructType):
+            return StructType([StructField(f.name, all_text(f.dataType)) for f in kind])
+        if isinstance(kind, ArrayType):
+            return ArrayType(all_text(kind.elementType))
+        return StringType()
+
+    def entries(node: str, value: Column, kind: DataType) -> Column:
+        if isinstance(kind, ArrayType):
+            return or_empty(flat_map(value, lambda e: entries(f"{node}[", e, kind.elementType)))
+        outline = F.to_json(value) if isinstance(kind, StructType) else value
+        return F.array(_entry(F.lit(node), outline))
+
+    def of_fields(parsed: Column) -> Column:
+        return F.concat(*(entries(_member("", f.name), parsed[f.name], f.dataType) for f in wanted))
+
+    return bind(parse_object(outline_of(text), all_text(wanted), all_text(wanted)), of_fields)
 
-    Equal outlines under one path are opened once, which leaves little of a long regular list.
+
+def _walked(entries: Column) -> Column:
+    """The distinct kinds of some entries and of all beneath them, found level by level.
+
+    Equal outlines of one node are opened once, which leaves little of a long regular list.
     """
-    declared = dict(_declared_nodes("", wanted)) if wanted is not None else {}
-    containers = [n for n, kind in declared.items() if isinstance(kind, ArrayType | StructType)]
-
-    def members(path: Column, values: Column, rename: Callable | None = None) -> Column:
-        def member(entry: Column) -> Column:
-            key = rename(entry["key"]) if rename else entry["key"]
-            child = F.concat(path, F.lit("/"), F.url_encode(key))
-            is_wanted = child.isin(*declared) | ~path.isin(containers) if declared else F.lit(True)
-            return F.when(is_wanted, _entry(child, entry["value"]))
-
-        return F.array_compact(F.transform(F.map_entries(values), member))
-
-    def children(entry: Column) -> Column:
-        def of_container(path: Column) -> Column:
-            outline = F.substr(entry.cast("binary"), F.length(path) + 2).cast("string")
-            # The added null gives even a list that is always empty a node for its elements.
-            elements = F.array_append(F.from_json(outline, "array<string>"), None)
-            listed = F.transform(elements, lambda e: _entry(F.concat(path, F.lit("[")), e))
-            named = members(path, F.from_json(outline, "map<string, string>"))
-            return F.when(entry.endswith("]"), listed).otherwise(named)
-
-        return F.when(entry.endswith("]") | entry.endswith("}"), bind(_path(entry), of_container))
-
-    def described(entry: Column) -> Column:
-        container = first_that_holds(array=entry.endswith("]"), struct=entry.endswith("}"))
-        scalar = bind(F.substring_index(entry, " ", -1), kind_of)
-        return _entry(_path(entry), F.coalesce(container, scalar))
-
-    def descend(walk: Column, _: Column) -> Column:
-        deeper = record(
-            level=F.array_distinct(flat_map(walk["level"], children)),
-            found=F.concat(walk["found"], F.transform(walk["level"], described)),
+
+    def one_level(walk: Column) -> Column:
+        return record(
+            level=F.array_distinct(flat_map(walk["level"], _children)),
+            found=F.concat(walk["found"], F.transform(walk["level"], _with_kind)),
         )
-        return F.when(F.size(walk["level"]) > 0, deeper).otherwise(walk)
 
-    top = or_empty(members(F.lit(""), top_level_values(text), top_key))
-    levels = F.array_repeat(F.lit(0), _MAX_DEPTH)
-    walked = F.aggregate(levels, record(level=top, found=text_list([])), descend)
-    return F.array_distinct(walked["found"])
+    def ten_times(step: Callable[[Column], Column]) -> Callable[[Column], Column]:
+        def unless_done(walk: Column, _: Column) -> Column:
+            return F.when(F.size(walk["level"]) > 0, step(walk)).otherwise(walk)
+
+        return lambda walk: F.aggregate(F.array_repeat(F.lit(0), 10), walk, unless_done)
+
+    # The JSON parser allows a thousand levels. Nested loops skip the unused ones in a few steps.
+    all_levels = ten_times(ten_times(ten_times(one_level)))
+    return F.array_distinct(all_levels(record(level=or_empty(entries), found=text_list([]))).found)
+
+
+def _members(node: Column, values: Column, dot: str = ".") -> Column:
+    def member(pair: Column) -> Column:
+        key = pair["key"] if dot == "." else F.replace(pair["key"], F.lit("."), F.lit(dot))
+        return _entry(F.concat(node, F.lit("/"), F.url_encode(key)), pair["value"])
+
+    return F.transform(F.map_entries(values), member)
+
+
+def _children(entry: Column) -> Column:
+    def of_container(node: Column) -> Column:
+        outline = F.substr(entry.cast("binary"), F.length(node) + 2).cast("string")
+        # The added null gives even a list that is always empty a node for its elements.
+        elements = F.array_append(F.from_json(outline, "array<string>"), None)
+        listed = F.transform(elements, lambda element: _entry(F.concat(node, F.lit("[")), element))
+        named = _members(node, F.from_json(outline, "map<string, string>"))
+        return F.when(entry.endswith("]"), listed).otherwise(named)
+
+    return F.when(entry.endswith("]") | entry.endswith("}"), bind(_path(entry), of_container))
+
+
+def _with_kind(entry: Column) -> Column:
+    container = first_that_holds(array=entry.endswith("]"), struct=entry.endswith("}"))
+    scalar = bind(F.substring_index(entry, " ", -1), kind_of)
+    return _entry(_path(entry), F.coalesce(container, scalar))
 
 
 def _entry(path: Column, value: Column) -> Column:
@@ -209,15 +241,6 @@ def _member(node: str, key: str) -> str:
     return f"{node}/{quote_plus(key, safe='*').replace('~', '%7E')}"
 
 
-def _declared_nodes(node: str, kind: DataType) -> Iterator[tuple[str, DataType]]:
-    yield node, kind
-    if isinstance(kind, ArrayType):
-        yield from _declared_nodes(f"{node}[", kind.elementType)
-    elif isinstance(kind, StructType):
-        for field in kind:
-            yield from _declared_nodes(_member(node, field.name), field.dataType)
-
-
 def _node_rows(per_row: DataFrame) -> DataFrame:
     entries = per_row.select(F.explode_outer("nodes").alias("entry")).dropna()
     kind = F.substring_index("entry", " ", -1)

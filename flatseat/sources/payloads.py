@@ -27,7 +27,8 @@ _STRICT_JSON = {
 }
 
 # A well-formed JSON string; and everything up to the next one that is a value, not a key.
-_STRING = r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_UNESCAPED = r'[^"\\\x00-\x1F]*+'
+_STRING = rf'"{_UNESCAPED}(?:\\(?:["\\/bfnrt]|u\p{{XDigit}}{{4}}){_UNESCAPED})*+"'
 _UP_TO_TEXT_VALUE = rf'\G((?:[^"]*+{_STRING}\s*+:)*+[^"]*+){_STRING}'
 
 
@@ -36,14 +37,20 @@ def payload_decode(df: DataFrame, body: str = "body", text: str = "payload") ->
     return df.withColumn(text, _decoded(body))
 
 
+def outline_of(text: ColumnOrName) -> Column:
+    """A JSON text with every text value emptied; it is readable exactly if the original is.
+
+    Any value of an outline that is parsed as text still shows its kind: only real text is empty.
+    """
+    return F.regexp_replace(text, _UP_TO_TEXT_VALUE, '$1""')
+
+
 def top_level_values(text: ColumnOrName) -> Column:
     """A map from each key of the object in a text to the outline of its value; null if unreadable.
 
-    An *outline* is JSON in which every text value is emptied, so that it shows its own kind. The
-    outline of a text is the empty text. A repeated key has an entry for each of its values.
+    A repeated key has an entry for each of its values.
     """
-    outline = F.regexp_replace(text, _UP_TO_TEXT_VALUE, '$1""')
-    return _json_object(outline, MapType(StringType(), StringType()))
+    return _json_object(outline_of(text), MapType(StringType(), StringType()))
 
 
 def json_parse_declared(

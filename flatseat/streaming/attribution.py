@@ -49,7 +49,8 @@ def attribution_writer(
 
     def link_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
         offers, picks = (filter_null(batch, side.columns[0]).select(side.columns) for side in sides)
-        with cached(batch), first_seen(store, CHOICES, picks, "choice_id", ["chosen_at"]) as picks:
+        keys = picks.select("choice_id", "day")
+        with cached(batch), first_seen(store, CHOICES, picks, keys, ["chosen_at"]) as picks:
             per_day = rows_per_day(batch)
             days = days_around(per_day, math.ceil(within / timedelta(days=1)))
             new_offers, new_picks = offers_by_slot(offers), picks_by_slot(picks)

@@ -29,20 +29,21 @@ def distinct_message_writer(
     other bytes and passes. Setting `days_apart` shortens the lookup of earlier bodies, and may let
     a re-send pass that comes more days than that after the original.
     """
+    digest, day = F.sha2("body", 256).alias("body_sha256"), F.to_date("enqueued_at").alias("day")
 
     def described(batch: DataFrame) -> DataFrame:
         parsed = parse_envelopes(batch, wire_schema("transaction_id"))
         return filter_null(parsed, "transaction_id").select(
-            F.sha2("body", 256).alias("body_sha256"),
+            digest,
             transaction_id(),
             body_bytes().alias("body_bytes"),
             *batch.drop("split").columns,
-            F.to_date("enqueued_at").alias("day"),
+            day,
         )
 
     def append(store: TableStore, batch: DataFrame, batch_id: int) -> None:
-        messages, order = described(batch), capture_order(batch)
-        with first_seen(store, DISTINCT, messages, "body_sha256", order, days_apart) as new:
+        keys, order = batch.select(digest, day), capture_order(batch)
+        with first_seen(store, DISTINCT, described(batch), keys, order, days_apart) as new:
             store.commit({DISTINCT: new}, batch_id=batch_id)
 
     TableStore(envelopes.sparkSession, path).declare({DISTINCT: described(envelopes).schema})

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from flatseat.flatten.digest import digest_envelopes
 from flatseat.flatten.domains import held_names
-from flatseat.flatten.layout import Layout
+from flatseat.flatten.layout import OTHER_SEATS, Layout
 from flatseat.flatten.options import DEFAULT_OPTIONS, FlattenOptions
 from flatseat.flatten.wide import OFFER_OUTLINE, offer_rows
 from flatseat.loads.offer_table import OFFERS, OfferTable
@@ -30,19 +30,16 @@ def offer_writer(
 
     Attribute keys and seat types without a column in `layout` go to its two maps, so new ones need
     no restart. Copies of an envelope share its day, and are looked for in that day's rows only.
+    The table exists from the first batch on.
     """
 
-    def digests(batch: DataFrame) -> DataFrame:
-        return digest_envelopes(batch, options).withColumn("day", F.to_date("enqueued_at"))
-
     def append(store: TableStore, batch: DataFrame, batch_id: int) -> None:
-        with first_seen(store, OFFERS, digests(batch), "envelope_id", ["enqueued_at"]) as new:
+        keys = batch.select("envelope_id", F.to_date("enqueued_at").alias("day"))
+        with first_seen(store, OFFERS, _digests(batch, options), keys, ["enqueued_at"]) as new:
             store.commit({OFFERS: offer_rows(new, layout, options)}, batch_id=batch_id)
 
-    store = TableStore(envelopes.sparkSession, path)
-    if not store.has_table(OFFERS):
-        store.declare({OFFERS: offer_rows(digests(envelopes), layout, options).schema})
-    elif Layout.of_table(store.schema(OFFERS)).plain_names != layout.plain_names:
+    stored = TableStore(envelopes.sparkSession, path).schema(OFFERS)
+    if stored and Layout.of_table(stored).plain_names != layout.plain_names:
         raise ValueError(f"{path} was started with other attribute or seat columns")
     return commit_envelopes(envelopes, path, append)
 
@@ -53,7 +50,7 @@ def stream_flatten_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     `seat_count` and `seats_available` are those of the row's own seat type.
     """
     offers = _streamed(read_envelopes(spark, data_dir))
-    own = Layout.of_table(offers.schema).seats()[F.col("resp_pricing_pricingId")]
+    own = F.col(OTHER_SEATS)[F.col("resp_pricing_pricingId")]
     counts = (F.zeroifnull(own[name]).alias(name) for name in ("seat_count", "seats_available"))
     return offers.select(*OFFER_OUTLINE, *counts)
 
@@ -85,4 +82,11 @@ def _streamed(envelopes: DataFrame) -> DataFrame:
     replay = Replay.of_captures(envelopes, scattered("capture_file"))
     path = work_folder(envelopes.sparkSession, "streamed-offers")
     play(offer_writer(replay.stream, path), replay)
-    return TableStore(envelopes.sparkSession, path).read(OFFERS)
+    store = TableStore(envelopes.sparkSession, path)
+    if not store.has_table(OFFERS):
+        return offer_rows(_digests(envelopes.limit(0), DEFAULT_OPTIONS), Layout())
+    return store.read(OFFERS)
+
+
+def _digests(envelopes: DataFrame, options: FlattenOptions) -> DataFrame:
+    return digest_envelopes(envelopes, options).withColumn("day", F.to_date("enqueued_at"))

@@ -21,24 +21,27 @@ def first_seen(
     store: TableStore,
     table: str,
     batch: DataFrame,
-    key: str,
+    keys: DataFrame,
     order_by: Sequence[str],
     days_apart: int | None = 0,
 ) -> Iterator[DataFrame]:
     """The first row of each key of a batch, unless a table that is divided by `day` has that key.
 
-    The batch is shuffled once, after each task has thinned its own copies. Of the table, only the
-    key column is scanned, and only on days within `days_apart` of the batch; None means all days.
+    `keys` has the key and the `day` of at least the batch's rows, so it can be taken before any
+    costly parsing. The batch itself is computed and shuffled once, after each task has thinned its
+    own copies. Of the table only the key column is scanned, and only on days within `days_apart` of
+    the batch; None means all days.
     """
+    key = keys.columns[0]
     firsts = dedupe_by_key(batch, [key], order_by)
     if not store.partitions(table):
         yield firsts
         return
-    with cached(firsts):
-        per_day = rows_per_day(firsts)
+    with cached(keys):
+        per_day = rows_per_day(keys)
         days = None if days_apart is None else days_around(per_day, days_apart)
         count, stored = sum(per_day.values()), store.read(table, days).select(key)
-        yield without_keys(firsts, with_keys(stored, firsts.select(key), count).distinct(), count)
+        yield without_keys(firsts, with_keys(stored, keys.select(key), count).distinct(), count)
 
 
 def rows_per_day(rows: DataFrame) -> dict[date | None, int]:

@@ -102,6 +102,11 @@ def test_the_field_profile_of_unusual_shapes(plain_spark):
     ]
 
 
+def test_fields_are_found_at_any_depth(plain_spark):
+    profile = field_profile(texts(plain_spark, '{"a":' * 120 + "1" + "}" * 120), "text", "id")
+    assert rows_of(profile)[-1] == ("/".join("a" * 120), "bigint", 1)
+
+
 @pytest.fixture(scope="module")
 def unusual_dir(tmp_path_factory):
     bodies = [

@@ -77,12 +77,12 @@ def test_an_envelope_captured_again_or_a_stop_adds_no_rows(spark, path, publishe
 
 def test_a_flood_of_copies_is_thinned_before_its_only_shuffle(spark, path):
     copies = spark.range(4000, numPartitions=8).selectExpr("id % 2 key", "id", "current_date() day")
-    store = TableStore(spark, path)
-    with first_seen(store, "seen", copies.where("key = 0"), "key", ["id"]) as new:
+    store, keys = TableStore(spark, path), copies.select("key", "day")
+    with first_seen(store, "seen", copies.where("key = 0"), keys, ["id"]) as new:
         _, before = physical_plan(new).split("- Exchange ")
         assert "partial_min_by" in before
         store.commit({"seen": new})
-    with first_seen(store, "seen", copies, "key", ["id"]) as new:
+    with first_seen(store, "seen", copies, keys, ["id"]) as new:
         assert rows_of(new, "id") == [(1,)]
 
 
