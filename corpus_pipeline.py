@@ -5,6 +5,8 @@ return the columns of `documents`. Each result is written as Parquet before the
 it, so a lost executor costs only part of one stage.
 """
 
+import argparse
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from flatseat.llm.minhash import drop_near_duplicates
 from flatseat.llm.pii import find_personal_data, train_tagger
 from flatseat.llm.substrings import remove_repeated_passages
 from flatseat.llm.toxicity import score_toxicity, train_toxicity
+from flatseat.session import session_builder
+from flatseat.sources.parquet import parquet_sink
 from flatseat.sources.workspace import stage
 
 
@@ -65,6 +69,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Runs the pipeline from a shell or from spark-submit."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="folder to write; it must not exist yet")
+    arguments = parser.parse_args()
+    parquet_sink(run(session_builder().getOrCreate(), arguments.data), arguments.output)
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
     """Id and text beside the whole row, whose other columns no operator's results can replace."""
     return docs.select("doc_id", "text", F.struct("*").alias("original"))
@@ -78,3 +91,7 @@ def _unwrapped(rows: DataFrame, new_text: Column) -> DataFrame:
         changed = changed.withField("n_chars", F.length(new_text).cast(types["n_chars"]))
     row = F.when(new_text.isNull(), F.col("original")).otherwise(changed)
     return rows.select(row.alias("row")).select("row.*")
+
+
+if __name__ == "__main__":
+    main()
