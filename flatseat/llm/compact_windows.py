@@ -46,12 +46,13 @@ def compact_windows(hashes: np.ndarray, offsets: np.ndarray, min_length: int) ->
         origin = offsets[row]
         center = origin + least.astype(np.uint32) * _UNSCRAMBLE
         levels.append(np.stack([row, left - origin, center - origin, right - origin]))
-        row, left, right = row.repeat(2), _interleaved(left, center + 1), _interleaved(center, right)
+        row = row.repeat(2)
+        left, right = _interleaved(left, center + 1), _interleaved(center, right)
     return Windows(*np.concatenate(levels, axis=1))
 
 
 def covered(starts: np.ndarray, ends: np.ndarray, times: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted half-open intervals that hold exactly the points lying in `times` or more given ones."""
+    """Sorted half-open intervals of exactly the points that lie in `times` or more given ones."""
     starts = np.sort(starts)[times - 1 :]
     ends = np.sort(ends)[: len(starts)]
     return starts[starts < ends], ends[starts < ends]

@@ -129,7 +129,8 @@ class SkipChainCRF:
     def marginals(self, graph: Graph) -> np.ndarray:
         """The probability of each label (rows) for each token (columns)."""
         local = self._local_potentials(graph, self._rows(graph.features))
-        return propagate(local, graph.edges, np.exp(self.edge_weights), self.sweeps)[0][:, graph.nodes]
+        beliefs, _ = propagate(local, graph.edges, np.exp(self.edge_weights), self.sweeps)
+        return beliefs[:, graph.nodes]
 
     def _gradient(self, graph: Graph, token_labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Observed minus expected counts of the features, and of the label pairs on edges."""
@@ -154,7 +155,8 @@ class SkipChainCRF:
         scores += shift
         local = np.exp(np.maximum(scores - scores.max(axis=0), -20))
         repeated = np.concatenate([end for ends in graph.edges[1:] for end in ends])
-        local[1:, repeated] = np.maximum(local[1:, repeated], local[0, repeated] / np.exp(_MAX_DOUBT))
+        least = local[0, repeated] / np.exp(_MAX_DOUBT)
+        local[1:, repeated] = np.maximum(local[1:, repeated], least)
         blank = np.ones(local.shape[1], bool)
         blank[graph.nodes] = False
         local[:, blank] = np.eye(len(local), 1)

@@ -39,7 +39,8 @@ def sampled_segmentations(
     """A sampled SentencePiece encoding of each document, and whether it decodes to the text."""
     model = PieceModel.load(_tokenizer_file("piece_bpe_32k.model", tokenizer_dir))
     encoded = sample_pieces(read_table(spark, data_dir, "documents"), model)
-    return encoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), "ids", "lossless")
+    n_tokens = F.size("ids").cast("bigint").alias("n_tokens")
+    return encoded.select("doc_id", n_tokens, "ids", "lossless")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,6 +155,20 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+JOBS = (
+    near_duplicate_groups,
+    sampled_segmentations,
+    toxicity_scores,
+    embedding_neighbours,
+    document_quality,
+    deduplicated_passages,
+    language_model_scores,
+    packed_pieces,
+    document_shards,
+    personal_data_spans,
+)
+
+
 def _fold(folds: int) -> Column:
     """A document's fold, which other tools can work out from its id."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds

@@ -117,7 +117,7 @@ def nearest_neighbours(
 
     Each block of queries meets each shard of the index in one task, which passes on only its best
     `k` per query. Both are dealt by id, so copies of one vector spread evenly. Queries are left
-    out on the same grounds as indexed rows. Rows that repeat an id count once, at their best score.
+    out on the same grounds as indexed rows. A repeated id counts once, with its best score.
     """
     spark = queries.sparkSession
     supply_library(spark)

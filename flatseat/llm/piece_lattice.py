@@ -105,9 +105,11 @@ class PieceModel:
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """The bytes that each list of ids spells, without the leading blank."""
         known = (ids >= 0) & (ids < len(self.pieces))
-        data, piece_offsets = from_binary(self._spelling.take(np.where(known, ids, len(self.pieces))))
+        spelled = self._spelling.take(np.where(known, ids, len(self.pieces)))
+        data, piece_offsets = from_binary(spelled)
         texts = to_binary(data, piece_offsets[offsets])
-        return pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, ""), texts)
+        without_first = pc.binary_replace_slice(texts, 0, 1, "")
+        return pc.if_else(pc.starts_with(texts, " "), without_first, texts)
 
     def _filter_forward(self, data: np.ndarray, offsets: np.ndarray, alpha: float) -> _Lattice:
         """Sums over all cuts of each prefix, and from that gives each edge its chance."""
@@ -139,7 +141,8 @@ class PieceModel:
             top = np.maximum.reduceat(weight, starts)
             weight = np.exp(weight - top.repeat(fan))
             total = np.add.reduceat(weight, starts)
-            forward[nodes[low:high]], chance[edges] = top + np.log(total), weight / total.repeat(fan)
+            forward[nodes[low:high]] = top + np.log(total)
+            chance[edges] = weight / total.repeat(fan)
 
         running = offsets_of((chance * _CERTAIN).astype(np.int64))
         threshold = running[1:] - running[edge_offsets[:-1]].repeat(degree)

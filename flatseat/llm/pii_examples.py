@@ -21,9 +21,9 @@ _GIVEN_NAMES = (
     "Priya Robert Sarah Sophie Thomas Wei William"
 ).split()
 _SURNAMES = (
-    "Anderson Bernard Brown Chen Davis Dubois Dupont Fischer García Johnson Jones Khan López Martin "
-    "Martínez Miller Moreau Müller Nguyen Patel Rodríguez Schmidt Schneider Smith Taylor Weber "
-    "Williams Wilson"
+    "Anderson Bernard Brown Chen Davis Dubois Dupont Fischer García Johnson Jones Khan López "
+    "Martin Martínez Miller Moreau Müller Nguyen Patel Rodríguez Schmidt Schneider Smith Taylor "
+    "Weber Williams Wilson"
 ).split()
 _TITLES = "Mr. Mrs. Ms. Dr. Prof. Madame Monsieur Frau Herr Señor Señora".split()
 
@@ -67,7 +67,9 @@ _TELLING = {
     ),
 }
 # Frequent words that say nothing about their neighbours.
-_FUNCTION_WORDS = "a and at by de der die el for from in is la of on that the to und was with".split()
+_FUNCTION_WORDS = (
+    "a and at by de der die el for from in is la of on that the to und was with"
+).split()
 # Sentences with capitals, digits or telling words, but nothing personal.
 _HARMLESS = (
     "The office in {thing} opened in {year}.",
@@ -99,11 +101,9 @@ _SLOT_KINDS = {
     "account": "account",
 }
 
-ENTITY_KINDS = tuple(_TELLING)
-
 
 def planted_examples(background: Sequence[str], count: int, seed: int) -> Iterator[Example]:
-    """`count` labelled texts. Each background line is used at most once and taken to be harmless."""
+    """`count` labelled texts. Each background line is used at most once, as harmless text."""
     rng = random.Random(seed)
     for number in range(count):
         values = _made_up_values(rng)
@@ -137,7 +137,8 @@ def _sentences(rng: random.Random) -> list[str]:
 
 
 def _among_random_words(slot: str, rng: random.Random) -> str:
-    fillers = (_FUNCTION_WORDS, [_made_up_word(rng, 1, 9)], _FUNCTION_WORDS, [_made_up_word(rng, 1, 3)])
+    long, short = _made_up_word(rng, 1, 9), _made_up_word(rng, 1, 3)
+    fillers = (_FUNCTION_WORDS, [long], _FUNCTION_WORDS, [short])
     words = [*map(rng.choice, fillers), "{" + slot + "}"]
     rng.shuffle(words)
     return " ".join(words).capitalize() + "."
@@ -162,7 +163,8 @@ def _made_up_values(rng: random.Random) -> dict[str, str]:
         rng.choice(known) if rng.random() < 0.25 else word() for known in (_GIVEN_NAMES, _SURNAMES)
     )
     other = word()
-    key = rng.choice(["", "sk-", "key_"]) + characters(alphanumeric, 8, 40) + rng.choice(string.digits)
+    key_prefix = rng.choice(["", "sk-", "key_"])
+    key = key_prefix + characters(alphanumeric, 8, 40) + rng.choice(string.digits)
     dashed = "-".join(characters(string.digits, 2, 4) for _ in range(3))
     return {
         "given": given,

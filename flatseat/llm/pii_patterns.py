@@ -69,5 +69,6 @@ def pattern_spans(texts: pa.Array) -> list[list[Span]]:
     for kind, (hint, form, is_valid) in _PATTERNS.items():
         hinted = pc.match_substring_regex(texts, hint)
         for row, text in zip(suspects.filter(hinted).to_pylist(), texts.filter(hinted).to_pylist()):
-            spans[row] += (Span(kind, *match.span()) for match in filter(is_valid, form.finditer(text)))
+            matches = filter(is_valid, form.finditer(text))
+            spans[row] += (Span(kind, *match.span()) for match in matches)
     return spans

@@ -180,7 +180,7 @@ def _borrowed_windows(codes: DataFrame, search: PassageSearch, scratch: Scratch)
     )
     leaders = borrowed.where("leads")
     onward = leaders.select("key", F.col("own").alias("source"), F.col("source").alias("earliest"))
-    followers = borrowed.where(~F.col("leads")).join(onward.hint("merge"), ["key", "source"], "left")
+    followers = borrowed.where("NOT leads").join(onward.hint("merge"), ["key", "source"], "left")
     return leaders.select("own.*", "source").unionByName(
         followers.select("own.*", F.coalesce("earliest", "source").alias("source"))
     )
@@ -210,7 +210,7 @@ def _windows(batches: Batches, search: PassageSearch) -> Batches:
 
 
 def _join_intervals(batches: Batches, search: PassageSearch) -> Batches:
-    """The word ranges to verify, and as their own source those whose min-hashes are all borrowed."""
+    """The word ranges to verify. One whose min-hashes are all borrowed is also its own source."""
     reach = search.min_words - 1
     for batch in batches:
         own = (batch[name].to_numpy() for name in ("id", "first", "count"))
@@ -280,7 +280,8 @@ def _verify(batches: Batches, search: PassageSearch) -> Batches:
         start, end, source = offsets[row] + start, offsets[row] + end, source.to_numpy()
         own = source == batch["id"].to_numpy()[row]
 
-        found, starts, ends = _matching(codes, start[~own], end[~own], excerpts.filter(~own), search)
+        excerpts = excerpts.filter(~own)
+        found, starts, ends = _matching(codes, start[~own], end[~own], excerpts, search)
         rows = row[~own][found]
         passages = {
             "start": starts - offsets[rows],

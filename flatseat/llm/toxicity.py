@@ -48,7 +48,7 @@ class ToxicityTraining:
     ngram_lengths: tuple[int, ...] = (3, 4, 5, 6, 7, 8, 9, 10)
     # If there are more labelled rows, a sample of this size is drawn by the hash of the id.
     max_rows: int = 50_000
-    # An n-gram is a feature if its G statistic against the label is among the highest, and this high.
+    # A feature's G statistic against the label is among the highest, and at least `min_evidence`.
     max_features: int = 65_536
     min_evidence: float = 15.0
     smoothing: float = 1.0
@@ -59,7 +59,7 @@ class ToxicityTraining:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hash buckets of the chosen n-grams, and what the presence of each adds to the log odds."""
+    """The hash buckets of the chosen n-grams, and what each adds to the log odds if present."""
 
     ngram_lengths: tuple[int, ...]
     buckets: np.ndarray
@@ -142,8 +142,8 @@ def _log_count_ratios(examples: DataFrame, clean: int, toxic: int, training: Tox
     )
     # The pseudo-count is shared out by class size, so that an unseen n-gram has a ratio of zero.
     prior = 2 * training.smoothing / (clean + toxic)
-    ratios = (found["toxic"].to_numpy() / toxic + prior) / (found["clean"].to_numpy() / clean + prior)
-    return found["bucket"].to_numpy(), np.log(ratios)
+    in_toxic, in_clean = found["toxic"].to_numpy() / toxic, found["clean"].to_numpy() / clean
+    return found["bucket"].to_numpy(), np.log((in_toxic + prior) / (in_clean + prior))
 
 
 def _count_documents(batches: Batches, lengths: tuple[int, ...]) -> Batches:
@@ -245,8 +245,9 @@ def _distinct_pairs(parts: Iterator[tuple[np.ndarray, np.ndarray]]):
 
 @cache
 def _is_letter() -> np.ndarray:
-    """Which code points belong to words. The last entry stands for all higher ones, such as emoji."""
-    return np.array([unicodedata.category(chr(code))[0] in "LMN" for code in range(0xFFFF)] + [True])
+    """Which code points belong to words. The last entry stands for all higher ones."""
+    letters = [unicodedata.category(chr(code))[0] in "LMN" for code in range(0xFFFF)]
+    return np.array([*letters, True])
 
 
 def _broadcast(df: DataFrame, model: ToxicityModel) -> Broadcast:

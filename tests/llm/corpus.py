@@ -29,7 +29,8 @@ ODD_TEXTS = [
 def prose(seed, words: int) -> list[str]:
     """Random words that other seeds hardly ever repeat."""
     rng = random.Random(seed)
-    return ["".join(rng.choices(string.ascii_lowercase, k=rng.randint(4, 11))) for _ in range(words)]
+    letters = string.ascii_lowercase
+    return ["".join(rng.choices(letters, k=rng.randint(4, 11))) for _ in range(words)]
 
 
 def edited(words: list[str], positions, mark: str = "edit") -> list[str]:

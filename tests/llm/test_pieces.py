@@ -12,7 +12,15 @@ from flatseat.llm import jobs
 from flatseat.llm.arrays import random_words
 from flatseat.llm.piece_lattice import PieceModel
 from flatseat.llm.pieces import decode_pieces, sample_pieces
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, numbered, prose, tokenizer_file, with_clutter
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    by_id,
+    documents,
+    numbered,
+    prose,
+    tokenizer_file,
+    with_clutter,
+)
 from tests.support import physical_plan, rows_of, table_rows
 
 MODEL_NAME = "piece_bpe_32k.model"

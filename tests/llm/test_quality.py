@@ -36,7 +36,8 @@ def test_each_rule_removes_its_lines(spark):
     }
     rows = by_id(clean_lines(documents(spark, [f"{SOUND}\n{line}\n\n{SOUND}" for line in lines])))
     for i, rule in enumerate(lines.values()):
-        assert [name for name, count in rows[i]["removed_lines"].items() if count] == [rule] * bool(rule)
+        broken = [name for name, count in rows[i]["removed_lines"].items() if count]
+        assert broken == [rule] * bool(rule)
         assert rows[i]["clean_text"] == (f"{SOUND}\n\n{SOUND}" if rule else rows[i]["text"])
 
 

@@ -22,7 +22,7 @@ def assert_balanced(rows, shards: int) -> None:
 
 def test_a_hot_key_is_split_and_small_groups_stay_together(spark):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.xxhash64(F.col("id") % 9_001))
-    records = spark.range(30_000).select("id", key.alias("key"), (F.col("id") % 7 + 1).alias("size"))
+    records = spark.range(30_000).withColumns({"key": key, "size": F.col("id") % 7 + 1})
     order = {"key": F.col("key"), "tie": F.col("id"), "size": F.col("size")}
     rows = rows_of(assign_shards(records, 12, **order), "shard", "slot", "size", "key", "id")
     assert_balanced([row[:3] for row in rows], 12)
@@ -49,6 +49,6 @@ def test_odd_records_are_all_written(spark, tmp_path):
 def test_the_job_balances_bytes(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     rows = rows_of(jobs.document_shards(spark, data_dir))
-    texts = sorted((row["doc_id"], row["text"].encode()) for row in table_rows(data_dir, "documents"))
+    texts = sorted((r["doc_id"], r["text"].encode()) for r in table_rows(data_dir, "documents"))
     assert [row[:4] for row in rows] == [(i, len(t) + 16, zlib.crc32(t), "bytes") for i, t in texts]
     assert_balanced([(shard, slot, size) for _, size, _, _, shard, slot, _ in rows], 40)
