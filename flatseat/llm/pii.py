@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from flatseat.functions.arrays import record
 from flatseat.llm.arrays import from_binary, owners, run_offsets
 from flatseat.llm.crf import Graph, SkipChainCRF, build_graph
-from flatseat.llm.frames import Batches, chunks, text_of, with_computed
+from flatseat.llm.frames import Batches, chunks, in_sample, text_of, with_computed
 from flatseat.llm.pii_examples import Example, planted_examples
 from flatseat.llm.pii_patterns import Span, pattern_spans
 from flatseat.llm.text import code_point_counter
@@ -42,7 +42,7 @@ class EntityTagger:
         return cls(kinds, SkipChainCRF.fit(batches, len(kinds) + 1, epochs))
 
     def tag(self, texts: pa.Array, confidence: float) -> Iterator[tuple[int, Span]]:
-        """Yields the row and span of each run of tokens that are of one kind with that confidence."""
+        """Yields the row and span of each run of tokens of one kind that has that confidence."""
         graph = build_graph(texts)
         marginals = self.field.marginals(graph)
         labels = np.zeros(len(graph.nodes), np.int64)
@@ -52,8 +52,8 @@ class EntityTagger:
         runs = run_offsets(rows, labels)
         first, last = (edge[labels[runs[:-1]] > 0] for edge in (runs[:-1], runs[1:] - 1))
         starts, ends = _code_points(texts, graph, rows[first], first, last)
-        for row, label, start, end in zip(rows[first], labels[first], starts.tolist(), ends.tolist()):
-            yield row, Span(self.kinds[label - 1], start, end)
+        for row, label, start, end in zip(rows[first], labels[first], starts, ends):
+            yield row, Span(self.kinds[label - 1], int(start), int(end))
 
 
 def train_tagger(
@@ -69,8 +69,9 @@ def train_tagger(
     text = text_of(text_col)
     short = F.filter(F.split(text, "\n"), lambda line: F.length(line).between(1, 300))
     ranked = F.transform(short, lambda line: record(rank=F.xxhash64(line), line=line))
-    drawn = docs.select(F.xxhash64(text).alias("rank"), F.array_min(ranked).line.alias("line"))
-    rows = drawn.orderBy("rank").limit(examples).collect()
+    drawn = docs.where(in_sample(F.xxhash64(text), examples, docs.count()))
+    lines = drawn.select(F.xxhash64(text).alias("rank"), F.array_min(ranked).line.alias("line"))
+    rows = lines.distinct().orderBy("rank").limit(examples).collect()
     background = list(dict.fromkeys(row.line for row in rows if row.line))
     return EntityTagger.fit(planted_examples(background, examples, seed))
 
