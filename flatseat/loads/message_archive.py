@@ -17,7 +17,7 @@ from flatseat.operators.joins import shuffle_join, with_keys
 from flatseat.schema import STORED_COLUMNS
 from flatseat.sources.payloads import readable_messages
 from flatseat.sources.store import TableStore
-from flatseat.sources.tables import read_envelopes, read_messages
+from flatseat.sources.tables import capture_order, read_envelopes, read_messages
 from flatseat.sources.workspace import cached, stage, work_folder
 
 MESSAGES = "messages"
@@ -40,8 +40,8 @@ def merge_envelopes(store: TableStore, envelopes: DataFrame) -> DataFrame:
     """
 
     def latest(messages: DataFrame) -> DataFrame:
-        versions = _versions(messages, "enqueued_at", envelope_id=F.col("envelope_id"))
-        return last_delivery(versions, _version(), key=_KEY)
+        last = last_delivery(messages, "enqueued_at", *capture_order(envelopes), key=_KEY)
+        return _versions(last, "enqueued_at", envelope_id=F.col("envelope_id"))
 
     store.declare({MESSAGES: _by_day(store, latest(readable_messages(envelopes)))[MESSAGES].schema})
     with cached(latest(readable_messages(envelopes, _KEY))) as incoming:

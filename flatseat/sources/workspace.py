@@ -23,8 +23,15 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def stage(df: DataFrame, purpose: str) -> DataFrame:
-    """Writes rows to the shared folder and reads them back, so that they are computed only once."""
-    return _written(df, work_folder(df.sparkSession, purpose))
+    """Writes rows to the shared folder and reads them back, so that they are computed only once.
+
+    Their new folder is removed when the application ends.
+    """
+    folder = work_folder(df.sparkSession, purpose)
+    staged = _written(df, folder)
+    filesystem, path = resolve(df.sparkSession, folder)
+    filesystem.deleteOnExit(path)
+    return staged
 
 
 class Scratch:

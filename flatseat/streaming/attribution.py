@@ -2,7 +2,7 @@
 
 import math
 from datetime import timedelta
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,37 +35,6 @@ def attribution_writer(
     only the stored rows of the transactions and slots that it touches. A busy transaction id is
     salted in proportion to its rows.
     """
-
-    def slot(time: str) -> Column:
-        elapsed = epoch_micros(time)
-        return elapsed - F.pmod(elapsed, F.lit(micros(within)))
-
-    def offers_by_slot(offers: DataFrame) -> DataFrame:
-        return offers.withColumn("slot", slot("received_at"))
-
-    def picks_by_slot(picks: DataFrame) -> DataFrame:
-        picks = picks.withColumn("earliest", F.col("chosen_at") - F.lit(within))
-        return picks.withColumn("slot", F.explode(F.array(slot("earliest"), slot("chosen_at"))))
-
-    def link_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
-        offers, picks = (filter_null(batch, side.columns[0]).select(side.columns) for side in sides)
-        keys = picks.select("choice_id", "day")
-        with cached(batch), first_seen(store, CHOICES, picks, keys, ["chosen_at"]) as picks:
-            per_day = rows_per_day(batch)
-            days = days_around(per_day, math.ceil(within / timedelta(days=1)))
-            new_offers, new_picks = offers_by_slot(offers), picks_by_slot(picks)
-            old_offers, old_picks = (
-                with_keys(stored, new.select(*_MEETING), at_most=2 * sum(per_day.values()))
-                for stored, new in (
-                    (offers_by_slot(store.read(QUOTES, days)), new_picks),
-                    (picks_by_slot(store.read(CHOICES, days)), new_offers),
-                )
-            )
-            links = _links([(new_offers, new_picks.union(old_picks)), (old_offers, new_picks)])
-            tables = {LINKS: links, QUOTES: offers, CHOICES: picks}
-            by_day = {name: rows.hint("rebalance", "day") for name, rows in tables.items()}
-            store.commit(by_day, batch_id=batch_id)
-
     quotes = filter_null(messages, "transaction_id").select(
         "message_id",
         transaction_id(),
@@ -81,12 +50,12 @@ def attribution_writer(
         "paid",
         F.to_date("chosen_at").alias("day"),
     )
-    sides = (quotes, chosen)
     store = TableStore(messages.sparkSession, path)
     store.declare({QUOTES: quotes.schema, CHOICES: chosen.schema})
-    nothing = (offers_by_slot(store.read(QUOTES, [])), picks_by_slot(store.read(CHOICES, [])))
+    nothing = _by_slot(store.read(QUOTES, []), store.read(CHOICES, []), within)
     store.declare({LINKS: _links([nothing]).schema})
-    return commit_to_store(quotes.unionByName(chosen, allowMissingColumns=True), path, link_batch)
+    both = quotes.unionByName(chosen, allowMissingColumns=True)
+    return commit_to_store(both, path, partial(_link_batch, within=within))
 
 
 def stream_choice_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,6 +68,37 @@ def stream_choice_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return TableStore(spark, path).read(LINKS).drop("day")
 
 
+def _link_batch(store: TableStore, batch: DataFrame, batch_id: int, within: timedelta) -> None:
+    offers = filter_null(batch, "message_id").select(store.schema(QUOTES).names)
+    arrived = filter_null(batch, "choice_id").select(store.schema(CHOICES).names)
+    keys = arrived.select("choice_id", "day")
+    with cached(batch), first_seen(store, CHOICES, arrived, keys, ["chosen_at"]) as picks:
+        per_day = rows_per_day(batch)
+        days = days_around(per_day, math.ceil(within / timedelta(days=1)))
+        stored = store.read(QUOTES, days), store.read(CHOICES, days)
+        new_offers, new_picks = _by_slot(offers, picks, within)
+        old_offers, old_picks = (
+            with_keys(old, other_side.select(*_MEETING), at_most=2 * sum(per_day.values()))
+            for old, other_side in zip(_by_slot(*stored, within), (new_picks, new_offers))
+        )
+        links = _links([(new_offers, new_picks.union(old_picks)), (old_offers, new_picks)])
+        tables = {LINKS: links, QUOTES: offers, CHOICES: picks}
+        by_day = {name: rows.hint("rebalance", "day") for name, rows in tables.items()}
+        store.commit(by_day, batch_id=batch_id)
+
+
+def _by_slot(offers: DataFrame, picks: DataFrame, within: timedelta) -> tuple[DataFrame, DataFrame]:
+    """Each offer in its own slot, and each pick in the two slots that its offers can lie in."""
+
+    def slot(time: str) -> Column:
+        elapsed = epoch_micros(time)
+        return elapsed - F.pmod(elapsed, F.lit(micros(within)))
+
+    picks = picks.withColumn("earliest", F.col("chosen_at") - F.lit(within))
+    reachable = F.explode(F.array(slot("earliest"), slot("chosen_at")))
+    return offers.withColumn("slot", slot("received_at")), picks.withColumn("slot", reachable)
+
+
 def _links(meetings: list[tuple[DataFrame, DataFrame]]) -> DataFrame:
     """The links within each pair of offers and picks, all found in one join."""
 

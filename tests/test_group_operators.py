@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from flatseat.operators import aggregates, joins, ordered, quality
 from flatseat.operators.columns import NameClashError
+from flatseat.operators.diff import diff_tables
 from tests.support import physical_plan, rows_of, setting
 
 
@@ -95,6 +96,26 @@ def test_a_salted_join_spreads_even_identical_rows(spark, skewed):
     assert max(hot_rows_per_slice.values()) <= 3000 / 3
 
 
+@pytest.mark.parametrize("at_most", [None, 10**9])
+def test_rows_are_split_by_a_set_of_keys_of_any_size(spark, entries, at_most):
+    keys = spark.createDataFrame([("c",), ("c",), (None,)], "name string")
+    matching = joins.with_keys(entries, keys, at_most)
+    assert ("SortMergeJoin" in physical_plan(matching)) == bool(at_most)
+    assert rows_of(matching) == [(1, 4, "c", None, 0), (None, 1, "c", "x", 1)]
+    assert rows_of(matching.union(joins.without_keys(entries, keys, at_most))) == rows_of(entries)
+
+
+def test_a_diff_takes_null_for_a_value(spark):
+    schema = "key int, b string, a int"
+    old = spark.createDataFrame([(1, None, 0), (2, "x", 0), (None, "x", 0)], schema)
+    new = spark.createDataFrame([(1, None, 0), (3, "y", 0), (None, None, 1)], schema)
+    assert rows_of(diff_tables(old, new, ["key"], ["b", "a"], {"text": "b"})) == [
+        (2, "removed", [], "x", None),
+        (3, "added", [], None, "y"),
+        (None, "changed", ["a", "b"], "x", None),
+    ]
+
+
 def test_a_lookup_is_broadcast_only_while_it_is_small(spark, skewed):
     lookup = spark.range(10).toDF("key")
     small = joins.join_lookup(skewed, lookup, ["key"], max_broadcast_rows=10)
