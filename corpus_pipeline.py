@@ -17,7 +17,7 @@ from flatseat.llm.substrings import remove_repeated_passages
 from flatseat.llm.toxicity import score_toxicity, train_toxicity
 from flatseat.session import session_builder
 from flatseat.sources.parquet import parquet_sink
-from flatseat.sources.workspace import stage
+from flatseat.sources.workspace import Scratch, stage
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,9 +64,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Applies all stages to the `documents` of a data folder."""
     docs = read_table(spark, sf_dir, "documents")
-    for name, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir), f"corpus-{name}")
-    return docs
+    *cleaning, (name, pack) = STAGES
+    with Scratch(spark, "corpus") as scratch:
+        for _, clean in cleaning:
+            docs = scratch.stage(clean(spark, docs, sf_dir))
+        return stage(pack(spark, docs, sf_dir), name)
 
 
 def main() -> None:
