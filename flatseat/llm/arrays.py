@@ -101,3 +101,20 @@ def to_binary(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
 def to_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     """A list column with one sequence in each row."""
     return pa.ListArray.from_arrays(pa.array(offsets).cast(pa.int32()), values)
+
+
+def to_varints(counts: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """`to_binary` for mostly small counts: seven bits a byte, and the eighth if more follow."""
+    counts = counts.astype(np.int64)
+    sizes = 1 + np.searchsorted(128 ** np.arange(1, 9), counts, side="right")
+    bounds = offsets_of(sizes)
+    data = (np.repeat(counts, sizes) >> 7 * positions(bounds)).astype(np.uint8) | 0x80
+    data[bounds[1:] - 1] &= 0x7F
+    return to_binary(data, bounds[offsets])
+
+
+def from_varints(column: pa.Array) -> np.ndarray:
+    """The counts of all rows of `to_varints`, one row after another."""
+    data, _ = from_binary(column)
+    bounds = np.append(0, np.flatnonzero(data < 0x80) + 1)
+    return reduce_each(np.add, (data & 0x7F).astype(np.int64) << 7 * positions(bounds), bounds)

@@ -61,16 +61,16 @@ def score_documents(
     role = F.when(is_training, trained).otherwise(Role.UNSEEN.value).alias("role")
     texts = docs.select(id_of(id_col).alias("id"), role, text_of(text_col).alias("text"))
 
-    with Scratch(docs.sparkSession, "language-model") as scratch:
+    spark = docs.sparkSession
+    with Scratch(spark, "language-model") as scratch, releasing_shuffles(spark):
         blocks = scratch.stage(token_blocks(texts))
         totals = np.zeros((len(Role), 2), np.int64)
         for of_role, *sums in blocks.groupBy("role").sum("n_docs", "n_tokens").collect():
             totals[of_role] = sums
-        cores = docs.sparkSession.sparkContext.defaultParallelism
+        cores = spark.sparkContext.defaultParallelism
         shards = max(cores, math.ceil(totals[:, 1].sum() / shard_tokens))
         # One order at a time, so that only one order's keys are on the shuffle disks at once.
-        with releasing_shuffles(docs.sparkSession):
-            by_order = [scratch.stage(count_ngrams(blocks, n + 1, shards)) for n in range(order)]
+        by_order = [scratch.stage(count_ngrams(blocks, n + 1, shards)) for n in range(order)]
         answers = reduce(DataFrame.union, by_order)
         vocabulary = by_order[0].agg(F.sum("distinct")).first()[0] or 0
 
@@ -80,7 +80,8 @@ def score_documents(
         corpus = _Corpus("trained", *whole, vocabulary)
 
         def score(block: pa.Table, counts: pa.Table) -> pa.Table:
-            return _score_block(Block.read(block), counts, corpus, weights)
+            by_role = (Block.read(block, at) for at in range(len(block)))
+            return pa.concat_tables(_score_block(part, counts, corpus, weights) for part in by_role)
 
         scores = _per_block(blocks, answers.drop("retained")).applyInArrow(
             score,
@@ -119,7 +120,7 @@ def _fit_weights(blocks: DataFrame, answers: DataFrame, corpus: _Corpus, order:
         blocks.where(F.col("role") == Role.DELETED.value),
         answers.where(F.octet_length("retained") > 0).drop("trained"),
     )
-    schema = ", ".join(["bucket bigint, cell bigint, events bigint", *(f"{n} double" for n in names)])
+    schema = "bucket bigint, cell bigint, events bigint" + "".join(f", {n} double" for n in names)
     fitted = dict(
         deleted.applyInArrow(tally, schema)
         .groupBy("bucket", "cell")
@@ -137,7 +138,9 @@ def _fit_weights(blocks: DataFrame, answers: DataFrame, corpus: _Corpus, order:
     return weights
 
 
-def _held_out_counts(block: Block, answers: pa.Table, corpus: _Corpus, names: list[str]) -> pa.Table:
+def _held_out_counts(
+    block: Block, answers: pa.Table, corpus: _Corpus, names: list[str]
+) -> pa.Table:
     """A block's tokens counted by bucket and by their estimates, to the nearest power of two.
 
     The number of such cells does not grow with the corpus. Each carries the sums of its estimates.

@@ -2,24 +2,34 @@
 
 A row per token and order would be many times the size of the text. So documents are gathered into
 *blocks* of about a million tokens. A block counts its own n-grams and sends each *shard* of the
-hash space one packet with the sorted, compressed keys that fall in it. A shard adds up its packets
-and answers each with the totals. A frequent n-gram thus costs one entry per block, and nothing is
-pruned. N-grams are identified by 64-bit hashes.
+hash space one row with the keys that fall in it. A shard adds up its rows and answers each with the
+totals. A frequent n-gram thus costs one entry per block, and nothing is pruned. However many shards
+there are, a block sends no more rows than it has distinct n-grams, and rows are only ever handled
+column by column. N-grams are identified by 64-bit hashes.
 """
 
 from enum import IntEnum
 from functools import partial
-from itertools import count, pairwise
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from flatseat.llm.arrays import GOLDEN, mix, offsets_of, random_words, run_offsets
+from flatseat.llm.arrays import (
+    GOLDEN,
+    from_binary,
+    from_varints,
+    mix,
+    offsets_of,
+    random_words,
+    run_offsets,
+    to_binary,
+    to_varints,
+)
 from flatseat.llm.frames import Batches, chunks, map_batches, map_groups
 from flatseat.llm.text import word_hashes
 
@@ -36,8 +46,9 @@ class Role(IntEnum):
 
 
 class Block(NamedTuple):
-    """Documents of one role. Each is its words, with A to Z in lower case, and one end token."""
+    """A block's documents of one role. Each is its words, in lower case, and one end token."""
 
+    role: int
     ids: pa.Array
     tokens: np.ndarray
     offsets: np.ndarray
@@ -45,9 +56,10 @@ class Block(NamedTuple):
     @classmethod
     def read(cls, rows: pa.Table | pa.RecordBatch, at: int = 0) -> "Block":
         """The block in one row of `token_blocks`."""
-        vocabulary = np.cumsum(_unpack(rows["vocabulary"][at]))
-        tokens = vocabulary[_unpack(rows["tokens"][at]).view(np.int64)]
-        return cls(rows["ids"][at].values, tokens, offsets_of(rows["lengths"][at].values.to_numpy()))
+        vocabulary = np.frombuffer(rows["vocabulary"][at].as_py(), np.uint64)
+        tokens = vocabulary[from_varints(pa.array([rows["tokens"][at]]))]
+        lengths = rows["lengths"][at].values.to_numpy()
+        return cls(rows["role"][at].as_py(), rows["ids"][at].values, tokens, offsets_of(lengths))
 
     def ngrams(self, order: int) -> np.ndarray:
         """The key of the n-gram that ends with each token. Begin marks fill in before a text."""
@@ -64,13 +76,13 @@ class Block(NamedTuple):
 
     def counts(self, answers: pa.Table, order: int, column: str) -> np.ndarray:
         """For each token, the count of its n-gram in this block's rows of `count_ngrams`."""
-        packets = answers.filter(pc.field("order") == order).sort_by("shard")[column]
-        totals = np.concatenate([_unpack(packet) for packet in packets]).astype(np.float64)
+        own = answers.filter((pc.field("role") == self.role) & (pc.field("order") == order))
+        totals = from_varints(own.sort_by("shard")[column].combine_chunks()).astype(np.float64)
         return totals[np.unique(self.ngrams(order), return_inverse=True)[1]]
 
 
 def token_blocks(texts: DataFrame) -> DataFrame:
-    """Turns rows of `id`, `role` and `text` into one row per block."""
+    """Turns rows of `id`, `role` and `text` into one row per block and role."""
     schema = (
         "block bigint, role bigint, n_docs bigint, n_tokens bigint, "
         "ids array<bigint>, lengths array<bigint>, vocabulary binary, tokens binary"
@@ -84,55 +96,54 @@ def count_ngrams(blocks: DataFrame, order: int, shards: int) -> DataFrame:
     `trained` counts in retained and deleted documents. `retained` leaves the deleted ones out and
     is filled for their blocks only. `distinct` sums to the number of different trained n-grams.
     """
-    send = partial(_packets, order=order, shards=shards)
-    packets = map_batches(
+    send = partial(_block_counts, order=order, shards=shards)
+    sent = map_batches(
         blocks, send, "shard bigint, block bigint, role bigint, keys binary, counts binary"
     )
     return map_groups(
-        packets,
+        sent,
         "shard",
         partial(_answers, order=order),
-        "block bigint, order bigint, shard bigint, trained binary, retained binary, distinct bigint",
+        "block bigint, role bigint, order bigint, shard bigint, "
+        "trained binary, retained binary, distinct bigint",
     )
 
 
 def _blocks(batches: Batches) -> Batches:
-    numbers = count(TaskContext.get().partitionId() << 32)
-    for batch in chunks(batches, "text", 6 << 20):
+    first_number = TaskContext.get().partitionId() << 32
+    for number, batch in enumerate(chunks(batches, "text", 6 << 20), first_number):
         for role in pc.unique(batch["role"]).to_pylist():
             docs = batch.filter(pc.field("role") == role)
             words, offsets = word_hashes(docs["text"])
-            vocabulary, tokens = np.unique(np.insert(words, offsets[1:], _END), return_inverse=True)
+            tokens = pa.array(np.insert(words, offsets[1:], _END)).dictionary_encode()
             yield pa.record_batch(
                 {
-                    "block": [next(numbers)],
+                    "block": [number],
                     "role": [role],
                     "n_docs": [len(docs)],
                     "n_tokens": [len(tokens)],
                     "ids": pa.ListArray.from_arrays([0, len(docs)], docs["id"]),
                     "lengths": [np.diff(offsets) + 1],
-                    "vocabulary": [_pack_sorted(vocabulary)],
-                    "tokens": [_pack(tokens)],
+                    "vocabulary": [tokens.dictionary.to_numpy().tobytes()],
+                    "tokens": to_varints(tokens.indices.to_numpy(), offsets_of([len(tokens)])),
                 }
             )
 
 
-def _packets(batches: Batches, order: int, shards: int) -> Batches:
+def _block_counts(batches: Batches, order: int, shards: int) -> Batches:
     for batch in batches:
         for at in range(len(batch)):
-            keys = np.sort(Block.read(batch, at).ngrams(order))
-            equal = run_offsets(keys)
-            keys, counts = keys[equal[:-1]], np.diff(equal)
+            keys, counts = np.unique(Block.read(batch, at).ngrams(order), return_counts=True)
+            # Shards are ranges of keys, so the sorted keys are also sorted by shard.
             shard = ((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).view(np.int64)
             bounds = run_offsets(shard)
-            parts = [slice(*bound) for bound in pairwise(bounds)]
             yield pa.record_batch(
                 {
                     "shard": shard[bounds[:-1]],
-                    "block": pa.repeat(batch["block"][at], len(parts)),
-                    "role": pa.repeat(batch["role"][at], len(parts)),
-                    "keys": [_pack_sorted(keys[part]) for part in parts],
-                    "counts": [_pack(counts[part]) for part in parts],
+                    "block": pa.repeat(batch["block"][at], len(bounds) - 1),
+                    "role": pa.repeat(batch["role"][at], len(bounds) - 1),
+                    "keys": to_binary(keys, bounds),
+                    "counts": to_varints(counts, bounds),
                 }
             )
 
@@ -143,42 +154,22 @@ def _answers(batches: Batches, order: int) -> Batches:
             yield _answer_shard(batch.slice(first, end - first), order)
 
 
-def _answer_shard(packets: pa.RecordBatch, order: int) -> pa.RecordBatch:
-    keys = [np.cumsum(_unpack(packet)) for packet in packets["keys"]]
-    sizes, roles = [len(part) for part in keys], packets["role"].to_numpy()
-    key = np.unique(np.concatenate(keys), return_inverse=True)[1]
-    counts = np.concatenate([_unpack(packet) for packet in packets["counts"]]).astype(np.float64)
-    trained = np.bincount(key, counts * np.repeat(roles != Role.UNSEEN, sizes))
-    retained = np.bincount(key, counts * np.repeat(roles == Role.RETAINED, sizes))
-    asked = np.split(key, offsets_of(sizes)[1:-1])
+def _answer_shard(sent: pa.RecordBatch, order: int) -> pa.RecordBatch:
+    keys, offsets = from_binary(sent["keys"], np.uint64)
+    ngram = pa.array(keys).dictionary_encode().indices.to_numpy()
+    counts, sizes, roles = from_varints(sent["counts"]), np.diff(offsets), sent["role"].to_numpy()
+    role = np.repeat(roles, sizes)
+    trained = np.bincount(ngram, counts * (role != Role.UNSEEN))
+    retained = np.bincount(ngram, counts * (role == Role.RETAINED))
+    deleted_offsets = offsets_of(sizes * (roles == Role.DELETED))
     return pa.record_batch(
         {
-            "block": packets["block"],
-            "order": np.full(len(packets), order),
-            "shard": packets["shard"],
-            "trained": [_pack(trained[part]) for part in asked],
-            "retained": [
-                _pack(retained[part]) if role == Role.DELETED else b""
-                for part, role in zip(asked, roles)
-            ],
-            "distinct": np.count_nonzero(trained) * (np.arange(len(packets)) == 0),
+            "block": sent["block"],
+            "role": sent["role"],
+            "order": np.full(len(sent), order),
+            "shard": sent["shard"],
+            "trained": to_varints(trained[ngram], offsets),
+            "retained": to_varints(retained[ngram[role == Role.DELETED]], deleted_offsets),
+            "distinct": np.count_nonzero(trained) * (np.arange(len(sent)) == 0),
         }
     )
-
-
-def _pack(values: np.ndarray) -> bytes:
-    """Compresses integers byte plane by byte plane, so that small ones take little room."""
-    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8).T.copy()
-    writer = zstandard.ZstdCompressor(level=1).compressobj(size=planes.size)
-    flush = zstandard.COMPRESSOBJ_FLUSH_BLOCK
-    parts = [writer.compress(plane) + writer.flush(flush) for plane in planes]
-    return b"".join([*parts, writer.flush()])
-
-
-def _pack_sorted(keys: np.ndarray) -> bytes:
-    return _pack(np.diff(keys, prepend=np.uint64(0)))
-
-
-def _unpack(packed: pa.BinaryScalar) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed.as_buffer()), np.uint8).reshape(8, -1)
-    return np.stack(list(planes), axis=1).view("<u8").ravel()

@@ -3,6 +3,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from flatseat.llm.arrays import from_varints, offsets_of, to_varints
 from flatseat.llm.frames import chunks, whole_groups
 from flatseat.llm.text import shingle_hashes, word_hashes
 from tests.llm.corpus import lower_words
@@ -26,7 +27,8 @@ def test_shingles_hash_alike_exactly_if_their_words_are_alike(batch, width):
 @given(st.lists(st.integers(0, 4), max_size=20), st.integers(1, 5))
 def test_no_group_is_spread_over_two_batches(keys, batch_rows):
     table = pa.table({"key": pa.array(sorted(keys), pa.int64())})
-    recut = [batch["key"].to_pylist() for batch in whole_groups(table.to_batches(batch_rows), "key")]
+    batches = table.to_batches(batch_rows)
+    recut = [batch["key"].to_pylist() for batch in whole_groups(batches, "key")]
     assert sum(recut, []) == sorted(keys)
     assert sum(len(set(batch)) for batch in recut) == len(set(keys))
 
@@ -35,3 +37,10 @@ def test_chunks_keep_every_row_whole():
     batch = pa.record_batch({"text": ["aa", "", "b" * 50, "cc", "dd"]})
     pieces = [piece["text"].to_pylist() for piece in chunks([batch, batch[:0]], "text", 10)]
     assert pieces == [["aa", "", "b" * 50], ["cc", "dd"]]
+
+
+@given(st.lists(st.lists(st.integers(0, 2**63 - 1) | st.sampled_from([0, 127, 128, 2**14]))))
+def test_counts_of_any_size_come_back_from_their_rows(rows):
+    counts = np.array(sum(rows, []), np.int64)
+    column = to_varints(counts, offsets_of([len(row) for row in rows]))
+    assert [from_varints(column[at : at + 1]).tolist() for at in range(len(rows))] == rows
