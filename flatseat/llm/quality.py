@@ -4,12 +4,14 @@ Everything happens inside one row, so there is no shuffle and no Python on the e
 """
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flatseat.functions.arrays import array_sum, bind, count_of, record
+from flatseat.functions.arrays import array_sum, bind, count_of, flat_map, record
+from flatseat.functions.scalars import first_that_holds
 from flatseat.llm.frames import text_of, with_fields
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -53,6 +55,9 @@ NAVIGATION_LABELS = (
 
 _SEPARATOR = r"[|»›•·]| > "
 _SYMBOL = r"[#*$%&<>{}^~\\]"
+_SHOUT = r"[!?]{2,}"
+# One pass shows that most lines have no character that any of those three could match.
+_PLAIN_LINE = r"\A[^|»›•·#*$%&<>{}^~\\!?]*+\z"
 _SENTENCE_END = r"[.!?。！？؟।]"
 _LINE_END = r"""[.!?:;…。！？؟।]["'”’»)\]]*+\s*+\z"""
 
@@ -140,42 +145,55 @@ def _fault(line: Column, words: Column, rules: QualityRules) -> Column:
     def exceeds(pattern: str, share: float) -> Column:
         return _count(line, pattern) > F.greatest(words * share, F.lit(1))
 
-    breaks = {
-        "navigation": exceeds(_SEPARATOR, rules.max_separator_share)
-        | line.rlike(rf"(?i)^\W*+{_any_of(rules.navigation_labels)}\W*+$"),
-        "boilerplate": (words <= rules.max_boilerplate_words)
-        & line.rlike(rf"(?i)\b{_any_of(rules.boilerplate_phrases)}\b"),
-        "symbols": exceeds(_SYMBOL, rules.max_symbol_share),
-        "shouting": exceeds("[!?]{2,}", rules.max_shouting_share),
-        "punctuation": ~(
-            ((words >= rules.min_unfinished_words) & line.rlike(_SENTENCE_END))
-            | line.rlike(_LINE_END)
-        ),
-    }
-    fault = F.when(words == 0, None)
-    for rule in LINE_RULES:
-        fault = fault.when(breaks[rule], rule)
-    return fault
+    def first_broken(has_marks: Column) -> Column:
+        is_label = line.rlike(rf"(?i)\A\W*+{_any_of(rules.navigation_labels)}\W*+$")
+        has_phrase = line.rlike(rf"(?i)\b{_any_of(rules.boilerplate_phrases)}\b")
+        has_sentence = (words >= rules.min_unfinished_words) & line.rlike(_SENTENCE_END)
+        return first_that_holds(
+            navigation=(has_marks & exceeds(_SEPARATOR, rules.max_separator_share)) | is_label,
+            boilerplate=(words <= rules.max_boilerplate_words) & has_phrase,
+            symbols=has_marks & exceeds(_SYMBOL, rules.max_symbol_share),
+            shouting=has_marks & exceeds(_SHOUT, rules.max_shouting_share),
+            punctuation=~(has_sentence | line.rlike(_LINE_END)),
+        )
+
+    return F.when(words > 0, bind(~line.rlike(_PLAIN_LINE), first_broken))
 
 
 def _words_in_repeated_windows(words: Column, width: int) -> Column:
-    """Sorts the windows of a text, so that equal ones are neighbours, and counts their words."""
+    """Counts the words of the windows that occur more than once in a text.
+
+    Sorting makes equal windows neighbours. That is done first on one number per window, a hash
+    above its position, and then on the text of only those windows whose hash repeats.
+    """
+
+    def window(at: Column) -> list[Column]:
+        return [words[at + step] if step else words[at] for step in range(width)]
+
+    def hash_and_position(at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(at)), 32) + at
+
+    def text_and_position(number: Column) -> Column:
+        at = number.bitwiseAND(0xFFFFFFFF).cast("int")
+        return bind(at, lambda at: record(text=F.concat_ws(" ", *window(at)), at=at))
+
+    numbers = F.transform(F.sequence(F.lit(0), F.size(words) - width), hash_and_position)
+    suspects = _repeated(numbers, lambda number: F.shiftright(number, 32))
+    repeats = _repeated(F.transform(suspects, text_and_position), lambda found: found.text)
+    covered = flat_map(repeats.at, lambda at: F.array(*(at + step for step in range(width))))
+    return F.when(F.size(words) > width, F.size(F.array_distinct(covered))).otherwise(0)
+
 
-    def window(at: Column) -> Column:
-        text = F.concat_ws(" ", *(F.get(words, at + step) for step in range(width)))
-        return record(text=text, at=at)
+def _repeated(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items whose key, which must lead their sort order, is also that of another item."""
 
-    def covered(windows: Column) -> Column:
-        def words_of(rank: Column) -> Column:
-            return F.sequence(windows[rank].at, windows[rank].at + width - 1)
+    def with_equal_neighbour(ordered: Column) -> Column:
+        def is_repeated(item: Column, at: Column) -> Column:
+            return key(item).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1)))
 
-        ranks = F.sequence(F.lit(1), F.size(windows) - 1)
-        repeats = F.filter(ranks, lambda rank: windows[rank].text == windows[rank - 1].text)
-        both = F.transform(repeats, lambda rank: F.concat(words_of(rank - 1), words_of(rank)))
-        return F.size(F.array_distinct(F.flatten(both)))
+        return F.filter(ordered, is_repeated)
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - width), window)
-    return F.when(F.size(words) > width, bind(F.sort_array(windows), covered)).otherwise(0)
+    return bind(F.sort_array(items), with_equal_neighbour)
 
 
 def _count(text: Column, pattern: str) -> Column:
