@@ -1,25 +1,22 @@
 """Token ids for batches of texts, from a vocabulary of the `tokenizers` library."""
 
-import re
 import string
+from array import array
 from collections.abc import Callable, Iterator
-from functools import cached_property, lru_cache
-from operator import attrgetter
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from flatseat.llm.arrays import offsets_of, to_lists
+from flatseat.llm.arrays import from_binary, offsets_of, to_lists
 from flatseat.llm.frames import chunks
 
 Encoded = Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]
 
-_ID_LISTS = pa.large_list(pa.uint32())
 # The Latin, Greek and Cyrillic blocks end here. No two of their letters combine when normalised.
 _ALPHABETS_END = 0x530
-_REMEMBERED_WORDS = 100_000
 
 
 class TextEncoder:
@@ -34,11 +31,10 @@ class TextEncoder:
     def encode(self, batch: pa.RecordBatch) -> Encoded:
         """Yields slices of a batch, each with the ids of its `text` column and their offsets."""
         for rows in chunks([batch], "text", 1 << 20):
-            lists = pa.array(map(self._ids, rows["text"].to_pylist()), _ID_LISTS)
-            yield rows, lists.values.to_numpy(), lists.offsets.to_numpy()
+            yield rows, *from_binary(_once_each(self._text_ids, rows["text"]), np.uint32)
 
-    def _ids(self, text: str) -> tuple[int, ...]:
-        return tuple(self._tokenizer.encode(text, add_special_tokens=False).ids)
+    def _text_ids(self, text: str) -> bytes:
+        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -58,32 +54,27 @@ class WordEncoder(TextEncoder):
     def encode(self, batch: pa.RecordBatch) -> Encoded:
         words = pc.ascii_split_whitespace(batch["text"])
         word_offsets, words = words.offsets.to_numpy(), words.values.dictionary_encode()
-        ids_of_word = pa.concat_arrays(
-            pa.array(map(self._word_ids, some["word"].to_pylist()), _ID_LISTS)
-            for some in chunks([pa.record_batch({"word": words.dictionary})], "word", 1 << 18)
-        )
+        ids_of_word = self._word_ids(words.dictionary)
         batch = batch.append_column("words", to_lists(words.indices, word_offsets))
         for rows in chunks([batch], "text", 2 << 20):
-            ids = ids_of_word.take(rows["words"].flatten())
-            first_words = offsets_of(rows["words"].value_lengths().to_numpy())
-            yield rows, ids.values.to_numpy(), ids.offsets.to_numpy()[first_words]
+            ids, offsets = from_binary(ids_of_word.take(rows["words"].flatten()), np.uint32)
+            yield rows, ids, offsets[offsets_of(rows["words"].value_lengths().to_numpy())]
+
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        spelling = self._spelling
+        marks = pc.utf8_ltrim(words, "".join(map(chr, spelling)))
+        plain = pc.equal(pc.ascii_ltrim(marks, string.punctuation), "")
+        letters = pc.if_else(plain, pc.ascii_rtrim(words, string.punctuation), "")
+        spelled = pa.array(" ".join(letters.to_pylist()).translate(spelling).split(" "))
+        rest = _once_each(self._text_ids, pc.if_else(plain, marks, words))
+        return pc.binary_join_element_wise(_once_each(self._model_ids, spelled), rest, b"")
 
     @cached_property
-    def _word_ids(self) -> Callable[[str], tuple[int, ...]]:
-        spelling, tokenize = self._spelling(), self._tokenizer.model.tokenize
-        remembered, id_of = lru_cache(_REMEMBERED_WORDS), attrgetter("id")
-        letter_ids = remembered(lambda letters: tuple(map(id_of, tokenize(letters))))
-        mark_ids = remembered(self._ids)
-        letters, marks = "".join(map(chr, spelling)), re.escape(string.punctuation)
-        plain_word = re.compile(f"([{letters}]{{1,64}})([{marks}]{{0,8}})" if letters else "(?!)")
-
-        def word_ids(word: str) -> tuple[int, ...]:
-            if plain := plain_word.fullmatch(word):
-                return letter_ids(plain[1].translate(spelling)) + mark_ids(plain[2])
-            return self._ids(word)
-
-        return word_ids
+    def _model_ids(self) -> Callable[[str], bytes]:
+        tokenize = self._tokenizer.model.tokenize
+        return lambda word: array("I", [t.id for t in tokenize(word)] if word else []).tobytes()
 
+    @cached_property
     def _spelling(self) -> dict[int, str]:
         """How the model sees each letter that looks the same alone and inside a word."""
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
@@ -94,3 +85,10 @@ class WordEncoder(TextEncoder):
 
         alone = {c: "".join(seen(c)) for c in map(chr, range(_ALPHABETS_END)) if c.isalpha()}
         return {ord(c): form for c, form in alone.items() if seen(f"a{c}a") == [f"a{form}a"]}
+
+
+def _once_each(encode: Callable[[str], bytes], texts: pa.Array) -> pa.Array:
+    """The encoding of each text, computed once for equal ones."""
+    distinct = texts.dictionary_encode()
+    encoded = pa.array(map(encode, distinct.dictionary.to_pylist()), pa.binary())
+    return encoded.take(distinct.indices)
