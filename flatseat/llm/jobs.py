@@ -123,13 +123,17 @@ def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in 40 shards of nearly equal bytes, ordered by a hash of the text."""
     content = F.coalesce("text", F.lit("")).cast("binary")
-    size = F.octet_length(content).cast("bigint") + 16
-    docs = read_table(spark, data_dir, "documents")
-    assigned = assign_shards(docs, 40, key=F.xxhash64(content), tie=F.col("doc_id"), size=size)
-    return assigned.select(
+    entries = read_table(spark, data_dir, "documents").select(
         "doc_id",
-        size.alias("size"),
+        (F.octet_length(content).cast("bigint") + 16).alias("size"),
         F.crc32(content).alias("text_crc32"),
+        F.xxhash64(content).alias("key"),
+    )
+    assigned = assign_shards(entries, 40, key=F.col("key"), tie=F.col("doc_id"), size=F.col("size"))
+    return assigned.select(
+        "doc_id",
+        "size",
+        "text_crc32",
         F.lit("bytes").alias("law"),
         "shard",
         "slot",
