@@ -156,7 +156,7 @@ def _count_documents(batches: Batches, lengths: tuple[int, ...]) -> Batches:
         np.add.at(counts, 2 * buckets + toxic[rows], np.int32(1))
     if counts is not None:
         slabs = to_binary(counts, np.arange(_SLABS + 1) * (len(counts) // _SLABS))
-        yield pa.record_batch({"slab": np.arange(_SLABS), "counts": slabs})
+        yield from pa.table({"slab": np.arange(_SLABS), "counts": slabs}).to_batches(1)
 
 
 def _telling_buckets(slab: pa.Table, class_sizes: np.ndarray, min_evidence: float) -> pa.Table:
