@@ -109,8 +109,8 @@ def drop_near_duplicates(
     Of rows that repeat an id and a text, one stays. Rows with a null id all stay.
     """
     groups = near_duplicates(docs, method, id_col, text_col)
-    verdicts = groups.dropna().groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*"))
-    exceptions = stage(verdicts.toDF("id", "kept", "rows").where("NOT kept OR rows > 1"), "copies")
+    per_id = groups.dropna().groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*"))
+    exceptions = stage(per_id.toDF("id", "kept", "rows").where("NOT kept OR rows > 1"), "copies")
 
     def among(ids: DataFrame, how: str) -> DataFrame:
         return docs.join(broadcast_if_small(ids), docs[quoted(id_col)] == ids.id, how)
