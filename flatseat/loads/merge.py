@@ -2,7 +2,7 @@
 
 A newer version is appended, and the one it replaces is only noted in the small table `superseded`.
 Readers leave those rows out until `compact_store` rewrites the partitions that hold them. Stored
-keys are narrowed to the incoming ones as they are scanned, so a small load shuffles no history.
+keys are narrowed to the incoming ones as they are scanned, so a load does not shuffle history.
 """
 
 from collections.abc import Collection, Mapping

@@ -10,7 +10,7 @@ from typing import Literal, get_args
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flatseat.operators.columns import select_drop
+from flatseat.operators.columns import quoted, select_drop
 
 JoinType = Literal["inner", "left", "left_anti"]
 
@@ -20,6 +20,10 @@ ROWS_PER_SLICE = 10_000
 MAX_SPLIT_KEYS = 100_000
 # The largest lookup table that is sent to every executor.
 MAX_BROADCAST_ROWS = 100_000
+# The most 64-bit words in a Bloom filter. At four keys a word it passes 1 in 200 other keys.
+MAX_FILTER_WORDS = 1 << 21
+_KEYS_PER_WORD = 4
+_BITS_PER_KEY = 4
 
 
 def salted_join(
@@ -86,9 +90,34 @@ def broadcast_if_small(
     return F.broadcast(table) if rows <= max_rows else table.hint("merge")
 
 
+def bloom_filtered(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
+    """The rows that equal some row of `keys` in its columns, and a few others, without a shuffle.
+
+    Each key sets some bits of one word, and only the words are broadcast. Their number is bounded,
+    so a flood of keys lets more rows pass but never loses one. Equal values of different types
+    need not hash alike, so all rows pass unless the key columns have the same types on both sides.
+    """
+    if not set(keys.dtypes) <= set(rows.dtypes):
+        return rows
+    unused, mask = F.xxhash64(*map(quoted, keys.columns)), F.lit(0)
+    for _ in range(_BITS_PER_KEY):
+        bit = unused.bitwiseAND(63).cast("int")
+        mask = mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
+        unused = F.shiftrightunsigned(unused, 6)
+    word = unused % min(key_count // _KEYS_PER_WORD + 1, MAX_FILTER_WORDS)
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    has_all_bits = (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) == mask)
+    return rows.join(F.broadcast(words), has_all_bits, "left_semi")
+
+
 def with_keys(rows: DataFrame, keys: DataFrame, at_most: int | None = None) -> DataFrame:
-    """The rows that equal some row of `keys` in its columns. Few keys cost `rows` no shuffle."""
-    matching = rows.join(broadcast_if_small(keys, at_most), keys.columns, "left_semi")
+    """The rows that equal some row of `keys` in its columns.
+
+    Few keys cost `rows` no shuffle. For more, hardly any rows but the matches are shuffled.
+    """
+    count = keys.count() if at_most is None else at_most
+    likely = rows if count <= MAX_BROADCAST_ROWS else bloom_filtered(rows, keys, count)
+    matching = likely.join(broadcast_if_small(keys, count), keys.columns, "left_semi")
     return select_drop(matching, keep=rows.columns)
 
 

@@ -174,6 +174,23 @@ def test_a_preview_is_numbered_in_the_stated_order(entries):
     assert rows_of(preview) == [(1, 5), (2, 4)]
 
 
+def test_a_bloom_filter_keeps_every_match_and_few_others(spark):
+    rows = spark.range(200_000).selectExpr("concat('T', id) AS `a.b`", "id % 2 AS side", "id")
+    keys = rows.where("id % 10 = 0").drop("id")
+    matches = F.count_if(F.col("id") % 10 == 0)
+    kept, passed = joins.bloom_filtered(rows, keys, 20_000).agg(matches, F.count("*")).first()
+    assert kept == 20_000 and passed - kept < 0.01 * 180_000
+    assert joins.bloom_filtered(rows, keys, 1).agg(matches).first()[0] == 20_000
+
+
+@pytest.mark.parametrize("key_type", ["bigint", "int"])
+def test_many_keys_select_exactly_their_rows(spark, key_type):
+    count = joins.MAX_BROADCAST_ROWS + 1
+    keys = spark.range(count).select((F.col("id") * 3).cast(key_type).alias("id"))
+    found = joins.with_keys(spark.range(4 * count), keys)
+    assert tuple(found.agg(F.count("*"), F.max(F.col("id") % 3)).first()) == (count, 0)
+
+
 def test_key_audit_counts_keys_with_nulls(entries):
     audit = quality.key_audit(entries, {"short": ["key"], "long": ["key", "name"]})
     assert rows_of(audit) == [("long", 6, 4, 1, 2, 3), ("short", 6, 2, 1, 1, 5)]

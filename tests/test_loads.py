@@ -170,6 +170,17 @@ def test_a_small_load_narrows_the_ledger_before_any_shuffle(spark, deliveries, t
     assert rows_of(compared, "action") == [("updated",)]
 
 
+def test_a_large_load_also_narrows_the_ledger_before_any_shuffle(spark, deliveries, table):
+    offers = OfferTable(TableStore(spark, table))
+    offers.upsert(deliveries((1, "7", "10", 26), (2, "other", "10", 26)))
+    key, version = "transactionId", "envelope_id"
+    incoming = spark.range(150_000).select(F.col("id").cast("string"), "id").toDF(key, version)
+    compared = compare_versions(offers.store, LEDGER, incoming, key, F.col(version))
+    first_stage = physical_plan(compared).split("FileScan")[0].split("- Exchange ")[-1]
+    assert "BroadcastHashJoin" in first_stage and "LeftSemi" in first_stage
+    assert rows_of(compared.groupBy("action").count()) == [("inserted", 149_999), ("updated", 1)]
+
+
 def test_a_backfill_keeps_what_an_upsert_brought(spark, deliveries, table):
     offers, days = OfferTable(TableStore(spark, table)), (date(2025, 3, 27), date(2025, 3, 28))
     first, repriced = deliveries((1, "A", "10", 27)), deliveries((2, "A", "11", 28))
