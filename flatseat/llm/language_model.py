@@ -40,6 +40,7 @@ def score_documents(
     *,
     order: int = 3,
     deleted_one_in: int = 10,
+    block_bytes: int = 6 << 20,
     shard_tokens: int = 1_000_000,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -51,6 +52,9 @@ def score_documents(
     an add-one unigram model; `score`, that under the interpolated model; and its `perplexity`.
     All unknown words share one probability. Only the mixture weights leave the cluster.
 
+    The commonest n-gram is added up from one count per `block_bytes` of text, or per input
+    partition if those are smaller. Raise both beyond some terabytes; no score depends on them.
+
     A null or empty text is a single end token, and a long one is scored whole. Each repeated row is
     counted and returned. Without training rows every token is unknown and has probability 1.
     """
@@ -63,7 +67,7 @@ def score_documents(
 
     spark = docs.sparkSession
     with Scratch(spark, "language-model") as scratch, releasing_shuffles(spark):
-        blocks = scratch.stage(token_blocks(texts))
+        blocks = scratch.stage(token_blocks(texts, block_bytes))
         totals = np.zeros((len(Role), 2), np.int64)
         for of_role, *sums in blocks.groupBy("role").sum("n_docs", "n_tokens").collect():
             totals[of_role] = sums

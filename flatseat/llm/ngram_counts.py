@@ -81,13 +81,13 @@ class Block(NamedTuple):
         return totals[np.unique(self.ngrams(order), return_inverse=True)[1]]
 
 
-def token_blocks(texts: DataFrame) -> DataFrame:
-    """Turns rows of `id`, `role` and `text` into one row per block and role."""
+def token_blocks(texts: DataFrame, block_bytes: int) -> DataFrame:
+    """Turns rows of `id`, `role` and `text` into one row per role and `block_bytes` of text."""
     schema = (
         "block bigint, role bigint, n_docs bigint, n_tokens bigint, "
         "ids array<bigint>, lengths array<bigint>, vocabulary binary, tokens binary"
     )
-    return map_batches(texts, _blocks, schema)
+    return map_batches(texts, partial(_blocks, block_bytes=block_bytes), schema)
 
 
 def count_ngrams(blocks: DataFrame, order: int, shards: int) -> DataFrame:
@@ -109,9 +109,9 @@ def count_ngrams(blocks: DataFrame, order: int, shards: int) -> DataFrame:
     )
 
 
-def _blocks(batches: Batches) -> Batches:
+def _blocks(batches: Batches, block_bytes: int) -> Batches:
     first_number = TaskContext.get().partitionId() << 32
-    for number, batch in enumerate(chunks(batches, "text", 6 << 20), first_number):
+    for number, batch in enumerate(chunks(batches, "text", block_bytes), first_number):
         for role in pc.unique(batch["role"]).to_pylist():
             docs = batch.filter(pc.field("role") == role)
             words, offsets = word_hashes(docs["text"])

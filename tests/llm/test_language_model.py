@@ -78,6 +78,15 @@ def test_odd_texts_under_equal_weights(spark):
         assert scored[i]["score"] == pytest.approx(expected)
 
 
+def test_scores_do_not_depend_on_the_size_of_blocks(spark):
+    docs = documents(spark, [prose(i % 7, 20) + prose(i, 5) for i in range(60)])
+    whole, cut = (
+        by_id(score_documents(docs, F.col("doc_id") >= 6, deleted_one_in=3, block_bytes=size))
+        for size in (1 << 20, 500)
+    )
+    assert cut == {i: pytest.approx(row) for i, row in whole.items()}
+
+
 def test_expectation_maximisation_recovers_a_mixture():
     components = np.array([[0.7, 0.1], [0.2, 0.2], [0.1, 0.7]])
     weights = fit_mixture(components, components @ [0.25, 0.75] * 1e6)
