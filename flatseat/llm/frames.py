@@ -27,6 +27,11 @@ Batches = Iterator[pa.RecordBatch]
 # The most rows of a few numbers each that are sent to every executor.
 MAX_BROADCAST_ROWS = 500_000
 
+# A batch on its way to Python is held several times over outside the JVM's heap, where Spark
+# neither counts nor spills it. At Spark's default of 64 MB that outgrows an executor's overhead.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 1 << 20
+
 _supplied_contexts = weakref.WeakSet()
 
 
@@ -59,7 +64,7 @@ def in_sample(rank: Column, rows: int, total: int) -> Column:
 
 def map_batches(df: DataFrame, compute: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """`mapInArrow` for functions of this library."""
-    supply_library(df.sparkSession)
+    prepare_session(df.sparkSession)
     return df.mapInArrow(compute, schema)
 
 
@@ -82,7 +87,7 @@ def with_computed(
 
     Only the inputs travel to Python, and columns of the same names as the new ones are replaced.
     """
-    supply_library(df.sparkSession)
+    prepare_session(df.sparkSession)
 
     def computed(structs: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in compute(map(pa.RecordBatch.from_struct_array, structs)):
@@ -92,11 +97,21 @@ def with_computed(
 
 
 def chunks(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Batches:
-    """Cuts batches between rows, into pieces that hold about `size` bytes of one column."""
+    """Cuts or joins batches between rows, into pieces that hold about `size` bytes of one column.
+
+    Rows that are nearly empty do not pile up: a piece also ends once it has very many of them.
+    """
+    enough_rows = max(10_000, size // 64)
+    waiting, done = [], 0
     for batch in batches:
-        starts = offsets_of(pc.binary_length(batch[column]).to_numpy())[:-1]
-        for first, end in pairwise(run_offsets(starts // size)):
-            yield batch.slice(first, end - first)
+        offsets = done + offsets_of(pc.binary_length(batch[column]).to_numpy())
+        piece, done = offsets // size, offsets[-1]
+        for first, end in pairwise(run_offsets(piece[:-1])):
+            waiting.append(batch.slice(first, end - first))
+            if piece[end] > piece[first] or sum(map(len, waiting)) >= enough_rows:
+                yield _drained(waiting)
+    if waiting:
+        yield _drained(waiting)
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Batches:
@@ -124,7 +139,21 @@ def map_groups(
     return map_batches(grouped, lambda batches: compute(whole_groups(batches, key)), schema)
 
 
-def supply_library(spark: SparkSession) -> None:
+def prepare_session(spark: SparkSession) -> None:
+    """Readies a session for this library's Arrow functions. A batch size of its own is kept."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, _BATCH_BYTES)
+    _supply_library(spark)
+
+
+def _drained(waiting: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """Empties a list into one batch, so that its parts are freed before that is worked on."""
+    joined = waiting[0] if len(waiting) == 1 else pa.concat_batches(waiting)
+    waiting.clear()
+    return joined
+
+
+def _supply_library(spark: SparkSession) -> None:
     """Hands this library to the executors, once, so that it need not be installed on them."""
     context = spark.sparkContext
     package = Path(flatseat.__file__).parent

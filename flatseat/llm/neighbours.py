@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from flatseat.llm.arrays import from_binary, opens_run, positions, run_offsets, to_binary
-from flatseat.llm.frames import Batches, id_of, supply_library, with_computed
+from flatseat.llm.frames import Batches, id_of, prepare_session, with_computed
 from flatseat.operators.columns import quoted
 from flatseat.sources.workspace import stage
 
@@ -120,7 +120,7 @@ def nearest_neighbours(
     out on the same grounds as indexed rows. A repeated id counts once, with its best score.
     """
     spark = queries.sparkSession
-    supply_library(spark)
+    prepare_session(spark)
     dimension = len(index.quantiser.centroid)
     queries = _usable(queries, id_col, vector_col).where(F.size("vector") == dimension)
     # Small inputs are still cut into about one tile per core.

@@ -4,7 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from flatseat.llm.arrays import from_varints, offsets_of, to_varints
-from flatseat.llm.frames import chunks, whole_groups
+from flatseat.llm.frames import BATCH_BYTES_SETTING, chunks, map_batches, whole_groups
 from flatseat.llm.text import shingle_hashes, word_hashes
 from tests.llm.corpus import lower_words
 
@@ -39,6 +39,35 @@ def test_chunks_keep_every_row_whole():
     assert pieces == [["aa", "", "b" * 50], ["cc", "dd"]]
 
 
+@given(st.lists(st.text("ab", max_size=12), max_size=20), st.integers(1, 5), st.integers(1, 20))
+def test_chunks_do_not_depend_on_how_rows_arrive(rows, batch_rows, size):
+    table = pa.table({"text": pa.array(rows, pa.string())})
+    whole, dribbled = (
+        [piece["text"].to_pylist() for piece in chunks(table.to_batches(limit), "text", size)]
+        for limit in (None, batch_rows)
+    )
+    assert whole == dribbled and sum(whole, []) == rows
+
+
+def test_empty_texts_do_not_pile_up_in_one_chunk():
+    batch = pa.record_batch({"text": [""] * 5_000})
+    assert [len(piece) for piece in chunks([batch] * 5, "text", 1000)] == [10_000, 10_000, 5_000]
+
+
+def test_long_texts_reach_python_in_small_batches_unless_the_session_says_otherwise(spark):
+    def sizes(batches):
+        return (pa.record_batch({"rows": [len(batch)]}) for batch in batches)
+
+    def largest_batch(session) -> int:
+        docs = session.range(100, numPartitions=1).selectExpr("repeat('x', 100000) AS text")
+        return max(rows for (rows,) in map_batches(docs, sizes, "rows bigint").collect())
+
+    configured = spark.newSession()
+    configured.conf.set(BATCH_BYTES_SETTING, "32m")
+    assert largest_batch(spark.newSession()) <= 11
+    assert largest_batch(configured) == 100
+
+
 @given(st.lists(st.lists(st.integers(0, 2**63 - 1) | st.sampled_from([0, 127, 128, 2**14]))))
 def test_counts_of_any_size_come_back_from_their_rows(rows):
     counts = np.array(sum(rows, []), np.int64)
