@@ -21,6 +21,9 @@ from flatseat.sources.workspace import Scratch
 
 # A set takes the room of one more member in a block for each this many features.
 _FEATURES_PER_MEMBER = 1000
+# A tile's work grows with the square of its size, so a large group's first blocks take only this
+# share of one. The later comparison of blocks with each other is cheaper on full ones.
+_FIRST_BLOCK_SHARE = 0.25
 # About this many members of a large group are copied into all of its blocks.
 _ANCHORS = 32
 # A feature with more holders in one batch counts as shared, which can only add comparisons.
@@ -45,10 +48,9 @@ def similar_components(
     """
     capacity = block_members * _FEATURES_PER_MEMBER
     members = scratch.stage(members.withColumn("load", _FEATURES_PER_MEMBER + F.size("features")))
-    sizes = members.groupBy("group").agg(
-        F.count("*").alias("members"), F.ceil(F.sum("load") / capacity).alias("blocks")
-    )
-    crowds = scratch.cache(sizes.where(F.col("blocks") > 1))
+    sizes = members.groupBy("group").agg(F.count("*").alias("members"), F.sum("load").alias("load"))
+    blocks = F.ceil(F.col("load") / (capacity * _FIRST_BLOCK_SHARE)).alias("blocks")
+    crowds = scratch.cache(sizes.where(F.col("load") > capacity).select("group", "members", blocks))
     crowd_count = crowds.count()
     sized = members.join(broadcast_if_small(crowds, crowd_count), "group", "left")
     links = scratch.stage(_link_tiles(_blocks(sized), threshold))
