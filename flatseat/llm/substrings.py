@@ -3,15 +3,14 @@
 1. Each text is reduced to a 16-bit code per word, which is all that the search moves around.
 2. For each of several hash functions, compact windows group its passages by min-hash. A window is
    *borrowed* if an earlier one has the same min-hash; the earliest of all is its *source*.
-3. An interval join over a document's borrowed windows finds the passages that share enough
-   min-hashes with one source, and these are verified on their shingles.
+3. An interval join merges a document's borrowed windows into passages of one source each, and these
+   are verified on their shingles.
 4. A passage whose min-hashes are all borrowed may repeat a document that is the source of none of
    them. Where step 3 left such a passage standing, it is looked up by its exact fingerprint.
+5. Windows that still have uncut words meet all other earlier holders of their min-hash.
 """
 
-import math
 import uuid
-from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
 
@@ -33,7 +32,8 @@ from flatseat.llm.arrays import (
     to_binary,
     to_lists,
 )
-from flatseat.llm.compact_windows import compact_windows, covered, overlapping
+from flatseat.llm.compact_windows import compact_windows, covered
+from flatseat.llm.crowded_windows import remaining_passages
 from flatseat.llm.frames import (
     Batches,
     broadcast_if_small,
@@ -44,6 +44,7 @@ from flatseat.llm.frames import (
     text_of,
     with_computed,
 )
+from flatseat.llm.passage_search import PassageSearch, matching
 from flatseat.llm.text import (
     code_point_counter,
     find_words,
@@ -57,37 +58,6 @@ from flatseat.sources.workspace import Scratch, releasing_shuffles, stage
 _STRETCH = 1 << 32
 
 
-@dataclass(frozen=True)
-class PassageSearch:
-    """What counts as a repeated passage, and how hard inexact repeats are looked for.
-
-    A passage has at least `min_words` words, and each `min_words` of it reach the Jaccard
-    `threshold` with the source, on shingles that ignore the case of A to Z. An inexact repeat is
-    verified if `min_shared` of its `hashes` min-hashes lead to the same source.
-    """
-
-    min_words: int = 50
-    shingle_words: int = 5
-    threshold: float = 0.8
-    hashes: int = 4
-    min_shared: int = 2
-    seed: int = 0
-
-    def __post_init__(self) -> None:
-        if not (0 < self.shingle_words <= self.min_words and 0 < self.min_shared <= self.hashes):
-            raise ValueError("need 0 < shingle_words <= min_words and 0 < min_shared <= hashes")
-
-    @property
-    def min_shingles(self) -> int:
-        """The shingles of a shortest passage."""
-        return self.min_words - self.shingle_words + 1
-
-    @property
-    def min_matches(self) -> int:
-        """How many of them an equally long passage must share to reach the threshold."""
-        return math.ceil(2 * self.min_shingles * self.threshold / (1 + self.threshold) - 1e-9)
-
-
 def repeated_passages(
     docs: DataFrame,
     search: PassageSearch = PassageSearch(),
@@ -103,16 +73,21 @@ def repeated_passages(
     texts = docs.select(id_of(id_col).alias("id"), text_of(text_col).alias("text")).dropna()
     with Scratch(docs.sparkSession, "passages") as scratch, releasing_shuffles(docs.sparkSession):
         codes = scratch.stage(_word_codes(texts, search))
+        with Scratch(docs.sparkSession, "windows") as interim:
+            borrowed = scratch.stage(_borrowed_windows(codes, search, interim))
         joined = map_groups(
-            _borrowed_windows(codes, search, scratch),
+            borrowed.drop("key"),
             "id",
             partial(_join_intervals, search=search),
             "id bigint, start int, end int, source bigint, source_start int, source_end int",
         )
-        checked = scratch.stage(_verified(scratch.stage(joined), codes, search))
-        near = checked.select("id", F.inline("passages"))
-        exact = _exact_repeats(checked.select("id", F.inline("standing")), search, scratch)
-        return stage(near.unionByName(exact).withColumnRenamed("id", "doc_id"), "passages")
+        with Scratch(docs.sparkSession, "candidates") as interim:
+            checked = interim.stage(_verified(interim.stage(joined), codes, search))
+            near = checked.select("id", F.inline("passages"))
+            exact = _exact_repeats(checked.select("id", F.inline("standing")), search, interim)
+            found = scratch.stage(near.unionByName(exact))
+        rest = remaining_passages(borrowed, found, codes, search, scratch)
+        return stage(found.unionByName(rest).withColumnRenamed("id", "doc_id"), "passages")
 
 
 def remove_repeated_passages(
@@ -181,8 +156,8 @@ def _borrowed_windows(codes: DataFrame, search: PassageSearch, scratch: Scratch)
     leaders = borrowed.where("leads")
     onward = leaders.select("key", F.col("own").alias("source"), F.col("source").alias("earliest"))
     followers = borrowed.where("NOT leads").join(onward.hint("merge"), ["key", "source"], "left")
-    return leaders.select("own.*", "source").unionByName(
-        followers.select("own.*", F.coalesce("earliest", "source").alias("source"))
+    return leaders.select("key", "own.*", "source").unionByName(
+        followers.select("key", "own.*", F.coalesce("earliest", "source").alias("source"))
     )
 
 
@@ -221,13 +196,10 @@ def _join_intervals(batches: Batches, search: PassageSearch) -> Batches:
         pair = np.cumsum(opens_run(ids, source)) * _STRETCH
 
         all_borrowed = covered(in_document, in_document + count, search.hashes)
-        enough = covered(pair + first, pair + first + count, search.min_shared)
-        promising = overlapping(pair + first, pair + first + count, enough)
-        promising |= overlapping(in_document, in_document + count, all_borrowed)
 
         source_end = source_first + source_count + reach
         order, passages = merge_intervals(pair + source_first, pair + source_end)
-        wanted = reduce_each(np.logical_or, (promising & (source != ids))[order], passages)
+        wanted = reduce_each(np.logical_or, (source != ids)[order], passages)
         parts = (ids, first, first + count + reach, source, source_first, source_end)
         extremes = (np.minimum, np.minimum, np.maximum) * 2
         yield _candidates(
@@ -273,7 +245,7 @@ def _verified(candidates: DataFrame, codes: DataFrame, search: PassageSearch) ->
 
 
 def _verify(batches: Batches, search: PassageSearch) -> Batches:
-    for batch in chunks(batches, "codes", 256 << 10):
+    for batch in chunks(batches, "codes", 128 << 10):
         codes, offsets = from_binary(batch["codes"], np.uint16)
         start, end, source, excerpts = batch["candidates"].flatten().flatten()
         row = owners(offsets_of(batch["candidates"].value_lengths().to_numpy()))
@@ -281,7 +253,7 @@ def _verify(batches: Batches, search: PassageSearch) -> Batches:
         own = source == batch["id"].to_numpy()[row]
 
         excerpts = excerpts.filter(~own)
-        found, starts, ends = _matching(codes, start[~own], end[~own], excerpts, search)
+        found, starts, ends = matching(codes, start[~own], end[~own], excerpts, search)
         rows = row[~own][found]
         passages = {
             "start": starts - offsets[rows],
@@ -303,30 +275,6 @@ def _verify(batches: Batches, search: PassageSearch) -> Batches:
         )
 
 
-def _matching(
-    codes: np.ndarray, start: np.ndarray, end: np.ndarray, excerpts: pa.Array, search: PassageSearch
-):
-    """The stretches of each candidate range that repeat its excerpt: which one, from and to."""
-    width, length = search.shingle_words, search.min_shingles
-    own, offsets = shingle_hashes(codes[spread(start, end - start)], offsets_of(end - start), width)
-    theirs, their_offsets = shingle_hashes(*from_binary(excerpts, np.uint16), width)
-    salts, candidate = random_words(len(start), 0), owners(offsets)
-    own, theirs = own + salts[candidate], np.sort(theirs + salts[owners(their_offsets)])
-    matched = theirs[np.searchsorted(theirs, own, side="right") - 1] == own
-
-    matches_before = offsets_of(matched)
-    at = spread(offsets[:-1], np.diff(offsets) - length + 1)
-    at = at[matches_before[at + length] - matches_before[at] >= search.min_matches]
-    # Each is trimmed to its outermost matches, so that no unrelated neighbour is cut with it.
-    matches = np.flatnonzero(matched)
-    first, last = matches[matches_before[at]], matches[matches_before[at + length] - 1]
-    _, runs = merge_intervals(first, last)
-    first, last = first[runs[:-1]], last[runs[1:] - 1]
-    first, last = (edge[last - first + 1 >= length] for edge in (first, last))
-    shift = (start - offsets[:-1])[candidate[first]]
-    return candidate[first], first + shift, last + width + shift
-
-
 def _fingerprints(codes: np.ndarray, offsets: np.ndarray, at: np.ndarray, words: int) -> pa.Array:
     """For each document, the distinct fingerprints of the passages at `at` and where they begin."""
     at = np.sort(at)

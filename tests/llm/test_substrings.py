@@ -1,13 +1,14 @@
 import random
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from flatseat.llm import jobs
 from flatseat.llm.arrays import offsets_of
 from flatseat.llm.compact_windows import compact_windows, covered, overlapping
-from flatseat.llm.substrings import remove_repeated_passages
+from flatseat.llm.substrings import PassageSearch, remove_repeated_passages, repeated_passages
 from tests.llm.corpus import (
     ODD_TEXTS,
     WORD,
@@ -101,6 +102,40 @@ def test_a_passage_made_of_earlier_fragments_is_still_found(spark):
     assert [results[i]["n_removed_words"] for i in range(8)] == [0] * 7 + [70]
 
 
+def repeated_words(texts: list[list[str]]) -> set[tuple[int, int]]:
+    """By brute force, the words of each run of 50 that is similar to a run of an earlier text."""
+    earlier, words = [], set()
+    for doc_id, text in enumerate(texts):
+        own = runs([hash(shingle) for shingle in runs(text, 5)], 46)
+        for at, run in enumerate(own):
+            sources = (other for other in earlier if run[0] in other and run[-1] in other)
+            if any(len(other & set(run)) >= 0.8 * len(other | set(run)) for other in sources):
+                words.update((doc_id, word) for word in range(at, at + 50))
+        earlier += map(set, own)
+    return words
+
+
+@pytest.mark.parametrize("options", [{}, {"tile_members": 1}])
+def test_earlier_fragments_and_variants_do_not_hide_an_edited_passage(spark, options):
+    texts, expected = [], set()
+    for seed in range(100):
+        # Made up for the test: quotes and loose variants of a passage, then it and edited copies.
+        passage = prose(seed, 70)
+        family = [prose(f"{seed} {at}", 45) + passage[at : at + 20] for at in (10, 40)]
+        family += [edited(passage, range(at, 70, 18), "loose") for at in (3, 12)]
+        family += [passage, edited(passage, [25 + seed % 20]), edited(passage, [8, 61])]
+        expected |= {(len(texts) + doc_id, word) for doc_id, word in repeated_words(family)}
+        texts += family
+    found = repeated_passages(documents(spark, texts), PassageSearch(**options)).collect()
+    cut = {(row.doc_id, word) for row in found for word in range(row.start, row.end)}
+    assert (len(cut & expected), len(cut - expected)) == (len(expected), 0)
+
+
+def test_the_number_of_hashes_follows_from_the_miss_rate():
+    assert [PassageSearch(threshold=share).hashes for share in (0.5, 0.8, 1)] == [20, 9, 1]
+    assert PassageSearch(miss_rate=0.01).hashes == 3
+
+
 def test_mosaics_give_the_same_whole_result_on_any_partitioning(spark):
     rng = random.Random(3)
     stock = [prose(seed, rng.randint(5, 45)) for seed in range(8)] + [["echo"] * 40]
