@@ -1,9 +1,9 @@
 """A skip-chain conditional random field (Sutton and McCallum, 2004) over a batch of texts.
 
 Neighbouring tokens are linked in a chain. Skip edges also link each capitalised or numeric token
-to the previous distant mention of the same word in its document, or else of a similar word. The
-graph has loops, so marginals come from loopy belief propagation; through it, one mention in a
-telling context decides the label of the others.
+to the most telling mention of the same word in its document, and that one to the most telling of
+all similar words. The graph has loops, so marginals come from loopy belief propagation; through it,
+one mention in a telling context decides the label of the others, however many they are.
 """
 
 from dataclasses import dataclass
@@ -22,6 +22,7 @@ from flatseat.llm.arrays import (
     owners,
     random_words,
     reduce_each,
+    run_offsets,
     to_binary,
 )
 from flatseat.llm.text import Spans, find_spans, hash_spans, is_space
@@ -52,7 +53,8 @@ class Graph(NamedTuple):
     """The field of some texts. Token `i` of `tokens` is node `nodes[i]`; other nodes are blank.
 
     `edges` has the two ends of the chain edges, the same-word edges and the similar-word edges.
-    Within each kind, no node is twice on the same side.
+    Skip edges form stars, listed one after another with the hub as first end. Here the hub is the
+    first mention; a model moves it to the one that it finds most telling.
     """
 
     tokens: Spans
@@ -78,10 +80,10 @@ def build_graph(texts: pa.Array) -> Graph:
 
     mentions = np.flatnonzero(shape[nodes] & np.uint64(_CAPITALISED | _DIGIT))
     document, mentions = mix(text[mentions].view(np.uint64)), nodes[mentions]
-    same = _repeats(mentions, document + word[mentions])
-    earlier, later = _repeats(mentions, document + stem[mentions])
-    first_of_word = ~np.isin(later, same[1])
-    edges = ((slice(0, -1), slice(1, None)), same, (earlier[first_of_word], later[first_of_word]))
+    same = _stars(mentions, document + word[mentions])
+    first_of_word = ~np.isin(mentions, same[1])
+    similar = _stars(mentions[first_of_word], (document + stem[mentions])[first_of_word])
+    edges = ((slice(0, -1), slice(1, None)), same, similar)
     return Graph(tokens, nodes, _features(word, shape, size), edges)
 
 
@@ -129,7 +131,8 @@ class SkipChainCRF:
     def marginals(self, graph: Graph) -> np.ndarray:
         """The probability of each label (rows) for each token (columns)."""
         local = self._local_potentials(graph, self._rows(graph.features))
-        beliefs, _ = propagate(local, graph.edges, np.exp(self.edge_weights), self.sweeps)
+        edges = _centred(graph.edges, local)
+        beliefs, _ = propagate(local, edges, np.exp(self.edge_weights), self.sweeps)
         return beliefs[:, graph.nodes]
 
     def _gradient(self, graph: Graph, token_labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -139,12 +142,13 @@ class SkipChainCRF:
         observed = np.eye(self.feature_weights.shape[1], dtype=np.float32)[:, labels]
         rows, potentials = self._rows(graph.features), np.exp(self.edge_weights)
         local = self._local_potentials(graph, rows, -_HANDICAP * observed)
-        beliefs, messages = propagate(local, graph.edges, potentials, self.sweeps)
+        edges = _centred(graph.edges, local)
+        beliefs, messages = propagate(local, edges, potentials, self.sweeps)
 
         surprise = np.tile(observed - beliefs, len(rows))
         gradient = [np.bincount(rows.ravel(), of, len(self.feature_weights)) for of in surprise]
         edge_gradient = []
-        for (a, b), (to_a, to_b), potential in zip(graph.edges, messages, potentials):
+        for (a, b), (to_a, to_b), potential in zip(edges, messages, potentials):
             at_a, at_b = _normalise(beliefs[:, a] / to_a), _normalise(beliefs[:, b] / to_b)
             at_a /= (at_a * (potential @ at_b)).sum(axis=0)
             edge_gradient.append(observed[:, a] @ observed[:, b].T - potential * (at_a @ at_b.T))
@@ -177,22 +181,67 @@ class SkipChainCRF:
 def propagate(local: np.ndarray, edges: tuple, potentials: np.ndarray, sweeps: int):
     """Sum-product message passing over nodes (columns of `local`) and edges of several kinds.
 
-    Returns the beliefs and, for each kind, the messages to the edges' first and second ends.
+    A kind is a chain, given as slices, or stars, whose hubs pool their messages. Returns the
+    beliefs and, for each kind, the messages to the edges' first and second ends.
     """
     beliefs = local.copy()
     messages = [np.ones((2, *local[:, a].shape), local.dtype) for a, _ in edges]
+    stars = [None if isinstance(a, slice) else run_offsets(a) for a, _ in edges]
     for _ in range(sweeps):
         for (a, b), (to_a, to_b), potential in zip(edges, messages, potentials):
             from_a, from_b = beliefs[:, a] / to_a, beliefs[:, b] / to_b
             _normalise(np.matmul(potential, from_b, out=to_a))
             _normalise(np.matmul(potential.T, from_a, out=to_b))
         beliefs[:] = local
-        for (a, b), (to_a, to_b) in zip(edges, messages):
-            beliefs[:, a] *= to_a
+        for (a, b), (to_a, to_b), offsets in zip(edges, messages, stars):
+            if offsets is None:
+                beliefs[:, a] *= to_a
+            elif len(a):
+                pooled, to_a[:] = _pooled(to_a, offsets)
+                beliefs[:, a[offsets[:-1]]] *= pooled
             beliefs[:, b] *= to_b
     return _normalise(beliefs), messages
 
 
+def _pooled(messages: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The product of the messages to each hub, and the factor by which each of them changes it.
+
+    No label fares worse than in the message most favourable to it. So all plain mentions of a word
+    together cast no more doubt on the telling one than a single one does.
+    """
+
+    def bounded(total: np.ndarray, best: np.ndarray) -> np.ndarray:
+        scores = np.maximum(total, best)
+        return np.exp(np.maximum(scores - scores.max(axis=0), -20))
+
+    star, firsts = owners(offsets), offsets[:-1]
+    odds = np.log(messages / messages[0])
+    total = np.add.reduceat(odds, firsts, axis=1)
+    best = np.maximum.reduceat(odds, firsts, axis=1)
+    leads = odds == best[:, star]
+    leads &= (np.add.reduceat(leads, firsts, axis=1) == 1)[:, star]
+    second = np.maximum.reduceat(np.where(leads, -np.inf, odds), firsts, axis=1)
+    pooled = bounded(total, best)
+    without = bounded(total[:, star] - odds, np.where(leads, second[:, star], best[:, star]))
+    return pooled, pooled[:, star] / without
+
+
+def _centred(edges: tuple, local: np.ndarray) -> tuple:
+    """The same edges, with the hub of each star moved to the node most likely to be an entity."""
+    chain, same, similar = edges
+    odds = local[1:].max(axis=0, initial=0) / local[0]
+    moved, centred = np.arange(local.shape[1]), [chain]
+    for a, b in (same, similar):
+        a, b = moved[a], moved[b]
+        hubs = np.unique(a)
+        nodes, star = np.append(hubs, b), np.append(hubs, a)
+        order = np.argsort(-odds[nodes], kind="stable")
+        a, b = _stars(nodes[order], star[order])
+        moved[hubs] = a[run_offsets(a)[:-1]]
+        centred.append((a, b))
+    return tuple(centred)
+
+
 def _normalise(weights: np.ndarray) -> np.ndarray:
     weights /= weights.sum(axis=0)
     return weights
@@ -256,9 +305,9 @@ def _slot(keys: np.ndarray) -> np.ndarray:
     return (keys >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
 
 
-def _repeats(nodes: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs each node with the next one of its key, if that lies beyond the reach of features."""
+def _stars(nodes: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs the first node of each key with every other one, in the order of the keys."""
     order = np.argsort(keys, kind="stable")
-    nodes, keys = nodes[order], keys[order]
-    linked = (keys[1:] == keys[:-1]) & (np.diff(nodes) > _MARGIN)
-    return nodes[:-1][linked], nodes[1:][linked]
+    nodes, offsets = nodes[order], run_offsets(keys[order])
+    hubs = nodes[offsets[owners(offsets)]]
+    return hubs[hubs != nodes], nodes[hubs != nodes]

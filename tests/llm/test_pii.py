@@ -89,6 +89,19 @@ def test_many_mentions_and_similar_ones_follow_the_telling_one(tagger):
     ]
 
 
+@pytest.mark.parametrize("before, after", [(0, 39), (0, 600), (600, 0), (300, 300)])
+def test_hundreds_of_mentions_follow_the_telling_one_wherever_it_stands(tagger, before, after):
+    plain = "Then we saw Zedrik in town. "
+    told = plain * before + "Mr. Zedrik called. " + plain * after
+    assert entities(tagger, told) == ["Zedrik"] * (before + 1 + after)
+    assert entities(tagger, plain * (before + after)) == []
+
+
+def test_mentions_close_together_do_not_cut_off_later_ones(tagger):
+    text = "Mr. Zedrik called. Then we saw Zedrik and Zedrik in town. Then we saw Zedrik in town."
+    assert entities(tagger, text) == ["Zedrik"] * 4
+
+
 def test_held_out_examples_are_tagged_right(tagger):
     texts, spans = zip(*planted_examples([], 300, seed=99))
     expected = {(row, span) for row, found in enumerate(spans) for span in found}
