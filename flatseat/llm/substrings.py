@@ -6,7 +6,7 @@
 3. An interval join merges a document's borrowed windows into passages of one source each, and these
    are verified on their shingles.
 4. A passage whose min-hashes are all borrowed may repeat a document that is the source of none of
-   them. Where step 3 left such a passage standing, it is looked up by its exact fingerprint.
+   them. Where step 3 left any of its words standing, it is looked up by its exact fingerprint.
 5. Windows that still have uncut words meet all other earlier holders of their min-hash.
 """
 
@@ -265,7 +265,7 @@ def _verify(batches: Batches, search: PassageSearch) -> Batches:
         cut[spread(starts, ends - starts)] = True
         cut_before = offsets_of(cut)
         at = spread(start[own], end[own] - start[own] - search.min_words + 1)
-        at = at[cut_before[at + search.min_words] == cut_before[at]]
+        at = at[cut_before[at + search.min_words] - cut_before[at] < search.min_words]
         yield pa.record_batch(
             {
                 "id": batch["id"],

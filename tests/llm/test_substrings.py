@@ -136,6 +136,14 @@ def test_the_number_of_hashes_follows_from_the_miss_rate():
     assert PassageSearch(miss_rate=0.01).hashes == 3
 
 
+def test_a_copy_of_a_shared_passage_with_a_short_ending_becomes_empty(spark):
+    passage = prose("shared", 120)
+    originals = [passage + prose(seed, 10 + seed % 11) for seed in range(60)]
+    results = by_id(remove_repeated_passages(documents(spark, [passage, *originals, *originals])))
+    assert [results[i]["n_removed_words"] for i in range(61)] == [0] + [120] * 60
+    assert [i for i in range(61, 121) if results[i]["clean_text"]] == []
+
+
 def test_mosaics_give_the_same_whole_result_on_any_partitioning(spark):
     rng = random.Random(3)
     stock = [prose(seed, rng.randint(5, 45)) for seed in range(8)] + [["echo"] * 40]
