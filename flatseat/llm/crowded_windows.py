@@ -8,7 +8,8 @@ Three steps spare that search most pairs of a crowd, and none of them loses a ma
    a run consists mostly of shingles that recur. So a common line amid new text drops out.
 2. Answering windows with the same recurring shingles are reduced to the earliest.
 3. Each min-hash is cut into tiles, in which an asking window meets the answering ones from the
-   earliest on, until all its words are cut.
+   earliest on, until all its words are cut. In a large tile, an index of the shingles lets it
+   skip those that can cut no further word, which among near copies is almost all of them.
 
 For the lookup, documents are dealt into *blocks*. A block sends each *shard* of the hash space one
 row with its distinct shingles, so a frequent shingle costs one entry per block.
@@ -36,10 +37,13 @@ from flatseat.llm.arrays import (
 from flatseat.llm.compact_windows import covered, overlapping
 from flatseat.llm.frames import Batches, broadcast_if_small, map_groups
 from flatseat.llm.passage_search import PassageSearch, matching
+from flatseat.llm.source_screen import SourceScreen
 from flatseat.llm.text import sliding_hashes
 from flatseat.sources.workspace import Scratch
 
 _BLOCK_BYTES = 1 << 20
+# Comparing so many pairs of windows takes about as long as indexing their tile.
+_FEW_PAIRS = 128
 # What a shard says of a shingle: another block has it too, or even has it in an earlier document.
 _ELSEWHERE, _EARLIER = 1, 2
 
@@ -236,32 +240,51 @@ def _tiled(
 
 
 def _match_tiles(batches: Batches, search: PassageSearch) -> Batches:
-    """In each step, every window that still has uncut words meets the next one of its tile."""
-    in_order = [(name, "ascending") for name in ("tile", "id", "start", "end")]
+    """Small tiles are matched all at once, and each larger one through its own index."""
     for batch in batches:
-        asking = _having(batch, "uncut")
-        answering = batch.filter(batch["uncut"].is_null()).sort_by(in_order)
-        codes, offsets = from_binary(asking["excerpt"], np.uint16)
-        uncut = from_binary(asking["uncut"])[0].astype(bool)
-        ids, sources = asking["id"].to_numpy(), answering["id"].to_numpy()
-        shift = asking["start"].to_numpy() - offsets[:-1]
-        tiles = answering["tile"].to_numpy(), asking["tile"].to_numpy()
-        turn, stop = np.searchsorted(*tiles), np.searchsorted(*tiles, side="right")
-
-        active = np.flatnonzero(turn < stop)
-        while len(active := active[sources[turn[active]] < ids[active]]):
-            excerpts = answering["excerpt"].take(turn[active])
-            at, start, end = matching(codes, offsets[active], offsets[active + 1], excerpts, search)
-            words = spread(start, end - start)
-            gains = reduce_each(np.logical_or, uncut[words], offsets_of(end - start))
-            if gains.any():
-                uncut[words] = False
-                at, start, end = active[at[gains]], start[gains], end[gains]
-                passages = [ids[at], start + shift[at], end + shift[at], sources[turn[at]]]
-                yield pa.record_batch(passages, ["id", "start", "end", "source"])
-                active = active[reduce_each(np.logical_or, uncut, offsets)[active]]
-            turn[active] += 1
-            active = active[turn[active] < stop[active]]
+        tiles = run_offsets(batch["tile"].to_numpy())
+        asking = np.diff(offsets_of(np.asarray(batch["uncut"].is_valid()))[tiles])
+        large = asking * (np.diff(tiles) - asking) > _FEW_PAIRS
+        yield from _match(batch.filter(~large[owners(tiles)]), search, screened=False)
+        for first, end in zip(tiles[:-1][large], tiles[1:][large]):
+            yield from _match(batch.slice(first, end - first), search, screened=True)
+
+
+def _match(members: pa.RecordBatch, search: PassageSearch, screened: bool) -> Batches:
+    """In each step, every window that still has uncut words meets the next one of its tile.
+
+    A single tile may be `screened`: a window then passes over those that can cut none of them.
+    """
+    in_order = [(name, "ascending") for name in ("tile", "id", "start", "end")]
+    asking = _having(members, "uncut")
+    answering = members.filter(members["uncut"].is_null()).sort_by(in_order)
+    codes, offsets = from_binary(asking["excerpt"], np.uint16)
+    uncut = from_binary(asking["uncut"])[0].astype(bool)
+    ids, sources = asking["id"].to_numpy(), answering["id"].to_numpy()
+    shift = asking["start"].to_numpy() - offsets[:-1]
+    tiles = answering["tile"].to_numpy(), asking["tile"].to_numpy()
+    turn, stop = np.searchsorted(*tiles), np.searchsorted(*tiles, side="right")
+    screen = screened and SourceScreen(asking["excerpt"], uncut, answering["excerpt"], search)
+
+    def with_partner(windows: np.ndarray) -> np.ndarray:
+        if screen and len(windows):
+            turn[windows] = screen.next_sources(windows, turn, uncut)
+        windows = windows[turn[windows] < stop[windows]]
+        return windows[sources[turn[windows]] < ids[windows]]
+
+    active = np.arange(len(asking))
+    while len(active := with_partner(active)):
+        excerpts = answering["excerpt"].take(turn[active])
+        at, start, end = matching(codes, offsets[active], offsets[active + 1], excerpts, search)
+        words = spread(start, end - start)
+        gains = reduce_each(np.logical_or, uncut[words], offsets_of(end - start))
+        if gains.any():
+            uncut[words] = False
+            at, start, end = active[at[gains]], start[gains], end[gains]
+            passages = [ids[at], start + shift[at], end + shift[at], sources[turn[at]]]
+            yield pa.record_batch(passages, ["id", "start", "end", "source"])
+            active = active[reduce_each(np.logical_or, uncut, offsets)[active]]
+        turn[active] += 1
 
 
 def _each_group(batches: Batches, key: str) -> Batches:

@@ -1,13 +1,15 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from flatseat.llm import jobs
+from flatseat.llm import crowded_windows, jobs
 from flatseat.llm.arrays import offsets_of
 from flatseat.llm.compact_windows import compact_windows, covered, overlapping
+from flatseat.llm.passage_search import matching
 from flatseat.llm.substrings import PassageSearch, remove_repeated_passages, repeated_passages
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -131,6 +133,50 @@ def test_earlier_fragments_and_variants_do_not_hide_an_edited_passage(spark, opt
     assert (len(cut & expected), len(cut - expected)) == (len(expected), 0)
 
 
+def near_copy_tile(copies: int, search: PassageSearch, vocabulary: int = 5000) -> pa.RecordBatch:
+    """Made up for the test: one window with words dropped or changed, asking and answering."""
+    rng, members = np.random.default_rng(copies), []
+    original = rng.integers(1, vocabulary, search.min_words + search.min_shingles - 1, np.uint16)
+    for doc_id in range(copies):
+        edits = rng.choice(len(original), min(doc_id % 7, search.min_shingles - 1), replace=False)
+        codes = original.copy()
+        codes[edits[::2]] = 0
+        codes = np.delete(codes, edits[1::2])
+        window = {"tile": 0, "id": doc_id, "start": 3, "end": 3 + len(codes)}
+        for uncut in (None, (rng.random(len(codes)) < rng.choice([0.03, 1])).tobytes()):
+            members.append(window | {"excerpt": codes.tobytes(), "uncut": uncut})
+    return pa.RecordBatch.from_pylist(members)
+
+
+@pytest.mark.parametrize("copies", [100, 500])
+def test_a_near_copy_is_compared_with_few_others_however_large_its_crowd(monkeypatch, copies):
+    search, compared = PassageSearch(), []
+
+    def counted(codes, start, *others):
+        compared.append(len(start))
+        return matching(codes, start, *others)
+
+    monkeypatch.setattr(crowded_windows, "matching", counted)
+    assert list(crowded_windows._match_tiles([near_copy_tile(copies, search)], search))
+    assert sum(compared) < 5 * copies
+
+
+@pytest.mark.parametrize("copies, vocabulary", [(64, 5000), (200, 5000), (65, 3)])
+@pytest.mark.parametrize(
+    "options",
+    [{}, {"threshold": 0.3}, {"threshold": 1}, {"min_words": 8, "shingle_words": 1}],
+)
+def test_screening_a_tile_changes_no_passage(copies, vocabulary, options):
+    search = PassageSearch(**options)
+    tile = near_copy_tile(copies, search, vocabulary)
+
+    def passages(screened: bool) -> list[tuple]:
+        found = crowded_windows._match(tile, search, screened)
+        return sorted(tuple(row.values()) for batch in found for row in batch.to_pylist())
+
+    assert passages(screened=True) == passages(screened=False) != []
+
+
 def test_the_number_of_hashes_follows_from_the_miss_rate():
     assert [PassageSearch(threshold=share).hashes for share in (0.5, 0.8, 1)] == [20, 9, 1]
     assert PassageSearch(miss_rate=0.01).hashes == 3
