@@ -28,6 +28,7 @@ from flatseat.loads.merge import (
     versioned,
 )
 from flatseat.operators.joins import broadcast_if_small, with_keys, without_keys
+from flatseat.operators.slices import in_slices
 from flatseat.sources.replay import SECOND_LOAD, Replay, load_number, two_loads
 from flatseat.sources.store import TableStore
 from flatseat.sources.streams import commit_envelopes, drain, stream_captures
@@ -66,7 +67,7 @@ class OfferTable:
     def declare(self, envelopes: DataFrame) -> None:
         """Makes a new table readable, as empty, without reading the envelopes."""
         if not self.store.has_table(OFFERS):
-            tables = self._tables(self._digests(envelopes), layout=self.layout)
+            tables = self._tables(self._digests(envelopes), layout=self.layout, at_most=0)
             self.store.declare({name: rows.schema for name, rows in tables.items()})
 
     def append_new(
@@ -142,14 +143,17 @@ class OfferTable:
         return _dated(digest_envelopes(envelopes, self.options))
 
     def _tables(
-        self, digests: DataFrame, load_no: int | None = None, layout: Layout | None = None
+        self,
+        digests: DataFrame,
+        load_no: int | None = None,
+        layout: Layout | None = None,
+        at_most: int | None = None,
     ) -> dict[str, DataFrame]:
         layout = layout or discover_layout(digests, self.options, self.layout)
         number = F.col(COMMIT_NO) if load_no is None else F.lit(load_no)
         digests = versioned(self.store, digests).withColumn("load_no", number)
-        # Rebalancing gives each task a day, or part of one, to write. Doing so before the fan-out
-        # moves digests rather than wide rows.
-        by_day = digests.drop(*_PLACE).hint("rebalance", "day")
+        # Slicing before the fan-out moves digests rather than wide rows.
+        by_day = in_slices(digests.drop(*_PLACE), ["day", _KEY], at_most)
         ledger = digests.select(_KEY, *_VERSION, "load_no", COMMIT_NO, "day")
         return {
             OFFERS: offer_rows(by_day, layout, self.options),
