@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from flatseat.functions.arrays import ColumnOrName
 from flatseat.functions.times import in_utc
 from flatseat.operators.joins import broadcast_if_small
+from flatseat.operators.slices import in_slices
 from flatseat.sources.files import find_paths, rename_all
 from flatseat.sources.tables import ENVELOPE_SCHEMA
 from flatseat.sources.workspace import Scratch
@@ -120,12 +121,9 @@ def write_bodies(envelopes: DataFrame, root: str, path: Column) -> None:
     """Writes one Avro file at each relative `path`, with only its bodies, in capture order."""
     spark = envelopes.sparkSession
     with Scratch(spark, "bodies") as scratch:
-        by_file = (
-            envelopes.select(F.hex(path).alias("file"), "envelope_id", F.col("body").alias("Body"))
-            .repartition("file")
-            .sortWithinPartitions("file", "envelope_id")
-            .drop("envelope_id")
-        )
+        columns = F.hex(path).alias("file"), "envelope_id", F.col("body").alias("Body")
+        sliced = in_slices(envelopes.select(*columns), ["file"])
+        by_file = sliced.sortWithinPartitions("file", "envelope_id").drop("envelope_id")
         by_file.write.save(scratch.folder, AVRO, partitionBy="file", maxRecordsPerFile=0)
         written = find_paths(spark, f"{scratch.folder}/file=*/*.avro")
         paths = (bytes.fromhex(file.split("/")[-2].removeprefix("file=")) for file in written)

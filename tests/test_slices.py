@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from flatseat.loads.offer_table import OFFERS, OfferTable
 from flatseat.operators import slices
+from flatseat.sources.avro import read_captures, write_bodies
 from flatseat.sources.store import TableStore
 from tests.example import example_message
-from tests.support import envelope, frame
+from tests.support import envelope, frame, rows_of
 
 COUNT, SLICE = 40, 10
 
@@ -37,3 +38,16 @@ def test_a_day_is_built_and_rebuilt_in_slices(spark, tmp_path):
     assert shares(table.store.read(OFFERS), "transactionId") == [SLICE] * 4
     table.rebuild_days(one_day(spark), day, day)
     assert shares(table.store.read(OFFERS).where("load_no = 2"), "transactionId") == [SLICE] * 4
+
+
+def test_body_files_are_written_in_slices_yet_whole_and_in_order(spark, tmp_path):
+    places = [(f"{n % 8}/2025/03/26/000000", n // 8, b"%d" % n) for n in range(COUNT)]
+    rows = [envelope(n, body, file=file) for n, (file, _, body) in enumerate(places)]
+    tasks = spark.sparkContext.statusTracker()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "body files")
+    write_bodies(frame(spark, "offer_envelopes", rows[::-1]), str(tmp_path), F.col("capture_file"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    records = read_captures(spark, str(tmp_path))
+    assert set(rows_of(records, "capture_file", "record_no", "body")) == set(places)
+    writing = tasks.getJobInfo(max(tasks.getJobIdsForGroup("body files")))
+    assert tasks.getStageInfo(max(writing.stageIds)).numTasks == 4
