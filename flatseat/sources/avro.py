@@ -98,7 +98,7 @@ def write_captures(envelopes: DataFrame, root: str, group_by: Sequence[str] = ()
     """Lays envelopes out as the feed does, in a new tree of Avro files by date of capture.
 
     Records that came from a file without an extension go to a file without one. Columns in
-    `group_by` become top-level folders. Nothing is shuffled: every task writes its own files.
+    `group_by` become top-level folders. A large folder is written by several tasks, a file each.
     """
     folders = {
         name: F.regexp_extract("capture_file", DATED_NAME, group)
@@ -106,7 +106,8 @@ def write_captures(envelopes: DataFrame, root: str, group_by: Sequence[str] = ()
     }
     folders["extension"] = F.when(F.col("capture_file").endswith(".avro"), "avro").otherwise("none")
     levels = [*group_by, *folders]
-    envelopes.withColumns(folders).write.save(root, AVRO, "errorifexists", partitionBy=levels)
+    sliced = in_slices(envelopes.withColumns(folders), [*levels, "capture_file", "envelope_id"])
+    sliced.write.save(root, AVRO, "errorifexists", partitionBy=levels)
 
     def without_extension(file: str) -> str:
         folder, name = file.rsplit("/", 1)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flatseat.loads.offer_table import OFFERS, OfferTable
 from flatseat.operators import slices
-from flatseat.sources.avro import read_captures, write_bodies
+from flatseat.sources.avro import avro_scan, read_captures, write_bodies, write_captures
 from flatseat.sources.store import TableStore
 from tests.example import example_message
 from tests.support import envelope, frame, rows_of
@@ -51,3 +51,11 @@ def test_body_files_are_written_in_slices_yet_whole_and_in_order(spark, tmp_path
     assert set(rows_of(records, "capture_file", "record_no", "body")) == set(places)
     writing = tasks.getJobInfo(max(tasks.getJobIdsForGroup("body files")))
     assert tasks.getStageInfo(max(writing.stageIds)).numTasks == 4
+
+
+def test_captures_are_laid_out_and_appended_in_slices(spark, tmp_path):
+    landing, table = str(tmp_path / "landing"), OfferTable(TableStore(spark, str(tmp_path / "t")))
+    write_captures(one_day(spark), landing)
+    assert shares(avro_scan(spark, landing), "envelope_id") == [SLICE] * 4
+    table.append_new(read_captures(spark, landing))
+    assert shares(table.store.read(OFFERS), "transactionId") == [SLICE] * 4
