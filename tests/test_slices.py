@@ -59,3 +59,12 @@ def test_captures_are_laid_out_and_appended_in_slices(spark, tmp_path):
     assert shares(avro_scan(spark, landing), "envelope_id") == [SLICE] * 4
     table.append_new(read_captures(spark, landing))
     assert shares(table.store.read(OFFERS), "transactionId") == [SLICE] * 4
+
+
+def test_newer_offers_are_merged_in_slices(spark, tmp_path):
+    table = OfferTable(TableStore(spark, str(tmp_path)))
+    for first_id in (0, COUNT):
+        table.upsert(one_day(spark, first_id))
+    assert shares(table.store.read(OFFERS), "transactionId") == [SLICE] * 8
+    current = rows_of(table.rows().select("transactionId", "envelope_id").distinct())
+    assert set(current) == {(f"T{n}", COUNT + n) for n in range(COUNT)}
