@@ -12,11 +12,12 @@ from flatseat.flatten.layout import OTHER_SEATS, Layout
 from flatseat.flatten.options import DEFAULT_OPTIONS, FlattenOptions
 from flatseat.flatten.wide import OFFER_OUTLINE, offer_rows
 from flatseat.loads.offer_table import OFFERS, OfferTable
+from flatseat.operators.slices import in_slices
 from flatseat.sources.replay import SECOND_LOAD, Replay, play, scattered, two_loads
 from flatseat.sources.store import TableStore
 from flatseat.sources.streams import commit_envelopes
 from flatseat.sources.tables import read_envelopes
-from flatseat.sources.workspace import run_together, work_folder
+from flatseat.sources.workspace import cached, run_together, work_folder
 from flatseat.streaming.state import first_seen
 
 
@@ -36,7 +37,9 @@ def offer_writer(
     def append(store: TableStore, batch: DataFrame, batch_id: int) -> None:
         keys = batch.select("envelope_id", F.to_date("enqueued_at").alias("day"))
         with first_seen(store, OFFERS, _digests(batch, options), keys, ["enqueued_at"]) as new:
-            store.commit({OFFERS: offer_rows(new, layout, options)}, batch_id=batch_id)
+            with cached(new):
+                rows = offer_rows(in_slices(new, ["day", "envelope_id"]), layout, options)
+                store.commit({OFFERS: rows}, batch_id=batch_id)
 
     stored = TableStore(envelopes.sparkSession, path).schema(OFFERS)
     if stored and Layout.of_table(stored).plain_names != layout.plain_names:

@@ -9,6 +9,8 @@ from flatseat.loads.offer_table import OFFERS, OfferTable
 from flatseat.operators import slices
 from flatseat.sources.avro import avro_scan, read_captures, write_bodies, write_captures
 from flatseat.sources.store import TableStore
+from flatseat.sources.streams import drain, stream_captures
+from flatseat.streaming.offers import offer_writer
 from tests.example import example_message
 from tests.support import envelope, frame, rows_of
 
@@ -68,3 +70,10 @@ def test_newer_offers_are_merged_in_slices(spark, tmp_path):
     assert shares(table.store.read(OFFERS), "transactionId") == [SLICE] * 8
     current = rows_of(table.rows().select("transactionId", "envelope_id").distinct())
     assert set(current) == {(f"T{n}", COUNT + n) for n in range(COUNT)}
+
+
+def test_a_streamed_batch_is_written_in_slices(spark, tmp_path):
+    landing, path = str(tmp_path / "landing"), str(tmp_path / "table")
+    write_captures(one_day(spark, copies=2), landing)
+    drain(offer_writer(stream_captures(spark, landing), path))
+    assert shares(TableStore(spark, path).read(OFFERS), "envelope_id") == [SLICE] * 4
