@@ -13,7 +13,10 @@ from flatseat.loads.merge import (
     superseded,
     versioned,
 )
-from flatseat.operators.joins import shuffle_join, with_keys
+from flatseat.operators.aggregates import dedupe_by_key
+from flatseat.operators.filters import filter_null
+from flatseat.operators.joins import bulky_with_keys, shuffle_join
+from flatseat.operators.slices import in_slices
 from flatseat.schema import STORED_COLUMNS
 from flatseat.sources.payloads import readable_messages
 from flatseat.sources.store import TableStore
@@ -26,10 +29,17 @@ _KEY = "transaction_id"
 
 
 def store_archive(store: TableStore, messages: DataFrame) -> None:
-    """Starts the table over with the latest archived message of each transaction."""
-    versions = _versions(messages, "received_at", message_id=F.col("message_id"))
-    current = last_delivery(versions, _version(), key=_KEY)
-    replace_partitions(store, _by_day(store, current), store.partitions(MESSAGES))
+    """Starts the table over with the latest archived message of each transaction.
+
+    That is chosen on ids and times alone, so whole messages are sorted only in bounded slices.
+    """
+    versions = _versions(filter_null(messages, _KEY), "received_at", message_id=F.col("message_id"))
+    versions = versions.withColumn("version", _version())
+    with cached(last_delivery(versions.select(_KEY, "version"), "version", key=_KEY)) as latest:
+        count, order = latest.count(), ["version_at", _KEY]
+        copies = in_slices(bulky_with_keys(versions, latest, count), order, count)
+        current = dedupe_by_key(copies, order, ["message_id"], last=True).drop("version")
+        replace_partitions(store, _by_day(store, current), store.partitions(MESSAGES))
 
 
 def merge_envelopes(store: TableStore, envelopes: DataFrame) -> DataFrame:
@@ -46,8 +56,13 @@ def merge_envelopes(store: TableStore, envelopes: DataFrame) -> DataFrame:
     store.declare({MESSAGES: _by_day(store, latest(readable_messages(envelopes)))[MESSAGES].schema})
     with cached(latest(readable_messages(envelopes, _KEY))) as incoming:
         compared = stage(compare_versions(store, MESSAGES, incoming, _KEY, _version()), "actions")
-    winners = compared.where(F.col("action") != "stale").select("envelope_id")
-    newer = latest(readable_messages(with_keys(envelopes, winners)))
+    order = ["enqueued_at", "envelope_id"]
+    winners = compared.where(F.col("action") != "stale").select("version_at", "envelope_id")
+    count = winners.count()
+    copies = in_slices(bulky_with_keys(envelopes, winners.toDF(*order), count), order, count)
+    parsed = filter_null(readable_messages(copies), _KEY)
+    once = dedupe_by_key(parsed, [*order, _KEY], capture_order(envelopes), last=True)
+    newer = _versions(once, "enqueued_at", envelope_id=F.col("envelope_id"))
     store.commit(_by_day(store, newer) | superseded(store, compared, _KEY))
     return compared.select(_KEY, "action")
 
@@ -88,5 +103,4 @@ def _version() -> Column:
 
 
 def _by_day(store: TableStore, messages: DataFrame) -> dict[str, DataFrame]:
-    dated = versioned(store, messages).withColumn("day", F.to_date("version_at"))
-    return {MESSAGES: dated.hint("rebalance", "day")}
+    return {MESSAGES: versioned(store, messages).withColumn("day", F.to_date("version_at"))}

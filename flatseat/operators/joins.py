@@ -121,6 +121,18 @@ def with_keys(rows: DataFrame, keys: DataFrame, at_most: int | None = None) -> D
     return select_drop(matching, keep=rows.columns)
 
 
+def bulky_with_keys(rows: DataFrame, keys: DataFrame, at_most: int) -> DataFrame:
+    """`with_keys` for rows that are too bulky to sort: they stream past a hash table of the keys.
+
+    `keys` should be distinct, which keeps each task's share of them small.
+    """
+    if at_most <= MAX_BROADCAST_ROWS:
+        return with_keys(rows, keys, at_most)
+    likely = bloom_filtered(rows, keys, at_most)
+    matching = likely.join(keys.hint("shuffle_hash"), keys.columns, "left_semi")
+    return select_drop(matching, keep=rows.columns)
+
+
 def without_keys(rows: DataFrame, keys: DataFrame, at_most: int | None = None) -> DataFrame:
     """The rows that `with_keys` leaves out."""
     others = rows.join(broadcast_if_small(keys, at_most), keys.columns, "left_anti")

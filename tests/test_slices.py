@@ -5,14 +5,16 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from flatseat.loads.merge import read_current
+from flatseat.loads.message_archive import MESSAGES, merge_envelopes, store_archive
 from flatseat.loads.offer_table import OFFERS, OfferTable
-from flatseat.operators import slices
+from flatseat.operators import joins, slices
 from flatseat.sources.avro import avro_scan, read_captures, write_bodies, write_captures
 from flatseat.sources.store import TableStore
 from flatseat.sources.streams import drain, stream_captures
 from flatseat.streaming.offers import offer_writer
 from tests.example import example_message
-from tests.support import envelope, frame, rows_of
+from tests.support import archived, envelope, frame, rows_of
 
 COUNT, SLICE = 40, 10
 
@@ -77,3 +79,20 @@ def test_a_streamed_batch_is_written_in_slices(spark, tmp_path):
     write_captures(one_day(spark, copies=2), landing)
     drain(offer_writer(stream_captures(spark, landing), path))
     assert shares(TableStore(spark, path).read(OFFERS), "envelope_id") == [SLICE] * 4
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, COUNT])
+def test_whole_messages_are_stored_once_and_in_slices(spark, tmp_path, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
+    store = TableStore(spark, str(tmp_path))
+    latest = {(f"T{n}", n or None) for n in range(COUNT)}
+    archive = [archived(number, example_message(key)) for key, number in latest] * 2
+    archive += [archived(7, example_message(key), "2025-03-01 10:00") for key, _ in latest]
+    store_archive(store, frame(spark, "offer_messages", archive))
+    assert shares(store.read(MESSAGES), "transaction_id") == [SLICE] * 4
+    assert sorted(rows_of(store.read(MESSAGES), "transaction_id", "message_id")) == sorted(latest)
+
+    merge_envelopes(store, one_day(spark, copies=2))
+    assert shares(store.read(MESSAGES), "transaction_id") == [SLICE] * 8
+    current = rows_of(read_current(store, MESSAGES), "transaction_id", "envelope_id")
+    assert sorted(current) == sorted((f"T{n}", n) for n in range(COUNT))
