@@ -27,13 +27,13 @@ from flatseat.loads.merge import (
     superseded,
     versioned,
 )
-from flatseat.operators.joins import broadcast_if_small, with_keys, without_keys
+from flatseat.operators.joins import broadcast_if_small, bulky_with_keys, with_keys, without_keys
 from flatseat.operators.slices import in_slices
 from flatseat.sources.replay import SECOND_LOAD, Replay, load_number, two_loads
 from flatseat.sources.store import TableStore
 from flatseat.sources.streams import commit_envelopes, drain, stream_captures
 from flatseat.sources.tables import capture_order, read_envelopes
-from flatseat.sources.workspace import cached, work_folder
+from flatseat.sources.workspace import Scratch, work_folder
 
 OFFERS = "offers"
 LEDGER = "transactions"
@@ -42,6 +42,26 @@ _KEY = "transactionId"
 # The place of a record in its file is null where the feed has numbered the envelopes itself.
 _PLACE = {"capture_file": "string", "record_no": "bigint"}
 _VERSION = ("enqueued_at", *_PLACE, "envelope_id")
+_DIGEST_NO = "digest_no"
+
+
+class _StagedDigests:
+    """The digests of one load, which wait in files while their narrow `versions` are compared.
+
+    Choosing among whole digests would sort all that a task has parsed, which is many times the size
+    of its compressed input. Each has its own number, so even of exact copies only one is fetched.
+    """
+
+    def __init__(self, scratch: Scratch, digests: DataFrame) -> None:
+        self._scratch = scratch
+        # Staged rather than cached: rows that are computed again might get other numbers.
+        self._rows = scratch.stage(digests.withColumn(_DIGEST_NO, F.monotonically_increasing_id()))
+        self.versions = self._rows.select(_KEY, *_VERSION, _DIGEST_NO)
+
+    def fetch(self, versions: DataFrame) -> DataFrame:
+        """The digests of some of the `versions`, which are read several times."""
+        chosen = bulky_with_keys(self._rows, versions.select(_DIGEST_NO), versions.count())
+        return self._scratch.cache(chosen.drop(_DIGEST_NO))
 
 
 class OfferTable:
@@ -74,13 +94,14 @@ class OfferTable:
         self, envelopes: DataFrame, load_no: int | None = None, batch_id: int | None = None
     ) -> None:
         """Adds the earliest delivery of each transaction that the ledger does not know yet."""
-        with cached(first_delivery(self._digests(envelopes), *_VERSION)) as incoming:
-            if not self.store.partitions(LEDGER):
-                return self.store.commit(self._tables(incoming, load_no), batch_id=batch_id)
-            count, ids = incoming.count(), incoming.select(_KEY)
-            with cached(with_keys(self.store.read(LEDGER).select(_KEY), ids, count)) as known:
-                unknown = without_keys(incoming, known, count)
-                self.store.commit(self._tables(unknown, load_no), batch_id=batch_id)
+        with Scratch(self.store.spark, "digests") as scratch:
+            staged = _StagedDigests(scratch, self._digests(envelopes))
+            new = scratch.cache(first_delivery(staged.versions, *_VERSION))
+            if self.store.partitions(LEDGER):
+                count, ids = new.count(), new.select(_KEY)
+                known = with_keys(self.store.read(LEDGER).select(_KEY), ids, count)
+                new = scratch.cache(without_keys(new, known, count))
+            self.store.commit(self._tables(staged.fetch(new), load_no), batch_id=batch_id)
 
     def upsert(self, envelopes: DataFrame) -> None:
         """Gives each transaction exactly the rows of its latest delivery, which may be none.
@@ -97,19 +118,23 @@ class OfferTable:
     ) -> None:
         """`upsert` for envelopes that are already parsed, in one commit with further tables."""
         store, others = self.store, dict(together_with or {})
-        with cached(last_delivery(_dated(digests), *_VERSION)) as incoming:
+        with Scratch(store.spark, "digests") as scratch:
+            staged = _StagedDigests(scratch, _dated(digests))
+            latest = scratch.cache(last_delivery(staged.versions, *_VERSION))
             if not store.partitions(LEDGER):
-                return store.commit(self._tables(incoming) | others, batch_id=batch_id)
-            versions, version = incoming.select(_KEY, *_VERSION), F.struct(*_VERSION)
-            with cached(compare_versions(store, LEDGER, versions, _KEY, version)) as compared:
-                stale = compared.where(F.col("action") == "stale").select(_KEY)
-                tables = self._tables(without_keys(incoming, stale))
-                store.commit(tables | superseded(store, compared, _KEY) | others, batch_id=batch_id)
+                return store.commit(self._tables(staged.fetch(latest)) | others, batch_id=batch_id)
+            version = F.struct(*_VERSION)
+            compared = scratch.cache(compare_versions(store, LEDGER, latest, _KEY, version))
+            tables = self._tables(staged.fetch(compared.where(F.col("action") != "stale")))
+            store.commit(tables | superseded(store, compared, _KEY) | others, batch_id=batch_id)
 
     def build(self, envelopes: DataFrame) -> None:
         """Replaces the whole table, taking each transaction from its first captured envelope."""
-        with cached(first_delivery(self._digests(envelopes), *capture_order(envelopes))) as firsts:
-            replace_partitions(self.store, self._tables(firsts), self.store.partitions(LEDGER))
+        with Scratch(self.store.spark, "digests") as scratch:
+            staged = _StagedDigests(scratch, self._digests(envelopes))
+            firsts = scratch.cache(first_delivery(staged.versions, *capture_order(envelopes)))
+            tables = self._tables(staged.fetch(firsts))
+            replace_partitions(self.store, tables, self.store.partitions(LEDGER))
 
     def rebuild_days(self, envelopes: DataFrame, first_day: date, last_day: date) -> None:
         """Flattens some days again; the files of all other days stay as they are.
@@ -126,18 +151,20 @@ class OfferTable:
 
         recorded = self.transactions(days).selectExpr(_KEY, "envelope_id", "true AS recorded")
         expected, unrecorded = recorded.count(), F.isnull("recorded")
-        marked = self._digests(envelopes.where(in_range)).join(
-            broadcast_if_small(recorded, expected), [_KEY, "envelope_id"], "left"
-        )
-        with cached(first_delivery(marked, unrecorded, *capture_order(envelopes))) as chosen:
+        with Scratch(self.store.spark, "digests") as scratch:
+            staged = _StagedDigests(scratch, self._digests(envelopes.where(in_range)))
+            marked = staged.versions.join(
+                broadcast_if_small(recorded, expected), [_KEY, "envelope_id"], "left"
+            )
+            chosen = scratch.cache(first_delivery(marked, unrecorded, *capture_order(envelopes)))
             found, others = chosen.agg(F.count("recorded"), F.count_if(unrecorded)).first()
             if found < expected:
                 raise LookupError(f"{expected - found} recorded envelopes were not given")
             ledger = self.store.read(LEDGER).select(_KEY)
             ids = chosen.where(unrecorded).select(_KEY)
-            with cached(with_keys(ledger, ids, others)) as of_other_days:
-                rebuilt = without_keys(chosen, of_other_days, others).drop("recorded")
-                replace_partitions(self.store, self._tables(rebuilt), days)
+            of_other_days = with_keys(ledger, ids, others)
+            rebuilt = scratch.cache(without_keys(chosen, of_other_days, others))
+            replace_partitions(self.store, self._tables(staged.fetch(rebuilt)), days)
 
     def _digests(self, envelopes: DataFrame) -> DataFrame:
         return _dated(digest_envelopes(envelopes, self.options))

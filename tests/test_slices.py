@@ -1,5 +1,6 @@
 """However many messages one day has, no task writes more than a slice of them."""
 
+import re
 from datetime import date
 
 import pytest
@@ -14,7 +15,7 @@ from flatseat.sources.store import TableStore
 from flatseat.sources.streams import drain, stream_captures
 from flatseat.streaming.offers import offer_writer
 from tests.example import example_message
-from tests.support import archived, envelope, frame, rows_of
+from tests.support import archived, envelope, frame, physical_plan, rows_of
 
 COUNT, SLICE = 40, 10
 
@@ -74,6 +75,34 @@ def test_newer_offers_are_merged_in_slices(spark, tmp_path):
     assert set(current) == {(f"T{n}", COUNT + n) for n in range(COUNT)}
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, COUNT])
+def test_loads_choose_one_delivery_without_sorting_digests(
+    spark, tmp_path, monkeypatch, broadcast_rows
+):
+    table, day = OfferTable(TableStore(spark, str(tmp_path))), date(2025, 3, 26)
+
+    def checked_commit(tables, **settings):
+        choices = re.findall(r"SortAggregate.*", physical_plan(tables[OFFERS]))
+        assert choices and not any("travellers" in choice for choice in choices)
+        TableStore.commit(table.store, tables, **settings)
+
+    def assert_rows_come_from(first_id):
+        stored = rows_of(table.rows().groupBy("transactionId", "envelope_id").count())
+        assert sorted(stored) == sorted((f"T{n}", first_id + n, 12) for n in range(COUNT))
+
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(table.store, "commit", checked_commit)
+    envelopes = one_day(spark, copies=2).union(one_day(spark, COUNT)).union(one_day(spark, COUNT))
+    table.append_new(envelopes)
+    assert_rows_come_from(0)
+    table.upsert(envelopes)
+    assert_rows_come_from(COUNT)
+    table.rebuild_days(envelopes, day, day)
+    assert_rows_come_from(COUNT)
+    table.build(envelopes)
+    assert_rows_come_from(0)
+
+
 def test_a_streamed_batch_is_written_in_slices(spark, tmp_path):
     landing, path = str(tmp_path / "landing"), str(tmp_path / "table")
     write_captures(one_day(spark, copies=2), landing)
